@@ -20,6 +20,11 @@ def seconds(start: str, end: str) -> str:
     return f"((epoch_us({end}) - epoch_us({start})) / 1e6)"
 
 
+def quantile(value: str, percent: int) -> str:
+    """The SQL aggregate for the smallest value that ``percent`` of the group does not exceed."""
+    return f"list_sort(list({value}))[(count(*) * {percent} + 99) // 100]"
+
+
 def sightings_of(probes: str, name: str = "sightings") -> str:
     """The 10-second totals of a relation of probes."""
     return f"""{name} AS (

@@ -64,3 +64,8 @@ ZONE_DEVICE = ["zone_id", "mac"]
 # What tells one visit from another, and all that a visit states.
 VISIT_IDENTITY = ["zone_id", "mac", "entered_at"]
 VISIT_VALUES = [*VISIT_IDENTITY, "exited_at", "dwell_seconds"]
+
+# The kinds of device in the register ``device_labels``.
+VISITOR = "visitor"
+NON_VISITOR_KINDS = ("staff", "fixed")
+DEVICE_KINDS = (VISITOR, *NON_VISITOR_KINDS)
