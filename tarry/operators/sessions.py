@@ -22,6 +22,11 @@ def _with_exit(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("exited_at", F.when(F.col("sighting_count") > 1, F.col("last_seen_at")))
 
 
+def session_gap(timeout_seconds: int) -> int:
+    """The gap in microseconds. A session window joins rows exactly its gap apart; a full timeout must split."""
+    return timeout_seconds * SECOND - 1
+
+
 def sessionize(
     sightings: DataFrame,
     timeout_seconds: int = DEFAULT_RULES.timeout_seconds,
@@ -33,8 +38,7 @@ def sessionize(
     volume of probes, bounds what one task sorts. A stream must carry its watermark in ``event_time``
     and emits a session once the watermark has passed its timeout.
     """
-    # A session window still joins rows that are exactly its gap apart; a full timeout has to split.
-    gap = f"{timeout_seconds * SECOND - 1} microseconds"
+    gap = f"{session_gap(timeout_seconds)} microseconds"
     session = F.session_window("event_time" if sightings.isStreaming else "seen_at", gap)
     sessions = sightings.groupBy(*keys, session).agg(
         F.min("seen_at").alias("entered_at"),

@@ -61,3 +61,17 @@ def cut_spans(spans: DataFrame, length: int) -> DataFrame:
             "end": F.least("end", F.col("slot") + length),
         }
     )
+
+
+def join_following(
+    earlier: DataFrame, later: DataFrame, keys: Sequence[str], first: str, second: str, max_gap: int
+) -> DataFrame:
+    """Join rows of equal ``keys`` whose time ``second`` is from 0 to ``max_gap`` after their time ``first``.
+
+    The slot of time is part of the join key, so a hot key is spread over its slots and a row meets only
+    the rows of two of them.
+    """
+    length = max(max_gap, 1)
+    reaching = earlier.withColumn("slot", F.explode(slots_touched(first, F.col(first) + max_gap, length)))
+    met = reaching.join(later.withColumn("slot", floor_to(second, length)), [*keys, "slot"])
+    return met.where((F.col(second) - F.col(first)).between(0, max_gap)).drop("slot")

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,12 +84,47 @@ def output_path(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir).rstrip("/") if output_dir else new_shared_path(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+class _Step(Folder):
+    """A freshly named folder for one intermediate result: the only kind that the library ever removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_shared_path(spark, "step"))
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._at("."))
+        self._files.delete(self._at("."), True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._at("."))
+
+
+_open_steps: ContextVar[list[_Step] | None] = ContextVar("open_steps", default=None)
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into the shared folder and read them from there, by default in their own session.
 
     This cuts the lineage in a way that survives lost executors, and it gives the optimizer the true
-    size, on which it decides whether a side of a join is small enough to broadcast.
+    size, on which it decides whether a side of a join is small enough to broadcast. The files go when
+    the application ends, or with the enclosing :func:`short_lived_steps`.
     """
-    path = new_shared_path(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = spark or rows.sparkSession
+    step = _Step(spark)
+    rows.write.parquet(step.path)
+    step.remove_on_exit()
+    if (steps := _open_steps.get()) is not None:
+        steps.append(step)
+    return spark.read.schema(rows.schema).parquet(step.path)
+
+
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside the block, so that a stream does not pile it up."""
+    steps: list[_Step] = []
+    token = _open_steps.set(steps)
+    try:
+        yield
+    finally:
+        _open_steps.reset(token)
+        for step in steps:
+            step.remove()

@@ -1,4 +1,4 @@
-"""Where refused visit messages are kept."""
+"""Where rejected lines and refused visit messages are kept."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from tarry import schemas
 from tarry.operators.messages import is_ok
 from tarry.sources.table import Table, without_keys
 
+REJECTED_LINES = schemas.schema(schemas.LINES, reason=schemas.STRING)
 REFUSED_MESSAGES = schemas.schema(schemas.VISIT_MESSAGES, reason=schemas.STRING)
 
 

@@ -1,0 +1,118 @@
+"""The live path from probe lines to visits: as a counting job and a visit job, or as one.
+
+Each writes malformed lines to ``rejected_lines``, and lines that missed the watermark to ``late_lines``.
+"""
+
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarry import schemas
+from tarry.functions.times import SECOND, as_clock_time, date_of, floor_to, to_micros
+from tarry.operators import messages, sessions, signals
+from tarry.operators.integrity import check_visit_zones
+from tarry.rules import DEFAULT_RULES, PresenceRules
+from tarry.schemas import DATE, STRING, VISIT_VALUES, ZONE_DEVICE
+from tarry.sources.inputs import scan_table
+from tarry.sources.store import VisitStore
+from tarry.streaming.runner import DEFAULT_OPTIONS, StreamOptions
+from tarry.streaming.watermarks import WatermarkedJob
+
+LIVE_ORIGIN = "live"
+
+DATED_SIGHTINGS = schemas.schema(schemas.SIGHTINGS, seen_date=DATE)
+TEXT = schemas.schema(value=STRING)
+
+_log = logging.getLogger(__name__)
+
+
+def _window_end(window_seconds: int) -> Column:
+    return floor_to(to_micros("ts"), window_seconds * SECOND) + window_seconds * SECOND
+
+
+def _watermarked_probes(job: WatermarkedJob, lines: DataFrame) -> DataFrame:
+    return job.with_watermark(lines.where(messages.is_ok()).select(*ZONE_DEVICE, "rssi", "ts"), "ts")
+
+
+def stream_probe_lines_to_sightings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+    window_seconds: int = DEFAULT_RULES.window_seconds,
+) -> DataFrame:
+    """Total the stream of probe lines per zone, device and window, and publish each sighting once.
+
+    Sightings go to ``published_lines`` as text and to ``sightings`` with their time. The first few of
+    each batch are logged for the operator.
+    """
+    job = WatermarkedJob(spark, "count-probes", output_dir, options)
+    stored = job.table("sightings", DATED_SIGHTINGS, "seen_date")
+    published = job.table("published_lines", TEXT, file_format="text")
+
+    def publish(sightings: DataFrame, label: str) -> None:
+        spelled = sightings.withColumns({"value": messages.format_sighting_line(), "seen_date": date_of("seen_at")})
+        stored.append(spelled, label)
+        published.append(spelled, label)
+        preview = spelled.orderBy("seen_at", *ZONE_DEVICE).take(signals.PREVIEW_ROWS)
+        _log.info("Sightings of %s:\n%s", label, "\n".join(f"{row.seen_at} {row.value}" for row in preview))
+
+    lines = messages.parse_probe_lines(job.read(data_dir, "probe_lines"))
+    totals = signals.window_signal_stats(_watermarked_probes(job, lines), window_seconds)
+    results = totals.withColumn("seen_at", as_clock_time("seen_at")).select(schemas.SIGHTINGS.names)
+    job.publish(results, lines, _window_end(window_seconds), publish)
+    return stored.read().drop("seen_date")
+
+
+def stream_sightings_to_visit_messages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+    rules: PresenceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Track the sessions in the stream of sighting lines, and publish each closed visit as a JSON message.
+
+    Returns the visits as a receiver reads them from ``published_messages``.
+    """
+    job = WatermarkedJob(spark, "track-visits", output_dir, options)
+    published = job.table("published_messages", TEXT, file_format="text")
+
+    def publish(visits: DataFrame, label: str) -> None:
+        published.append(visits.select(messages.format_visit_message().alias("value")), label)
+
+    lines = messages.stamp_sightings(messages.parse_sighting_lines(job.read(data_dir, "sighting_lines")))
+    present = signals.filter_presence(lines, rules).select(*ZONE_DEVICE, "seen_at")
+    timed = job.with_watermark(present.withColumn("event_time", F.col("seen_at")), "event_time")
+    visits = sessions.close_visits(sessions.sessionize(timed, rules.timeout_seconds), rules)
+    job.publish(visits, lines, to_micros("seen_at") + sessions.session_gap(rules.timeout_seconds), publish)
+    return messages.parse_visit_messages(published.read(), "value").select(VISIT_VALUES)
+
+
+def stream_probe_lines_to_stored_visits(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+    rules: PresenceRules = DEFAULT_RULES,
+) -> DataFrame:
+    """Run the live system as one query, from raw probe lines to closed visits in the store at ``output_dir``.
+
+    Open windows and sessions live in the checkpoint and survive a stop. The zones are read anew for each
+    batch, and visits of unknown ones are set aside.
+    """
+    job = WatermarkedJob(spark, "store-visits", output_dir, options)
+    store = VisitStore(spark, job.output)
+
+    def append(visits: DataFrame, label: str) -> None:
+        accepted, orphans = check_visit_zones(visits, scan_table(spark, data_dir, "zones"))
+        if not orphans.isEmpty():
+            store.unknown_zone_visits.append(orphans, label)
+        store.append_visits(accepted.withColumn("origin", F.lit(LIVE_ORIGIN)), label=label)
+
+    lines = messages.parse_probe_lines(job.read(data_dir, "probe_lines"))
+    chained = sessions.probes_to_sessions(_watermarked_probes(job, lines), rules)
+    on_the_clock = chained.withColumns({time: as_clock_time(time) for time in ("entered_at", "exited_at")})
+    job.publish(sessions.close_visits(on_the_clock, rules), lines, _window_end(rules.window_seconds), append)
+    return store.visits.read().select(*VISIT_VALUES, "entry_date")

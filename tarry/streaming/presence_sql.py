@@ -1,0 +1,12 @@
+"""The final results of :mod:`tarry.streaming.presence` in DuckDB SQL."""
+
+from tarry.plans.shared_sql import LINE_VISITS, PARSED_PROBE_LINES, sightings_of, visits_of
+
+_SIGHTINGS = f"{PARSED_PROBE_LINES}, {sightings_of('line_probes')}"
+
+STREAM_PROBE_LINES_TO_SIGHTINGS = f"WITH {_SIGHTINGS} SELECT * FROM sightings"
+
+STREAM_SIGHTINGS_TO_VISIT_MESSAGES = f"WITH {LINE_VISITS} SELECT * FROM built"
+
+STREAM_PROBE_LINES_TO_STORED_VISITS = f"""WITH {_SIGHTINGS}, {visits_of("sightings")}
+SELECT *, entered_at::DATE AS entry_date FROM built SEMI JOIN zones USING (zone_id)"""

@@ -1,0 +1,93 @@
+"""Jobs over lines that publish each result exactly once, when a watermark has made it final.
+
+Spark's watermark alone leaves two things open. It stands still when no rows come, at night and at the end
+of an input, and it drops the rows that land behind it without a trace. Here *marks* move it on, and lines
+that land behind it are kept in ``late_lines``.
+"""
+
+import json
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tarry import schemas
+from tarry.functions.times import DAY, SECOND, as_instant
+from tarry.operators.messages import OK, is_ok
+from tarry.sources.folders import Folder
+from tarry.sources.quarantine import REJECTED_LINES
+from tarry.streaming.runner import BatchHandler, StreamJob
+
+# In microseconds since 1970: beyond the year 9999, and so beyond any time that a row can carry.
+_END_OF_TIME = 3_000_000 * DAY
+
+
+def _write_mark(spark: SparkSession, output_dir: str, through: int) -> None:
+    marks, name = Folder(spark, f"{output_dir}/marks"), f"through-{through}.json"
+    if not marks.has(name):
+        marks.write_text(name, json.dumps({"through": through}))
+
+
+def mark_complete(spark: SparkSession, output_dir: str, through: datetime) -> None:
+    """Tell the job at ``output_dir`` that it has been given every line from before ``through``.
+
+    It then publishes what was over by that time without waiting for newer lines, as at closing time.
+    """
+    _write_mark(spark, output_dir, (through - datetime(1970, 1, 1)) // timedelta(microseconds=1))
+
+
+class WatermarkedJob(StreamJob):
+    """A stream of lines that goes through Spark's windows and session windows."""
+
+    @property
+    def _delay(self) -> int:
+        """A run that finishes the input waits for all of it, so no order or batching makes a line late."""
+        if self.options.mode == "finish" or self.options.lateness_seconds is None:
+            return _END_OF_TIME
+        return self.options.lateness_seconds * SECOND
+
+    def with_watermark(self, rows: DataFrame, time: str) -> DataFrame:
+        """Turn ``time`` into an instant with a watermark. Each mark passes as a row without a mac."""
+        folder = Folder(self.spark, f"{self.output}/marks")
+        folder.create()
+        marks = self.spark.readStream.schema("through bigint").json(folder.path)
+        ticks = marks.select(F.timestamp_micros(F.col("through") + self._delay).alias(time))
+        both = rows.withColumn(time, as_instant(time)).unionByName(ticks, allowMissingColumns=True)
+        return both.withWatermark(time, f"{self._delay // SECOND} seconds")
+
+    def publish(self, results: DataFrame, lines: DataFrame, deadline: Column, handle: BatchHandler) -> None:
+        """Run the query, passing finished ``results`` to ``handle`` and setting unused ``lines`` aside.
+
+        ``lines`` is the parsed input. A line is late once the watermark has reached its ``deadline``, in
+        microseconds. The lines travel in the same query as the results, so one checkpoint covers both.
+        """
+        rejected, late = self.table("rejected_lines", REJECTED_LINES), self.table("late_lines", schemas.LINES)
+        originals = lines.select(*schemas.LINES.names, "status", deadline.alias("deadline"))
+        is_result = F.col("mac").isNotNull()
+
+        def keep(batch_id: int) -> Column:
+            return is_result | ~is_ok() | (F.col("deadline") <= self._late_watermark(batch_id))
+
+        def route(rows: DataFrame, label: str) -> None:
+            statuses = {row[0] for row in rows.select("status").distinct().collect()}
+            if statuses - {OK, None}:
+                rejected.append(rows.where(~is_ok()).withColumnRenamed("status", "reason"), label)
+            if OK in statuses:
+                late.append(rows.where(is_ok()), label)
+            if None in statuses:
+                handle(rows.where(is_result).select(results.columns), label)
+
+        stream = results.unionByName(originals, allowMissingColumns=True)
+        if self.options.mode == "finish":
+            # The last mark must not overtake any line. It cannot if all lines fit into its batch.
+            if self.options.max_files_per_batch or isinstance(self.options.source, DataFrame):
+                self.run(stream, route, keep)
+            _write_mark(self.spark, self.output, _END_OF_TIME)
+        self.run(stream, route, keep)
+
+    def _late_watermark(self, batch_id: int) -> int:
+        """Spark drops a batch's late rows by the watermark that its checkpoint notes for the batch before."""
+        if batch_id == 0:
+            return 0
+        offsets = Folder(self.spark, self.checkpoint).read_text(f"offsets/{batch_id - 1}")
+        return json.loads(offsets.splitlines()[1])["batchWatermarkMs"] * 1000
