@@ -23,8 +23,8 @@ def is_canonical_mac(mac: ColumnOrName) -> Column:
 
 
 def canonical_mac(mac: ColumnOrName) -> Column:
-    """The address in lower case and without padding, or null if it is no address even then."""
-    cleaned = F.lower(F.trim(mac))
+    """The address in lower case, with colons and without padding, or null if it is no address even then."""
+    cleaned = F.replace(F.lower(F.trim(mac)), F.lit("-"), F.lit(":"))
     return F.when(is_canonical_mac(cleaned), cleaned)
 
 

@@ -1,4 +1,4 @@
-"""The final results of :mod:`tarry.streaming.presence` in DuckDB SQL."""
+"""The final results of :mod:`tarry.streaming.live` in DuckDB SQL."""
 
 from tarry.plans.shared_sql import LINE_VISITS, PARSED_PROBE_LINES, sightings_of, visits_of
 
