@@ -1,7 +1,7 @@
 """Arithmetic on zoneless timestamps.
 
-``date_trunc``, ``date_format`` and ``unix_micros`` go through the session's time zone and move times
-that fall into a daylight-saving gap. Nothing here depends on that setting.
+``timestampdiff``, ``date_trunc``, ``date_format`` and ``unix_micros`` all go through the session's time
+zone, and are an hour off around a change of daylight saving. Nothing here depends on that setting.
 """
 
 from datetime import date
@@ -25,9 +25,19 @@ def time_literal(value: date) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def elapsed_seconds(start: ColumnOrName = "entered_at", end: ColumnOrName = "exited_at") -> Column:
+    """Seconds from ``start`` to ``end``, as a double."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)").cast("double")
+
+
+def elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds from ``start`` to ``end``. Exact over 136 years, and for whole seconds over any span."""
+    return F.rint(elapsed_seconds(start, end) * SECOND).cast("bigint")
+
+
 def to_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
-    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), time)
+    return elapsed_micros(F.expr(_EPOCH), time)
 
 
 def from_micros(micros: ColumnOrName) -> Column:
@@ -66,11 +76,6 @@ def format_time(time: ColumnOrName) -> Column:
     return F.substring_index(as_column(time).cast("string"), ".", 1)
 
 
-def elapsed_seconds(start: ColumnOrName = "entered_at", end: ColumnOrName = "exited_at") -> Column:
-    """Seconds from ``start`` to ``end``, as a double."""
-    return F.timestamp_diff("MICROSECOND", start, end) / SECOND
-
-
 def seconds_of_day(time: ColumnOrName) -> Column:
     """Whole seconds since midnight, 0 to 86399."""
     return F.floor(F.pmod(to_micros(time), F.lit(DAY)) / SECOND).cast("int")

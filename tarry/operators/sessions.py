@@ -134,5 +134,5 @@ def active_devices(
     # Stated on the raw time, so that the filter reaches the scan.
     known = sightings.where(F.col("ts") < time_literal(moment + timedelta(seconds=1)))
     sessions = sessionize_lines(known, timeout_seconds).where(~is_closed(moment, timeout_seconds))
-    ttl = timeout_seconds - F.timestamp_diff("SECOND", "last_seen_at", time_literal(moment))
+    ttl = timeout_seconds - elapsed_seconds("last_seen_at", time_literal(moment)).cast("bigint")
     return sessions.select(*ZONE_DEVICE, "entered_at", "exited_at", ttl.alias("ttl_seconds"))

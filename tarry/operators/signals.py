@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarry.functions.times import SECOND
+from tarry.functions.times import SECOND, elapsed_micros
 from tarry.rules import DEFAULT_RULES, PresenceRules
 from tarry.schemas import ZONE_DEVICE
 
@@ -19,7 +19,7 @@ def complete_probes(probes: DataFrame) -> DataFrame:
 
 def delivery_lag_micros() -> Column:
     """How long after it was heard a probe landed. Negative if the two clocks disagree."""
-    return F.timestamp_diff("MICROSECOND", "ts", "received_at")
+    return elapsed_micros("ts", "received_at")
 
 
 def landed_late(allowed_seconds: int = ALLOWED_DELAY_SECONDS) -> Column:
