@@ -4,7 +4,7 @@ Spark's own casts and JSON reader are lenient: they trim spaces, read ``NaN`` an
 quotes and ignore whatever follows a document. Messages like that have to be refused.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,44 +44,33 @@ def format_decimal(number: Column) -> Column:
     return F.when(shortest.contains("E"), spelled_out).otherwise(shortest)
 
 
-def json_members(text: ColumnOrName, names: Iterable[str]) -> Column:
-    """The named members of a JSON object as a struct of variants; null unless the text is one object.
+def parse_json_object(text: ColumnOrName, members: Mapping[str, str]) -> Column:
+    """Members of a JSON object, given with their Spark types, as a struct.
 
-    A missing member is SQL null, and a member set to ``null`` is a variant null. The text is parsed as
-    the first of two array items. The second carries the text's own hash, so it is found in its place
-    only if the text held exactly one value.
+    It is null unless the text is exactly one object whose members fit their types. A member that is
+    missing is null. One read as ``string`` takes any value, as its JSON text.
+
+    The text is parsed as the first of two array items. The second carries the text's own hash, so it is
+    found in its place only if the text held a single value.
     """
-    seal = F.xxhash64(text)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
-    members = ", ".join(f"`{name}`: variant" for name in [*names, "seal"])
-    parsed = F.from_json(wrapped, f"items array<struct<{members}>>, broken string", _STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    fields = ", ".join(f"`{name}`: {kind}" for name, kind in {**members, "seal": "string"}.items())
+    parsed = F.from_json(wrapped, f"items array<struct<{fields}>>, broken string", _STRICT_JSON)
 
     def sealed_item(document: Column) -> Column:
         items = document["items"]
-        sealed = F.try_variant_get(F.get(items, 1)["seal"], "$", "bigint") == seal
-        return F.when(document["broken"].isNull() & sealed, F.get(items, 0))
+        return F.when(document["broken"].isNull() & (F.get(items, 1)["seal"] == seal), F.get(items, 0))
 
     # Binding the document to a lambda argument parses it once for its three uses.
     return F.transform(F.array(parsed), sealed_item)[0]
 
 
-def json_integer(value: Column) -> Column:
-    """A JSON number that is written without point or exponent and fits a bigint."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
-
-
-def json_number(value: Column) -> Column:
-    """A JSON number that fits a double."""
-    is_number = F.substring_index(F.schema_of_variant(value), "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    number = value.try_cast("double")
-    return F.when(is_number & (F.abs(number) < float("inf")), number)
-
-
-def json_string(value: Column) -> Column:
-    """A JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+def has_json_keys(text: ColumnOrName, keys: Iterable[str]) -> Column:
+    """Whether a JSON object has all the keys, even if with the value ``null``."""
+    return F.size(F.array_except(F.lit(list(keys)), F.json_object_keys(text))) == 0
 
 
-def json_time(value: Column) -> Column:
-    """A JSON string that :func:`parse_time` accepts."""
-    return parse_time(value.try_cast("string"))
+def json_string(variant: Column) -> Column:
+    """The text of a variant that holds a JSON string."""
+    return F.when(F.schema_of_variant(variant) == "STRING", variant.try_cast("string"))

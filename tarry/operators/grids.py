@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ZONES_PER_BLOCK = 10_000
+ZONES_PER_BLOCK = 10_000
 
 
 def for_every_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -12,7 +12,7 @@ def for_every_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     The ids travel in arrays of bounded size. Spark broadcasts them while they are few, and shuffles by
     block beyond that.
     """
-    block_count = zones.count() // _ZONES_PER_BLOCK + 1
+    block_count = zones.count() // ZONES_PER_BLOCK + 1
     block = F.pmod(F.hash("zone_id"), F.lit(block_count)).alias("block")
     blocks = zones.groupBy(block).agg(F.collect_list("zone_id").alias("zone_ids"))
     spread = rows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))

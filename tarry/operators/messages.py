@@ -25,12 +25,13 @@ VISIT_MESSAGE_KEYS = {
     "exited_at": "momentoSaida",
     "dwell_seconds": "tempoPermanencia",
 }
-_VISIT_READERS = {
-    "zone_id": text.json_integer,
-    "mac": text.json_string,
-    "entered_at": text.json_time,
-    "exited_at": text.json_time,
-    "dwell_seconds": text.json_number,
+# The mac is read as a variant, because a string column would take a number as well.
+_VISIT_MESSAGE_TYPES = {
+    "zone_id": "bigint",
+    "mac": "variant",
+    "entered_at": "string",
+    "exited_at": "string",
+    "dwell_seconds": "double",
 }
 
 
@@ -120,9 +121,20 @@ def parse_visit_messages(messages: DataFrame, body: str = "body") -> DataFrame:
     ``status`` is ``ok`` if all five keys are there and each has its type or, except for the mac, is
     null. Otherwise it is ``malformed``.
     """
-    members = {column: F.col("members")[key] for column, key in VISIT_MESSAGE_KEYS.items()}
-    fields = {column: read(members[column]) for column, read in _VISIT_READERS.items()}
-    documents = with_computed(messages, members=text.json_members(body, VISIT_MESSAGE_KEYS.values()))
-    typed = all_of(F.col(column).isNotNull() | F.is_variant_null(members[column]) for column in fields)
-    status = F.when(typed & F.col("mac").isNotNull(), OK).otherwise(MALFORMED)
-    return _with_status(with_computed(documents, **fields), status, list(fields)).drop("members")
+    types = {key: _VISIT_MESSAGE_TYPES[column] for column, key in VISIT_MESSAGE_KEYS.items()}
+    documents = with_computed(messages, members=text.parse_json_object(body, types))
+    sent = {column: F.col("members")[key] for column, key in VISIT_MESSAGE_KEYS.items()}
+    fields = {
+        "zone_id": sent["zone_id"],
+        "mac": text.json_string(sent["mac"]),
+        "entered_at": text.parse_time(sent["entered_at"]),
+        "exited_at": text.parse_time(sent["exited_at"]),
+        "dwell_seconds": F.when(F.abs(sent["dwell_seconds"]) < float("inf"), sent["dwell_seconds"]),
+    }
+    readable = all_of(F.col(column).isNotNull() | sent[column].isNull() for column in fields)
+    # A null and a missing key read alike, so the few messages with either are looked at once more.
+    no_nulls = all_of(value.isNotNull() for value in sent.values())
+    complete = F.when(F.col("members").isNotNull(), no_nulls | text.has_json_keys(body, types))
+    status = F.when(F.col("complete") & readable & F.col("mac").isNotNull(), OK).otherwise(MALFORMED)
+    parsed = with_computed(documents, complete=complete, **fields)
+    return _with_status(parsed, status, list(fields)).drop("members", "complete")

@@ -45,11 +45,12 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     zone may be a number or a quoted number.
     """
     zone, start, end = (F.col("members")[key] for key in REQUEST_KEYS.values())
+    members = text.parse_json_object("body", dict.fromkeys(REQUEST_KEYS.values(), "string"))
     parsed = with_computed(
-        with_computed(requests, members=text.json_members("body", REQUEST_KEYS.values())),
-        zone_id=F.coalesce(text.json_integer(zone), text.parse_integer(text.json_string(zone))),
-        start_at=text.json_time(start),
-        end_at=text.json_time(end),
+        with_computed(requests, members=members),
+        zone_id=text.parse_integer(zone),
+        start_at=text.parse_time(start),
+        end_at=text.parse_time(end),
     )
     has_zone = F.col("zone_id").isNotNull()
     has_period = F.col("start_at").isNotNull() & F.col("end_at").isNotNull()

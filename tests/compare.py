@@ -1,12 +1,15 @@
 """Comparing a job's result with its DuckDB statement."""
 
 import math
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
 from tarry import schemas
+from tarry.jobs import Job
 
 SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -58,3 +61,15 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     assert result.dtypes == columns, f"got {result.dtypes} for {columns}"
     assert_same_rows(rows(result), expected)
     return len(expected)
+
+
+def statement_of(job: Job) -> str | None:
+    """The job's DuckDB statement, which lies in the module beside it under the job's name."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
+def query(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the tables."""
+    with duckdb_over(data_dir) as connection:
+        return connection.execute(statement).fetchall()
