@@ -25,3 +25,8 @@ def bit_field(word: ColumnOrName, first_bit: int, width: int) -> Column:
 def as_signed_byte(value: Column) -> Column:
     """A number from 0 to 255 read as two's complement, -128 to 127."""
     return (value.bitwiseXOR(128) - 128).cast("int")
+
+
+def single_bit(position: Column) -> Column:
+    """The bigint in which only this bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)

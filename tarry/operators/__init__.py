@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where the data lies."""
+"""Transformations from DataFrames to DataFrames, for use on any input that has the right columns."""

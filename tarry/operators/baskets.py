@@ -2,8 +2,8 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,17 +42,28 @@ def zone_lift(outings: DataFrame) -> DataFrame:
 
 
 def frequent_sets(outings: DataFrame, min_support: float) -> DataFrame:
-    """Every set of zones, of any size, that at least the share ``min_support`` of the outings contains."""
+    """Every set of zones, of any size, that at least the share ``min_support`` of the outings contains.
+
+    Sets grow by one zone per pass, and only the frequent ones grow on. A row stands for all outings that
+    contain a set and have the same zones left to add. Rows are only ever counted, so unlike FP-growth no
+    task has to hold all the outings of a popular zone.
+    """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be above 0 and at most 1, got {min_support}")
-    outings = materialize(outings)
-    total = max(outings.count(), 1)
-    # In floating point 2% of 350 is a little over 7. Aim halfway between two counts instead.
+    alike = materialize(outings.groupBy("zones").agg(F.count("*").alias("outing_count")))
+    total = alike.agg(F.sum("outing_count")).first()[0] or 1
+    # In floating point, 2% of 350 is a little over 7.
     min_count = math.ceil(Fraction(str(min_support)) * total)
-    found = FPGrowth(itemsCol="zones", minSupport=(min_count - 0.5) / total).fit(outings).freqItemsets
-    return found.select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("zone_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("outing_count"),
-        (F.col("freq") / total).alias("support"),
-    )
+
+    growing, levels = alike.withColumn("zone_set", F.lit(None).cast("string")), []
+    while not levels or not growing.isEmpty():
+        grown = growing.select("*", F.posexplode("zones").alias("position", "added")).select(
+            F.concat_ws(",", "zone_set", "added").alias("zone_set"),
+            F.slice("zones", F.col("position") + 2, F.size("zones")).alias("zones"),
+            "outing_count",
+        )
+        counts = grown.groupBy("zone_set").agg(F.sum("outing_count").alias("outing_count"))
+        frequent = materialize(counts.where(F.col("outing_count") >= min_count))
+        levels.append(frequent.select("zone_set", F.lit(len(levels) + 1).alias("set_size"), "outing_count"))
+        growing = materialize(grown.where(F.size("zones") > 0).join(frequent, "zone_set", "left_semi"))
+    return reduce(DataFrame.union, levels).withColumn("support", F.col("outing_count") / total)

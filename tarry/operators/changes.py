@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tarry.operators.messages import is_ok
 from tarry.schemas import VISIT_IDENTITY, VISIT_VALUES
+from tarry.sources.folders import materialize
 
 _STATED = ["exited_at", "dwell_seconds"]
 _VERSION = ["received_at", "message_id"]
@@ -19,9 +20,9 @@ def triage_messages(messages: DataFrame, visits: DataFrame) -> DataFrame:
     # Structs compare their nulls as equal, and adding 0.0 removes the sign of a negative zero.
     visit = F.struct(*VISIT_VALUES[:-1], (F.col("dwell_seconds") + 0.0).alias("dwell_seconds")).alias("visit")
     accepted = messages.where(is_ok()).select("message_id", visit)
-    first_posts = accepted.groupBy("visit").agg(F.min("message_id").alias("first_id"))
+    first_posts = materialize(accepted.groupBy("visit").agg(F.min("message_id").alias("first_id")))
     stored = visits.select(visit).join(first_posts, "visit", "left_semi").distinct()
-    known = first_posts.join(stored.withColumn("is_stored", F.lit(True)), "visit", "left")
+    known = materialize(first_posts.join(stored.withColumn("is_stored", F.lit(True)), "visit", "left"))
     status = (
         F.when(F.col("is_stored"), "already_stored")
         .when(F.col("message_id") > F.col("first_id"), "repeat")

@@ -4,14 +4,18 @@ Two stops match if they share date and zone and both their entries and their exi
 Two devices are linked on a date if their stops match in enough zones, and a group is a chain of links.
 
 Stops are put on a grid over entry and exit time, and each meets only those in the four cells around it.
-While cells are small that is linear work. Crowded cells take the exact detour in :func:`_links_in_crowds`.
+Most who meet there are strangers. Bit masks of their whole days rule nearly all of them out inside the join,
+so they are never shuffled. Crowded cells take the exact detour in :func:`_links_in_crowds`.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarry.functions.binary import single_bit
 from tarry.functions.columns import record, rows_of
 from tarry.functions.times import SECOND, floor_to
 from tarry.operators.components import connected_components, contraction_rank
@@ -19,9 +23,13 @@ from tarry.operators.spans import as_spans
 from tarry.operators.visits import JOURNEY, sound_visits
 from tarry.sources.folders import materialize
 
-_CELL = ["entry_date", "zone_id", "start_cell", "end_cell"]
+_CELL = ["start_cell", "end_cell", "zone_id", "entry_date"]
 _PAIR = ["entry_date", "a", "b"]
 
+# Two masks of 256 bits per journey: where and when it stopped, and where and when a match could have.
+_OWN_MASK = [f"own_{word}" for word in range(4)]
+_REACH_MASK = [f"reach_{word}" for word in range(4)]
+
 
 @dataclass(frozen=True)
 class CompanionRules:
@@ -62,15 +70,33 @@ def companion_groups(visits: DataFrame, rules: CompanionRules = DEFAULT_COMPANIO
     members = materialize(connected_components(materialize(links), ["entry_date"]))
     group = ["entry_date", "component"]
     groups = members.groupBy(group).agg(F.min("node").alias("group_mac"), F.count("*").alias("group_size"))
-    return members.join(groups, group).select("entry_date", F.col("node").alias("mac"), "group_mac", "group_size")
+    return members.join(materialize(groups), group).select("entry_date", F.col("node").alias("mac"), "group_mac", "group_size")
+
+
+def _mask(names: Sequence[str], *bits: str) -> list[Column]:
+    """The aggregates for the 64-bit words of a mask in which each row sets the bits that its columns name."""
+
+    def part(bit: str, word: int) -> Column:
+        return F.when(F.shiftright(bit, 6) == word, single_bit(F.col(bit) % 64)).otherwise(0)
+
+    words = (reduce(lambda a, b: a.bitwiseOR(b), (part(bit, word) for bit in bits)) for word in range(len(names)))
+    return [F.bit_or(word).alias(name) for word, name in zip(words, names)]
 
 
 def _stops(visits: DataFrame, rules: CompanionRules) -> DataFrame:
-    """The distinct sound visits of the journeys that see enough zones to be linked, with their cell."""
-    stops = as_spans(sound_visits(visits)).select(*JOURNEY, "zone_id", "start", "end").distinct()
-    journeys = stops.groupBy(JOURNEY).agg(F.count_distinct("zone_id").alias("zones"), F.count("*").alias("stops"))
-    roaming = journeys.where(F.col("zones") >= rules.min_zones).drop("zones")
-    return stops.join(roaming, JOURNEY).withColumns(rules.cell())
+    """The distinct sound visits of the journeys with enough ``stops`` for a link, with cell and masks."""
+
+    def bit(shift: int) -> Column:
+        return F.pmod(F.hash("zone_id", rules.cell(shift)["start_cell"]), F.lit(64 * len(_OWN_MASK)))
+
+    stops = as_spans(sound_visits(visits)).select(*JOURNEY, "zone_id", "start", "end")
+    journeys = (
+        stops.withColumns({"earlier": bit(-1), "own": bit(0), "later": bit(1)})
+        .groupBy(JOURNEY)
+        .agg(F.count("*").alias("stops"), *_mask(_OWN_MASK, "own"), *_mask(_REACH_MASK, "earlier", "later"))
+        .where(F.col("stops") >= rules.min_zones)
+    )
+    return stops.distinct().join(materialize(journeys), JOURNEY).withColumns(rules.cell())
 
 
 def _seeking(stops: DataFrame, rules: CompanionRules) -> DataFrame:
@@ -86,9 +112,13 @@ def _sought(stops: DataFrame) -> DataFrame:
 
 
 def _matching_zones(met: DataFrame, rules: CompanionRules, *carried: str) -> DataFrame:
-    """From stops that met in a cell, the number of ``zones`` in which each pair of devices matches."""
+    """From stops that met in a cell, the number of ``zones`` in which each pair that may be linked matches."""
     apart = F.greatest(F.abs(F.col("start") - F.col("b_start")), F.abs(F.col("end") - F.col("b_end")))
-    matches = met.where(apart <= rules.tolerance)
+    # Every bit of b beyond the reach of a stands for at least one stop of b that cannot match.
+    unmatched = sum(
+        F.bit_count(F.col(f"b_{own}").bitwiseAND(F.bitwise_not(reach))) for own, reach in zip(_OWN_MASK, _REACH_MASK)
+    )
+    matches = met.where((apart <= rules.tolerance) & (F.col("b_stops") - unmatched >= rules.min_zones))
     return matches.groupBy(*_PAIR, *carried).agg(F.count_distinct("zone_id").alias("zones"))
 
 
@@ -125,7 +155,7 @@ def _links_in_crowds(stops: DataFrame, crowds: DataFrame, rules: CompanionRules)
     worst = by_zone.withColumn("place", place).where(F.col("place") < rules.min_zones)
     skips = worst.groupBy(JOURNEY).agg(F.collect_list("zone_id").alias("skipped"), F.count("*").alias("skips"))
     is_skipped = F.coalesce(F.array_contains("skipped", F.col("zone_id")), F.lit(False))
-    seeking = _seeking(members.join(skips, JOURNEY, "left").where(~is_skipped).fillna(0, "skips"), rules)
+    seeking = _seeking(members.join(materialize(skips), JOURNEY, "left").where(~is_skipped).fillna(0, "skips"), rules)
 
     sought = _sought(members)
     met = (
@@ -145,6 +175,6 @@ def _leader_pairs(crowded: DataFrame) -> DataFrame:
     device = F.struct("stops", "mac")
     # The leader is the device that its followers merge into in the very first step of contraction.
     leaders = crowded.groupBy(_CELL).agg(F.min_by(device, contraction_rank("mac")).alias("leader"))
-    followers = crowded.join(leaders, _CELL).where(F.col("mac") != F.col("leader.mac"))
+    followers = crowded.join(materialize(leaders), _CELL).where(F.col("mac") != F.col("leader.mac"))
     a, b = F.least(device, "leader")["mac"], F.greatest(device, "leader")["mac"]
     return followers.select("entry_date", a.alias("a"), b.alias("b")).distinct()

@@ -6,6 +6,7 @@ hundreds of tiny jobs. Beyond that it iterates by joins.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ def endpoints(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(*_EDGE)).alias("node")).distinct()
 
 
-def _as_matrix(nodes: DataFrame, edges: DataFrame, local_nodes: int) -> tuple[list[int], np.ndarray] | None:
+def _as_matrix(nodes: DataFrame, edges: DataFrame, local_nodes: int) -> tuple[np.ndarray, np.ndarray] | None:
     """The sorted nodes and the matrix of weights, or ``None`` if there are more than ``local_nodes``."""
     ids = sorted(row[0] for row in nodes.limit(local_nodes + 1).collect())
     if len(ids) > local_nodes:
@@ -31,7 +32,7 @@ def _as_matrix(nodes: DataFrame, edges: DataFrame, local_nodes: int) -> tuple[li
     weights = np.zeros((len(ids), len(ids)))
     for source, target, weight in edges.select(*_EDGE, "weight").collect():
         weights[index[source], index[target]] = weight
-    return ids, weights
+    return np.array(ids, dtype=np.int64), weights
 
 
 def page_rank(
@@ -46,13 +47,12 @@ def page_rank(
     Jumps reach all nodes alike, so the scores are proportional to the solution of
     ``x = 1 + damping * P'x``, in which dead ends need no term of their own.
     """
-    spark = nodes.sparkSession
     if small := _as_matrix(nodes, edges, local_nodes):
         ids, weights = small
         leaving = weights.sum(axis=1, keepdims=True)
         steps = np.divide(weights, leaving, out=np.zeros_like(weights), where=leaving > 0)
         mass = np.linalg.solve(np.eye(len(ids)) - damping * steps.T, np.ones(len(ids)))
-        return spark.createDataFrame(list(zip(ids, (mass / mass.sum()).tolist())), "node bigint, score double")
+        return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": mass / mass.sum()}))
 
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
     chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
@@ -76,9 +76,10 @@ def shortest_paths(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFram
         distances = np.where(weights > 0, weights, np.inf)
         for via in range(len(ids)):
             distances = np.minimum(distances, distances[:, [via]] + distances[[via], :])
-        reachable = zip(*np.nonzero(np.isfinite(distances)))
-        rows = [(ids[a], ids[b], float(distances[a, b])) for a, b in reachable if a != b]
-        return edges.sparkSession.createDataFrame(rows, "source bigint, target bigint, distance double")
+        np.fill_diagonal(distances, np.inf)
+        sources, targets = np.nonzero(np.isfinite(distances))
+        reachable = {"source": ids[sources], "target": ids[targets], "distance": distances[sources, targets]}
+        return edges.sparkSession.createDataFrame(pa.table(reachable))
 
     onward = edges.select(F.col("source").alias("via"), "target", "weight")
     paths = edges.select(*_EDGE, F.col("weight").cast("double").alias("distance"), F.lit(True).alias("improved"))
@@ -99,7 +100,6 @@ def communities(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFrame:
     (Clauset, Newman and Moore, 2004). A large graph is first shrunk by merging, all at once, the pairs
     that are each other's best choice.
     """
-    spark = edges.sparkSession
     links = materialize(_undirected(edges))
     members = endpoints(links).withColumn("community", F.col("node"))
     while not (small := _as_matrix(endpoints(links), links, local_nodes)):
@@ -110,8 +110,8 @@ def communities(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFrame:
         merged = _renamed(_renamed(links, "source", merges), "target", merges)
         links = materialize(merged.groupBy(_EDGE).agg(F.sum("weight").alias("weight")))
     ids, weights = small
-    merges = [(node, ids[place]) for node, place in zip(ids, _merge_greedily(weights))]
-    return _renamed(members, "community", spark.createDataFrame(merges, "merged bigint, into bigint"))
+    merges = edges.sparkSession.createDataFrame(pa.table({"merged": ids, "into": ids[_merge_greedily(weights)]}))
+    return _renamed(members, "community", merges)
 
 
 def modularity(edges: DataFrame, members: DataFrame) -> DataFrame:

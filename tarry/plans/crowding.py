@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarry.functions.binary import single_bit
 from tarry.functions.columns import record
 from tarry.functions.times import MINUTE, date_of, week_of
 from tarry.operators import quantiles
@@ -30,7 +31,7 @@ def dwell_by_crowding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare visit lengths by how many other devices were there on arrival, in bands of 0, 1, 2, 4, 8..."""
     entries = occupancy_at_entries(scan_table(spark, data_dir, "visits"))
     others = F.col("device_count") - 1
-    highest_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(others)) - 1)
+    highest_bit = single_bit(F.length(F.bin(others)) - 1)
     return entries.groupBy("zone_id", F.least(others, highest_bit).alias("crowd_band")).agg(
         F.sum("visit_count").alias("visit_count"),
         (F.sum("elapsed_sum") / F.sum("visit_count")).alias("avg_elapsed_seconds"),

@@ -68,6 +68,12 @@ def close_visits(
     return sessions.close_visits(sessions.probes_to_sessions(probes, rules), rules, as_of)
 
 
+def probe_lines_to_visits(spark: SparkSession, data_dir: str, rules: PresenceRules = DEFAULT_RULES) -> DataFrame:
+    """Rebuild in batch what the live system makes of raw probe lines, those that came too late for it included."""
+    probes = messages.parse_probe_lines(scan_table(spark, data_dir, "probe_lines")).where(messages.is_ok())
+    return sessions.probes_to_visits(probes, rules)
+
+
 def sessionize_sightings(spark: SparkSession, data_dir: str, rules: PresenceRules = DEFAULT_RULES) -> DataFrame:
     """Group published sightings into sessions, passers-by included, each with its first readings."""
     present = signals.filter_presence(messages.read_sightings(scan_table(spark, data_dir, "sighting_lines")), rules)

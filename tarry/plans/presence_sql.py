@@ -7,6 +7,7 @@ from tarry.plans.shared_sql import (
     LINE_VISITS,
     PARSED_PROBE_LINES,
     PARSED_SIGHTING_LINES,
+    sightings_of,
     visits_of,
 )
 
@@ -44,6 +45,9 @@ FROM sightings QUALIFY row_no <= 10"""
 
 CLOSE_VISITS = f"WITH {ARCHIVE_VISITS} SELECT * FROM built"
 
+PROBE_LINES_TO_VISITS = f"""WITH {PARSED_PROBE_LINES}, {sightings_of("line_probes")}, {visits_of("sightings")}
+SELECT * FROM built"""
+
 SESSIONIZE_SIGHTINGS = f"""WITH {LINE_VISITS}
 SELECT zone_id, mac, min(seen_at) AS entered_at, CASE WHEN count(*) > 1 THEN max(seen_at) END AS exited_at,
        count(*) AS sighting_count, first(mean_rssi ORDER BY ts, line_id) AS first_mean_rssi,

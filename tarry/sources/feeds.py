@@ -1,13 +1,19 @@
-"""The input tables as streams."""
+"""The input tables as streams of files."""
 
+import math
 import re
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tarry import schemas
-from tarry.functions.times import as_clock_time
+from tarry.functions.times import as_clock_time, elapsed_seconds
 from tarry.sources.exports import format_options
+from tarry.sources.folders import Folder
+
+MAX_BYTES_PER_BATCH = 256 * 2**30
 
 
 def _as_pattern(path: str) -> str:
@@ -16,22 +22,44 @@ def _as_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
-def read_feed(
-    spark: SparkSession, path: str, table: str, file_format: str = "parquet", max_files: int | None = None
-) -> DataFrame:
-    """The files at ``path``, and those that land there later, as a stream with the schema of ``table``.
+@dataclass(frozen=True)
+class Feed:
+    """The files at ``path``, and those that land there later, with the declared schema of ``table``.
 
     Probe and sighting lines can also land as plain ``text``. Such a line has no id, and its ``ts`` is the
-    time, in UTC, at which its file was written.
+    time, in UTC, at which its file was written. A backlog is read in batches of ``max_files`` if that is
+    given, else of ``max_bytes``.
     """
-    declared = schemas.TABLES[table]
-    reader = spark.readStream.format(file_format).options(**format_options(file_format))
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_format != "text":
-        return reader.schema(declared).load(_as_pattern(path)).select(declared.names)
-    if declared != schemas.LINES:
-        raise ValueError(f"{table} cannot be read from plain text")
-    lines = reader.option("recursiveFileLookup", True).load(_as_pattern(path))
-    landed_at = as_clock_time("_metadata.file_modification_time")
-    return lines.select(F.lit(None).cast("bigint").alias("line_id"), landed_at.alias("ts"), "value")
+
+    spark: SparkSession
+    path: str
+    table: str
+    file_format: str = "parquet"
+    max_files: int | None = None
+    max_bytes: int = MAX_BYTES_PER_BATCH
+
+    def stream(self) -> DataFrame:
+        """The rows as a stream, oldest files first."""
+        limit = ("maxFilesPerTrigger", self.max_files) if self.max_files else ("maxBytesPerTrigger", self.max_bytes)
+        return self._load(self.spark.readStream.option(*limit)).drop("landed_at")
+
+    def fits_one_batch(self) -> bool:
+        """Whether a single micro-batch is sure to take all that has landed."""
+        return not self.max_files and Folder(self.spark, self.path).size() <= self.max_bytes
+
+    def disorder_seconds(self) -> int:
+        """More than any ``ts`` that has landed lags behind the newest one in the files read before it."""
+        files = self._load(self.spark.read).groupBy("landed_at").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
+        lag = elapsed_seconds("oldest", F.max("newest").over(Window.orderBy("landed_at")))
+        return math.ceil(files.select(lag.alias("lag")).agg(F.max("lag")).first()[0] or 0) + 1
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        declared = schemas.TABLES[self.table]
+        reader = reader.format(self.file_format).options(**format_options(self.file_format))
+        landed_at = as_clock_time("_metadata.file_modification_time").alias("landed_at")
+        if self.file_format != "text":
+            return reader.schema(declared).load(_as_pattern(self.path)).select(*declared.names, landed_at)
+        if declared != schemas.LINES:
+            raise ValueError(f"{self.table} cannot be read from plain text")
+        lines = reader.option("recursiveFileLookup", True).load(_as_pattern(self.path)).select("value", landed_at)
+        return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.col("landed_at").alias("ts"), "*")

@@ -33,6 +33,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(below)))
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._at(".")).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents where missing."""
         self._files.mkdirs(self._at("."))
@@ -104,9 +108,11 @@ _open_steps: ContextVar[list[_Step] | None] = ContextVar("open_steps", default=N
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there, by default in their own session.
 
-    This cuts the lineage in a way that survives lost executors, and it gives the optimizer the true
-    size, on which it decides whether a side of a join is small enough to broadcast. The files go when
-    the application ends, or with the enclosing :func:`short_lived_steps`.
+    This cuts the lineage in a way that survives lost executors. For a side of a join it does two more
+    things. Spark learns its true size, and broadcasts it only if that is small. And if not, adaptive
+    execution can split the hot keys of the other side, which it cannot do right after an aggregation.
+
+    The files go when the application ends, or with the enclosing :func:`short_lived_steps`.
     """
     spark = spark or rows.sparkSession
     step = _Step(spark)

@@ -37,14 +37,14 @@ def stream_live_occupancy(
     rules: PresenceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Keep ``device_counts``: how many devices have an open session in each zone at the end of every window."""
-    job = StreamJob(spark, "live-occupancy", output_dir, options)
+    job = StreamJob(spark, "live-occupancy", data_dir, "sighting_lines", output_dir, options)
     counts = DeviceCounts(job, "tick_at")
     step, seen = rules.window_seconds * SECOND, to_micros("seen_at")
 
     def count(open_ranges: DataFrame, label: str) -> None:
         counts.add(_each_tick(open_ranges, step, "tick_at"), label)
 
-    present = filter_presence(messages.read_sightings(job.read(data_dir, "sighting_lines")), rules)
+    present = filter_presence(messages.read_sightings(job.rows), rules)
     last_open = floor_to(seen + (rules.timeout_seconds * SECOND - 1), step)
     job.run(present.select(*ZONE_DEVICE, ceil_to(seen, step).alias("first"), last_open.alias("last")), count)
     return counts.totals.read().drop("day")
@@ -60,7 +60,7 @@ def stream_busiest_zones(
     slide_minutes: int = 5,
 ) -> DataFrame:
     """Keep ``busiest_zones``: the zones with most devices nearby, in sliding windows, whatever their signal."""
-    job = StreamJob(spark, "busiest-zones", output_dir, options)
+    job = StreamJob(spark, "busiest-zones", data_dir, "probe_lines", output_dir, options)
     counts = DeviceCounts(job, "window_end")
     board = job.table("busiest_zones", BUSIEST_ZONES, "day")
     step, heard = slide_minutes * MINUTE, to_micros("ts")
@@ -71,7 +71,7 @@ def stream_busiest_zones(
         place = F.row_number().over(Window.partitionBy("window_end").orderBy(F.desc("device_count"), "zone_id"))
         board.replace(zones.withColumn("place", place).where(F.col("place") <= top), dates, label)
 
-    probes = messages.parse_probe_lines(job.read(data_dir, "probe_lines")).where(messages.is_ok())
+    probes = messages.parse_probe_lines(job.rows).where(messages.is_ok())
     first_end, last_end = ceil_to(heard + 1, step), floor_to(heard + window_minutes * MINUTE, step)
     job.run(probes.select(*ZONE_DEVICE, first_end.alias("first"), last_end.alias("last")), rank)
     return board.read().drop("day")
@@ -92,7 +92,7 @@ def stream_daily_zone_summary(
 
     It starts from the stored visits. Messages that cannot be placed go to ``refused_messages``.
     """
-    job = StreamJob(spark, "daily-summary", output_dir, options)
+    job = StreamJob(spark, "daily-summary", data_dir, "visit_messages", output_dir, options)
     summary = job.table("daily_zone_summary", DAILY_SUMMARY, "entry_date")
     quarantine = MessageQuarantine(spark, job.output)
     zones = scan_table(spark, data_dir, "zones")
@@ -102,5 +102,5 @@ def stream_daily_zone_summary(
         increments = _daily_totals(quarantine.take_refused(checked, label))
         add_totals(summary, increments, _ZONE_DAY, summary.dates_of(increments), label)
 
-    job.run(check_visit_messages(job.read(data_dir, "visit_messages"), zones, need_identity=True), add)
+    job.run(check_visit_messages(job.rows, zones, need_identity=True), add)
     return summary.read().withColumn("avg_dwell_seconds", toward_zero(F.try_divide("dwell_sum", "dwell_count")))

@@ -35,8 +35,8 @@ def read_probe_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Parse the stream of probe lines into ``parsed_probes``, with the rest in ``rejected_lines``."""
-    job = StreamJob(spark, "land-probes", output_dir, options)
-    parsed = messages.parse_probe_lines(job.read(data_dir, "probe_lines"))
+    job = StreamJob(spark, "land-probes", data_dir, "probe_lines", output_dir, options)
+    parsed = messages.parse_probe_lines(job.rows)
     return _land_lines(job, parsed, job.table("parsed_probes", LINE_PROBES, "line_date"))
 
 
@@ -44,8 +44,8 @@ def read_sighting_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """Parse and stamp the stream of sighting lines into ``parsed_sightings``, with the rest in ``rejected_lines``."""
-    job = StreamJob(spark, "land-sightings", output_dir, options)
-    parsed = messages.stamp_sightings(messages.parse_sighting_lines(job.read(data_dir, "sighting_lines")))
+    job = StreamJob(spark, "land-sightings", data_dir, "sighting_lines", output_dir, options)
+    parsed = messages.stamp_sightings(messages.parse_sighting_lines(job.rows))
     return _land_lines(job, parsed, job.table("parsed_sightings", LINE_SIGHTINGS, "line_date"))
 
 
@@ -57,7 +57,7 @@ def stream_dedupe_probes(
     The archive is its own memory, so a copy is known however late it comes and no state grows. Copies
     have equal times, so a batch is compared only with the stretch of the archive that it covers.
     """
-    job = StreamJob(spark, "dedupe-probes", output_dir, options)
+    job = StreamJob(spark, "dedupe-probes", data_dir, "probes", output_dir, options)
     archive = job.table("probe_archive", DATED_PROBES, "probe_date")
 
     def append_unseen(probes: DataFrame, label: str) -> None:
@@ -65,7 +65,7 @@ def stream_dedupe_probes(
         seen = archive.read(dates).where(F.col("ts").between(time_literal(first), time_literal(last)))
         archive.append(probes.distinct().join(seen, "probe_id", "left_anti"), label)
 
-    job.run(job.read(data_dir, "probes").withColumn("probe_date", date_of("ts")), append_unseen)
+    job.run(job.rows.withColumn("probe_date", date_of("ts")), append_unseen)
     return archive.read().drop("probe_date")
 
 
@@ -82,7 +82,7 @@ def stream_on_time_sightings(
     A probe's own two times decide whether it is late, not the batch that brings it. Each batch appends
     its share of the totals to ``sightings``, and reading adds the shares of a sighting up.
     """
-    job = StreamJob(spark, "on-time-sightings", output_dir, options)
+    job = StreamJob(spark, "on-time-sightings", data_dir, "probes", output_dir, options)
     late_probes = job.table("late_probes", DATED_PROBES, "probe_date")
     sightings = job.table("sightings", SIGHTING_PARTS, "seen_date")
     is_late = F.col("is_late")
@@ -97,7 +97,7 @@ def stream_on_time_sightings(
         )
         sightings.append(shares.withColumn("seen_date", date_of("seen_at")), label)
 
-    probes = signals.complete_probes(job.read(data_dir, "probes"))
+    probes = signals.complete_probes(job.rows)
     job.run(probes.withColumn("is_late", signals.landed_late(allowed_delay_seconds)), add)
     return sightings.read().groupBy(*ZONE_DEVICE, "seen_at").agg(
         F.try_divide(F.sum("rssi_sum"), F.sum("probe_count")).alias("mean_rssi"),

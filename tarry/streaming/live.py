@@ -47,7 +47,7 @@ def stream_probe_lines_to_sightings(
     Sightings go to ``published_lines`` as text and to ``sightings`` with their time. The first few of
     each batch are logged for the operator.
     """
-    job = WatermarkedJob(spark, "count-probes", output_dir, options)
+    job = WatermarkedJob(spark, "count-probes", data_dir, "probe_lines", output_dir, options)
     stored = job.table("sightings", DATED_SIGHTINGS, "seen_date")
     published = job.table("published_lines", TEXT, file_format="text")
 
@@ -58,7 +58,7 @@ def stream_probe_lines_to_sightings(
         preview = spelled.orderBy("seen_at", *ZONE_DEVICE).take(signals.PREVIEW_ROWS)
         _log.info("Sightings of %s:\n%s", label, "\n".join(f"{row.seen_at} {row.value}" for row in preview))
 
-    lines = messages.parse_probe_lines(job.read(data_dir, "probe_lines"))
+    lines = messages.parse_probe_lines(job.rows)
     totals = signals.window_signal_stats(_watermarked_probes(job, lines), window_seconds)
     results = totals.withColumn("seen_at", as_clock_time("seen_at")).select(schemas.SIGHTINGS.names)
     job.publish(results, lines, _window_end(window_seconds), publish)
@@ -76,13 +76,13 @@ def stream_sightings_to_visit_messages(
 
     Returns the visits as a receiver reads them from ``published_messages``.
     """
-    job = WatermarkedJob(spark, "track-visits", output_dir, options)
+    job = WatermarkedJob(spark, "track-visits", data_dir, "sighting_lines", output_dir, options)
     published = job.table("published_messages", TEXT, file_format="text")
 
     def publish(visits: DataFrame, label: str) -> None:
         published.append(visits.select(messages.format_visit_message().alias("value")), label)
 
-    lines = messages.stamp_sightings(messages.parse_sighting_lines(job.read(data_dir, "sighting_lines")))
+    lines = messages.stamp_sightings(messages.parse_sighting_lines(job.rows))
     present = signals.filter_presence(lines, rules).select(*ZONE_DEVICE, "seen_at")
     timed = job.with_watermark(present.withColumn("event_time", F.col("seen_at")), "event_time")
     visits = sessions.close_visits(sessions.sessionize(timed, rules.timeout_seconds), rules)
@@ -102,7 +102,7 @@ def stream_probe_lines_to_stored_visits(
     Open windows and sessions live in the checkpoint and survive a stop. The zones are read anew for each
     batch, and visits of unknown ones are set aside.
     """
-    job = WatermarkedJob(spark, "store-visits", output_dir, options)
+    job = WatermarkedJob(spark, "store-visits", data_dir, "probe_lines", output_dir, options)
     store = VisitStore(spark, job.output)
 
     def append(visits: DataFrame, label: str) -> None:
@@ -111,7 +111,7 @@ def stream_probe_lines_to_stored_visits(
             store.unknown_zone_visits.append(orphans, label)
         store.append_visits(accepted.withColumn("origin", F.lit(LIVE_ORIGIN)), label=label)
 
-    lines = messages.parse_probe_lines(job.read(data_dir, "probe_lines"))
+    lines = messages.parse_probe_lines(job.rows)
     chained = sessions.probes_to_sessions(_watermarked_probes(job, lines), rules)
     on_the_clock = chained.withColumns({time: as_clock_time(time) for time in ("entered_at", "exited_at")})
     job.publish(sessions.close_visits(on_the_clock, rules), lines, _window_end(rules.window_seconds), append)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tarry.session import fallback_settings
-from tarry.sources.feeds import read_feed
+from tarry.sources.feeds import MAX_BYTES_PER_BATCH, Feed
 from tarry.sources.folders import materialize, output_path, short_lived_steps
 from tarry.sources.table import Table
 
@@ -39,7 +39,8 @@ class StreamOptions:
         source: A landing folder, or any streaming DataFrame with the table's columns. By default the
             job's table in ``data_dir``.
         source_format: The format of the landing files.
-        max_files_per_batch: Splits a backlog into micro-batches.
+        max_bytes_per_batch: A larger backlog is split into micro-batches of this size.
+        max_files_per_batch: Splits it by files instead.
         trigger_seconds: The pause between micro-batches when following.
         lateness_seconds: How long the jobs that publish each result just once wait for stragglers while
             the input is still open. ``None`` waits until the input is marked complete.
@@ -48,6 +49,7 @@ class StreamOptions:
     mode: str = "finish"
     source: str | DataFrame | None = None
     source_format: str = "parquet"
+    max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
     max_files_per_batch: int | None = None
     trigger_seconds: int = 10
     lateness_seconds: int | None = 6 * 3600
@@ -61,22 +63,28 @@ DEFAULT_OPTIONS = StreamOptions()
 
 
 class StreamJob:
-    """One streaming query with its output folder."""
+    """One streaming query with its input and its output folder.
 
-    def __init__(self, spark: SparkSession, name: str, output_dir: str | None, options: StreamOptions) -> None:
+    Attributes:
+        rows: The input as a stream.
+        feed: The files behind it, unless the caller brought a stream.
+    """
+
+    def __init__(
+        self, spark: SparkSession, name: str, data_dir: str, table: str, output_dir: str | None, options: StreamOptions
+    ) -> None:
         self.spark = spark
         self.name = name
         self.options = options
         self.output = output_path(spark, output_dir)
         self.checkpoint = f"{self.output}/checkpoints/{name}"
-
-    def read(self, data_dir: str, table: str) -> DataFrame:
-        """The job's input stream, with the declared schema of ``table``."""
-        options = self.options
         if isinstance(options.source, DataFrame):
-            return options.source
-        path = str(options.source or f"{data_dir}/{table}.parquet")
-        return read_feed(self.spark, path, table, options.source_format, options.max_files_per_batch)
+            self.feed, self.rows = None, options.source
+        else:
+            path = str(options.source or f"{data_dir}/{table}.parquet")
+            limits = options.max_files_per_batch, options.max_bytes_per_batch
+            self.feed = Feed(spark, path, table, options.source_format, *limits)
+            self.rows = self.feed.stream()
 
     def table(
         self, name: str, schema: StructType, date_column: str | None = None, file_format: str = "parquet"

@@ -39,6 +39,8 @@ class DeviceCounts:
         keys = ["zone_id", self.moment, "day"]
         present = devices.withColumn("day", date_of(self.moment)).select(*keys, "mac")
         first, last, dates = present.agg(F.min(self.moment), F.max(self.moment), F.collect_set("day")).first()
+        if not dates:
+            return dates
         known = self.counted.read(dates).where(F.col(self.moment).between(time_literal(first), time_literal(last)))
         self.counted.append(present.distinct().join(known, present.columns, "left_anti"), label)
 

@@ -97,9 +97,9 @@ def stream_long_stay_alerts(
     rules: PresenceRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Raise one alert as soon as a device has stayed long in one zone, without waiting for it to leave."""
-    job = StreamJob(spark, "long-stays", output_dir, options)
+    job = StreamJob(spark, "long-stays", data_dir, "sighting_lines", output_dir, options)
     watch = LongStayWatch(job, stay_seconds, rules.timeout_seconds)
-    present = filter_presence(messages.read_sightings(job.read(data_dir, "sighting_lines")), rules)
+    present = filter_presence(messages.read_sightings(job.rows), rules)
     job.run(present.select(*ZONE_DEVICE, "seen_at"), watch.add)
     return watch.alerts.read().select(*VISIT_IDENTITY, "alert_at")
 
@@ -129,7 +129,7 @@ def stream_sensor_silences(
     ``sensor_activity`` holds each zone's unbroken stretches of probes, a few rows a day however many
     probes there are. ``sensor_silences`` follows from it, so a late probe shortens or removes a silence.
     """
-    job = StreamJob(spark, "sensor-silences", output_dir, options)
+    job = StreamJob(spark, "sensor-silences", data_dir, "probes", output_dir, options)
     activity, silences = job.table("sensor_activity", SENSOR_ACTIVITY), job.table("sensor_silences", SILENCES)
     min_silence = min_silence_seconds * SECOND
 
@@ -138,7 +138,7 @@ def stream_sensor_silences(
         activity.rewrite(chain_spans(spans, ["zone_id"], min_silence), label)
         silences.rewrite(_silences(activity.read(), min_silence), label)
 
-    probes = job.read(data_dir, "probes").where(F.col("zone_id").isNotNull())
+    probes = job.rows.where(F.col("zone_id").isNotNull())
     job.run(probes.select("zone_id", to_micros("ts").alias("start")), update)
     return silences.read()
 
@@ -175,7 +175,7 @@ def stream_zone_handovers(
 
     A pair is appended to ``handovers`` once, by the batch that brings the later of its two messages.
     """
-    job = StreamJob(spark, "zone-handovers", output_dir, options)
+    job = StreamJob(spark, "zone-handovers", data_dir, "visit_messages", output_dir, options)
     ends, handovers = job.table("visit_ends", VISIT_ENDS, "day"), job.table("handovers", HANDOVERS)
     max_gap = max_gap_seconds * SECOND
 
@@ -185,7 +185,7 @@ def stream_zone_handovers(
         handovers.append(pairs, label)
         ends.append(fresh, label)
 
-    visits = sound_visits(messages.parse_visit_messages(job.read(data_dir, "visit_messages")))
+    visits = sound_visits(messages.parse_visit_messages(job.rows))
     both_ends = rows_of(record(side=F.lit("entry"), at="entered_at"), record(side=F.lit("exit"), at="exited_at"))
     job.run(visits.select("message_id", "mac", "zone_id", both_ends).withColumn("day", date_of("at")), match)
     return handovers.read()

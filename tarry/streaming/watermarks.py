@@ -7,6 +7,7 @@ that land behind it are kept in ``late_lines``.
 
 import json
 from datetime import datetime, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,22 @@ def mark_complete(spark: SparkSession, output_dir: str, through: datetime) -> No
 class WatermarkedJob(StreamJob):
     """A stream of lines that goes through Spark's windows and session windows."""
 
-    @property
+    @cached_property
     def _delay(self) -> int:
-        """A run that finishes the input waits for all of it, so no order or batching makes a line late."""
-        if self.options.mode == "finish" or self.options.lateness_seconds is None:
-            return _END_OF_TIME
-        return self.options.lateness_seconds * SECOND
+        """How far the watermark stays behind the newest line, in microseconds.
+
+        A run that finishes the input has all of it at hand. It measures how far out of order the files
+        are and waits just that long, so no line is late and no state is kept for longer than needed.
+        """
+        if self.options.mode != "finish":
+            seconds = self.options.lateness_seconds
+        else:
+            seconds = self.feed.disorder_seconds() if self.feed and not self._single_batch else None
+        return _END_OF_TIME if seconds is None else seconds * SECOND
+
+    @cached_property
+    def _single_batch(self) -> bool:
+        return self.feed is not None and self.feed.fits_one_batch()
 
     def with_watermark(self, rows: DataFrame, time: str) -> DataFrame:
         """Turn ``time`` into an instant with a watermark. Each mark passes as a row without a mac."""
@@ -80,7 +91,7 @@ class WatermarkedJob(StreamJob):
         stream = results.unionByName(originals, allowMissingColumns=True)
         if self.options.mode == "finish":
             # The last mark must not overtake any line. It cannot if all lines fit into its batch.
-            if self.options.max_files_per_batch or isinstance(self.options.source, DataFrame):
+            if not self._single_batch:
                 self.run(stream, route, keep)
             _write_mark(self.spark, self.output, _END_OF_TIME)
         self.run(stream, route, keep)

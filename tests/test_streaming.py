@@ -131,6 +131,16 @@ def test_every_line_is_counted_or_rejected_or_kept_as_late(spark, tmp_path, outp
     assert rows(spark.read.parquet(f"{output_dir}/rejected_lines"), "value", "reason") == [("not a probe", "bad_zone")]
 
 
+def test_a_backlog_is_published_as_it_goes_and_loses_no_straggler(spark, tmp_path, output_dir):
+    landing = Landing(tmp_path, "probe_lines", max_bytes_per_batch=1, lateness_seconds=0)
+    for seconds in ([0], [1_000], [2_000], [3_000, 1], [4_000], [9_000]):
+        landing.land_bursts("aa", *seconds)
+    sightings = live.stream_probe_lines_to_sightings(spark, "", output_dir, landing.finishing)
+    assert rows(sightings, "seen_at", "probe_count")[:2] == [(at(10), 6), (at(1_010), 3)]
+    assert len(list(Path(output_dir, "published_lines").iterdir())) > 1
+    assert not Path(output_dir, "late_lines").exists()
+
+
 def test_an_alert_comes_at_once_and_late_lines_correct_it(spark, tmp_path, output_dir):
     landing = Landing(tmp_path, "sighting_lines")
 
