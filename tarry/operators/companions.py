@@ -70,7 +70,8 @@ def companion_groups(visits: DataFrame, rules: CompanionRules = DEFAULT_COMPANIO
     members = materialize(connected_components(materialize(links), ["entry_date"]))
     group = ["entry_date", "component"]
     groups = members.groupBy(group).agg(F.min("node").alias("group_mac"), F.count("*").alias("group_size"))
-    return members.join(materialize(groups), group).select("entry_date", F.col("node").alias("mac"), "group_mac", "group_size")
+    grouped = members.join(materialize(groups), group)
+    return grouped.select("entry_date", F.col("node").alias("mac"), "group_mac", "group_size")
 
 
 def _mask(names: Sequence[str], *bits: str) -> list[Column]:

@@ -47,4 +47,5 @@ def occupancy_at_entries(visits: DataFrame) -> DataFrame:
     )
     present = F.sum("change").over(Window.partitionBy("zone_id", "slot").orderBy("at"))
     counted = instants.withColumn("device_count", present).where(F.col("visit_count") > 0)
-    return counted.select("zone_id", from_micros("at").alias("entered_at"), "device_count", "visit_count", "elapsed_sum")
+    entered_at = from_micros("at").alias("entered_at")
+    return counted.select("zone_id", entered_at, "device_count", "visit_count", "elapsed_sum")

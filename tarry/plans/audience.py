@@ -19,7 +19,8 @@ def daily_new_and_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Window.partitionBy("mac").orderBy("entry_date")
     # An attendance stands for its device until a week is over or the device comes again.
     days_covered = F.least(F.datediff(F.lead("entry_date").over(history), "entry_date"), F.lit(7))
-    kinds = days.select("entry_date", F.lag("entry_date").over(history).isNull().alias("is_new"), days_covered.alias("days"))
+    is_new = F.lag("entry_date").over(history).isNull()
+    kinds = days.select("entry_date", is_new.alias("is_new"), days_covered.alias("days"))
     totals = kinds.groupBy(kinds.columns).count()
     reach = totals.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
 

@@ -66,7 +66,8 @@ def classify_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     features = device_kinds.device_features(scan_table(spark, data_dir, "visits"))
     labelled = features.join(device_kinds.registered_kinds(scan_table(spark, data_dir, "device_labels")), "mac", "left")
     has_label = F.col("label").isNotNull()
-    devices = materialize(labelled.withColumn("held_out", has_label & F.substring("mac", -1, 1).isin(*HELD_OUT_ENDINGS)))
+    held_out = has_label & F.substring("mac", -1, 1).isin(*HELD_OUT_ENDINGS)
+    devices = materialize(labelled.withColumn("held_out", held_out))
     judged = device_kinds.predict_kinds(devices.where(has_label & ~F.col("held_out")), devices)
     return judged.select("mac", "label", "held_out", "predicted_kind")
 

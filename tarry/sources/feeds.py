@@ -49,7 +49,8 @@ class Feed:
 
     def disorder_seconds(self) -> int:
         """More than any ``ts`` that has landed lags behind the newest one in the files read before it."""
-        files = self._load(self.spark.read).groupBy("landed_at").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
+        landed = self._load(self.spark.read)
+        files = landed.groupBy("landed_at").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
         lag = elapsed_seconds("oldest", F.max("newest").over(Window.orderBy("landed_at")))
         return math.ceil(files.select(lag.alias("lag")).agg(F.max("lag")).first()[0] or 0) + 1
 

@@ -36,7 +36,9 @@ def visit_rows(stays: Iterable[tuple], start: datetime = START) -> list[tuple]:
     )
 
 
-def capture(rssi: int = -60, control: int = 0x40, sender: int = 1, ssid: bytes = b"", stated: int | None = None) -> bytes:
+def capture(
+    rssi: int = -60, control: int = 0x40, sender: int = 1, ssid: bytes = b"", stated: int | None = None
+) -> bytes:
     """A whole capture, by default of a probe request."""
     data = bytearray(128)
     data[0] = rssi % 256

@@ -59,7 +59,8 @@ def test_requested_networks_match_plain_python(spark, data_dir):
         data = row["frame"] or b""
         if len(data) == 128 and data[12] >> 2 == 0b010000:
             name = data[38:124][: data[37]]
-            expected.append((row["frame_id"], data[22:28].hex(":"), data[37], name.hex(), name.decode(errors="replace")))
+            text = name.decode(errors="replace")
+            expected.append((row["frame_id"], data[22:28].hex(":"), data[37], name.hex(), text))
     assert_same_rows(rows(radio.extract_requested_networks(spark, data_dir)), expected)
 
 

@@ -70,7 +70,8 @@ def test_visit_messages_must_be_exactly_one_strict_object(table):
         whole.replace('"idRecinto": 2, ', ""),
     ]
     posted = table("visit_messages", numbered((at(0), body) for body in good + bad))
-    assert statuses(messages.parse_visit_messages(posted), "message_id") == ["ok"] * len(good) + ["malformed"] * len(bad)
+    expected = ["ok"] * len(good) + ["malformed"] * len(bad)
+    assert statuses(messages.parse_visit_messages(posted), "message_id") == expected
 
 
 def test_a_visit_is_published_with_the_five_keys_in_order(table):

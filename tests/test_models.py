@@ -23,7 +23,8 @@ def test_forecast_beats_each_zones_hourly_mean(spark, sample_dir):
     forecast = rows(predictions.forecast_zone_footfall(spark, sample_dir))
 
     assert len(forecast) == len(query("FROM zones", sample_dir)) * 168
-    assert_same_rows([row[:3] for row in forecast if row[2]], query(f"{hourly} WHERE NOT {BEFORE} GROUP BY ALL", sample_dir))
+    happened = query(f"{hourly} WHERE NOT {BEFORE} GROUP BY ALL", sample_dir)
+    assert_same_rows([row[:3] for row in forecast if row[2]], happened)
     assert min(row[3] for row in forecast) >= 0
     error = sum((actual - predicted) ** 2 for _, _, actual, predicted in forecast)
     assert error <= 0.9 * sum((actual - means.get(zone, 0)) ** 2 for zone, _, actual, _ in forecast)
@@ -39,11 +40,19 @@ def test_forecast_ignores_the_days_it_predicts(spark, tables):
     assert forecast([("bb", 2, DAY, DAY + 9)] * 50) == predicted
 
 
+def test_one_flood_does_not_move_the_forecast(spark, tables):
+    usual = [("aa", zone, -day * DAY, 9 - day * DAY) for zone in (1, 2) for day in range(21)] * 10
+    flood = [("aa", 1, -6 * DAY, 9 - 6 * DAY)] * 2_000
+    data_dir = tables(visits=visit_rows(usual + flood), zones=[(1, "North", 1), (2, "South", 1)])
+    forecast = rows(predictions.forecast_zone_footfall(spark, data_dir, TOMORROW, 1))
+    assert [predicted for *_, predicted in forecast if predicted] == pytest.approx([10, 10], rel=0.05)
+
+
 def test_dwell_prediction_beats_the_median(spark, sample_dir):
     [(median,)] = query(f"WITH {STORED_VISITS} SELECT median(elapsed) FROM sound WHERE {BEFORE}", sample_dir)
-    held_out = query(f"WITH {STORED_VISITS} SELECT visit_id, zone_id, elapsed FROM sound WHERE NOT {BEFORE}", sample_dir)
+    held_out = f"WITH {STORED_VISITS} SELECT visit_id, zone_id, elapsed FROM sound WHERE NOT {BEFORE}"
     predicted = rows(predictions.predict_dwell(spark, sample_dir))
-    assert_same_rows([row[:3] for row in predicted], held_out)
+    assert_same_rows([row[:3] for row in predicted], query(held_out, sample_dir))
     assert sum(abs(row[2] - row[3]) for row in predicted) <= 0.97 * sum(abs(row[2] - median) for row in predicted)
 
 
@@ -112,7 +121,9 @@ def test_segments_are_converged_and_tighter_than_quarters_by_span(spark, data_di
     assert spread <= baseline
 
 
-@pytest.mark.parametrize(("lengths", "sizes"), [([], []), ([60] * 5, [5]), ([60] * 300 + [61, 62, 9_000], [300, 1, 1, 1])])
+@pytest.mark.parametrize(
+    ("lengths", "sizes"), [([], []), ([60] * 5, [5]), ([60] * 300 + [61, 62, 9_000], [300, 1, 1, 1])]
+)
 def test_there_are_as_many_segments_as_distinct_outings_allow(spark, tables, lengths, sizes):
     data_dir = tables(visits=visit_rows((mac(device), 1, 0, length) for device, length in enumerate(lengths)))
     counts = predictions.segment_visitors(spark, data_dir).groupBy("segment").count()

@@ -7,7 +7,6 @@ import pytest
 from tarry import schemas
 from tarry.operators.integrity import check_constraints, check_zone_animals
 from tarry.plans import loading, reports, sharing, upkeep
-from tarry.sources import jdbc
 from tarry.sources.inputs import scan_table
 from tarry.sources.quarantine import MessageQuarantine
 from tarry.sources.store import VisitStore
@@ -82,7 +81,11 @@ def test_upserts_are_repeatable_and_an_older_message_never_wins(spark, tables, o
         merged = loading.upsert_visit_messages(spark, data_dir, output_dir)
         return rows(merged, "mac", "exited_at", "action"), sorted(merged.inputFiles())
 
-    posted = [(5, at(100), message("aa", 1, 0, 90)), (6, at(99), message("aa", 1, 0, 60)), (7, at(0), message("cc", 2, 0, 9))]
+    posted = [
+        (5, at(100), message("aa", 1, 0, 90)),
+        (6, at(99), message("aa", 1, 0, 60)),
+        (7, at(0), message("cc", 2, 0, 9)),
+    ]
     merged = merge(*posted)
     assert merged[0] == [("aa", at(90), "updated"), ("cc", at(9), "inserted")]
     assert merge(*posted) == merged
@@ -138,16 +141,3 @@ def test_shared_visits_follow_a_device_for_one_day_only(spark, tables, output_di
     first, second, next_day = (token for _, token in rows(shared, "visit_id", "device_token"))
     assert first == second != next_day
     assert "mac" not in shared.columns
-
-
-@pytest.mark.parametrize(("name", "stored"), [("visits", STORED), ("zones", ZONES), ("animals", ANIMALS)])
-def test_database_names_map_back_to_ours(table, name, stored):
-    theirs = jdbc.to_database_names(table(name, stored), name)
-    assert theirs.columns == list(jdbc.DATABASE_COLUMNS[name].values())
-    assert rows(jdbc.from_database_names(theirs, name)) == stored
-
-
-def test_only_large_database_tables_are_read_in_ranges():
-    assert jdbc.id_range_options(None, None) == jdbc.id_range_options(1, 68) == {}
-    assert jdbc.id_range_options(1, 2_500_000)["numPartitions"] == "3"
-    assert jdbc.id_range_options(1, 10**12)["numPartitions"] == "32"

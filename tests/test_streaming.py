@@ -174,7 +174,8 @@ def test_plain_text_lines_are_timed_by_their_file(spark, tmp_path, output_dir):
     file.write_text("2 aa -70\n2 bb -71\n")
     written = at(7).replace(tzinfo=timezone.utc).timestamp()
     os.utime(file, (written, written))
-    landed = intake.read_probe_stream(spark, "", output_dir, StreamOptions(source=str(file.parent), source_format="text"))
+    options = StreamOptions(source=str(file.parent), source_format="text")
+    landed = intake.read_probe_stream(spark, "", output_dir, options)
     assert rows(landed, "mac", "ts") == [("aa", at(7)), ("bb", at(7))]
 
 
