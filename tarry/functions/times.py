@@ -55,7 +55,7 @@ def ceil_to(micros: ColumnOrName, step: int) -> Column:
     return floor_to(as_column(micros) + (step - 1), step)
 
 
-def slots_touched(first: ColumnOrName, last: ColumnOrName, step: int) -> Column:
+def slots_touched(first: ColumnOrName, last: ColumnOrName, step: int | Column) -> Column:
     """The starts of the clock-aligned slots of length ``step`` from that of ``first`` to that of ``last``."""
     return F.sequence(floor_to(first, step), floor_to(last, step), F.lit(step).cast("bigint"))
 

@@ -19,7 +19,7 @@ def order_journeys(visits: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> Ordered
     and a flood of copies at one instant by ever finer ranges of ids.
     """
     entry = to_micros("entered_at")
-    cuts = [floor_to(entry, MINUTE), entry, F.shiftright("visit_id", 40), F.shiftright("visit_id", 17)]
+    cuts = [floor_to(entry, MINUTE), entry, F.shiftright("visit_id", 32), F.shiftright("visit_id", 15)]
     return OrderedGroups.split(sound_visits(visits), JOURNEY, ["entered_at", "visit_id"], cuts, max_rows)
 
 

@@ -4,21 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarry.functions.columns import record, rows_of
-from tarry.functions.times import DAY, from_micros, ticks_between
-from tarry.operators.spans import as_spans, cut_spans
+from tarry.functions.times import DAY, from_micros, slots_touched, ticks_between
+from tarry.operators.spans import as_spans, cut_spans, slot_edges
 from tarry.operators.visits import sound_visits
 from tarry.schemas import ZONE_DEVICE
 
 
-def _presence(visits: DataFrame) -> DataFrame:
-    """The sound visits as spans that end just after the exit, so that the end can be excluded."""
-    return as_spans(sound_visits(visits)).withColumn("end", F.col("end") + 1)
-
-
 def occupancy_at_ticks(visits: DataFrame, step: int) -> DataFrame:
     """The distinct ``device_count`` per zone at each multiple ``tick_at`` of ``step`` microseconds, if any."""
-    days = cut_spans(_presence(visits), DAY)
-    present = days.withColumn("tick", F.explode(ticks_between("start", F.col("end") - 1, step)))
+    # Day by day, so that the ticks of a very long visit are never one array.
+    days = as_spans(sound_visits(visits)).withColumn("day", F.explode(slots_touched("start", "end", DAY)))
+    ticks = ticks_between(F.greatest("start", "day"), F.least("end", F.col("day") + (DAY - 1)), step)
+    present = days.withColumn("tick", F.explode(ticks))
     counts = present.groupBy("zone_id", "tick").agg(F.count_distinct("mac").alias("device_count"))
     return counts.select("zone_id", from_micros("tick").alias("tick_at"), "device_count")
 
@@ -30,11 +27,13 @@ def occupancy_at_entries(visits: DataFrame) -> DataFrame:
     paired: arrivals and departures are totalled per instant and summed up along each day. Both windows
     below follow such a total, so the seconds of a day bound what one task sorts.
     """
-    entries = _presence(visits).groupBy(*ZONE_DEVICE, "start").agg(
+    # Ending just after the exit, a span can exclude its end.
+    spans = as_spans(sound_visits(visits)).withColumn("end", F.col("end") + 1)
+    entries = spans.groupBy(*ZONE_DEVICE, "start").agg(
         F.max("end").alias("end"), F.count("*").alias("visits"), F.sum("elapsed_seconds").alias("elapsed")
     )
     earlier = Window.partitionBy(*ZONE_DEVICE, "slot").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = cut_spans(entries, DAY).withColumn("present_until", F.max("end").over(earlier))
+    pieces = cut_spans(entries, DAY, slot_edges(spans, DAY)).withColumn("present_until", F.max("end").over(earlier))
 
     # A device that is already there does not arrive again: its piece only moves the departure.
     entry = record(at="start", change=F.lit(0), visits="visits", elapsed="elapsed")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarry.functions.columns import record, rows_of
 from tarry.functions.times import HOUR, SECOND
-from tarry.operators.spans import as_spans, cut_spans
+from tarry.operators.spans import as_spans, cut_spans, slot_edges
 from tarry.operators.visits import sound_visits
 
 _DEVICE_HOUR = ["mac", "slot"]
@@ -22,7 +22,8 @@ def _steps(visits: DataFrame) -> DataFrame:
     ``entered`` of those visits begin with the stretch. ``first`` and ``last`` number the device's changes,
     in any zone, that fall into it.
     """
-    pieces = cut_spans(as_spans(sound_visits(visits).where(F.col("exited_at") > F.col("entered_at"))), HOUR)
+    spans = as_spans(sound_visits(visits).where(F.col("exited_at") > F.col("entered_at")))
+    pieces = cut_spans(spans, HOUR, slot_edges(spans, HOUR))
     opening = record(at="start", change=F.lit(1), entered=F.col("is_first").cast("int"))
     closing = record(at="end", change=F.lit(-1), entered=F.lit(0))
     changes = (

@@ -17,6 +17,10 @@ from tarry.sources.folders import materialize
 
 QUESTION = ["zone_id", "start_at", "end_at"]
 
+# A visit meets periods in the shortest of these slots of which it spans at most ``_MAX_SLOTS``.
+_MAX_SLOTS = 100
+_SLOT_LENGTHS = (HOUR, HOUR * _MAX_SLOTS, HOUR * _MAX_SLOTS**2)
+
 
 def count_visits_in_periods(visits: DataFrame, questions: DataFrame) -> DataFrame:
     """Add ``visit_count`` to each distinct ``zone_id``, ``start_at`` and ``end_at``, unless it is 0.
@@ -80,12 +84,17 @@ def _outlasting_terms(classes: DataFrame, asked: DataFrame) -> DataFrame:
         F.greatest("start", "end").alias("cover_to"),
         F.col("count").alias("term"),
     )
-    covers = covers.withColumn("hour", F.explode(slots_touched("cover_from", "cover_to", HOUR)))
+    duration = F.col("cover_to") - F.col("cover_from")
+    fitting = (F.when(duration <= _MAX_SLOTS * length, length) for length in _SLOT_LENGTHS)
+    covers = covers.withColumn("length", F.coalesce(*fitting, F.lit(_SLOT_LENGTHS[-1])))
+    covers = covers.withColumn("slot", F.explode(slots_touched("cover_from", "cover_to", F.col("length"))))
+
     first, last = F.least("low", "high"), F.greatest("low", "high")
-    periods = asked.withColumns({"forward": F.col("low") < F.col("high"), "hour": floor_to(first, HOUR)})
+    periods = asked.withColumn("length", F.explode(F.lit(list(_SLOT_LENGTHS))))
+    periods = periods.withColumns({"forward": F.col("low") < F.col("high"), "slot": floor_to(first, F.col("length"))})
 
-    # Most periods are longer than any visit. One row per hour rules them out before they meet a visit.
-    place = ["zone_id", "forward", "hour"]
+    # Most periods are longer than any visit. One row per slot rules them out before they meet a visit.
+    place = ["zone_id", "forward", "length", "slot"]
     reach = covers.groupBy(place).agg(F.max("cover_to").alias("reach"))
     short_periods = periods.join(reach, place).where(last <= F.col("reach"))
     outlasts = (F.col("cover_from") < first) & (F.col("cover_to") >= last)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 # Groups up to this size are never split.
-MAX_GROUP_ROWS = 200_000
+MAX_GROUP_ROWS = 50_000
 
 _BUCKETS = 1 << 15
 

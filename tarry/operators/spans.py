@@ -5,11 +5,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarry.functions.times import floor_to, from_micros, slots_touched, to_micros
+from tarry.functions.times import ceil_to, floor_to, from_micros, slots_touched, to_micros
 
 # For each carried column, an aggregate that can be applied again to its own results, such as sum or min.
 Measures = Mapping[str, Callable[[str], Column]]
 
+# A span over more slots than this is not cut where nothing else happens.
+_LONG_SPAN_SLOTS = 48
+
 
 def as_spans(rows: DataFrame, start: str = "entered_at", end: str = "exited_at") -> DataFrame:
     """Add ``start`` and ``end`` from two timestamp columns."""
@@ -47,19 +50,38 @@ def chain_spans(
     return _combine(marked, keys, chain, measures)
 
 
-def cut_spans(spans: DataFrame, length: int) -> DataFrame:
-    """Cut non-empty spans, whose end is excluded, at every multiple of ``length``.
+def _is_long(length: int) -> Column:
+    return F.col("end") - F.col("start") > _LONG_SPAN_SLOTS * length
+
+
+def slot_edges(spans: DataFrame, length: int) -> Column:
+    """The edges of the clock-aligned slots in which anything happens to ``spans``, as one sorted array.
+
+    It grows with the calendar that the data covers, not with the number of rows.
+    """
+    first, last = floor_to("start", length), ceil_to("end", length)
+    ends_only = F.array(first, first + length, last - length, last)
+    edges = F.when(_is_long(length), ends_only).otherwise(F.sequence(first, last, F.lit(length)))
+    distinct = spans.select(F.explode(edges).alias("edge")).distinct()
+    return distinct.agg(F.sort_array(F.collect_list("edge"))).scalar()
+
+
+def cut_spans(spans: DataFrame, length: int, edges: Column) -> DataFrame:
+    """Cut non-empty spans, whose end is excluded, at the ``edges`` that :func:`slot_edges` found for them.
 
-    Each piece gets its ``slot`` and ``is_first``. Slots can then be worked on independently, with
-    nothing carried from one to the next.
+    Each piece gets the start of its ``slot`` and ``is_first``. Slots can then be worked on independently,
+    with nothing carried from one to the next. A stretch in which nothing happens is a single slot, so a
+    visit that claims to last until the year 9999 is cut into few pieces.
     """
-    pieces = spans.withColumn("slot", F.explode(slots_touched("start", F.col("end") - 1, length)))
-    return pieces.withColumns(
-        {
-            "is_first": F.col("slot") <= F.col("start"),
-            "start": F.greatest("start", "slot"),
-            "end": F.least("end", F.col("slot") + length),
-        }
+    first, last = floor_to("start", length), ceil_to("end", length)
+    known = spans.withColumns({"first": first, "last": last, "edges": F.when(_is_long(length), edges)})
+    begin, stop = (F.array_position("edges", F.col(edge)).cast("int") for edge in ("first", "last"))
+    cuts = F.coalesce(F.slice("edges", begin, stop - begin + 1), F.sequence("first", "last", F.lit(length)))
+    pieces = known.withColumn("cuts", cuts).withColumn("piece", F.explode(F.sequence(F.lit(1), F.size("cuts") - 1)))
+    slot, slot_end = F.get("cuts", F.col("piece") - 1), F.get("cuts", "piece")
+    bounds = {"start": F.greatest("start", slot), "end": F.least("end", slot_end)}
+    return pieces.withColumns({**bounds, "slot": slot, "is_first": F.col("piece") == 1}).select(
+        *spans.columns, "slot", "is_first"
     )
 
 

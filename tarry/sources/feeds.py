@@ -12,6 +12,7 @@ from tarry import schemas
 from tarry.functions.times import as_clock_time, elapsed_seconds
 from tarry.sources.exports import format_options
 from tarry.sources.folders import Folder
+from tarry.sources.table import is_table
 
 MAX_BYTES_PER_BATCH = 256 * 2**30
 
@@ -26,9 +27,9 @@ def _as_pattern(path: str) -> str:
 class Feed:
     """The files at ``path``, and those that land there later, with the declared schema of ``table``.
 
-    Probe and sighting lines can also land as plain ``text``. Such a line has no id, and its ``ts`` is the
-    time, in UTC, at which its file was written. A backlog is read in batches of ``max_files`` if that is
-    given, else of ``max_bytes``.
+    ``path`` can be a table that another stream appends to. Probe and sighting lines can also land as plain
+    ``text``; such a line has no id, and its ``ts`` is the time, in UTC, at which its file was written. A
+    backlog is read in batches of ``max_files`` if that is given, else of ``max_bytes``.
     """
 
     spark: SparkSession
@@ -57,10 +58,12 @@ class Feed:
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         declared = schemas.TABLES[self.table]
         reader = reader.format(self.file_format).options(**format_options(self.file_format))
+        if is_table(self.spark, self.path):
+            reader = reader.option("recursiveFileLookup", True)
         landed_at = as_clock_time("_metadata.file_modification_time").alias("landed_at")
         if self.file_format != "text":
             return reader.schema(declared).load(_as_pattern(self.path)).select(*declared.names, landed_at)
         if declared != schemas.LINES:
             raise ValueError(f"{self.table} cannot be read from plain text")
-        lines = reader.option("recursiveFileLookup", True).load(_as_pattern(self.path)).select("value", landed_at)
+        lines = reader.load(_as_pattern(self.path)).select("value", landed_at)
         return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.col("landed_at").alias("ts"), "*")

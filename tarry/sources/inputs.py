@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tarry import schemas
-from tarry.sources.folders import Folder
 from tarry.sources.jdbc import read_jdbc_table
 from tarry.sources.store import STORE_TABLES, VisitStore
+from tarry.sources.table import is_table
 
 CATALOG_PREFIX = "catalog:"
 
@@ -25,7 +25,7 @@ def scan_table(
         return read_jdbc_table(spark, source, name, options)
     if source.startswith(CATALOG_PREFIX):
         return spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    if name in STORE_TABLES and Folder(spark, source).has(f"{name}/commit=1"):
+    if name in STORE_TABLES and is_table(spark, f"{source}/{name}"):
         return VisitStore(spark, source).tables[name].read()
     reader = spark.read.schema(schemas.TABLES[name]).options(**(options or {}))
     return reader.parquet(f"{source}/{name}.parquet")

@@ -87,6 +87,9 @@ class VisitStore:
                 f"CREATE TABLE IF NOT EXISTS {qualified} ({table.schema.toDDL()}, commit INT) USING parquet "
                 f"PARTITIONED BY ({partitioning}) LOCATION {_quote_text(table.path)}"
             )
+            details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
+            if ("Location", table.path) not in (detail[:2] for detail in details):
+                raise ValueError(f"{qualified} exists already and is not the table at {table.path}")
             self._sync_partitions(qualified, table)
 
     def _sync_partitions(self, qualified: str, table: Table) -> None:

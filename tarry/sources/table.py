@@ -52,6 +52,11 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(taken, all_of(F.col(key).eqNullSafe(F.col(f"taken_{key}")) for key in keys), "left_anti")
 
 
+def is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a :class:`Table` has been written at ``path``."""
+    return Folder(spark, path).has("commit=1")
+
+
 class Table:
     """A folder of commits with one writer at a time, optionally partitioned by a date column.
 

@@ -13,7 +13,7 @@ from tarry.functions.times import SECOND, as_clock_time, date_of, floor_to, to_m
 from tarry.operators import messages, sessions, signals
 from tarry.operators.integrity import check_visit_zones
 from tarry.rules import DEFAULT_RULES, PresenceRules
-from tarry.schemas import DATE, STRING, VISIT_VALUES, ZONE_DEVICE
+from tarry.schemas import DATE, STRING, TIME, VISIT_VALUES, ZONE_DEVICE
 from tarry.sources.inputs import scan_table
 from tarry.sources.store import VisitStore
 from tarry.streaming.runner import DEFAULT_OPTIONS, StreamOptions
@@ -21,7 +21,8 @@ from tarry.streaming.watermarks import WatermarkedJob
 
 LIVE_ORIGIN = "live"
 
-DATED_SIGHTINGS = schemas.schema(schemas.SIGHTINGS, seen_date=DATE)
+# With ``ts`` and ``value``, the table is also a feed of sighting lines.
+DATED_SIGHTINGS = schemas.schema(schemas.SIGHTINGS, ts=TIME, value=STRING, seen_date=DATE)
 TEXT = schemas.schema(value=STRING)
 
 _log = logging.getLogger(__name__)
@@ -44,16 +45,16 @@ def stream_probe_lines_to_sightings(
 ) -> DataFrame:
     """Total the stream of probe lines per zone, device and window, and publish each sighting once.
 
-    Sightings go to ``published_lines`` as text and to ``sightings`` with their time. The first few of
-    each batch are logged for the operator.
+    Sightings go to ``published_lines`` as text, and with their time to ``sightings``, which the visit job
+    can take as its source. The first few of each batch are logged for the operator.
     """
     job = WatermarkedJob(spark, "count-probes", data_dir, "probe_lines", output_dir, options)
     stored = job.table("sightings", DATED_SIGHTINGS, "seen_date")
     published = job.table("published_lines", TEXT, file_format="text")
 
     def publish(sightings: DataFrame, label: str) -> None:
-        spelled = sightings.withColumns({"value": messages.format_sighting_line(), "seen_date": date_of("seen_at")})
-        stored.append(spelled, label)
+        spelled = sightings.withColumn("value", messages.format_sighting_line())
+        stored.append(spelled.withColumns({"ts": F.col("seen_at"), "seen_date": date_of("seen_at")}), label)
         published.append(spelled, label)
         preview = spelled.orderBy("seen_at", *ZONE_DEVICE).take(signals.PREVIEW_ROWS)
         _log.info("Sightings of %s:\n%s", label, "\n".join(f"{row.seen_at} {row.value}" for row in preview))
@@ -62,7 +63,7 @@ def stream_probe_lines_to_sightings(
     totals = signals.window_signal_stats(_watermarked_probes(job, lines), window_seconds)
     results = totals.withColumn("seen_at", as_clock_time("seen_at")).select(schemas.SIGHTINGS.names)
     job.publish(results, lines, _window_end(window_seconds), publish)
-    return stored.read().drop("seen_date")
+    return stored.read().select(schemas.SIGHTINGS.names)
 
 
 def stream_sightings_to_visit_messages(

@@ -4,7 +4,7 @@ Each reports an event in the batch that reveals it, and stays exact however late
 to remember is in tables partitioned by date, of which a batch reads only the part near its own rows.
 """
 
-from datetime import timedelta
+from datetime import MAXYEAR, MINYEAR, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def _read_near(table: Table, batch: DataFrame, time: str, seconds: int, label: s
     """What ``table`` held before the batch, on the dates and in the range within ``seconds`` of its rows."""
     margin = timedelta(seconds=seconds)
     near_dates = F.sequence(date_of(F.col(time) - margin), date_of(F.col(time) + margin))
-    near = batch.select(time, F.explode(near_dates).alias("near"))
+    near = batch.select(time, F.explode(near_dates).alias("near")).where(F.year("near").between(MINYEAR, MAXYEAR))
     first, last, dates = near.agg(F.min(time), F.max(time), F.collect_set("near")).first()
     in_range = F.col(time).between(time_literal(first) - margin, time_literal(last) + margin)
     return table.read(dates, before=label).where(in_range)

@@ -32,6 +32,12 @@ def test_creating_the_store_again_keeps_its_rows(spark, tables, output_dir):
     assert rows(spark.table("park.visits"), *schemas.VISITS.names) == STORED
 
 
+def test_a_database_of_another_store_is_left_alone(spark, tmp_path):
+    VisitStore(spark, str(tmp_path / "first park's store")).create_tables("taken")
+    with pytest.raises(ValueError, match="exists already"):
+        VisitStore(spark, str(tmp_path / "second")).create_tables("taken")
+
+
 def test_reports_read_a_store_by_path_and_by_name_as_it_changes(spark, tables, output_dir):
     data_dir = tables(visits=[(1, "aa", at(0), at(30), 30.0 - DAY, 1), STORED[1]], zones=ZONES)
     loading.create_visit_store(spark, data_dir, output_dir, "mended")

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tarry import schemas
+from tarry.plans.presence_sql import PROBE_LINES_TO_VISITS
 from tarry.sources.store import VisitStore
 from tarry.sources.table import Table
 from tarry.streaming import StreamOptions, boards, intake, live, watches
@@ -89,6 +90,13 @@ def test_disorder_stops_and_crashes_change_nothing(spark, awkward_dir, tmp_path,
     assert_matches_sql(job(spark, awkward_dir, output_dir, landing.finishing), statement_of(job), awkward_dir)
 
 
+def test_the_counting_job_feeds_the_visit_job(spark, awkward_dir, tmp_path):
+    live.stream_probe_lines_to_sightings(spark, awkward_dir, str(tmp_path / "counted"))
+    published = StreamOptions(source=str(tmp_path / "counted" / "sightings"))
+    visits = live.stream_sightings_to_visit_messages(spark, "", str(tmp_path / "tracked"), published)
+    assert_matches_sql(visits, PROBE_LINES_TO_VISITS, awkward_dir)
+
+
 def test_live_visits_are_stored_as_the_watermark_passes_them(spark, tables, tmp_path, output_dir):
     data_dir, landing = tables(zones=[(1, "North", None)]), Landing(tmp_path, "probe_lines", lateness_seconds=30)
 
