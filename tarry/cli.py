@@ -8,6 +8,7 @@ import dataclasses
 import inspect
 import logging
 import os
+import re
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -35,19 +36,28 @@ def _settings(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[2:]
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
+def _field_help(settings: object, name: str) -> str:
+    """What the docstring of a settings class says about one of its attributes."""
+    entry = re.search(rf"^    {name}: (.*(\n        .*)*)", inspect.getdoc(settings), re.MULTILINE)
+    return entry.group(1).replace("``", "'") if entry else ""
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, default: Any, text: str = "") -> None:
     kinds = typing.get_args(annotation) or (annotation,)
 
-    def value(text: str) -> Any:
-        return None if text == "none" and type(None) in kinds else _READERS[kinds[0]](text)
+    def read(given: str) -> Any:
+        try:
+            return None if given == "none" and type(None) in kinds else _READERS[kinds[0]](given)
+        except ValueError:
+            raise argparse.ArgumentTypeError(f"{given!r} is not a valid {kinds[0].__name__}") from None
 
     parser.add_argument(
         "--" + name.replace("_", "-"),
-        type=value,
+        type=read,
         nargs="+" if typing.get_origin(annotation) is Sequence else None,
         default=default,
         metavar=kinds[0].__name__.upper(),
-        help=f"default: {default}",
+        help=f"{text} (default: {default})",
     )
 
 
@@ -56,16 +66,17 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarry", description="Wi-Fi presence and dwell-time analytics.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="a folder of Parquet tables, a visit store or catalog:DATABASE")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder instead of showing it")
-        command.add_argument("--save-format", default="parquet", help="default: parquet")
+        command.add_argument("--save-format", metavar="FORMAT", default="parquet", help="(default: parquet)")
         for setting in _settings(job):
             if dataclasses.is_dataclass(setting.default):
                 for field in dataclasses.fields(setting.default):
-                    _add_option(command, field.name, field.type, getattr(setting.default, field.name))
+                    default = getattr(setting.default, field.name)
+                    _add_option(command, field.name, field.type, default, _field_help(setting.default, field.name))
             elif setting.name != "secret":
                 _add_option(command, setting.name, setting.annotation, setting.default)
     return parser

@@ -6,6 +6,7 @@ that land behind it are kept in ``late_lines``.
 """
 
 import json
+import logging
 from datetime import datetime, timedelta
 from functools import cached_property
 
@@ -22,11 +23,17 @@ from tarry.streaming.runner import BatchHandler, StreamJob
 # In microseconds since 1970: beyond the year 9999, and so beyond any time that a row can carry.
 _END_OF_TIME = 3_000_000 * DAY
 
+_log = logging.getLogger(__name__)
+
+
+def _mark_file(through: int) -> str:
+    return f"marks/through-{through}.json"
+
 
 def _write_mark(spark: SparkSession, output_dir: str, through: int) -> None:
-    marks, name = Folder(spark, f"{output_dir}/marks"), f"through-{through}.json"
-    if not marks.has(name):
-        marks.write_text(name, json.dumps({"through": through}))
+    output = Folder(spark, output_dir)
+    if not output.has(_mark_file(through)):
+        output.write_text(_mark_file(through), json.dumps({"through": through}))
 
 
 def mark_complete(spark: SparkSession, output_dir: str, through: datetime) -> None:
@@ -84,6 +91,7 @@ class WatermarkedJob(StreamJob):
             if statuses - {OK, None}:
                 rejected.append(rows.where(~is_ok()).withColumnRenamed("status", "reason"), label)
             if OK in statuses:
+                _log.warning("Lines of %s landed too late to be used and are kept in %s", label, late.path)
                 late.append(rows.where(is_ok()), label)
             if None in statuses:
                 handle(rows.where(is_result).select(results.columns), label)
@@ -94,6 +102,8 @@ class WatermarkedJob(StreamJob):
             if not self._single_batch:
                 self.run(stream, route, keep)
             _write_mark(self.spark, self.output, _END_OF_TIME)
+        elif Folder(self.spark, self.output).has(_mark_file(_END_OF_TIME)):
+            raise ValueError(f"The job at {self.output} has finished its input, so every further line would be late")
         self.run(stream, route, keep)
 
     def _late_watermark(self, batch_id: int) -> int:

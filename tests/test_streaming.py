@@ -137,6 +137,8 @@ def test_every_line_is_counted_or_rejected_or_kept_as_late(spark, tmp_path, outp
     assert counted(landing.finishing) == [(at(10), 2), (at(30), 1), (at(50), 1)]
     assert rows(spark.read.parquet(f"{output_dir}/late_lines"), "ts") == [(at(3),), (at(19.9),)]
     assert rows(spark.read.parquet(f"{output_dir}/rejected_lines"), "value", "reason") == [("not a probe", "bad_zone")]
+    with pytest.raises(ValueError, match="has finished its input"):
+        counted(landing.options)
 
 
 def test_a_backlog_is_published_as_it_goes_and_loses_no_straggler(spark, tmp_path, output_dir):
