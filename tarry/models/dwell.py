@@ -31,7 +31,8 @@ def _mean_residual(visits: DataFrame, key: str) -> DataFrame:
 def predict_seconds(training: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add ``predicted_seconds`` to ``arrivals``, from their zone, mac and entry time and the sound ``training``."""
     hour = F.hour("entered_at").alias("hour")
-    unexplained = materialize(training.select("zone_id", "mac", hour, F.log1p("elapsed_seconds").alias("residual")))
+    log_lengths = training.select("zone_id", "mac", hour, F.log1p("elapsed_seconds").alias("residual"))
+    unexplained = materialize(log_lengths, bulk=True)
     typical = unexplained.agg(F.avg("residual")).first()[0] or 0.0
     unexplained = unexplained.withColumn("residual", F.col("residual") - typical)
     scored = arrivals.select("*", hour, F.lit(typical).alias("log_seconds"))

@@ -63,7 +63,7 @@ def head_counts(visits: DataFrame, labels: DataFrame, detection_rate: float) ->
     cleaned = placed_visits(visits).withColumns(
         {"spelling": F.col("mac"), "mac": canonical_mac("mac"), "exited_at": F.greatest("entered_at", "exited_at")}
     )
-    cleaned = materialize(cleaned)
+    cleaned = materialize(cleaned, bulk=True)
     addressed = cleaned.dropna(subset="mac")
     carriers = _carriers(_stops(addressed).join(_visitor_macs(addressed, labels), "mac", "left_semi"))
 

@@ -64,7 +64,7 @@ DEFAULT_COMPANION_RULES = CompanionRules()
 
 def companion_groups(visits: DataFrame, rules: CompanionRules = DEFAULT_COMPANION_RULES) -> DataFrame:
     """Each linked ``mac`` per ``entry_date``, with its group's smallest mac and size."""
-    stops = materialize(_stops(visits, rules))
+    stops = materialize(_stops(visits, rules), bulk=True)
     crowds = materialize(stops.groupBy(_CELL).count().where(F.col("count") > rules.crowd_size))
     links = _links_without_crowds(stops, rules) if crowds.isEmpty() else _links_in_crowds(stops, crowds, rules)
     members = materialize(connected_components(materialize(links), ["entry_date"]))
@@ -107,9 +107,12 @@ def _seeking(stops: DataFrame, rules: CompanionRules) -> DataFrame:
 
 
 def _sought(stops: DataFrame) -> DataFrame:
-    """The stops of device ``b`` in their own cell, with their other columns prefixed."""
+    """The stops of device ``b`` in their own cell, with their other columns prefixed.
+
+    Whatever they are joined with grows with the visits as they do, so neither side is ever broadcast.
+    """
     others = [F.col(name).alias(f"b_{name}") for name in stops.columns if name not in [*_CELL, "mac"]]
-    return stops.select(*_CELL, F.col("mac").alias("b"), *others)
+    return stops.select(*_CELL, F.col("mac").alias("b"), *others).hint("merge")
 
 
 def _matching_zones(met: DataFrame, rules: CompanionRules, *carried: str) -> DataFrame:
@@ -149,7 +152,7 @@ def _links_in_crowds(stops: DataFrame, crowds: DataFrame, rules: CompanionRules)
     ties = materialize(_confirmed(_leader_pairs(crowded), stops, rules))
     parties = connected_components(ties, ["entry_date"]).withColumnRenamed("node", "mac")
     members = stops.join(parties, JOURNEY, "left").withColumn("party", F.coalesce("component", "mac"))
-    members = materialize(members.drop("component"))
+    members = materialize(members.drop("component"), bulk=True)
 
     by_zone = crowded.groupBy(*JOURNEY, "zone_id").agg(F.max("count").alias("crowd"))
     place = F.row_number().over(Window.partitionBy(JOURNEY).orderBy(F.desc("crowd"), "zone_id"))

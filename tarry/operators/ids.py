@@ -19,7 +19,7 @@ def assign_ids(rows: DataFrame, id_column: str, order_by: Sequence[str], after:
     before they are counted, so that a lost executor cannot shift them.
     """
     ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = materialize(ranged.withColumn("place", F.monotonically_increasing_id())).withColumns(
+    placed = materialize(ranged.withColumn("place", F.monotonically_increasing_id()), bulk=True).withColumns(
         {
             "range_no": F.shiftright("place", _POSITION_BITS),
             "position": F.col("place").bitwiseAND((1 << _POSITION_BITS) - 1),

@@ -27,11 +27,7 @@ def session_gap(timeout_seconds: int) -> int:
     return timeout_seconds * SECOND - 1
 
 
-def sessionize(
-    sightings: DataFrame,
-    timeout_seconds: int = DEFAULT_RULES.timeout_seconds,
-    keys: Sequence[str] = ZONE_DEVICE,
-) -> DataFrame:
+def sessionize(sightings: DataFrame, timeout_seconds: int = DEFAULT_RULES.timeout_seconds) -> DataFrame:
     """The sessions of windowed sightings, by Spark's session window.
 
     The windows have already reduced even a stuck transmitter to one row each, so the clock, not the
@@ -40,7 +36,7 @@ def sessionize(
     """
     gap = f"{session_gap(timeout_seconds)} microseconds"
     session = F.session_window("event_time" if sightings.isStreaming else "seen_at", gap)
-    sessions = sightings.groupBy(*keys, session).agg(
+    sessions = sightings.groupBy(*ZONE_DEVICE, session).agg(
         F.min("seen_at").alias("entered_at"),
         F.max("seen_at").alias("last_seen_at"),
         F.count("*").alias("sighting_count"),

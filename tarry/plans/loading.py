@@ -15,6 +15,7 @@ from tarry.functions.columns import all_of, record, rows_of
 from tarry.functions.times import date_of
 from tarry.operators import changes
 from tarry.operators.integrity import check_visit_messages, check_visit_zones
+from tarry.operators.lookups import unseen
 from tarry.operators.sessions import probes_to_visits
 from tarry.operators.signals import complete_probes
 from tarry.rules import DEFAULT_RULES, PresenceRules
@@ -23,7 +24,7 @@ from tarry.sources.folders import materialize, output_path
 from tarry.sources.inputs import CATALOG_PREFIX, open_store, scan_table
 from tarry.sources.quarantine import MessageQuarantine
 from tarry.sources.store import STORE_TABLES, VisitStore
-from tarry.sources.table import Table, without_keys
+from tarry.sources.table import Table
 
 BACKFILL_ORIGIN = "backfill"
 
@@ -98,7 +99,7 @@ def backfill_visits_from_probes(
     store = open_store(spark, data_dir, output_path(spark, output_dir))
     rebuilt = materialize(probes_to_visits(complete_probes(scan_table(spark, data_dir, "probes")), rules))
     accepted, orphans = check_visit_zones(rebuilt, scan_table(spark, data_dir, "zones"))
-    store.unknown_zone_visits.append(without_keys(orphans, store.unknown_zone_visits.read(), VISIT_IDENTITY))
+    store.unknown_zone_visits.append(unseen(orphans, store.unknown_zone_visits.read(), VISIT_IDENTITY))
     store.append_visits(store.not_yet_stored(accepted.withColumn("origin", F.lit(BACKFILL_ORIGIN))))
     return store.visits.read().where(F.col("origin") == BACKFILL_ORIGIN).select("visit_id", *VISIT_VALUES)
 

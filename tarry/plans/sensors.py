@@ -59,7 +59,7 @@ def delivery_lag(
     """
     probes = scan_table(spark, data_dir, "probes").where(F.col("zone_id").isNotNull())
     once = probes.select("probe_id", "zone_id", signals.delivery_lag_micros().alias("lag")).distinct()
-    lags = materialize(once.drop("probe_id"))
+    lags = materialize(once.drop("probe_id"), bulk=True)
     totals = lags.groupBy("zone_id").agg(
         F.count("*").alias("probe_count"),
         F.count_if(F.col("lag") > allowed_delay_seconds * SECOND).alias("late_count"),

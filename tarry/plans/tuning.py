@@ -1,14 +1,15 @@
 """Jobs that show how the presence rules shape the results, and what other values would do."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarry.functions.columns import record, rows_of
 from tarry.functions.times import elapsed_seconds
 from tarry.operators import sessions, signals
 from tarry.operators.messages import read_sightings
+from tarry.operators.sweeps import sweep_thresholds
 from tarry.rules import DEFAULT_RULES, PresenceRules
 from tarry.schemas import ZONE_DEVICE
 from tarry.sources.inputs import scan_table
@@ -43,24 +44,8 @@ def threshold_sweep(
     min_counts: Sequence[int] = (1, 3, 5),
 ) -> DataFrame:
     """Show how visit count and dwell respond to each combination of signal and count threshold."""
-    setting = ["min_rssi", "min_count"]
-    combinations = sorted({(rssi, count) for rssi in min_rssis for count in min_counts})
-    settings = rows_of(*(record(min_rssi=F.lit(rssi), min_count=F.lit(count)) for rssi, count in combinations))
-
     sightings = signals.window_signal_stats(signals.complete_probes(scan_table(spark, data_dir, "probes")))
-    loosest = PresenceRules(min_rssi=min(min_rssis), min_count=min(min_counts))
-    # Shuffled by device before they are multiplied, so that all settings share one exchange.
-    shuffled = signals.filter_presence(sightings, loosest).repartition(*ZONE_DEVICE)
-    passes = (F.col("mean_rssi") >= F.col("min_rssi")) & (F.col("probe_count") >= F.col("min_count"))
-    chained = sessions.sessionize(shuffled.select("*", settings).where(passes), keys=[*ZONE_DEVICE, *setting])
-    outcomes = chained.groupBy(setting).agg(
-        F.sum("sighting_count").alias("valid_count"),
-        F.count_if(sessions.is_visit()).alias("visit_count"),
-        F.count_distinct(F.when(sessions.is_visit(), F.col("mac"))).alias("device_count"),
-        F.avg(elapsed_seconds()).alias("avg_dwell_seconds"),
-    )
-    every_setting = spark.range(1).select(settings).join(outcomes, setting, "left")
-    return every_setting.fillna(0, ["valid_count", "visit_count", "device_count"])
+    return sweep_thresholds(sightings, sorted(set(product(min_rssis, min_counts))))
 
 
 def timeout_sweep(

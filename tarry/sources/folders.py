@@ -8,8 +8,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarry.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TRUE_TO_SIZE = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 
 class Folder:
     """The few file operations that the DataFrame API lacks."""
@@ -71,7 +75,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tarry-"))
     return context.getCheckpointDir()
@@ -105,18 +109,20 @@ class _Step(Folder):
 _open_steps: ContextVar[list[_Step] | None] = ContextVar("open_steps", default=None)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None, *, bulk: bool = False) -> DataFrame:
     """Compute ``rows`` once into the shared folder and read them from there, by default in their own session.
 
     This cuts the lineage in a way that survives lost executors. For a side of a join it does two more
-    things. Spark learns its true size, and broadcasts it only if that is small. And if not, adaptive
-    execution can split the hot keys of the other side, which it cannot do right after an aggregation.
+    things. Spark learns its size, and broadcasts it only if that is small. And if not, adaptive execution
+    can split the hot keys of the other side, which it cannot do right after an aggregation.
 
-    The files go when the application ends, or with the enclosing :func:`short_lived_steps`.
+    The files are not compressed, or millions of similar rows could pass for small. ``bulk`` compresses
+    them, for data with a row per input row. They go when the application ends, or with the enclosing
+    :func:`short_lived_steps`.
     """
     spark = spark or rows.sparkSession
     step = _Step(spark)
-    rows.write.parquet(step.path)
+    rows.write.options(**({} if bulk else _TRUE_TO_SIZE)).parquet(step.path)
     step.remove_on_exit()
     if (steps := _open_steps.get()) is not None:
         steps.append(step)

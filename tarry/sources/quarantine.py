@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry import schemas
+from tarry.operators.lookups import unseen
 from tarry.operators.messages import is_ok
-from tarry.sources.table import Table, without_keys
+from tarry.sources.table import Table
 
 REJECTED_LINES = schemas.schema(schemas.LINES, reason=schemas.STRING)
 REFUSED_MESSAGES = schemas.schema(schemas.VISIT_MESSAGES, reason=schemas.STRING)
@@ -23,5 +24,5 @@ class MessageQuarantine(Table):
         A retry adds nothing. It is known by its ``label``, or without one by the message ids.
         """
         refused = messages.where(~is_ok()).withColumn("reason", F.col("status"))
-        self.append(refused if label else without_keys(refused, self.read(), ["message_id"]), label)
+        self.append(refused if label else unseen(refused, self.read(), ["message_id"]), label)
         return messages.where(is_ok())

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tarry import schemas
 from tarry.functions.times import date_of
 from tarry.operators.ids import assign_ids
+from tarry.operators.lookups import unseen
 from tarry.schemas import DATE, STRING, VISIT_IDENTITY, VISIT_VALUES, schema
-from tarry.sources.table import Table, without_keys
+from tarry.sources.table import Table
 
 STORE_TABLES = ("animals", "zones", "visits")
 
@@ -72,7 +73,7 @@ class VisitStore:
         """The visits that the same ``origin`` has not delivered before. Only their own dates are searched."""
         dates = self.visits.dates_of(visits.withColumn("entry_date", date_of("entered_at")))
         delivered = self.visits.read(dates).where(F.col("origin").isNotNull())
-        return without_keys(visits, delivered, ["origin", *VISIT_IDENTITY])
+        return unseen(visits, delivered, ["origin", *VISIT_IDENTITY])
 
     def create_tables(self, database: str) -> None:
         """Declare the store in the session's catalog, where missing, so that SQL can read it by name.

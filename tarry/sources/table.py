@@ -10,6 +10,7 @@ Nothing is edited or deleted, so a job can read the dates that it is replacing.
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
@@ -18,11 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarry.functions.columns import all_of
+from tarry.operators.lookups import without_keys
 from tarry.sources.exports import format_options
 from tarry.sources.folders import Folder
 
 Dates = Collection[date | None]
+# One folder of rows: the number of the commit that wrote it, and its date.
+Part = tuple[int, date | None]
+
+MAX_PARTS_PER_DATE = 200
 
 _MARKER = "_commit.json"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
@@ -37,6 +42,9 @@ class _Commit:
     writes: list[str]
     replaces: list[str]
 
+    def parts(self) -> list[Part]:
+        return [(self.number, _date(day)) for day in self.writes]
+
 
 def _spell(day: date | None) -> str:
     return day.isoformat() if day else _NO_DATE
@@ -46,12 +54,6 @@ def _date(spelled: str) -> date | None:
     return None if spelled == _NO_DATE else date.fromisoformat(spelled)
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``keys`` do not occur in ``others``. Nulls are equal."""
-    taken = others.select(*(F.col(key).alias(f"taken_{key}") for key in keys))
-    return rows.join(taken, all_of(F.col(key).eqNullSafe(F.col(f"taken_{key}")) for key in keys), "left_anti")
-
-
 def is_table(spark: SparkSession, path: str) -> bool:
     """Whether a :class:`Table` has been written at ``path``."""
     return Folder(spark, path).has("commit=1")
@@ -89,8 +91,8 @@ class Table:
         """Whether a change with this label is committed."""
         return label is not None and any(commit.label == label for commit in self._commits)
 
-    def parts(self, before: str | None = None) -> list[tuple[int, date | None]]:
-        """The commit number and date of each folder that holds current rows, oldest commit first.
+    def parts(self, before: str | None = None) -> list[Part]:
+        """The folders that hold current rows, oldest commit first.
 
         With ``before``, the table is taken as it was before the change with that label.
         """
@@ -118,8 +120,8 @@ class Table:
         folder = f"{self.path}/commit={number}"
         return f"{folder}/{self.date_column}={_spell(day)}" if self.date_column else folder
 
-    def part_at(self, relative_path: str) -> tuple[int, date | None]:
-        """The commit number and date of a folder, given by its path inside the table."""
+    def part_at(self, relative_path: str) -> Part:
+        """The part at a path inside the table."""
         values = dict(level.split("=") for level in relative_path.split("/"))
         return int(values["commit"]), _date(values.get(self.date_column, _NO_DATE))
 
@@ -128,16 +130,15 @@ class Table:
         return self._scan([(number, day) for number, day in self.parts(before) if dates is None or day in dates])
 
     def read_change(self, label: str) -> DataFrame:
-        """The current rows that the change with this label wrote."""
-        numbers = {commit.number for commit in self._commits if commit.label == label}
-        return self._scan([(number, day) for number, day in self.parts() if number in numbers])
+        """The rows that the change with this label wrote."""
+        return self._scan([part for commit in self._commits if commit.label == label for part in commit.parts()])
 
     def read_last_append(self) -> DataFrame:
         """The rows of the latest append that wrote any, or all rows if dates were replaced since."""
         changes = [commit for commit in self._commits if commit.writes or commit.replaces]
         if not changes or changes[-1].replaces:
             return self.read()
-        return self._scan([(number, day) for number, day in self.parts() if number == changes[-1].number])
+        return self._scan(changes[-1].parts())
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``."""
@@ -181,7 +182,19 @@ class Table:
         self._folder.write_text(f"{name}/{_MARKER}", json.dumps(asdict(commit)))
         self._commits.append(commit)
 
-    def _scan(self, parts: Sequence[tuple[int, date | None]]) -> DataFrame:
+    def compact(self) -> None:
+        """Rewrite the dates that many appends have scattered over small files. The rows stay the same."""
+        part_counts = Counter(day for _, day in self.parts())
+        scattered = {day for day, parts in part_counts.items() if parts > MAX_PARTS_PER_DATE}
+        if scattered:
+            self.replace(self.read(scattered), scattered)
+
+    def replaced_paths(self) -> list[str]:
+        """The folders whose rows have been replaced. A retention policy may remove the data files in them."""
+        current = set(self.parts())
+        return [self.part_path(*part) for commit in self._commits for part in commit.parts() if part not in current]
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
             return self.spark.createDataFrame([], self.schema).where(F.lit(False))
         reader = self.spark.read.format(self.file_format).options(**format_options(self.file_format))

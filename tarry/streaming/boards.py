@@ -11,7 +11,6 @@ from tarry.operators.signals import filter_presence
 from tarry.operators.visits import in_known_zones, join_zones, placed_visits
 from tarry.rules import DEFAULT_RULES, PresenceRules
 from tarry.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIME, ZONE_DEVICE, schema
-from tarry.sources.folders import materialize
 from tarry.sources.inputs import scan_table
 from tarry.sources.quarantine import MessageQuarantine
 from tarry.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
@@ -25,7 +24,7 @@ _ZONE_DAY = ["zone_id", "entry_date"]
 
 def _each_tick(ranges: DataFrame, step: int, moment: str) -> DataFrame:
     """One row per device and tick from ``first`` to ``last``. Equal ranges are dropped before they multiply."""
-    ticks = materialize(ranges.distinct()).withColumn("tick", F.explode(ticks_between("first", "last", step)))
+    ticks = ranges.distinct().withColumn("tick", F.explode(ticks_between("first", "last", step)))
     return ticks.select(*ZONE_DEVICE, from_micros("tick").alias(moment))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tarry import schemas
 from tarry.functions.times import date_of, time_literal
 from tarry.operators import messages, signals
+from tarry.operators.lookups import unseen
 from tarry.rules import DEFAULT_RULES
 from tarry.schemas import BIGINT, DATE, INT, STRING, TIME, ZONE_DEVICE
 from tarry.sources.quarantine import REJECTED_LINES
@@ -63,7 +64,8 @@ def stream_dedupe_probes(
     def append_unseen(probes: DataFrame, label: str) -> None:
         first, last, dates = probes.agg(F.min("ts"), F.max("ts"), F.collect_set("probe_date")).first()
         seen = archive.read(dates).where(F.col("ts").between(time_literal(first), time_literal(last)))
-        archive.append(probes.distinct().join(seen, "probe_id", "left_anti"), label)
+        archive.append(unseen(probes.distinct(), seen, ["probe_id"]), label)
+        archive.compact()
 
     job.run(job.rows.withColumn("probe_date", date_of("ts")), append_unseen)
     return archive.read().drop("probe_date")
@@ -96,6 +98,7 @@ def stream_on_time_sightings(
             F.count_if(is_late).alias("late_count"),
         )
         sightings.append(shares.withColumn("seen_date", date_of("seen_at")), label)
+        sightings.compact()
 
     probes = signals.complete_probes(job.rows)
     job.run(probes.withColumn("is_late", signals.landed_late(allowed_delay_seconds)), add)

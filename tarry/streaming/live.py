@@ -111,6 +111,7 @@ def stream_probe_lines_to_stored_visits(
         if not orphans.isEmpty():
             store.unknown_zone_visits.append(orphans, label)
         store.append_visits(accepted.withColumn("origin", F.lit(LIVE_ORIGIN)), label=label)
+        store.visits.compact()
 
     lines = messages.parse_probe_lines(job.rows)
     chained = sessions.probes_to_sessions(_watermarked_probes(job, lines), rules)

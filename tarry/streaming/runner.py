@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarry.session import fallback_settings
+from tarry.session import fallback_settings, is_local
 from tarry.sources.feeds import MAX_BYTES_PER_BATCH, Feed
 from tarry.sources.folders import materialize, output_path, short_lived_steps
 from tarry.sources.table import Table
@@ -28,6 +28,12 @@ _STATE_SETTINGS = {
 }
 
 
+def _stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Adaptive execution cannot merge state partitions, and Spark's default of 200 would swamp one machine."""
+    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | one_per_core if is_local(spark) else _STATE_SETTINGS
+
+
 @dataclass(frozen=True)
 class StreamOptions:
     """Where a streaming job reads and how long it runs.
@@ -101,7 +107,7 @@ class StreamJob:
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             with short_lived_steps():
-                rows = materialize(batch.where(keep(batch_id)) if keep else batch, self.spark)
+                rows = materialize(batch.where(keep(batch_id)) if keep else batch, self.spark, bulk=True)
                 if not rows.isEmpty():
                     handle(rows, f"{self.name}-{batch_id}")
 
@@ -110,7 +116,7 @@ class StreamJob:
             writer = writer.trigger(processingTime=f"{self.options.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with fallback_settings(self.spark, _STATE_SETTINGS):
+        with fallback_settings(self.spark, _stream_settings(self.spark)):
             query = writer.start()
         try:
             query.awaitTermination()

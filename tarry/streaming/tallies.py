@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions.times import date_of, time_literal
+from tarry.operators.lookups import unseen
 from tarry.schemas import BIGINT, DATE, STRING, TIME, schema
+from tarry.sources.folders import materialize
 from tarry.sources.table import Dates, Table
 from tarry.streaming.runner import StreamJob
 
@@ -37,12 +39,13 @@ class DeviceCounts:
     def add(self, devices: DataFrame, label: str) -> Dates:
         """Count the rows of zone, moment and mac that are new. Returns the dates that they fall on."""
         keys = ["zone_id", self.moment, "day"]
-        present = devices.withColumn("day", date_of(self.moment)).select(*keys, "mac")
+        present = materialize(devices.distinct()).withColumn("day", date_of(self.moment))
         first, last, dates = present.agg(F.min(self.moment), F.max(self.moment), F.collect_set("day")).first()
         if not dates:
             return dates
         known = self.counted.read(dates).where(F.col(self.moment).between(time_literal(first), time_literal(last)))
-        self.counted.append(present.distinct().join(known, present.columns, "left_anti"), label)
+        self.counted.append(unseen(present, known, devices.columns), label)
+        self.counted.compact()
 
         newcomers = self.counted.read_change(label).groupBy(keys).agg(F.count("*").alias("device_count"))
         add_totals(self.totals, newcomers, keys, dates, label)

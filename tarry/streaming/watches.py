@@ -36,14 +36,14 @@ HANDOVERS = schema(
 )
 
 
-def _read_near(table: Table, batch: DataFrame, time: str, seconds: int, label: str) -> DataFrame:
-    """What ``table`` held before the batch, on the dates and in the range within ``seconds`` of its rows."""
+def _read_near(table: Table, batch: DataFrame, keys: list[str], time: str, seconds: int, label: str) -> DataFrame:
+    """What ``table`` held before the batch for its ``keys``, in the range of time within ``seconds`` of its rows."""
     margin = timedelta(seconds=seconds)
     near_dates = F.sequence(date_of(F.col(time) - margin), date_of(F.col(time) + margin))
     near = batch.select(time, F.explode(near_dates).alias("near")).where(F.year("near").between(MINYEAR, MAXYEAR))
     first, last, dates = near.agg(F.min(time), F.max(time), F.collect_set("near")).first()
     in_range = F.col(time).between(time_literal(first) - margin, time_literal(last) + margin)
-    return table.read(dates, before=label).where(in_range)
+    return table.read(dates, before=label).where(in_range).join(batch.select(keys).distinct(), keys, "left_semi")
 
 
 class LongStayWatch:
@@ -65,14 +65,14 @@ class LongStayWatch:
         """Take in a batch of ``zone_id``, ``mac`` and ``seen_at``, and raise or correct the alerts."""
         self.sightings.append(batch.distinct().withColumn("day", date_of("seen_at")), label)
         fresh = self.sightings.read_change(label)
-        stored = _read_near(self.sightings, fresh, "seen_at", self.stay_seconds + self.timeout_seconds, label)
-        nearby = fresh.union(stored.join(fresh.select(ZONE_DEVICE).distinct(), ZONE_DEVICE, "left_semi"))
+        reach = self.stay_seconds + self.timeout_seconds
+        nearby = fresh.unionByName(_read_near(self.sightings, fresh, ZONE_DEVICE, "seen_at", reach, label))
 
-        reach = timedelta(seconds=self.stay_seconds + 2 * self.timeout_seconds)
-        first_day = fresh.agg(date_of(F.min("seen_at") - reach)).first()[0]
+        first_day = fresh.agg(date_of(F.min("seen_at") - timedelta(seconds=reach))).first()[0]
         recent = self.alerts.read({day for day in self.alerts.dates() if day >= first_day})
         raised = recent.join(fresh.select(ZONE_DEVICE).distinct(), ZONE_DEVICE, "left_semi")
         self.alerts.merge(materialize(self._alerts(nearby, raised)), VISIT_IDENTITY, label, remove=raised)
+        self.sightings.compact()
 
     def _alerts(self, sightings: DataFrame, raised: DataFrame) -> DataFrame:
         pieces = sessions.as_sessions(sightings).unionByName(raised, allowMissingColumns=True)
@@ -180,10 +180,11 @@ def stream_zone_handovers(
     max_gap = max_gap_seconds * SECOND
 
     def match(fresh: DataFrame, label: str) -> None:
-        earlier = _read_near(ends, fresh, "at", max_gap_seconds, label)
+        earlier = _read_near(ends, fresh, ["mac"], "at", max_gap_seconds, label)
         pairs = _handovers(fresh, fresh.unionByName(earlier), max_gap).union(_handovers(earlier, fresh, max_gap))
         handovers.append(pairs, label)
         ends.append(fresh, label)
+        ends.compact()
 
     visits = sound_visits(messages.parse_visit_messages(job.rows))
     both_ends = rows_of(record(side=F.lit("entry"), at="entered_at"), record(side=F.lit("exit"), at="exited_at"))

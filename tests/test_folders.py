@@ -44,6 +44,12 @@ def test_only_steps_made_inside_the_block_are_removed(spark):
     assert removed and not any(file.exists() for file in removed)
 
 
+def test_many_equal_rows_are_not_mistaken_for_a_side_small_enough_to_broadcast(spark, capsys):
+    equal_rows = materialize(spark.range(2_000_000).selectExpr("0L AS id"))
+    spark.range(10**9).join(equal_rows, "id").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_a_small_file_is_never_overwritten(spark, output_dir):
     folder = Folder(spark, output_dir)
     folder.write_text("note", "größer")

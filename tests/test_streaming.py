@@ -63,8 +63,8 @@ class Landing:
 def crash_at(patched, table_name, after_commit):
     commit = Table.replace
 
-    def crashing(table, new_rows, dates, label):
-        is_target = table.path.endswith(f"/{table_name}") and not table.has(label)
+    def crashing(table, new_rows, dates, label=None):
+        is_target = table.path.endswith(f"/{table_name}") and label and not table.has(label)
         if after_commit or not is_target:
             commit(table, new_rows, dates, label)
         if is_target:
@@ -73,6 +73,12 @@ def crash_at(patched, table_name, after_commit):
     patched.setattr(Table, "replace", crashing)
 
 
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    monkeypatch.setattr("tarry.sources.table.MAX_PARTS_PER_DATE", 1)
+
+
+@pytest.mark.usefixtures("eager_compaction")
 @pytest.mark.parametrize(("job", "feed", "last_table"), JOBS, ids=[job.__name__ for job, _, _ in JOBS])
 def test_disorder_stops_and_crashes_change_nothing(spark, awkward_dir, tmp_path, output_dir, job, feed, last_table):
     shuffled = awkward_tables()[feed]

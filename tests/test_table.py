@@ -60,6 +60,17 @@ def test_merge_can_empty_a_date(reopen, frame):
     assert reopen().dates() == {MONDAY, None}
 
 
+def test_compaction_gathers_a_scattered_date_and_keeps_labels(reopen, frame, monkeypatch):
+    monkeypatch.setattr("tarry.sources.table.MAX_PARTS_PER_DATE", 1)
+    table, added = reopen(), (3, "added", MONDAY)
+    table.append(frame(added), "more")
+    table.compact()
+    table.append(frame(added), "more")
+    assert_same_rows(rows(table.read()), [*START, added])
+    assert rows(table.read_change("more")) == [added]
+    assert table.replaced_paths() == [table.part_path(1, MONDAY), table.part_path(2, MONDAY)]
+
+
 def test_a_write_that_dies_before_its_marker_leaves_no_trace(reopen, frame, monkeypatch):
     def die(*_):
         raise OSError("disk gone")
