@@ -30,9 +30,11 @@ def session_gap(timeout_seconds: int) -> int:
 def sessionize(sightings: DataFrame, timeout_seconds: int = DEFAULT_RULES.timeout_seconds) -> DataFrame:
     """The sessions of windowed sightings, by Spark's session window.
 
-    The windows have already reduced even a stuck transmitter to one row each, so the clock, not the
-    volume of probes, bounds what one task sorts. A stream must carry its watermark in ``event_time``
-    and emits a session once the watermark has passed its timeout.
+    Totalling by window has spread a hot device over the cluster and left one row per window: at most 8,640
+    a day for 10-second windows, even for a transmitter that sends a third of all probes. That is all that
+    one task has to put in order.
+
+    A stream must carry its watermark in ``event_time``, and emits a session once that has passed its timeout.
     """
     gap = f"{session_gap(timeout_seconds)} microseconds"
     session = F.session_window("event_time" if sightings.isStreaming else "seen_at", gap)

@@ -77,12 +77,10 @@ def cut_spans(spans: DataFrame, length: int, edges: Column) -> DataFrame:
     known = spans.withColumns({"first": first, "last": last, "edges": F.when(_is_long(length), edges)})
     begin, stop = (F.array_position("edges", F.col(edge)).cast("int") for edge in ("first", "last"))
     cuts = F.coalesce(F.slice("edges", begin, stop - begin + 1), F.sequence("first", "last", F.lit(length)))
-    pieces = known.withColumn("cuts", cuts).withColumn("piece", F.explode(F.sequence(F.lit(1), F.size("cuts") - 1)))
-    slot, slot_end = F.get("cuts", F.col("piece") - 1), F.get("cuts", "piece")
-    bounds = {"start": F.greatest("start", slot), "end": F.least("end", slot_end)}
-    return pieces.withColumns({**bounds, "slot": slot, "is_first": F.col("piece") == 1}).select(
-        *spans.columns, "slot", "is_first"
-    )
+    neighbours = F.arrays_zip(*(F.slice("cuts", offset, F.size("cuts") - 1) for offset in (1, 2)))
+    pieces = known.withColumn("cuts", cuts).select(*spans.columns, F.inline(neighbours).alias("slot", "slot_end"))
+    bounds = {"start": F.greatest("start", "slot"), "end": F.least("end", "slot_end")}
+    return pieces.withColumns({**bounds, "is_first": F.col("slot") <= F.col("start")}).drop("slot_end")
 
 
 def join_following(

@@ -94,6 +94,7 @@ def breed_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_only_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report visit count and mean length per zone without the registered devices of staff and equipment."""
     labels = scan_table(spark, data_dir, "device_labels").where(F.col("kind").isin(*NON_VISITOR_KINDS))
+    # The register grows. Spark broadcasts it while it is small, and after that splits hot macs adaptively.
     visits = sound_visits(scan_table(spark, data_dir, "visits")).join(labels, "mac", "left")
     is_visitor = F.col("kind").isNull()
     totals = visits.groupBy("zone_id").agg(
