@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tarry.sources.folders import materialize
+
 # Groups up to this size are never split.
 MAX_GROUP_ROWS = 50_000
 
@@ -52,18 +55,19 @@ class OrderedGroups:
         """Cut oversized groups by the first of ``cuts``, slices that are still too large by the next, and so on.
 
         Each cut is a bigint that does not fall along ``order`` among rows that agree in the cuts before
-        it. One counting pass is made per cut that turns out to be needed, and one more.
+        it. One pass counts all rows. Any further passes see only the rows that are still oversized.
         """
-        groups = cls(rows, keys, order)
-        cut_rows = rows.withColumns({"slice": F.array().cast("array<bigint>"), "oversized": F.lit(True)})
+        settled, remaining = [], rows.withColumn("slice", F.array().cast("array<bigint>"))
         for cut in cuts:
-            is_hot = hot_keys(cut_rows.where("oversized"), [*keys, "slice"], max_rows)
+            is_hot = hot_keys(remaining, [*keys, "slice"], max_rows)
             if is_hot is None:
                 break
-            finer = F.when(F.col("oversized"), F.array_append("slice", cut)).otherwise(F.col("slice"))
-            cut_rows = cut_rows.withColumn("oversized", F.col("oversized") & is_hot).withColumn("slice", finer)
-            groups = cls(cut_rows.drop("oversized"), keys, order, sliced=True)
-        return groups
+            settled.append(remaining.where(~is_hot))
+            finer = remaining.where(is_hot).withColumn("slice", F.array_append("slice", cut))
+            remaining = materialize(finer, bulk=True)
+        if not settled:
+            return cls(rows, keys, order)
+        return cls(reduce(DataFrame.union, settled, remaining), keys, order, sliced=True)
 
     @property
     def partition(self) -> list[str]:

@@ -66,6 +66,8 @@ class NightlyVisits:
 
     def run_day(self, probes: DataFrame, day: date) -> None:
         """Process the probes heard on ``day``, after the day before. A rerun replaces only this day's output."""
+        if skipped := {owed for owed in self._days_owed() if owed < day}:
+            raise ValueError(f"Run {min(skipped)} before {day}, or the sessions carried into it are lost")
         midnight = datetime.combine(day + _ONE_DAY, time())
         heard = probes.where((F.col("ts") >= time_literal(day)) & (F.col("ts") < time_literal(midnight)))
         current = sessions.probes_to_sessions(heard, self.rules)
@@ -90,6 +92,10 @@ class NightlyVisits:
             if self._carries_into(day + _ONE_DAY):
                 days.add(day + _ONE_DAY)
 
+    def _days_owed(self) -> set[date]:
+        """The days that sessions were carried into and that have not been run."""
+        return {day + _ONE_DAY for day in self.open_sessions.dates()} - self.visits.replaced_dates()
+
     def _carries_into(self, day: date) -> bool:
         return day - _ONE_DAY in self.open_sessions.dates()
 

@@ -111,6 +111,10 @@ class Table:
         """The dates that the table has rows for."""
         return {day for _, day in self.parts()}
 
+    def replaced_dates(self) -> set[date | None]:
+        """The dates that some change has replaced, if only with nothing."""
+        return {_date(day) for commit in self._commits for day in commit.replaces}
+
     def dates_of(self, rows: DataFrame) -> set[date | None]:
         """The dates that ``rows`` belong to. The calendar bounds their number."""
         return {row[0] for row in rows.select(self.date_column).distinct().collect()}

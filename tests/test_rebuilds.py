@@ -2,6 +2,8 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tarry.plans import presence, rebuilds
 from tarry.schemas import VISIT_VALUES
 from tarry.sources.table import Table
@@ -37,6 +39,13 @@ def test_open_sessions_carry_over_and_a_rerun_replaces_only_its_day(spark, table
     assert run(SECOND, found_later) == [across, early, ("new", 20.0, SECOND)]
 
 
+def test_a_day_that_holds_open_sessions_cannot_be_skipped(spark, tables, output_dir):
+    data_dir = tables(probes=numbered(heard("open", -30, -10)))
+    rebuilds.incremental_daily_visits(spark, data_dir, output_dir, FIRST)
+    with pytest.raises(ValueError, match=f"Run {SECOND} before"):
+        rebuilds.incremental_daily_visits(spark, data_dir, output_dir, date(2024, 1, 3))
+
+
 def test_repair_makes_the_table_equal_a_full_rebuild_once(spark, awkward_dir, output_dir):
     changes = rebuilds.repair_visits_for_late_probes(spark, awkward_dir, output_dir)
     assert set(rows(changes, "action")) == {("insert",), ("update",), ("delete",)}
