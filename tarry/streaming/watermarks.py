@@ -37,7 +37,7 @@ def _write_mark(spark: SparkSession, output_dir: str, through: int) -> None:
 
 
 def mark_complete(spark: SparkSession, output_dir: str, through: datetime) -> None:
-    """Tell the job at ``output_dir`` that it has been given every line from before ``through``.
+    """Tell the job at ``output_dir`` that it has read every line from before ``through``.
 
     It then publishes what was over by that time without waiting for newer lines, as at closing time.
     """

@@ -25,6 +25,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         # A zone whose clocks change on a date in the data. No result may depend on it.
         "spark.sql.session.timeZone": "America/New_York",
+        # A join that has lost its condition fails instead of pairing everything.
+        "spark.sql.crossJoin.enabled": "false",
         # The history of thousands of small queries would fill the default heap.
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.retainedJobs": "10",
