@@ -1,21 +1,34 @@
 """Sums and means of seconds that do not depend on the order of the rows.
 
 Adding doubles in another order changes the last bits. Reports compare means for equality and cut them to
-integers, so those bits would show. Whole seconds and microseconds are summed apart, and both exactly.
+integers, so those bits would show. Whole values are summed as doubles and the others as decimals, both exactly.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tarry.functions.columns import ColumnOrName, as_column
-from tarry.functions.times import SECOND
+
+FRACTIONAL = DecimalType(38, 18)
+
+
+def split_seconds(seconds: ColumnOrName) -> tuple[Column, Column]:
+    """A value as two terms that each add up exactly: itself as a double if it is whole, else as a decimal."""
+    value = as_column(seconds)
+    is_whole = value == F.rint(value)
+    return F.when(is_whole, value), F.when(~is_whole, value.cast(FRACTIONAL))
+
+
+def sum_terms(whole: ColumnOrName, fractional: ColumnOrName) -> Column:
+    """The aggregate that adds up terms from :func:`split_seconds`, or sums of them; null if there is none."""
+    first, second = F.sum(whole), F.sum(fractional).cast("double")
+    return F.coalesce(first + second, first, second)
 
 
 def sum_seconds(seconds: ColumnOrName) -> Column:
-    """The sum of the non-null values, each taken to the microsecond; null if there is none."""
-    whole = F.rint(seconds)
-    micros = F.rint((as_column(seconds) - whole) * SECOND).try_cast("bigint")
-    return F.sum(whole) + F.sum(micros) / SECOND
+    """The sum of the non-null values; null if there is none."""
+    return sum_terms(*split_seconds(seconds))
 
 
 def mean_seconds(seconds: ColumnOrName) -> Column:

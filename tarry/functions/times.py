@@ -31,8 +31,10 @@ def elapsed_seconds(start: ColumnOrName = "entered_at", end: ColumnOrName = "exi
 
 
 def elapsed_micros(start: ColumnOrName, end: ColumnOrName) -> Column:
-    """Microseconds from ``start`` to ``end``. Exact over 136 years, and for whole seconds over any span."""
-    return F.rint(elapsed_seconds(start, end) * SECOND).cast("bigint")
+    """Microseconds from ``start`` to ``end``, exactly over any span."""
+    interval = as_column(end) - as_column(start)
+    within_minute = F.rint(F.extract(F.lit("SECOND"), interval).cast("double") * SECOND).cast("bigint")
+    return interval.cast("bigint") * SECOND + within_minute % SECOND
 
 
 def to_micros(time: ColumnOrName) -> Column:
@@ -101,11 +103,6 @@ def at_hour(day: ColumnOrName, hour: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", hour, as_column(day).cast("timestamp_ntz"))
 
 
-def as_instant(time: ColumnOrName) -> Column:
-    """A zoneless time read as UTC. Watermarks accept only this type."""
-    return F.timestamp_micros(to_micros(time))
-
-
 def as_clock_time(instant: ColumnOrName) -> Column:
-    """The inverse of :func:`as_instant`."""
+    """An instant as the zoneless time that a clock in UTC shows."""
     return from_micros(F.unix_micros(instant))

@@ -6,9 +6,9 @@ from itertools import product
 
 import pytest
 
-from tarry.plans import crowding, loading, movement, reports, sensors, upkeep
+from tarry.plans import crowding, loading, movement, presence, reports, sensors, upkeep
 from tarry.streaming import watches
-from tests.compare import assert_matches_sql, statement_of
+from tests.compare import assert_matches_sql, rows, statement_of
 from tests.tables import at, numbered, write_tables
 
 PLACEHOLDERS = [datetime(1, 1, 1), datetime(1969, 12, 31, 23, 59, 59), datetime(9999, 12, 31, 23, 59, 59)]
@@ -46,3 +46,10 @@ def extreme_dir(tmp_path_factory):
 )
 def test_extreme_times_match_the_statement(spark, extreme_dir, job):
     assert assert_matches_sql(job(spark, extreme_dir), statement_of(job), extreme_dir) > 0
+
+
+def test_the_last_microsecond_of_a_second_is_cut_off_in_any_year(spark, tables):
+    times = [time.replace(microsecond=999_999) for time in (*PLACEHOLDERS, datetime(2600, 1, 1))]
+    data_dir = tables(sighting_lines=numbered((time, "((u'1', u'aa'), -60.0, 3)") for time in times))
+    stamped = rows(presence.parse_sighting_lines(spark, data_dir), "seen_at")
+    assert stamped == sorted((time.replace(microsecond=0),) for time in times)
