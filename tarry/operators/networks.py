@@ -1,21 +1,17 @@
 """Rank, distance and communities in a weighted graph with the columns ``source``, ``target`` and ``weight``.
 
-The graphs here have a node per zone, so Spark has already reduced the visits to a few thousand edges.
-Every function checks that. Up to ``local_nodes`` nodes it iterates on a matrix, which spares a cluster
-hundreds of tiny jobs. Beyond that it iterates by joins.
+All iterate by joins and aggregations, whatever the size of the graph.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions.columns import record, rows_of
 from tarry.sources.folders import materialize
 
-LOCAL_NODES = 1_000
-
 _EDGE = ["source", "target"]
+# Steps of the walk that are planned together, between two checks for convergence.
+_STEPS_PER_ROUND = 8
 
 
 def endpoints(edges: DataFrame) -> DataFrame:
@@ -23,64 +19,49 @@ def endpoints(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array(*_EDGE)).alias("node")).distinct()
 
 
-def _as_matrix(nodes: DataFrame, edges: DataFrame, local_nodes: int) -> tuple[np.ndarray, np.ndarray] | None:
-    """The sorted nodes and the matrix of weights, or ``None`` if there are more than ``local_nodes``."""
-    ids = sorted(row[0] for row in nodes.limit(local_nodes + 1).collect())
-    if len(ids) > local_nodes:
-        return None
-    index = {node: place for place, node in enumerate(ids)}
-    weights = np.zeros((len(ids), len(ids)))
-    for source, target, weight in edges.select(*_EDGE, "weight").collect():
-        weights[index[source], index[target]] = weight
-    return np.array(ids, dtype=np.int64), weights
-
-
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    local_nodes: int = LOCAL_NODES,
-) -> DataFrame:
+def _walk(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each step from ``node`` to ``target``, both as arrays of one id.
+
+    A jump passes through a hub, the empty array, which spares a step for every pair of nodes. The walker lingers
+    there half the time, so that the walk cannot oscillate.
+    """
+    hub, count = F.array().cast("array<bigint>"), max(nodes.count(), 1)
+    leaving = edges.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("leaving"))
+    here = F.array("node")
+    follows = edges.withColumnRenamed("source", "node").join(leaving, "node")
+    follows = follows.select(here, F.array("target"), damping * F.col("weight") / F.col("leaving"))
+    jumps = nodes.join(leaving, "node", "left").select(
+        rows_of(
+            record(node=here, target=hub, chance=F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping)),
+            record(node=hub, target=here, chance=F.lit(0.5 / count)),
+            record(node=hub, target=hub, chance=F.lit(0.5 / count)),
+        )
+    )
+    return jumps.union(follows)
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its PageRank ``score``. A node without a way out jumps to any node.
 
-    Jumps reach all nodes alike, so the scores are proportional to the solution of
-    ``x = 1 + damping * P'x``, in which dead ends need no term of their own.
+    The power iteration ends when a round moves less than ``tolerance`` of all mass.
     """
-    if small := _as_matrix(nodes, edges, local_nodes):
-        ids, weights = small
-        leaving = weights.sum(axis=1, keepdims=True)
-        steps = np.divide(weights, leaving, out=np.zeros_like(weights), where=leaving > 0)
-        mass = np.linalg.solve(np.eye(len(ids)) - damping * steps.T, np.ones(len(ids)))
-        return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "score": mass / mass.sum()}))
-
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    steps = materialize(edges.join(leaving, "source").select(F.col("source").alias("node"), "target", chance))
-    # ``moving`` is the mass that arrived in the last step and has not been passed on yet.
-    state = materialize(nodes.select("node", F.lit(1.0).alias("mass"), F.lit(1.0).alias("moving")))
-    while True:
-        total, moving = state.agg(F.sum("mass"), F.sum("moving")).first()
-        if moving * damping / (1 - damping) <= tolerance * total:
-            return state.select("node", (F.col("mass") / total).alias("score"))
-        passed = F.col("moving") * F.col("chance")
-        arrivals = state.join(steps, "node").select("target", passed, passed)
-        both = state.withColumn("moving", F.lit(0.0)).union(arrivals)
-        state = materialize(both.groupBy("node").agg(F.sum("mass").alias("mass"), F.sum("moving").alias("moving")))
-
-
-def shortest_paths(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFrame:
+    steps = materialize(_walk(materialize(nodes), edges, damping))
+    shares = steps.where(F.size("node") == 0).select(F.col("target").alias("node"), F.col("chance").alias("share"))
+    moved = 1.0
+    while moved > tolerance:
+        before = shares
+        for _ in range(_STEPS_PER_ROUND):
+            passed = shares.join(steps, "node").groupBy(F.col("target").alias("node"))
+            shares = passed.agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+        shares = materialize(shares)
+        changes = shares.union(before.withColumn("share", -F.col("share"))).groupBy("node").sum("share")
+        moved = changes.agg(F.sum(F.abs("sum(share)"))).first()[0] or 0.0
+    scores = shares.select(F.explode("node").alias("node"), "share")
+    return scores.select("node", (F.col("share") / scores.agg(F.sum("share")).scalar()).alias("score"))
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least ``distance`` from each ``source`` to every other ``target`` it can reach. Weights are positive."""
-    if small := _as_matrix(endpoints(edges), edges, local_nodes):
-        ids, weights = small
-        distances = np.where(weights > 0, weights, np.inf)
-        for via in range(len(ids)):
-            distances = np.minimum(distances, distances[:, [via]] + distances[[via], :])
-        np.fill_diagonal(distances, np.inf)
-        sources, targets = np.nonzero(np.isfinite(distances))
-        reachable = {"source": ids[sources], "target": ids[targets], "distance": distances[sources, targets]}
-        return edges.sparkSession.createDataFrame(pa.table(reachable))
-
     onward = edges.select(F.col("source").alias("via"), "target", "weight")
     paths = edges.select(*_EDGE, F.col("weight").cast("double").alias("distance"), F.lit(True).alias("improved"))
     while not paths.where("improved").isEmpty():
@@ -93,25 +74,20 @@ def shortest_paths(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFram
     return paths.drop("improved")
 
 
-def communities(edges: DataFrame, local_nodes: int = LOCAL_NODES) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``community``, ignoring the direction of the edges.
 
-    The two communities whose union raises modularity most are merged for as long as any union raises it
-    (Clauset, Newman and Moore, 2004). A large graph is first shrunk by merging, all at once, the pairs
-    that are each other's best choice.
+    Communities are merged for as long as any union raises modularity (Clauset, Newman and Moore, 2004). Each
+    round merges, all at once, the pairs that are each other's best choice.
     """
     links = materialize(_undirected(edges))
+    total = links.agg(F.sum("weight")).first()[0]
     members = endpoints(links).withColumn("community", F.col("node"))
-    while not (small := _as_matrix(endpoints(links), links, local_nodes)):
-        merges = materialize(_mutual_merges(links))
-        if merges.isEmpty():
-            return members
+    while not (merges := materialize(_mutual_merges(links, total))).isEmpty():
         members = materialize(_renamed(members, "community", merges))
         merged = _renamed(_renamed(links, "source", merges), "target", merges)
         links = materialize(merged.groupBy(_EDGE).agg(F.sum("weight").alias("weight")))
-    ids, weights = small
-    merges = edges.sparkSession.createDataFrame(pa.table({"merged": ids, "into": ids[_merge_greedily(weights)]}))
-    return _renamed(members, "community", merges)
+    return members
 
 
 def modularity(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -136,30 +112,12 @@ def _renamed(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("into", column)).select(rows.columns)
 
 
-def _mutual_merges(links: DataFrame) -> DataFrame:
+def _mutual_merges(links: DataFrame, total: float) -> DataFrame:
     """The pairs of communities that gain most from each other, as ``merged`` and ``into``."""
     degrees = links.groupBy("source").agg(F.sum("weight").alias("degree"))
-    total = links.agg(F.sum("weight")).first()[0]
     loss = F.col("degree") * F.col("target_degree") - F.col("weight") * total
     scored = links.join(degrees, "source").join(degrees.toDF("target", "target_degree"), "target")
     useful = scored.where((loss < 0) & (F.col("source") != F.col("target")))
     choice = F.min(record(loss=loss, into=F.least(*_EDGE), merged=F.greatest(*_EDGE))).alias("choice")
     votes = useful.groupBy("source").agg(choice).groupBy("choice.merged", "choice.into").count()
     return votes.where(F.col("count") == 2).drop("count")
-
-
-def _merge_greedily(weights: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric matrix, the first row of its community. Ties go to the first rows."""
-    weights, total = weights.copy(), weights.sum()
-    community = np.arange(len(weights))
-    while len(weights):
-        degrees = weights.sum(axis=1)
-        gains = np.triu(weights * total - np.outer(degrees, degrees), k=1)
-        into, merged = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[into, merged] <= 0:
-            break
-        weights[into, :] += weights[merged, :]
-        weights[:, into] += weights[:, merged]
-        weights[merged, :] = weights[:, merged] = 0
-        community[community == merged] = into
-    return community

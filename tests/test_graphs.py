@@ -1,4 +1,4 @@
-"""Graph algorithms against plain Python, both on a matrix and by joins."""
+"""Graph algorithms against plain Python."""
 
 import random
 from collections import Counter
@@ -14,7 +14,6 @@ from tests.compare import query, rows
 from tests.tables import mac, visit_rows
 
 EDGES = "source bigint, target bigint, weight bigint"
-BOTH_WAYS = pytest.mark.parametrize("local_nodes", [1_000, 0], ids=["matrix", "joins"])
 
 
 def flows(data_dir):
@@ -70,27 +69,24 @@ def test_a_long_chain_is_one_component_and_scopes_stay_apart(spark):
     assert sorted(components.values()) == [list(range(150)), [0, 200], list(range(150, 201))]
 
 
-@BOTH_WAYS
-def test_page_rank_handles_dead_ends_and_lone_nodes(spark, local_nodes):
+def test_page_rank_handles_dead_ends_and_lone_nodes(spark):
     edges = [(0, 1, 3), (0, 2, 1), (1, 0, 1), (1, 3, 20), (2, 3, 1)]
     nodes = spark.range(5).toDF("node")
-    scores = networks.page_rank(nodes, spark.createDataFrame(edges, EDGES), local_nodes=local_nodes)
+    scores = networks.page_rank(nodes, spark.createDataFrame(edges, EDGES))
     assert dict(rows(scores)) == pytest.approx(page_rank_in_python(range(5), edges, 0.85), abs=1e-9)
 
 
-@BOTH_WAYS
-def test_a_detour_can_be_quicker_and_ways_are_one_way(spark, local_nodes):
+def test_a_detour_can_be_quicker_and_ways_are_one_way(spark):
     edges = spark.createDataFrame([(1, 2, 1), (2, 1, 7), (2, 3, 1), (3, 4, 1), (1, 4, 9)], EDGES)
     expected = [(1, 2, 1.0), (1, 3, 2.0), (1, 4, 3.0), (2, 1, 7.0), (2, 3, 1.0), (2, 4, 2.0), (3, 4, 1.0)]
-    assert rows(networks.shortest_paths(edges, local_nodes)) == expected
+    assert rows(networks.shortest_paths(edges)) == expected
 
 
-@pytest.mark.parametrize("local_nodes", [1_000, 8, 0], ids=["matrix", "joins-then-matrix", "joins"])
-def test_planted_communities_are_found(spark, local_nodes):
+def test_planted_communities_are_found(spark):
     rng = random.Random(5)
     inside = [(a, b, rng.randrange(8, 12)) for a, b in combinations(range(12), 2) if a // 4 == b // 4]
     edges = spark.createDataFrame([*inside, (3, 4, 1), (7, 8, 1)], EDGES)
-    found = rows(networks.communities(edges, local_nodes), "node", "community")
+    found = rows(networks.communities(edges), "node", "community")
     assert found == [(node, node // 4 * 4) for node in range(12)]
 
 
@@ -104,11 +100,13 @@ def test_zone_ranks_match_plain_iteration(spark, data_dir):
         assert moves_out == sum(weight for source, _, weight in edges if source == zone)
 
 
-def test_zone_areas_match_plain_greedy_merging(spark, data_dir):
-    edges = flows(data_dir)
-    area_of = greedy_areas_in_python(edges)
+def test_zone_areas_are_as_good_as_those_of_plain_greedy_merging(spark, data_dir):
+    edges, found = flows(data_dir), rows(movement.zone_communities(spark, data_dir))
+    area_of = {zone: area for zone, _, area, _, _ in found}
+    assert all(area_of[area] == area <= zone for zone, area in area_of.items())
+    assert modularity_in_python(edges, area_of) >= modularity_in_python(edges, greedy_areas_in_python(edges)) - 0.03
     sizes, modularity = Counter(area_of.values()), pytest.approx(modularity_in_python(edges, area_of))
-    assert rows(movement.zone_communities(spark, data_dir)) == [
+    assert found == [
         (zone, sum(edge[2] for edge in edges if zone in edge[:2]), area, sizes[area], modularity)
         for zone, area in sorted(area_of.items())
     ]
