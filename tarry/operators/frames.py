@@ -60,6 +60,7 @@ PROBE_REQUEST_BYTES = (b"\x40", b"\x43")
 # A sensor publishes every 3 seconds and has room for 30 probes in between.
 BUFFER_SIZE = 30
 FLUSH_SECONDS = 3
+_FLOOD_LANES = 1_024
 
 
 def _bit_fields(word: str, layout: BitLayout) -> Iterator[tuple[str, Column]]:
@@ -156,3 +157,20 @@ def cap_recent_probes(
         "recency", F.row_number().over(newest_first)
     )
     return ranked.where(F.col("recency") <= size).drop("flush", "recency")
+
+
+def rank_in_flush(probes: DataFrame, id_column: str, places: int, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
+    """Every probe with its ``flush`` and its ``recency`` there from 1 to ``places``, or null beyond that.
+
+    A flush is ranked in lanes first, and only the leaders of the lanes then meet, so a flood never lands in one task.
+    """
+
+    def recency(lane: Column) -> Column:
+        newest_first = Window.partitionBy("zone_id", "flush", lane).orderBy(F.desc("ts"), F.desc(id_column))
+        place = F.row_number().over(newest_first)
+        return F.when(place <= places, place)
+
+    lane = F.pmod(F.hash(id_column), F.lit(_FLOOD_LANES))
+    heats = probes.withColumn("flush", flush_start(flush_seconds)).withColumn("recency", recency(lane))
+    is_out = F.col("recency").isNull()
+    return heats.withColumn("recency", F.when(~is_out, recency(F.when(is_out, lane))))

@@ -33,21 +33,17 @@ def buffer_overflow_loss(
 ) -> DataFrame:
     """Measure per sensor and day how many probes its buffer would drop, and how many devices altogether."""
     probes = signals.complete_probes(scan_table(spark, data_dir, "probes"))
-    probes = probes.withColumn("flush", frames.flush_start(flush_seconds)).withColumn("probe_date", date_of("flush"))
-    flushes = probes.groupBy(*_SENSOR_DAY, "flush").count()
-    totals = flushes.groupBy(_SENSOR_DAY).agg(
-        F.sum("count").alias("probe_count"),
-        F.count("*").alias("flush_count"),
-        F.count_if(F.col("count") > buffer_size).alias("overflow_count"),
-        F.sum(F.greatest(F.col("count") - buffer_size, F.lit(0))).alias("dropped_count"),
-    )
-
-    def devices(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(_SENSOR_DAY).agg(F.count_distinct("mac").alias(name))
-
-    kept = frames.cap_recent_probes(probes, "probe_id", buffer_size, flush_seconds)
-    both = totals.join(devices(probes, "heard"), _SENSOR_DAY).join(devices(kept, "kept"), _SENSOR_DAY)
-    return both.select(*totals.columns, (F.col("heard") - F.col("kept")).alias("lost_devices"))
+    ranked, recency = frames.rank_in_flush(probes, "probe_id", buffer_size + 1, flush_seconds), F.col("recency")
+    counts = {
+        "probe_count": F.count("*"),
+        "flush_count": F.count_if(recency == 1),
+        "overflow_count": F.count_if(recency == buffer_size + 1),
+        "dropped_count": F.count_if(recency.isNull() | (recency > buffer_size)),
+    }
+    devices = ranked.groupBy("zone_id", date_of("flush").alias("probe_date"), "mac")
+    devices = devices.agg(*(count.alias(name) for name, count in counts.items()))
+    lost = F.count_if(F.col("dropped_count") == F.col("probe_count")).alias("lost_devices")
+    return devices.groupBy(_SENSOR_DAY).agg(*(F.sum(name).alias(name) for name in counts), lost)
 
 
 def delivery_lag(

@@ -19,22 +19,25 @@ def presence_funnel(spark: SparkSession, data_dir: str, rules: PresenceRules = D
     """Show per zone how probes thin out into visits, and what share of the devices heard really stop."""
     probes = signals.complete_probes(scan_table(spark, data_dir, "probes"))
     sightings = signals.window_signal_stats(probes, rules.window_seconds)
-    heard = sightings.groupBy("zone_id").agg(
-        F.sum("probe_count").alias("probe_count"),
-        F.count("*").alias("sighting_count"),
-        F.count_if(signals.is_present(rules)).alias("valid_count"),
-        F.count_distinct("mac").alias("heard_devices"),
+    # Weak sightings are chained too, apart from the others, so that one pass carries every count.
+    is_valid = F.col("is_valid")
+    session = F.session_window("seen_at", f"{sessions.session_gap(rules.timeout_seconds)} microseconds")
+    chains = sightings.withColumn("is_valid", signals.is_present(rules)).groupBy(*ZONE_DEVICE, is_valid, session)
+    chains = chains.agg(F.sum("probe_count").alias("probes"), F.count("*").alias("sighting_count"))
+    stages = {
+        "probe_count": F.sum("probes"),
+        "sighting_count": F.sum("sighting_count"),
+        "valid_count": F.sum(F.when(is_valid, F.col("sighting_count")).otherwise(0)),
+        "session_count": F.count_if(is_valid),
+        "visit_count": F.count_if(is_valid & sessions.is_visit()),
+    }
+    devices = chains.groupBy(ZONE_DEVICE).agg(*(count.alias(name) for name, count in stages.items()))
+    funnel = devices.groupBy("zone_id").agg(
+        *(F.sum(name).alias(name) for name in stages),
+        F.count("*").alias("heard_devices"),
+        F.count_if(F.col("visit_count") > 0).alias("visiting_devices"),
     )
-    chained = sessions.sessionize(signals.filter_presence(sightings, rules), rules.timeout_seconds)
-    stopped = chained.groupBy("zone_id").agg(
-        F.count("*").alias("session_count"),
-        F.count_if(sessions.is_visit()).alias("visit_count"),
-        F.count_distinct(F.when(sessions.is_visit(), F.col("mac"))).alias("visiting_devices"),
-    )
-    stages = ["probe_count", "sighting_count", "valid_count", "session_count", "visit_count"]
-    stop_rate = (F.col("visiting_devices") / F.col("heard_devices")).alias("stop_rate")
-    funnel = heard.join(stopped, "zone_id", "left").fillna(0)
-    return funnel.select("zone_id", *stages, "heard_devices", "visiting_devices", stop_rate)
+    return funnel.withColumn("stop_rate", F.col("visiting_devices") / F.col("heard_devices"))
 
 
 def threshold_sweep(
