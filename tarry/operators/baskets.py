@@ -56,14 +56,22 @@ def frequent_sets(outings: DataFrame, min_support: float) -> DataFrame:
     min_count = math.ceil(Fraction(str(min_support)) * total)
 
     growing, levels = alike.withColumn("zone_set", F.lit(None).cast("string")), []
+    outing_count = F.sum("outing_count").alias("outing_count")
     while not levels or not growing.isEmpty():
-        grown = growing.select("*", F.posexplode("zones").alias("position", "added")).select(
+        extended = growing.select("*", F.explode("zones").alias("added"))
+        extended = extended.withColumn("larger", F.concat_ws(",", "zone_set", "added"))
+        frequent = materialize(extended.groupBy("larger").agg(outing_count).where(F.col("outing_count") >= min_count))
+        levels.append(frequent.select("larger", F.lit(len(levels) + 1), "outing_count"))
+
+        # A zone that is too rare beside a set is too rare beside all that grow from it.
+        usable = extended.join(frequent, "larger", "left_semi").groupBy(growing.columns)
+        narrowed = usable.agg(F.sort_array(F.collect_list("added")).alias("usable"))
+        grown = narrowed.select("*", F.posexplode("usable").alias("position", "added")).select(
             F.concat_ws(",", "zone_set", "added").alias("zone_set"),
-            F.slice("zones", F.col("position") + 2, F.size("zones")).alias("zones"),
+            F.slice("usable", F.col("position") + 2, F.size("usable")).alias("zones"),
             "outing_count",
         )
-        counts = grown.groupBy("zone_set").agg(F.sum("outing_count").alias("outing_count"))
-        frequent = materialize(counts.where(F.col("outing_count") >= min_count))
-        levels.append(frequent.select("zone_set", F.lit(len(levels) + 1).alias("set_size"), "outing_count"))
-        growing = materialize(grown.where(F.size("zones") > 0).join(frequent, "zone_set", "left_semi"))
-    return reduce(DataFrame.union, levels).withColumn("support", F.col("outing_count") / total)
+        merged = grown.where(F.size("zones") > 0).groupBy("zone_set", "zones").agg(outing_count)
+        growing = materialize(merged, bulk=True)
+    found = reduce(DataFrame.union, levels).toDF("zone_set", "set_size", "outing_count")
+    return found.withColumn("support", F.col("outing_count") / total)

@@ -62,12 +62,14 @@ def summarize_journeys(journeys: OrderedGroups) -> DataFrame:
         F.sort_array(F.collect_list(arrival))["zone_id"].alias("zones"),
         F.sum(added_seconds).alias("viewing_seconds"),
     )
+    stretches = stretches.withColumn("seen", F.array_distinct("zones"))
     if journeys.sliced:
         stretches = stretches.groupBy(JOURNEY).agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("visit_count").alias("visit_count"),
             F.flatten(F.sort_array(F.collect_list(F.struct("slice", "zones")))["zones"]).alias("zones"),
+            F.array_distinct(F.flatten(F.collect_set(F.sort_array("seen")))).alias("seen"),
             F.sum("viewing_seconds").alias("viewing_seconds"),
         )
     return stretches.select(
@@ -75,7 +77,7 @@ def summarize_journeys(journeys: OrderedGroups) -> DataFrame:
         "started_at",
         "ended_at",
         "visit_count",
-        F.size(F.array_distinct("zones")).cast("bigint").alias("zone_count"),
+        F.size("seen").cast("bigint").alias("zone_count"),
         F.array_join(F.col("zones").cast("array<string>"), ROUTE_SEPARATOR).alias("route"),
         "viewing_seconds",
     )

@@ -1,6 +1,6 @@
 """Mergeable summaries of bounded size, for questions where a close answer is enough."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2 ** 16 registers: at most 64 KB per sketch, and a standard error of 0.4%.
@@ -19,16 +19,10 @@ def device_sketch() -> Column:
 
 def audience_overlaps(audiences: DataFrame) -> DataFrame:
     """From one ``sketch`` per ``zone_id``: ``union_devices`` and ``jaccard`` for every two zones."""
-    # The windows and the pairs are over one row per zone, whatever the number of visits.
-    in_order = Window.orderBy("zone_id")
-    later_zones = F.collect_list("zone_id").over(in_order.rowsBetween(1, Window.unboundedFollowing))
-    listed = audiences.select(F.col("zone_id").alias("zone_a"), later_zones.alias("later_zones"))
-    pairs = listed.select("zone_a", F.explode("later_zones").alias("zone_b"))
-
+    # The pairs are over one row per zone, whatever the number of visits.
     sized = audiences.select("zone_id", "sketch", F.hll_sketch_estimate("sketch"))
-    both = pairs.join(sized.toDF("zone_a", "a", "a_devices"), "zone_a").join(
-        sized.toDF("zone_b", "b", "b_devices"), "zone_b"
-    )
+    firsts = sized.repartition(audiences.sparkSession.sparkContext.defaultParallelism).toDF("zone_a", "a", "a_devices")
+    both = firsts.join(sized.toDF("zone_b", "b", "b_devices"), F.col("zone_a") < F.col("zone_b"))
     united = both.withColumn("union_devices", F.hll_sketch_estimate(F.hll_union("a", "b")))
     jaccard = (F.col("a_devices") + F.col("b_devices")) / F.col("union_devices") - 1
     bounded = F.least(F.greatest(jaccard, F.lit(0.0)), F.lit(1.0))
