@@ -138,3 +138,8 @@ def parse_visit_messages(messages: DataFrame, body: str = "body") -> DataFrame:
     status = F.when(F.col("complete") & readable & F.col("mac").isNotNull(), OK).otherwise(MALFORMED)
     parsed = with_computed(documents, complete=complete, **fields)
     return _with_status(parsed, status, list(fields)).drop("members", "complete")
+
+
+def drop_accepted_bodies(messages: DataFrame) -> DataFrame:
+    """Blank the ``body`` of the parsed messages that are ``ok``. Only a refusal needs its text any further."""
+    return messages.withColumn("body", F.when(~is_ok(), F.col("body")))

@@ -16,6 +16,7 @@ from tarry.functions.times import date_of
 from tarry.operators import changes
 from tarry.operators.integrity import check_visit_messages, check_visit_zones
 from tarry.operators.lookups import unseen
+from tarry.operators.messages import drop_accepted_bodies
 from tarry.operators.sessions import probes_to_visits
 from tarry.operators.signals import complete_probes
 from tarry.rules import DEFAULT_RULES, PresenceRules
@@ -70,15 +71,13 @@ def load_visit_messages(spark: SparkSession, data_dir: str, output_dir: str | No
     """Validate posted visit messages, give them ids and append them. Returns the whole fact table.
 
     Values are stored as sent, and a visit that is posted twice is stored twice. One and the same message
-    is never appended again, even if more have arrived since. Refusals go to ``refused_messages``.
+    is never appended or even parsed again, whatever has become of its visit. Refusals go to ``refused_messages``.
     """
     output = output_path(spark, output_dir)
     store = open_store(spark, data_dir, output)
-    posted = scan_table(spark, data_dir, "visit_messages")
-    checked = materialize(check_visit_messages(posted, scan_table(spark, data_dir, "zones")))
-    accepted = MessageQuarantine(spark, output).take_refused(checked)
-    delivered = accepted.withColumn("origin", F.concat(F.lit("message "), "message_id"))
-    store.append_visits(store.not_yet_stored(delivered), tiebreak=["message_id"])
+    posted = store.not_yet_loaded(scan_table(spark, data_dir, "visit_messages"))
+    checked = drop_accepted_bodies(check_visit_messages(posted, scan_table(spark, data_dir, "zones")))
+    store.append_messages(MessageQuarantine(spark, output).take_refused(materialize(checked, bulk=True)))
     return store.visits.read().drop("origin")
 
 

@@ -1,6 +1,15 @@
-"""Plain output folders for readers outside the library. They are written once and never overwritten."""
+"""Plain output folders for readers outside the library. Each appears whole and is never overwritten."""
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tarry.sources.folders import Draft, Folder
+
+_log = logging.getLogger(__name__)
 
 _FORMAT_OPTIONS = {
     "json": {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
@@ -14,13 +23,65 @@ def format_options(file_format: str) -> dict[str, str]:
     return _FORMAT_OPTIONS.get(file_format, {})
 
 
-def export(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write ``rows`` to a new folder and return them as read back with their declared schema."""
-    options = format_options(file_format)
-    rows.write.format(file_format).options(**options).save(path)
-    return rows.sparkSession.read.format(file_format).options(**options).schema(rows.schema).load(path)
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
+def _write(rows: DataFrame, path: str, file_format: str, partition_by: Sequence[str] = ()) -> None:
+    rows.write.format(file_format).options(**format_options(file_format)).partitionBy(*partition_by).save(path)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType, file_format: str) -> DataFrame:
+    reader = spark.read.format(file_format).options(**format_options(file_format))
+    return reader.schema(schema).load(path).select(schema.names)
+
+
+def export(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` to a new folder and return them as read back. A write that fails leaves no folder."""
+    if Folder(rows.sparkSession, path).has("."):
+        raise FileExistsError(f"{path} already exists")
+    with Draft(rows.sparkSession, path) as draft:
+        _write(rows, draft.content, file_format, partition_by)
+        draft.publish()
+    return _read(rows.sparkSession, path, rows.schema, file_format)
+
+
+def export_once(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+    """:func:`export` for a job with several outputs, whose retry takes the finished ones as they are."""
+    if not Folder(rows.sparkSession, path).has("."):
+        return export(rows, path, file_format, partition_by)
+    _log.warning("Keeping %s as an earlier run wrote it", path)
+    return _read(rows.sparkSession, path, rows.schema, file_format)
 
 
 def set_aside(rows: DataFrame, path: str) -> DataFrame:
-    """Export the few rows picked from a large table, without leaving one tiny file per input split."""
-    return export(rows.hint("rebalance"), path)
+    """Export, once, the few rows picked from a large table, without leaving one tiny file per input split."""
+    return export_once(rows.hint("rebalance"), path)
+
+
+class Outbox:
+    """What a stream publishes: numbered folders that are only ever added, so any reader sees each row once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet") -> None:
+        self.spark = spark
+        self.schema = schema
+        self.file_format = file_format
+        self._folder = Folder(spark, path)
+
+    def post(self, rows: DataFrame, number: int) -> DataFrame:
+        """Publish ``rows`` unless they are none or ``number`` is out already. Returns what is out under it."""
+        path = f"{self._folder.path}/batch={number}"
+        if not self._folder.has(f"batch={number}"):
+            with Draft(self.spark, path) as draft:
+                _write(rows.to(self.schema), draft.content, self.file_format)
+                if _read(self.spark, draft.content, self.schema, self.file_format).isEmpty():
+                    return no_rows(self.spark, self.schema)
+                draft.publish()
+        return _read(self.spark, path, self.schema, self.file_format)
+
+    def read(self) -> DataFrame:
+        """All that has been published."""
+        if not self._folder.has("."):
+            return no_rows(self.spark, self.schema)
+        return _read(self.spark, self._folder.path, self.schema, self.file_format)

@@ -1,20 +1,18 @@
 """The input tables as streams of files."""
 
-import math
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tarry import schemas
-from tarry.functions.times import as_clock_time, elapsed_seconds
+from tarry.functions.times import as_clock_time
 from tarry.sources.exports import format_options
 from tarry.sources.folders import Folder
-from tarry.sources.table import is_table
+from tarry.sources.table import APPENDS_PATTERN, is_table
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
+MAX_BYTES_PER_BATCH = 16 * 2**30
 
 
 def _as_pattern(path: str) -> str:
@@ -27,9 +25,9 @@ def _as_pattern(path: str) -> str:
 class Feed:
     """The files at ``path``, and those that land there later, with the declared schema of ``table``.
 
-    ``path`` can be a table that another stream appends to. Probe and sighting lines can also land as plain
-    ``text``; such a line has no id, and its ``ts`` is the time, in UTC, at which its file was written. A
-    backlog is read in batches of ``max_files`` if that is given, else of ``max_bytes``.
+    ``path`` can be what another stream publishes, or a table that it appends to. Lines and visit messages can
+    also land as plain ``text``; such a row has no id, and its time is that, in UTC, at which its file was
+    written. A backlog is read in batches of ``max_files`` if that is given, else of ``max_bytes``.
     """
 
     spark: SparkSession
@@ -42,28 +40,17 @@ class Feed:
     def stream(self) -> DataFrame:
         """The rows as a stream, oldest files first."""
         limit = ("maxFilesPerTrigger", self.max_files) if self.max_files else ("maxBytesPerTrigger", self.max_bytes)
-        return self._load(self.spark.readStream.option(*limit)).drop("landed_at")
-
-    def fits_one_batch(self) -> bool:
-        """Whether a single micro-batch is sure to take all that has landed."""
-        return not self.max_files and Folder(self.spark, self.path).size() <= self.max_bytes
-
-    def disorder_seconds(self) -> int:
-        """More than any ``ts`` that has landed lags behind the newest one in the files read before it."""
-        landed = self._load(self.spark.read)
-        files = landed.groupBy("landed_at").agg(F.min("ts").alias("oldest"), F.max("ts").alias("newest"))
-        lag = elapsed_seconds("oldest", F.max("newest").over(Window.orderBy("landed_at")))
-        return math.ceil(files.select(lag.alias("lag")).agg(F.max("lag")).first()[0] or 0) + 1
-
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         declared = schemas.TABLES[self.table]
-        reader = reader.format(self.file_format).options(**format_options(self.file_format))
         if is_table(self.spark, self.path):
-            reader = reader.option("recursiveFileLookup", True)
-        landed_at = as_clock_time("_metadata.file_modification_time").alias("landed_at")
+            pattern, is_partitioned = f"{_as_pattern(self.path)}/{APPENDS_PATTERN}", False
+        else:
+            levels = {name.partition("=")[0] for name in Folder(self.spark, self.path).names() if "=" in name}
+            pattern, is_partitioned = _as_pattern(self.path), bool(levels & set(declared.names))
+        reader = self.spark.readStream.format(self.file_format).option(*limit)
+        reader = reader.options(recursiveFileLookup=not is_partitioned, **format_options(self.file_format))
         if self.file_format != "text":
-            return reader.schema(declared).load(_as_pattern(self.path)).select(*declared.names, landed_at)
-        if declared != schemas.LINES:
+            return reader.schema(declared).load(pattern).select(declared.names)
+        if declared not in (schemas.LINES, schemas.VISIT_MESSAGES):
             raise ValueError(f"{self.table} cannot be read from plain text")
-        lines = reader.load(_as_pattern(self.path)).select("value", landed_at)
-        return lines.select(F.lit(None).cast("bigint").alias("line_id"), F.col("landed_at").alias("ts"), "*")
+        landed_at = as_clock_time("_metadata.file_modification_time")
+        return reader.load(pattern).select(F.lit(None).cast("bigint"), landed_at, "value").toDF(*declared.names)

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -37,10 +37,6 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(below)))
 
-    def size(self) -> int:
-        """The bytes in all files at or below this path."""
-        return self._files.getContentSummary(self._at(".")).getLength()
-
     def create(self) -> None:
         """Make the folder and its parents where missing."""
         self._files.mkdirs(self._at("."))
@@ -66,6 +62,44 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name}")
 
 
+class Draft(Folder):
+    """A new hidden folder beside ``path`` that readers see only when, and if, it is renamed to that as a whole.
+
+    Leaving its ``with`` block removes a draft that was not published.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.target = Folder(spark, path)
+        super().__init__(spark, f"{self.target.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+
+    def __enter__(self) -> "Draft":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.delete(self._at("."), True)
+
+    @property
+    def content(self) -> str:
+        """Where to write."""
+        return f"{self.path}/content"
+
+    def publish(self) -> None:
+        """Give what was written its name, which must still be free."""
+        if self.target.has(".") or not self._files.rename(self._at("content"), self.target._at(".")):
+            raise FileExistsError(f"{self.target.path} already exists")
+
+
+def last_number(exists: Callable[[int], bool]) -> int:
+    """How many of the things numbered from 1 without gaps exist, in logarithmically many looks."""
+    found, missing = 0, 1
+    while exists(missing):
+        found, missing = missing, 2 * missing
+    while missing - found > 1:
+        middle = (found + missing) // 2
+        found, missing = (middle, missing) if exists(middle) else (found, middle)
+    return found
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -93,7 +127,7 @@ def output_path(spark: SparkSession, output_dir: str | None) -> str:
 
 
 class _Step(Folder):
-    """A freshly named folder for one intermediate result: the only kind that the library ever removes."""
+    """A freshly named folder for one intermediate result. The library removes only these and its own drafts."""
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, new_shared_path(spark, "step"))

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tarry import schemas
+from tarry.sources.folders import Folder
 from tarry.sources.jdbc import read_jdbc_table
 from tarry.sources.store import STORE_TABLES, VisitStore
 from tarry.sources.table import is_table
@@ -31,6 +32,19 @@ def scan_table(
     return reader.parquet(f"{source}/{name}.parquet")
 
 
+def scan_expired(spark: SparkSession, source: str) -> DataFrame | None:
+    """The daily totals that stand in for old visits, if ``source`` is the folder of a store that has any."""
+    is_folder = not str(source).startswith(("jdbc:", CATALOG_PREFIX))
+    if is_folder and is_table(spark, f"{source}/expired_totals"):
+        return VisitStore(spark, source).expired_totals()
+    return None
+
+
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether ``source`` is a folder that holds the table ``name``, for the inputs that a job can do without."""
+    return not str(source).startswith(("jdbc:", CATALOG_PREFIX)) and Folder(spark, source).has(f"{name}.parquet")
+
+
 def open_store(spark: SparkSession, source: str, path: str) -> VisitStore:
     """The store at ``path``. If it has no visits yet, it starts as a copy of those of ``source``."""
     store = VisitStore(spark, path)

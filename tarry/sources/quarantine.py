@@ -21,8 +21,10 @@ class MessageQuarantine(Table):
     def take_refused(self, messages: DataFrame, label: str | None = None) -> DataFrame:
         """Keep those of the checked ``messages`` that are not ``ok``, and return the others.
 
-        A retry adds nothing. It is known by its ``label``, or without one by the message ids.
+        A retry or a redelivery adds nothing. It is known by its ``label`` or by the message ids.
         """
         refused = messages.where(~is_ok()).withColumn("reason", F.col("status"))
-        self.append(refused if label else unseen(refused, self.read(), ["message_id"]), label)
+        if not refused.isEmpty():
+            self.append(unseen(refused, self.read().dropna(subset="message_id"), ["message_id"]), label)
+            self.compact()
         return messages.where(is_ok())

@@ -1,16 +1,18 @@
 """The visit store: the fact table ``visits`` with its dimensions ``zones`` and ``animals``."""
 
+import uuid
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry import schemas
 from tarry.functions.times import date_of
 from tarry.operators.ids import assign_ids
-from tarry.operators.lookups import unseen
-from tarry.schemas import DATE, STRING, VISIT_IDENTITY, VISIT_VALUES, schema
+from tarry.operators.lookups import unseen, without_keys
+from tarry.operators.retention import DAILY_TOTALS, daily_totals, is_expired
+from tarry.schemas import BIGINT, DATE, STRING, VISIT_IDENTITY, VISIT_VALUES, schema
 from tarry.sources.table import Table
 
 STORE_TABLES = ("animals", "zones", "visits")
@@ -18,8 +20,16 @@ STORE_TABLES = ("animals", "zones", "visits")
 # ``origin`` says what delivered a visit, so that a retried delivery can be told from a new one.
 STORED_VISITS = schema(schemas.VISITS, origin=STRING, entry_date=DATE)
 
+LOADED_MESSAGES = schema(origin=STRING, message_id=BIGINT)
+
 ID_ORDER = ["entered_at", "zone_id", "mac"]
 
+_FROM_MESSAGE = "message "
+
+
+def _message_id() -> Column:
+    return F.substr("origin", F.lit(len(_FROM_MESSAGE) + 1)).try_cast("bigint").alias("message_id")
+
 
 def _quote_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -32,7 +42,8 @@ def _quote_text(text: str) -> str:
 class VisitStore:
     """The three tables below one folder. Visits are partitioned by the date of entry.
 
-    Visits that were built for a zone that does not exist wait in ``unknown_zone_visits``.
+    Visits that were built for a zone that does not exist wait in ``unknown_zone_visits``. Two more tables
+    outlast the visits that upkeep removes: ``loaded_messages`` and the daily ``expired_totals``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -40,6 +51,8 @@ class VisitStore:
         self.path = path
         self.visits = Table(spark, f"{path}/visits", STORED_VISITS, "entry_date")
         self.unknown_zone_visits = Table(spark, f"{path}/unknown_zone_visits", schemas.UNNUMBERED_VISITS)
+        self._loaded = Table(spark, f"{path}/loaded_messages", LOADED_MESSAGES)
+        self._expired = Table(spark, f"{path}/expired_totals", schema(DAILY_TOTALS, run=STRING))
         self.tables = {
             "animals": Table(spark, f"{path}/animals", schemas.ANIMALS),
             "zones": Table(spark, f"{path}/zones", schemas.ZONES),
@@ -47,9 +60,9 @@ class VisitStore:
         }
 
     def load(self, name: str, rows: DataFrame) -> None:
-        """Fill an empty table with existing rows, ids and all. A table that has rows is left as it is."""
+        """Fill an empty table with existing rows, ids and all. One that has or had rows is left as it is."""
         table = self.tables[name]
-        if table.parts():
+        if table.parts() or table.replaced_dates():
             return
         if name == "visits":
             rows = rows.withColumns({"origin": F.lit(None).cast("string"), "entry_date": date_of("entered_at")})
@@ -75,6 +88,65 @@ class VisitStore:
         delivered = self.visits.read(dates).where(F.col("origin").isNotNull())
         return unseen(visits, delivered, ["origin", *VISIT_IDENTITY])
 
+    def withdraw(self, visits: DataFrame, origin: str, label: str) -> None:
+        """Remove these visits as ``origin`` delivered them, whether they were stored or set aside."""
+        dated = visits.withColumns({"origin": F.lit(origin), "entry_date": date_of("entered_at")})
+        self.visits.merge(self.visits.read([]), ["origin", *VISIT_VALUES], label, remove=dated)
+        aside = self.unknown_zone_visits.read()
+        if not aside.join(visits, VISIT_VALUES, "left_semi").isEmpty():
+            self.unknown_zone_visits.rewrite(without_keys(aside, visits, VISIT_VALUES), label)
+
+    def not_yet_loaded(self, messages: DataFrame, delivery: str = "") -> DataFrame:
+        """The messages that were never appended, with their ``origin``.
+
+        A message is known by its id, or if it has none by the name of the ``delivery`` that it came in.
+        """
+        self._record_loaded()
+        name = F.coalesce(F.col("message_id").cast("string"), F.lit(f"of {delivery}"))
+        named = messages.withColumn("origin", F.concat(F.lit(_FROM_MESSAGE), name))
+        if not self._loaded.parts():
+            return named
+        message_id = F.col("message_id")
+        in_range = message_id.isNull() | message_id.between(*messages.agg(F.min(message_id), F.max(message_id)).first())
+        return unseen(named, self._loaded.read().where(in_range), ["origin"])
+
+    def append_messages(self, messages: DataFrame) -> None:
+        """Append the visits of parsed messages that come from :meth:`not_yet_loaded`."""
+        self.append_visits(messages, ["message_id"], f"messages#{self.visits.version}")
+        self._record_loaded()
+
+    def _record_loaded(self) -> None:
+        """Note the messages of the latest append. After a crash in between, the next load makes up for it."""
+        for label in self.visits.labels():
+            if label.startswith("messages#") and not self._loaded.has(label):
+                self._loaded.append(self.visits.read_change(label).select("origin", _message_id()).distinct(), label)
+
+    def message_visits(self) -> DataFrame:
+        """The stored visits that came as messages, each with its ``message_id`` if it had one."""
+        posted = self.visits.read().where(F.col("origin").startswith(_FROM_MESSAGE))
+        return posted.select(_message_id(), *schemas.VISITS.names)
+
+    def expire(self, cutoff: datetime) -> None:
+        """Replace the visits that were over before ``cutoff`` by daily totals. Only their dates are rewritten.
+
+        The totals are written first and count only once the visits of the same run are gone, so a run that
+        stops between the two changes nothing.
+        """
+        earlier = {day for day in self.visits.dates() if day is None or day <= cutoff.date()}
+        if dates := self.visits.dates_of(self.visits.read(earlier).where(is_expired(cutoff))):
+            run, visits = f"expiry-{uuid.uuid4().hex}", self.visits.read(dates)
+            self._expired.append(daily_totals(visits.where(is_expired(cutoff))).withColumn("run", F.lit(run)))
+            self.visits.replace(visits.where(~is_expired(cutoff)), dates, run)
+
+    def expired_totals(self) -> DataFrame:
+        """The daily totals of the expired visits. A zone and date has a row for each run that added to it."""
+        return self._expired.read().where(F.col("run").isin(self.visits.labels())).drop("run")
+
+    def compact(self) -> None:
+        """Gather the small files that a stream leaves."""
+        for table in (self.visits, self._loaded):
+            table.compact()
+
     def create_tables(self, database: str) -> None:
         """Declare the store in the session's catalog, where missing, so that SQL can read it by name.
 

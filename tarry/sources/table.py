@@ -1,57 +1,69 @@
 """Tables that jobs can change and retry safely with nothing but Spark's file writer.
 
 Spark's ``append`` mode repeats rows when a job is retried, and ``overwrite`` loses the table when a job
-dies halfway. So every change is written to a new folder, and counts only once its marker exists::
+dies halfway. So every change is written under a hidden name and then renamed to the next folder::
 
     visits/commit=1/entry_date=2024-03-04/part-....parquet
     visits/commit=1/_commit.json
 
+A change that replaces rows gets a minus before its number, so that a stream can follow the appends alone.
 Nothing is edited or deleted, so a job can read the dates that it is replacing.
 """
 
 import json
-from collections import Counter
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tarry.operators.lookups import without_keys
-from tarry.sources.exports import format_options
-from tarry.sources.folders import Folder
+from tarry.sources.exports import no_rows
+from tarry.sources.folders import Draft, Folder, last_number
 
-Dates = Collection[date | None]
+# A table is partitioned by date or, where a day is too long, by the number of the hour.
+Day = date | int | None
+Dates = Collection[Day]
 # One folder of rows: the number of the commit that wrote it, and its date.
-Part = tuple[int, date | None]
+Part = tuple[int, Day]
 
-MAX_PARTS_PER_DATE = 200
+MAX_PARTS_PER_DATE = 50
+# Every so many markers repeat the contents before them, so that opening a table reads no more than that.
+MARKERS_PER_SUMMARY = 100
+APPENDS_PATTERN = "commit=[0-9]*"
 
 _MARKER = "_commit.json"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
-@dataclass(frozen=True)
-class _Commit:
-    """One finished change. Dates are spelled as in the names of the partition folders."""
+@dataclass
+class _Contents:
+    """What the commits so far add up to. Dates are spelled as in the names of the partition folders."""
 
-    number: int
-    label: str | None
-    writes: list[str]
-    replaces: list[str]
+    numbers: dict[str, list[int]] = field(default_factory=dict)
+    replaced: list[str] = field(default_factory=list)
+    labelled: dict[str, dict] = field(default_factory=dict)
+    last_change: dict | None = None
 
-    def parts(self) -> list[Part]:
-        return [(self.number, _date(day)) for day in self.writes]
+    def add(self, commit: dict) -> None:
+        for day in commit["replaces"]:
+            self.numbers.pop(day, None)
+        for day in commit["writes"]:
+            self.numbers.setdefault(day, []).append(commit["number"])
+        self.replaced = sorted({*self.replaced, *commit["replaces"]})
+        if commit["label"]:
+            self.labelled[_series(commit["label"])] = commit
+        if commit["writes"] or commit["replaces"]:
+            self.last_change = commit
 
 
-def _spell(day: date | None) -> str:
-    return day.isoformat() if day else _NO_DATE
+def _series(label: str) -> str:
+    return label.partition("#")[0]
 
 
-def _date(spelled: str) -> date | None:
-    return None if spelled == _NO_DATE else date.fromisoformat(spelled)
+def _spell(day: Day) -> str:
+    return _NO_DATE if day is None else str(day)
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
@@ -63,59 +75,62 @@ class Table:
     """A folder of commits with one writer at a time, optionally partitioned by a date column.
 
     Every change takes a ``label``. A change whose label is already committed does nothing, which makes
-    a retried job or a replayed micro-batch harmless. An instance sees the commits that existed when it
-    was made, and its own.
+    a retried job or a replayed micro-batch harmless. Of a series such as ``stream#1``, ``stream#2``, only
+    the latest is remembered. An instance sees the commits that existed when it was made, and its own.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        date_column: str | None = None,
-        file_format: str = "parquet",
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, date_column: str | None = None) -> None:
         self.spark = spark
         self.schema = schema
         self.date_column = date_column
-        self.file_format = file_format
         self._folder = Folder(spark, path)
         self.path = self._folder.path
-        names = [name for name in self._folder.names() if name.startswith("commit=")]
-        attempts = sorted(int(name.removeprefix("commit=")) for name in names)
-        markers = filter(self._folder.has, (f"commit={number}/{_MARKER}" for number in attempts))
-        self._commits = [_Commit(**json.loads(self._folder.read_text(marker))) for marker in markers]
-        self._last_attempt = max(attempts, default=0)
+        self.version = last_number(lambda version: self._marker_name(version) is not None)
+        self._contents = _Contents()
+        for version in range(max(self.version - self.version % MARKERS_PER_SUMMARY, 1), self.version + 1):
+            commit = self._marker(version)
+            if "before" in commit:
+                self._contents = _Contents(**commit.pop("before"))
+            self._contents.add(commit)
+
+    def _marker_name(self, version: int) -> str | None:
+        return next(filter(self._folder.has, (f"commit={number}/{_MARKER}" for number in (version, -version))), None)
+
+    def _marker(self, version: int) -> dict:
+        return json.loads(self._folder.read_text(self._marker_name(version)))
+
+    def _day(self, spelled: str) -> Day:
+        if spelled == _NO_DATE:
+            return None
+        return date.fromisoformat(spelled) if self.schema[self.date_column].dataType == DateType() else int(spelled)
+
+    def _parts_of(self, commit: dict) -> list[Part]:
+        return [(commit["number"], self._day(day)) for day in commit["writes"]]
+
+    def labels(self) -> list[str]:
+        """The labels that are remembered as committed."""
+        return [commit["label"] for commit in self._contents.labelled.values()]
 
     def has(self, label: str | None) -> bool:
         """Whether a change with this label is committed."""
-        return label is not None and any(commit.label == label for commit in self._commits)
+        return label in self.labels()
 
-    def parts(self, before: str | None = None) -> list[Part]:
-        """The folders that hold current rows, oldest commit first.
+    def parts(self, dates: Dates | None = None) -> list[Part]:
+        """The folders that hold the current rows of all dates or of some, oldest commit first."""
+        numbers = self._contents.numbers
+        days = numbers if dates is None else numbers.keys() & set(map(_spell, dates))
+        current = sorted((abs(number), day, number) for day in days for number in numbers[day])
+        return [(number, self._day(day)) for _, day, number in current]
 
-        With ``before``, the table is taken as it was before the change with that label.
-        """
-        numbers: dict[str, list[int]] = {}
-        for commit in self._commits:
-            if before is not None and commit.label == before:
-                break
-            for day in commit.replaces:
-                numbers.pop(day, None)
-            for day in commit.writes:
-                numbers.setdefault(day, []).append(commit.number)
-        current = sorted((number, day) for day in numbers for number in numbers[day])
-        return [(number, _date(day)) for number, day in current]
-
-    def dates(self) -> set[date | None]:
+    def dates(self) -> set[Day]:
         """The dates that the table has rows for."""
-        return {day for _, day in self.parts()}
+        return set(map(self._day, self._contents.numbers))
 
-    def replaced_dates(self) -> set[date | None]:
+    def replaced_dates(self) -> set[Day]:
         """The dates that some change has replaced, if only with nothing."""
-        return {_date(day) for commit in self._commits for day in commit.replaces}
+        return set(map(self._day, self._contents.replaced))
 
-    def dates_of(self, rows: DataFrame) -> set[date | None]:
+    def dates_of(self, rows: DataFrame) -> set[Day]:
         """The dates that ``rows`` belong to. The calendar bounds their number."""
         return {row[0] for row in rows.select(self.date_column).distinct().collect()}
 
@@ -127,22 +142,20 @@ class Table:
     def part_at(self, relative_path: str) -> Part:
         """The part at a path inside the table."""
         values = dict(level.split("=") for level in relative_path.split("/"))
-        return int(values["commit"]), _date(values.get(self.date_column, _NO_DATE))
+        return int(values["commit"]), self._day(values.get(self.date_column, _NO_DATE))
 
-    def read(self, dates: Dates | None = None, before: str | None = None) -> DataFrame:
-        """The rows of all dates or of some, now or as they were before the change labelled ``before``."""
-        return self._scan([(number, day) for number, day in self.parts(before) if dates is None or day in dates])
+    def read(self, dates: Dates | None = None) -> DataFrame:
+        """The rows of all dates or of some."""
+        return self._scan(self.parts(dates))
 
     def read_change(self, label: str) -> DataFrame:
         """The rows that the change with this label wrote."""
-        return self._scan([part for commit in self._commits if commit.label == label for part in commit.parts()])
+        return self._scan(self._parts_of(self._contents.labelled[_series(label)]) if self.has(label) else [])
 
     def read_last_append(self) -> DataFrame:
         """The rows of the latest append that wrote any, or all rows if dates were replaced since."""
-        changes = [commit for commit in self._commits if commit.writes or commit.replaces]
-        if not changes or changes[-1].replaces:
-            return self.read()
-        return self._scan(changes[-1].parts())
+        change = self._contents.last_change
+        return self._scan(self._parts_of(change)) if change and not change["replaces"] else self.read()
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add ``rows``."""
@@ -173,34 +186,39 @@ class Table:
         """Drop what the table holds for ``dates`` and add ``rows``, in one step."""
         if self.has(label):
             return
-        self._last_attempt += 1
-        name = f"commit={self._last_attempt}"
+        version = self.version + 1
+        number = -version if self.parts(dates) else version
         partitioning = [self.date_column] if self.date_column else []
-        # Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks.
-        writer = rows.to(self.schema).hint("rebalance", *partitioning).write.partitionBy(*partitioning)
-        writer.format(self.file_format).options(**format_options(self.file_format)).save(f"{self.path}/{name}")
-
-        writes = [entry.partition("=")[2] for entry in self._folder.names(name) if "=" in entry]
-        replaces = sorted(map(_spell, dates))
-        commit = _Commit(self._last_attempt, label, writes if partitioning else [_NO_DATE], replaces)
-        self._folder.write_text(f"{name}/{_MARKER}", json.dumps(asdict(commit)))
-        self._commits.append(commit)
+        with Draft(self.spark, f"{self.path}/commit={number}") as draft:
+            self._arrange(rows.to(self.schema), partitioning).write.partitionBy(*partitioning).parquet(draft.content)
+            written = Folder(self.spark, draft.content)
+            days = [name.partition("=")[2] for name in written.names() if "=" in name] if partitioning else [_NO_DATE]
+            commit = {"number": number, "label": label, "writes": days, "replaces": sorted(map(_spell, dates))}
+            summary = {} if version % MARKERS_PER_SUMMARY else {"before": vars(self._contents)}
+            written.write_text(_MARKER, json.dumps(commit | summary))
+            if self._marker_name(version):
+                raise FileExistsError(f"Change {version} of {self.path} already exists: the table has another writer")
+            draft.publish()
+        self._contents.add(commit)
+        self.version = version
+
+    def _arrange(self, rows: DataFrame, partitioning: list[str]) -> DataFrame:
+        """Rebalancing gathers a quiet date into one file and spreads a busy one over many tasks."""
+        return rows.hint("rebalance", *partitioning)
 
     def compact(self) -> None:
         """Rewrite the dates that many appends have scattered over small files. The rows stay the same."""
-        part_counts = Counter(day for _, day in self.parts())
-        scattered = {day for day, parts in part_counts.items() if parts > MAX_PARTS_PER_DATE}
-        if scattered:
+        numbers = self._contents.numbers
+        if scattered := {self._day(day) for day in numbers if len(numbers[day]) > MAX_PARTS_PER_DATE}:
             self.replace(self.read(scattered), scattered)
 
     def replaced_paths(self) -> list[str]:
         """The folders whose rows have been replaced. A retention policy may remove the data files in them."""
-        current = set(self.parts())
-        return [self.part_path(*part) for commit in self._commits for part in commit.parts() if part not in current]
+        current, commits = set(self.parts()), map(self._marker, range(1, self.version + 1))
+        return [self.part_path(*part) for commit in commits for part in self._parts_of(commit) if part not in current]
 
     def _scan(self, parts: Sequence[Part]) -> DataFrame:
         if not parts:
-            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
-        reader = self.spark.read.format(self.file_format).options(**format_options(self.file_format))
-        paths = [self.part_path(*part) for part in parts]
-        return reader.schema(self.schema).option("basePath", self.path).load(paths).select(self.schema.names)
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(self.part_path(*part) for part in parts)).select(self.schema.names)

@@ -11,12 +11,13 @@ from tarry.operators.signals import filter_presence
 from tarry.operators.visits import in_known_zones, join_zones, placed_visits
 from tarry.rules import DEFAULT_RULES, PresenceRules
 from tarry.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIME, ZONE_DEVICE, schema
+from tarry.sources.folders import materialize
 from tarry.sources.inputs import scan_table
 from tarry.sources.quarantine import MessageQuarantine
 from tarry.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 from tarry.streaming.tallies import DeviceCounts, add_totals
 
-BUSIEST_ZONES = schema(window_end=TIME, place=INT, zone_id=BIGINT, zone_name=STRING, device_count=BIGINT, day=DATE)
+BUSIEST_ZONES = schema(window_end=TIME, place=INT, zone_id=BIGINT, zone_name=STRING, device_count=BIGINT)
 DAILY_SUMMARY = schema(zone_id=BIGINT, entry_date=DATE, visit_count=BIGINT, dwell_count=BIGINT, dwell_sum=DOUBLE)
 
 _ZONE_DAY = ["zone_id", "entry_date"]
@@ -25,7 +26,7 @@ _ZONE_DAY = ["zone_id", "entry_date"]
 def _each_tick(ranges: DataFrame, step: int, moment: str) -> DataFrame:
     """One row per device and tick from ``first`` to ``last``. Equal ranges are dropped before they multiply."""
     ticks = ranges.distinct().withColumn("tick", F.explode(ticks_between("first", "last", step)))
-    return ticks.select(*ZONE_DEVICE, from_micros("tick").alias(moment))
+    return ticks.select(*ZONE_DEVICE, from_micros("tick").alias(moment)).distinct()
 
 
 def stream_live_occupancy(
@@ -39,14 +40,11 @@ def stream_live_occupancy(
     job = StreamJob(spark, "live-occupancy", data_dir, "sighting_lines", output_dir, options)
     counts = DeviceCounts(job, "tick_at")
     step, seen = rules.window_seconds * SECOND, to_micros("seen_at")
-
-    def count(open_ranges: DataFrame, label: str) -> None:
-        counts.add(_each_tick(open_ranges, step, "tick_at"), label)
-
     present = filter_presence(messages.read_sightings(job.rows), rules)
     last_open = floor_to(seen + (rules.timeout_seconds * SECOND - 1), step)
-    job.run(present.select(*ZONE_DEVICE, ceil_to(seen, step).alias("first"), last_open.alias("last")), count)
-    return counts.totals.read().drop("day")
+    open_ranges = present.select(*ZONE_DEVICE, ceil_to(seen, step).alias("first"), last_open.alias("last"))
+    job.run(open_ranges, counts.add, lambda batch: _each_tick(batch, step, "tick_at"))
+    return counts.totals()
 
 
 def stream_busiest_zones(
@@ -61,19 +59,21 @@ def stream_busiest_zones(
     """Keep ``busiest_zones``: the zones with most devices nearby, in sliding windows, whatever their signal."""
     job = StreamJob(spark, "busiest-zones", data_dir, "probe_lines", output_dir, options)
     counts = DeviceCounts(job, "window_end")
-    board = job.table("busiest_zones", BUSIEST_ZONES, "day")
+    board = job.history("busiest_zones", BUSIEST_ZONES, "window_end")
     step, heard = slide_minutes * MINUTE, to_micros("ts")
 
-    def rank(window_ranges: DataFrame, label: str) -> None:
-        dates = counts.add(_each_tick(window_ranges, step, "window_end"), label)
-        zones = join_zones(counts.totals.read(dates), scan_table(spark, data_dir, "zones"))
+    def rank(devices: DataFrame, label: str) -> None:
+        counts.add(devices, label)
+        zones = join_zones(counts.totals(near=devices), scan_table(spark, data_dir, "zones"))
         place = F.row_number().over(Window.partitionBy("window_end").orderBy(F.desc("device_count"), "zone_id"))
-        board.replace(zones.withColumn("place", place).where(F.col("place") <= top), dates, label)
+        leaders = board.filed(zones.withColumn("place", place).where(F.col("place") <= top))
+        board.merge(materialize(leaders), ["window_end"], label)
 
     probes = messages.parse_probe_lines(job.rows).where(messages.is_ok())
     first_end, last_end = ceil_to(heard + 1, step), floor_to(heard + window_minutes * MINUTE, step)
-    job.run(probes.select(*ZONE_DEVICE, first_end.alias("first"), last_end.alias("last")), rank)
-    return board.read().drop("day")
+    window_ranges = probes.select(*ZONE_DEVICE, first_end.alias("first"), last_end.alias("last"))
+    job.run(window_ranges, rank, lambda batch: _each_tick(batch, step, "window_end"))
+    return board.everything()
 
 
 def _daily_totals(visits: DataFrame) -> DataFrame:

@@ -56,19 +56,16 @@ def stream_dedupe_probes(
     """Turn a feed that redelivers probes into ``probe_archive``, which holds each probe once.
 
     The archive is its own memory, so a copy is known however late it comes and no state grows. Copies
-    have equal times, so a batch is compared only with the stretch of the archive that it covers.
+    have equal times, so a batch is compared only with the stretches of the archive that it touches.
     """
     job = StreamJob(spark, "dedupe-probes", data_dir, "probes", output_dir, options)
-    archive = job.table("probe_archive", DATED_PROBES, "probe_date")
+    archive = job.history("probe_archive", schemas.PROBES, "ts")
 
     def append_unseen(probes: DataFrame, label: str) -> None:
-        first, last, dates = probes.agg(F.min("ts"), F.max("ts"), F.collect_set("probe_date")).first()
-        seen = archive.read(dates).where(F.col("ts").between(time_literal(first), time_literal(last)))
-        archive.append(unseen(probes.distinct(), seen, ["probe_id"]), label)
-        archive.compact()
+        archive.add(unseen(probes, archive.near(probes), ["probe_id"]), label)
 
-    job.run(job.rows.withColumn("probe_date", date_of("ts")), append_unseen)
-    return archive.read().drop("probe_date")
+    job.run(job.rows, append_unseen, lambda batch: batch.distinct())
+    return archive.everything()
 
 
 def stream_on_time_sightings(

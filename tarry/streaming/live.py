@@ -1,39 +1,43 @@
-"""The live path from probe lines to visits: as a counting job and a visit job, or as one.
+"""The live path from probe lines to stored visits: as a counting, a visit and a storing job, or as one.
 
-Each writes malformed lines to ``rejected_lines``, and lines that missed the watermark to ``late_lines``.
+Each job can follow what the one before it publishes. Those that read lines write malformed ones to
+``rejected_lines``; :mod:`tarry.streaming.closing` tells when they publish.
 """
 
-import logging
+import sys
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry import schemas
-from tarry.functions.times import SECOND, as_clock_time, date_of, floor_to, to_micros
-from tarry.operators import messages, sessions, signals
-from tarry.operators.integrity import check_visit_zones
+from tarry.functions.times import SECOND, floor_to, from_micros, to_micros
+from tarry.operators import messages, signals
+from tarry.operators.integrity import check_visit_messages, check_visit_zones
+from tarry.operators.lookups import without_keys
 from tarry.rules import DEFAULT_RULES, PresenceRules
-from tarry.schemas import DATE, STRING, TIME, VISIT_VALUES, ZONE_DEVICE
-from tarry.sources.inputs import scan_table
+from tarry.schemas import STRING, TIME, VISIT_VALUES, ZONE_DEVICE
+from tarry.sources.inputs import open_store, scan_table
+from tarry.sources.quarantine import MessageQuarantine
 from tarry.sources.store import VisitStore
-from tarry.streaming.runner import DEFAULT_OPTIONS, StreamOptions
-from tarry.streaming.watermarks import WatermarkedJob
+from tarry.streaming.closing import SIGHTING, Closing, Step
+from tarry.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from tarry.streaming.tracking import VisitTracker
 
 LIVE_ORIGIN = "live"
 
-# With ``ts`` and ``value``, the table is also a feed of sighting lines.
-DATED_SIGHTINGS = schemas.schema(schemas.SIGHTINGS, ts=TIME, value=STRING, seen_date=DATE)
+# With ``ts`` and ``value``, the published sightings are also a feed of sighting lines.
+TIMED_SIGHTINGS = schemas.schema(schemas.SIGHTINGS, ts=TIME, value=STRING)
 TEXT = schemas.schema(value=STRING)
 
-_log = logging.getLogger(__name__)
 
+def _windowed_probes(job: StreamJob, window_seconds: int) -> DataFrame:
+    window_end = floor_to(to_micros("ts"), window_seconds * SECOND) + window_seconds * SECOND
+    return messages.parse_probe_lines(job.rows).withColumn("seen_at", from_micros(window_end))
 
-def _window_end(window_seconds: int) -> Column:
-    return floor_to(to_micros("ts"), window_seconds * SECOND) + window_seconds * SECOND
 
-
-def _watermarked_probes(job: WatermarkedJob, lines: DataFrame) -> DataFrame:
-    return job.with_watermark(lines.where(messages.is_ok()).select(*ZONE_DEVICE, "rssi", "ts"), "ts")
+def _sightings(shares: DataFrame) -> DataFrame:
+    probes = F.sum("line_count")
+    return shares.groupBy(SIGHTING).agg((F.sum("rssi_sum") / probes).alias("mean_rssi"), probes.alias("probe_count"))
 
 
 def stream_probe_lines_to_sightings(
@@ -46,24 +50,31 @@ def stream_probe_lines_to_sightings(
     """Total the stream of probe lines per zone, device and window, and publish each sighting once.
 
     Sightings go to ``published_lines`` as text, and with their time to ``sightings``, which the visit job
-    can take as its source. The first few of each batch are logged for the operator.
+    can take as its source. The first few of each batch are shown on standard error. If late lines change a
+    sighting that is out, its new totals go to ``corrected_sightings``, and into the result.
     """
-    job = WatermarkedJob(spark, "count-probes", data_dir, "probe_lines", output_dir, options)
-    stored = job.table("sightings", DATED_SIGHTINGS, "seen_date")
-    published = job.table("published_lines", TEXT, file_format="text")
-
-    def publish(sightings: DataFrame, label: str) -> None:
-        spelled = sightings.withColumn("value", messages.format_sighting_line())
-        stored.append(spelled.withColumns({"ts": F.col("seen_at"), "seen_date": date_of("seen_at")}), label)
-        published.append(spelled, label)
-        preview = spelled.orderBy("seen_at", *ZONE_DEVICE).take(signals.PREVIEW_ROWS)
-        _log.info("Sightings of %s:\n%s", label, "\n".join(f"{row.seen_at} {row.value}" for row in preview))
-
-    lines = messages.parse_probe_lines(job.rows)
-    totals = signals.window_signal_stats(_watermarked_probes(job, lines), window_seconds)
-    results = totals.withColumn("seen_at", as_clock_time("seen_at")).select(schemas.SIGHTINGS.names)
-    job.publish(results, lines, _window_end(window_seconds), publish)
-    return stored.read().select(schemas.SIGHTINGS.names)
+    job = StreamJob(spark, "count-probes", data_dir, "probe_lines", output_dir, options)
+    closing = Closing(job, stamped_at_end=True)
+    timed, text = job.outbox("sightings", TIMED_SIGHTINGS), job.outbox("published_lines", TEXT, "text")
+    corrected = job.outbox("corrected_sightings", schemas.SIGHTINGS)
+
+    def publish(step: Step) -> None:
+        due = _sightings(closing.shares.between(step.after + 1, step.through))
+        if step.mends:
+            late = closing.late.read().groupBy(SIGHTING).agg(F.sum("line_count").alias("late_count"))
+            touched = _sightings(closing.shares.near(late)).join(late, SIGHTING)
+            is_out = F.col("probe_count") > F.col("late_count")
+            corrected.post(touched.where(is_out), step.number)
+            due = due.union(touched.where(~is_out).drop("late_count"))
+        spelled = due.withColumns({"ts": F.col("seen_at"), "value": messages.format_sighting_line()})
+        sent = timed.post(spelled, step.number)
+        text.post(sent, step.number)
+        for row in sent.orderBy("seen_at", *ZONE_DEVICE).select("value").take(signals.PREVIEW_ROWS):
+            print(f"batch {step.number}: {row.value}", file=sys.stderr)
+
+    closing.run(_windowed_probes(job, window_seconds), publish)
+    latest = corrected.read().groupBy(SIGHTING).agg(F.max_by("mean_rssi", "probe_count"), F.max("probe_count"))
+    return without_keys(timed.read().select(schemas.SIGHTINGS.names), latest, SIGHTING).union(latest)
 
 
 def stream_sightings_to_visit_messages(
@@ -75,20 +86,58 @@ def stream_sightings_to_visit_messages(
 ) -> DataFrame:
     """Track the sessions in the stream of sighting lines, and publish each closed visit as a JSON message.
 
-    Returns the visits as a receiver reads them from ``published_messages``.
+    If late lines change a visit that is out, its message goes to ``withdrawn_messages``, and the visit that
+    takes its place is published. Returns the visits as a receiver reads them from ``published_messages``,
+    without the withdrawn ones.
     """
-    job = WatermarkedJob(spark, "track-visits", data_dir, "sighting_lines", output_dir, options)
-    published = job.table("published_messages", TEXT, file_format="text")
+    job = StreamJob(spark, "track-visits", data_dir, "sighting_lines", output_dir, options)
+    closing = Closing(job, stamped_at_end=False, tail_seconds=rules.timeout_seconds)
+    published, withdrawn = (job.outbox(name, TEXT, "text") for name in ("published_messages", "withdrawn_messages"))
+
+    def standing() -> DataFrame:
+        bodies = without_keys(published.read(), withdrawn.read(), ["value"])
+        return messages.parse_visit_messages(bodies, "value").select(VISIT_VALUES)
 
-    def publish(visits: DataFrame, label: str) -> None:
-        published.append(visits.select(messages.format_visit_message().alias("value")), label)
+    def present(shares: DataFrame) -> DataFrame:
+        return shares.withColumnRenamed("line_count", "sighting_count")
 
+    def publish(step: Step) -> None:
+        closed, outdated = (rows.select(messages.format_visit_message().alias("value")) for rows in tracker.take(step))
+        if step.mends:
+            withdrawn.post(outdated, step.number)
+        published.post(closed, step.number)
+
+    tracker = VisitTracker(closing, rules, present, standing)
     lines = messages.stamp_sightings(messages.parse_sighting_lines(job.rows))
-    present = signals.filter_presence(lines, rules).select(*ZONE_DEVICE, "seen_at")
-    timed = job.with_watermark(present.withColumn("event_time", F.col("seen_at")), "event_time")
-    visits = sessions.close_visits(sessions.sessionize(timed, rules.timeout_seconds), rules)
-    job.publish(visits, lines, to_micros("seen_at") + sessions.session_gap(rules.timeout_seconds), publish)
-    return messages.parse_visit_messages(published.read(), "value").select(VISIT_VALUES)
+    closing.run(lines.where(~messages.is_ok() | signals.is_present(rules)).withColumn("rssi", F.lit(0)), publish)
+    return standing()
+
+
+def stream_visit_messages_to_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """Append each posted visit to the store at ``output_dir`` as it arrives, and no message twice.
+
+    A new store starts as a copy of the visits and zones in ``data_dir``. The source can also be the text that the
+    visit job publishes, which has no message ids. The zones are read anew for each batch, and refusals go to
+    ``refused_messages``. Returns the stored visits that came as messages.
+    """
+    job = StreamJob(spark, "store-messages", data_dir, "visit_messages", output_dir, options)
+    store, quarantine = open_store(spark, data_dir, job.output), MessageQuarantine(spark, job.output)
+    store.load("zones", scan_table(spark, data_dir, "zones"))
+
+    def check(posted: DataFrame) -> DataFrame:
+        # A redelivered message counts once. Those without an id are all different.
+        apart = F.when(F.col("message_id").isNull(), F.monotonically_increasing_id())
+        once = posted.withColumn("apart", apart).distinct().drop("apart")
+        return messages.drop_accepted_bodies(check_visit_messages(once, scan_table(spark, data_dir, "zones")))
+
+    def append(checked: DataFrame, label: str) -> None:
+        store.append_messages(store.not_yet_loaded(quarantine.take_refused(checked, label), label))
+        store.compact()
+
+    job.run(job.rows, append, check)
+    return store.message_visits()
 
 
 def stream_probe_lines_to_stored_visits(
@@ -100,21 +149,31 @@ def stream_probe_lines_to_stored_visits(
 ) -> DataFrame:
     """Run the live system as one query, from raw probe lines to closed visits in the store at ``output_dir``.
 
-    Open windows and sessions live in the checkpoint and survive a stop. The zones are read anew for each
-    batch, and visits of unknown ones are set aside.
+    Open windows and sessions survive a stop, and a stored visit that late lines change is replaced. The zones
+    are read anew each time, and visits of unknown ones are set aside.
     """
-    job = WatermarkedJob(spark, "store-visits", data_dir, "probe_lines", output_dir, options)
+    job = StreamJob(spark, "store-visits", data_dir, "probe_lines", output_dir, options)
+    closing = Closing(job, stamped_at_end=True, tail_seconds=rules.timeout_seconds)
     store = VisitStore(spark, job.output)
 
-    def append(visits: DataFrame, label: str) -> None:
-        accepted, orphans = check_visit_zones(visits, scan_table(spark, data_dir, "zones"))
+    def standing() -> DataFrame:
+        stored = store.visits.read().where(F.col("origin") == LIVE_ORIGIN)
+        return stored.select(VISIT_VALUES).union(store.unknown_zone_visits.read())
+
+    def present(shares: DataFrame) -> DataFrame:
+        return signals.filter_presence(_sightings(shares), rules).withColumn("sighting_count", F.lit(1))
+
+    def append(step: Step) -> None:
+        closed, outdated = tracker.take(step)
+        if step.mends:
+            store.withdraw(outdated, LIVE_ORIGIN, f"withdrawn in {step.label}")
+        accepted, orphans = check_visit_zones(closed, scan_table(spark, data_dir, "zones"))
         if not orphans.isEmpty():
-            store.unknown_zone_visits.append(orphans, label)
-        store.append_visits(accepted.withColumn("origin", F.lit(LIVE_ORIGIN)), label=label)
-        store.visits.compact()
-
-    lines = messages.parse_probe_lines(job.rows)
-    chained = sessions.probes_to_sessions(_watermarked_probes(job, lines), rules)
-    on_the_clock = chained.withColumns({time: as_clock_time(time) for time in ("entered_at", "exited_at")})
-    job.publish(sessions.close_visits(on_the_clock, rules), lines, _window_end(rules.window_seconds), append)
+            store.unknown_zone_visits.append(orphans, step.label)
+        if not accepted.isEmpty():
+            store.append_visits(accepted.withColumn("origin", F.lit(LIVE_ORIGIN)), label=step.label)
+        store.compact()
+
+    tracker = VisitTracker(closing, rules, present, standing)
+    closing.run(_windowed_probes(job, rules.window_seconds), append)
     return store.visits.read().select(*VISIT_VALUES, "entry_date")

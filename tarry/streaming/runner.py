@@ -3,12 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tarry.session import fallback_settings, is_local
+from tarry.sources.exports import Outbox
 from tarry.sources.feeds import MAX_BYTES_PER_BATCH, Feed
 from tarry.sources.folders import materialize, output_path, short_lived_steps
+from tarry.sources.history import History
 from tarry.sources.table import Table
 
 MODES = ("finish", "catch_up", "follow")
@@ -16,40 +17,22 @@ MODES = ("finish", "catch_up", "follow")
 # Takes the rows of a micro-batch and a label that is the same whenever that batch is replayed.
 BatchHandler = Callable[[DataFrame, str], None]
 
-_STATE_SETTINGS = {
-    # State on local disk instead of the heap, saved as changes instead of whole snapshots.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Chain a device's sightings in each input task, so that a stuck transmitter is not shuffled row by row.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-
-def _stream_settings(spark: SparkSession) -> dict[str, str]:
-    """Adaptive execution cannot merge state partitions, and Spark's default of 200 would swamp one machine."""
-    one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return _STATE_SETTINGS | one_per_core if is_local(spark) else _STATE_SETTINGS
-
 
 @dataclass(frozen=True)
 class StreamOptions:
     """Where a streaming job reads and how long it runs.
 
     Attributes:
-        mode: ``finish`` takes what has landed as the whole input and closes everything. ``catch_up``
-            processes what has landed and stops with windows and sessions still open. ``follow`` runs
-            until it is stopped.
+        mode: ``finish`` processes what has landed and closes every window and session. ``catch_up`` stops
+            with them still open. ``follow`` runs until it is stopped. Any mode may come after any other.
         source: A landing folder, or any streaming DataFrame with the table's columns. By default the
             job's table in ``data_dir``.
         source_format: The format of the landing files.
         max_bytes_per_batch: A larger backlog is split into micro-batches of this size.
         max_files_per_batch: Splits it by files instead.
         trigger_seconds: The pause between micro-batches when following.
-        lateness_seconds: How long the jobs that publish each result just once wait for stragglers while
-            the input is still open. ``None`` waits until the input is marked complete.
+        lateness_seconds: How long the jobs that publish each result just once wait for stragglers before
+            they do. ``None`` waits for a mark or a run that finishes. Later lines are never lost.
     """
 
     mode: str = "finish"
@@ -58,7 +41,7 @@ class StreamOptions:
     max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
     max_files_per_batch: int | None = None
     trigger_seconds: int = 10
-    lateness_seconds: int | None = 6 * 3600
+    lateness_seconds: int | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -69,12 +52,7 @@ DEFAULT_OPTIONS = StreamOptions()
 
 
 class StreamJob:
-    """One streaming query with its input and its output folder.
-
-    Attributes:
-        rows: The input as a stream.
-        feed: The files behind it, unless the caller brought a stream.
-    """
+    """One streaming query with its output folder, and its input as the stream ``rows``."""
 
     def __init__(
         self, spark: SparkSession, name: str, data_dir: str, table: str, output_dir: str | None, options: StreamOptions
@@ -85,39 +63,45 @@ class StreamJob:
         self.output = output_path(spark, output_dir)
         self.checkpoint = f"{self.output}/checkpoints/{name}"
         if isinstance(options.source, DataFrame):
-            self.feed, self.rows = None, options.source
+            self.rows = options.source
         else:
             path = str(options.source or f"{data_dir}/{table}.parquet")
             limits = options.max_files_per_batch, options.max_bytes_per_batch
-            self.feed = Feed(spark, path, table, options.source_format, *limits)
-            self.rows = self.feed.stream()
+            self.rows = Feed(spark, path, table, options.source_format, *limits).stream()
 
-    def table(
-        self, name: str, schema: StructType, date_column: str | None = None, file_format: str = "parquet"
-    ) -> Table:
+    def table(self, name: str, schema: StructType, date_column: str | None = None) -> Table:
         """One of the job's tables."""
-        return Table(self.spark, f"{self.output}/{name}", schema, date_column, file_format)
+        return Table(self.spark, f"{self.output}/{name}", schema, date_column)
+
+    def history(self, name: str, schema: StructType, time: str) -> History:
+        """One of the tables that the job looks rows up in by their time."""
+        return History(self.spark, f"{self.output}/{name}", schema, time)
 
-    def run(self, stream: DataFrame, handle: BatchHandler, keep: Callable[[int], Column] | None = None) -> None:
+    def outbox(self, name: str, schema: StructType, file_format: str = "parquet") -> Outbox:
+        """One of the folders that the job publishes to."""
+        return Outbox(self.spark, f"{self.output}/{name}", schema, file_format)
+
+    def run(
+        self, stream: DataFrame, handle: BatchHandler, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
         """Pass each non-empty micro-batch to ``handle``, and return when the mode says to stop.
 
         A batch is computed once, so ``handle`` may read it freely. If it makes every change under the
-        label that it is given, a replayed batch changes nothing. ``keep`` filters a batch, given its id.
+        label that it is given, a replayed batch changes nothing. ``condense`` is applied beforehand.
         """
 
         def handle_batch(batch: DataFrame, batch_id: int) -> None:
             with short_lived_steps():
-                rows = materialize(batch.where(keep(batch_id)) if keep else batch, self.spark, bulk=True)
+                rows = materialize(condense(batch) if condense else batch, self.spark, bulk=True)
                 if not rows.isEmpty():
-                    handle(rows, f"{self.name}-{batch_id}")
+                    handle(rows, f"{self.name}#{batch_id}")
 
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(handle_batch)
         if self.options.mode == "follow":
             writer = writer.trigger(processingTime=f"{self.options.trigger_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with fallback_settings(self.spark, _stream_settings(self.spark)):
-            query = writer.start()
+        query = writer.start()
         try:
             query.awaitTermination()
         finally:

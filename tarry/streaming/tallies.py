@@ -1,7 +1,6 @@
 """Totals and distinct counts that are kept in tables and updated batch by batch.
 
-A late row simply updates an old date, so these results are exact under any delay. Only the dates that a
-batch touches are read or rewritten.
+A late row simply adds to an old total, so these results are exact under any delay.
 """
 
 from collections.abc import Sequence
@@ -9,10 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarry.functions.times import date_of, time_literal
 from tarry.operators.lookups import unseen
-from tarry.schemas import BIGINT, DATE, STRING, TIME, schema
-from tarry.sources.folders import materialize
+from tarry.schemas import BIGINT, STRING, TIME, schema
 from tarry.sources.table import Dates, Table
 from tarry.streaming.runner import StreamJob
 
@@ -27,26 +24,23 @@ def add_totals(table: Table, increments: DataFrame, keys: Sequence[str], dates:
 class DeviceCounts:
     """The exact number of distinct devices per zone and moment.
 
-    ``counted_devices`` remembers who has been counted, and ``device_counts`` holds the totals.
+    ``counted_devices`` remembers who has been counted. Each batch appends its newcomers' numbers to
+    ``device_counts``, and reading adds them up, so nothing is ever rewritten for a batch.
     """
 
     def __init__(self, job: StreamJob, moment: str) -> None:
-        self.moment = moment
         place = schema(zone_id=BIGINT, **{moment: TIME})
-        self.counted = job.table("counted_devices", schema(place, mac=STRING, day=DATE), "day")
-        self.totals = job.table("device_counts", schema(place, device_count=BIGINT, day=DATE), "day")
-
-    def add(self, devices: DataFrame, label: str) -> Dates:
-        """Count the rows of zone, moment and mac that are new. Returns the dates that they fall on."""
-        keys = ["zone_id", self.moment, "day"]
-        present = materialize(devices.distinct()).withColumn("day", date_of(self.moment))
-        first, last, dates = present.agg(F.min(self.moment), F.max(self.moment), F.collect_set("day")).first()
-        if not dates:
-            return dates
-        known = self.counted.read(dates).where(F.col(self.moment).between(time_literal(first), time_literal(last)))
-        self.counted.append(unseen(present, known, devices.columns), label)
-        self.counted.compact()
-
-        newcomers = self.counted.read_change(label).groupBy(keys).agg(F.count("*").alias("device_count"))
-        add_totals(self.totals, newcomers, keys, dates, label)
-        return dates
+        self._place = place.names
+        self._counted = job.history("counted_devices", schema(place, mac=STRING), moment)
+        self._increments = job.history("device_counts", schema(place, device_count=BIGINT), moment)
+
+    def add(self, devices: DataFrame, label: str) -> None:
+        """Count those of the distinct rows of zone, moment and mac that are new."""
+        self._counted.add(unseen(devices, self._counted.near(devices), devices.columns), label)
+        newcomers = self._counted.read_change(label).groupBy(self._place)
+        self._increments.add(newcomers.agg(F.count("*").alias("device_count")), label)
+
+    def totals(self, near: DataFrame | None = None) -> DataFrame:
+        """``device_count`` for all moments, or for at least those that occur in ``near``."""
+        increments = self._increments.everything() if near is None else self._increments.near(near)
+        return increments.groupBy(self._place).agg(F.sum("device_count").alias("device_count"))

@@ -1,31 +1,29 @@
 """Streams that watch for events: long stays, silent sensors and moves from zone to zone.
 
 Each reports an event in the batch that reveals it, and stays exact however late rows land. What it has
-to remember is in tables partitioned by date, of which a batch reads only the part near its own rows.
+to remember is in tables partitioned by hour, of which a batch reads only the times near its own rows.
 """
 
-from datetime import MAXYEAR, MINYEAR, timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarry.functions.columns import record, rows_of
-from tarry.functions.times import SECOND, date_of, elapsed_seconds, from_micros, time_literal, to_micros
+from tarry.functions.times import HOUR, SECOND, elapsed_seconds, from_micros, to_micros
 from tarry.operators import messages, sessions
 from tarry.operators.signals import filter_presence
 from tarry.operators.spans import chain_spans, join_following
 from tarry.operators.visits import sound_visits
 from tarry.rules import DEFAULT_RULES, PresenceRules
-from tarry.schemas import BIGINT, DATE, DOUBLE, STRING, TIME, VISIT_IDENTITY, ZONE_DEVICE, schema
+from tarry.schemas import BIGINT, DOUBLE, STRING, TIME, VISIT_IDENTITY, ZONE_DEVICE, schema
 from tarry.sources.folders import materialize
-from tarry.sources.table import Table
+from tarry.sources.history import History
 from tarry.streaming.runner import DEFAULT_OPTIONS, StreamJob, StreamOptions
 
-PRESENCE_TIMES = schema(zone_id=BIGINT, mac=STRING, seen_at=TIME, day=DATE)
-LONG_STAYS = schema(zone_id=BIGINT, mac=STRING, entered_at=TIME, alert_at=TIME, last_seen_at=TIME, day=DATE)
+PRESENCE_TIMES = schema(zone_id=BIGINT, mac=STRING, seen_at=TIME)
+LONG_STAYS = schema(zone_id=BIGINT, mac=STRING, entered_at=TIME, alert_at=TIME, last_seen_at=TIME)
 SENSOR_ACTIVITY = schema(zone_id=BIGINT, start=BIGINT, end=BIGINT)
 SILENCES = schema(zone_id=BIGINT, silent_from=TIME, resumed_at=TIME, silent_seconds=DOUBLE)
-VISIT_ENDS = schema(message_id=BIGINT, mac=STRING, zone_id=BIGINT, side=STRING, at=TIME, day=DATE)
+VISIT_ENDS = schema(message_id=BIGINT, mac=STRING, zone_id=BIGINT, side=STRING, at=TIME)
 HANDOVERS = schema(
     from_message_id=BIGINT,
     to_message_id=BIGINT,
@@ -35,15 +33,12 @@ HANDOVERS = schema(
     gap_seconds=BIGINT,
 )
 
+_COPIES_PER_LANE = 1_000
+
 
-def _read_near(table: Table, batch: DataFrame, keys: list[str], time: str, seconds: int, label: str) -> DataFrame:
-    """What ``table`` held before the batch for its ``keys``, in the range of time within ``seconds`` of its rows."""
-    margin = timedelta(seconds=seconds)
-    near_dates = F.sequence(date_of(F.col(time) - margin), date_of(F.col(time) + margin))
-    near = batch.select(time, F.explode(near_dates).alias("near")).where(F.year("near").between(MINYEAR, MAXYEAR))
-    first, last, dates = near.agg(F.min(time), F.max(time), F.collect_set("near")).first()
-    in_range = F.col(time).between(time_literal(first) - margin, time_literal(last) + margin)
-    return table.read(dates, before=label).where(in_range).join(batch.select(keys).distinct(), keys, "left_semi")
+def _read_near(history: History, batch: DataFrame, keys: list[str], seconds: int) -> DataFrame:
+    """What ``history`` holds for the ``keys`` of a batch, around the times of its rows."""
+    return history.near(batch, seconds).join(batch.select(keys).distinct(), keys, "left_semi")
 
 
 class LongStayWatch:
@@ -57,22 +52,23 @@ class LongStayWatch:
     def __init__(self, job: StreamJob, stay_seconds: int, timeout_seconds: int) -> None:
         self.stay_seconds = stay_seconds
         self.timeout_seconds = timeout_seconds
-        self.sightings = job.table("presence_times", PRESENCE_TIMES, "day")
-        # Filed under the date of the last sighting, so that old alerts are never read.
-        self.alerts = job.table("long_stay_alerts", LONG_STAYS, "day")
+        self.sightings = job.history("presence_times", PRESENCE_TIMES, "seen_at")
+        # Filed under the last sighting, so that old alerts are never read.
+        self.alerts = job.history("long_stay_alerts", LONG_STAYS, "last_seen_at")
 
-    def add(self, batch: DataFrame, label: str) -> None:
+    def add(self, fresh: DataFrame, label: str) -> None:
         """Take in a batch of ``zone_id``, ``mac`` and ``seen_at``, and raise or correct the alerts."""
-        self.sightings.append(batch.distinct().withColumn("day", date_of("seen_at")), label)
-        fresh = self.sightings.read_change(label)
         reach = self.stay_seconds + self.timeout_seconds
-        nearby = fresh.unionByName(_read_near(self.sightings, fresh, ZONE_DEVICE, "seen_at", reach, label))
+        nearby = fresh.unionByName(_read_near(self.sightings, fresh, ZONE_DEVICE, reach))
+        devices = fresh.groupBy(ZONE_DEVICE).agg((to_micros(F.min("seen_at")) - reach * SECOND).alias("since"))
+        earliest = devices.agg(F.min("since")).first()[0]
+        nearby = nearby.join(devices, ZONE_DEVICE).where(to_micros("seen_at") >= F.col("since"))
 
-        first_day = fresh.agg(date_of(F.min("seen_at") - timedelta(seconds=reach))).first()[0]
-        recent = self.alerts.read({day for day in self.alerts.dates() if day >= first_day})
-        raised = recent.join(fresh.select(ZONE_DEVICE).distinct(), ZONE_DEVICE, "left_semi")
-        self.alerts.merge(materialize(self._alerts(nearby, raised)), VISIT_IDENTITY, label, remove=raised)
-        self.sightings.compact()
+        recent = self.alerts.read({hour for hour in self.alerts.dates() if hour >= earliest // HOUR})
+        raised = recent.where(F.col("micros") >= earliest).join(devices, ZONE_DEVICE).where("micros >= since")
+        alerts = materialize(self.alerts.filed(self._alerts(nearby, raised)))
+        self.alerts.merge(alerts, VISIT_IDENTITY, label, remove=raised)
+        self.sightings.add(fresh, label)
 
     def _alerts(self, sightings: DataFrame, raised: DataFrame) -> DataFrame:
         pieces = sessions.as_sessions(sightings).unionByName(raised, allowMissingColumns=True)
@@ -84,8 +80,7 @@ class LongStayWatch:
         times = sightings.select(*ZONE_DEVICE, "seen_at").union(raised.select(*ZONE_DEVICE, "alert_at"))
         times = times.withColumn("seen", to_micros("seen_at"))
         candidates = join_following(due, times, ZONE_DEVICE, "due", "seen", self.timeout_seconds * SECOND)
-        alerts = candidates.groupBy(*VISIT_IDENTITY, "last_seen_at").agg(F.min("seen_at").alias("alert_at"))
-        return alerts.withColumn("day", date_of("last_seen_at"))
+        return candidates.groupBy(*VISIT_IDENTITY, "last_seen_at").agg(F.min("seen_at").alias("alert_at"))
 
 
 def stream_long_stay_alerts(
@@ -100,7 +95,7 @@ def stream_long_stay_alerts(
     job = StreamJob(spark, "long-stays", data_dir, "sighting_lines", output_dir, options)
     watch = LongStayWatch(job, stay_seconds, rules.timeout_seconds)
     present = filter_presence(messages.read_sightings(job.rows), rules)
-    job.run(present.select(*ZONE_DEVICE, "seen_at"), watch.add)
+    job.run(present.select(*ZONE_DEVICE, "seen_at"), watch.add, lambda batch: batch.distinct())
     return watch.alerts.read().select(*VISIT_IDENTITY, "alert_at")
 
 
@@ -147,7 +142,7 @@ def _handovers(leaving: DataFrame, arriving: DataFrame, max_gap: int) -> DataFra
     """Every exit in ``leaving`` with every entry in ``arriving`` that follows it closely in another zone.
 
     Distinct moments are matched first, and only the matches are multiplied by their messages. A flood
-    of copies therefore costs no more than the pairs that it really makes.
+    of copies therefore costs no more than the pairs that it really makes, and is spread over lanes.
     """
 
     def side(ends: DataFrame, name: str, prefix: str) -> DataFrame:
@@ -156,12 +151,13 @@ def _handovers(leaving: DataFrame, arriving: DataFrame, max_gap: int) -> DataFra
 
     exits, entries = side(leaving, "exit", "from"), side(arriving, "entry", "to")
     exit_moment, entry_moment = ["mac", "from_zone_id", "exit"], ["mac", "to_zone_id", "entry"]
-    moments = join_following(
-        exits.select(exit_moment).distinct(), entries.select(entry_moment).distinct(), ["mac"], "exit", "entry", max_gap
-    )
-    pairs = moments.where(F.col("from_zone_id") != F.col("to_zone_id")).join(exits, exit_moment)
+    lanes = exits.groupBy(exit_moment).agg(F.ceil(F.count("*") / _COPIES_PER_LANE).alias("lanes"))
+    moments = join_following(lanes, entries.select(entry_moment).distinct(), ["mac"], "exit", "entry", max_gap)
+    moments = materialize(moments.where(F.col("from_zone_id") != F.col("to_zone_id")))
+    leavers = exits.join(moments, exit_moment).withColumn("lane", F.pmod(F.hash("from_message_id"), "lanes") + 1)
+    arrivers = entries.join(moments, entry_moment).withColumn("lane", F.explode(F.sequence(F.lit(1), "lanes")))
     gap = ((F.col("entry") - F.col("exit")) / SECOND).cast("bigint")
-    return pairs.join(entries, entry_moment).withColumn("gap_seconds", gap)
+    return leavers.join(arrivers, [*moments.columns, "lane"]).withColumn("gap_seconds", gap)
 
 
 def stream_zone_handovers(
@@ -176,17 +172,16 @@ def stream_zone_handovers(
     A pair is appended to ``handovers`` once, by the batch that brings the later of its two messages.
     """
     job = StreamJob(spark, "zone-handovers", data_dir, "visit_messages", output_dir, options)
-    ends, handovers = job.table("visit_ends", VISIT_ENDS, "day"), job.table("handovers", HANDOVERS)
+    ends, handovers = job.history("visit_ends", VISIT_ENDS, "at"), job.table("handovers", HANDOVERS)
     max_gap = max_gap_seconds * SECOND
 
     def match(fresh: DataFrame, label: str) -> None:
-        earlier = _read_near(ends, fresh, ["mac"], "at", max_gap_seconds, label)
+        earlier = _read_near(ends, fresh, ["mac"], max_gap_seconds)
         pairs = _handovers(fresh, fresh.unionByName(earlier), max_gap).union(_handovers(earlier, fresh, max_gap))
         handovers.append(pairs, label)
-        ends.append(fresh, label)
-        ends.compact()
+        ends.add(fresh, label)
 
     visits = sound_visits(messages.parse_visit_messages(job.rows))
     both_ends = rows_of(record(side=F.lit("entry"), at="entered_at"), record(side=F.lit("exit"), at="exited_at"))
-    job.run(visits.select("message_id", "mac", "zone_id", both_ends).withColumn("day", date_of("at")), match)
+    job.run(visits.select("message_id", "mac", "zone_id", both_ends), match)
     return handovers.read()

@@ -1,5 +1,6 @@
 """Writing small input tables. All rows, addresses and names in the tests are made up."""
 
+import json
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -36,6 +37,12 @@ def visit_rows(stays: Iterable[tuple], start: datetime = START) -> list[tuple]:
     )
 
 
+def visit_message(device: str, zone: int | None, entry: float, leave: float) -> str:
+    """The body that posts a visit from one second to another."""
+    times = {"momentoChegada": str(at(entry)), "momentoSaida": str(at(leave))}
+    return json.dumps({"idRecinto": zone, "mac": device, **times, "tempoPermanencia": leave - entry})
+
+
 def capture(
     rssi: int = -60, control: int = 0x40, sender: int = 1, ssid: bytes = b"", stated: int | None = None
 ) -> bytes:

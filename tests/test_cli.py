@@ -25,10 +25,10 @@ def test_every_job_has_help(capsys):
 
 
 def test_rules_and_stream_options_are_flat_options():
-    options = "--output-dir out --min-rssi -75 --mode follow --lateness-seconds none"
+    options = "--output-dir out --min-rssi -75 --mode follow --lateness-seconds 30 --max-files-per-batch none"
     assert settings_for(f"stream_probe_lines_to_stored_visits in {options}") == {
         "output_dir": "out",
-        "options": StreamOptions(mode="follow", lateness_seconds=None),
+        "options": StreamOptions(mode="follow", lateness_seconds=30),
         "rules": PresenceRules(min_rssi=-75.0),
     }
 

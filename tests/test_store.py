@@ -1,7 +1,5 @@
 """Setting up, loading and mending the visit store, and doing so twice."""
 
-import json
-
 import pytest
 
 from tarry import schemas
@@ -11,7 +9,8 @@ from tarry.sources.inputs import scan_table
 from tarry.sources.quarantine import MessageQuarantine
 from tarry.sources.store import VisitStore
 from tests.compare import assert_same_rows, rows
-from tests.tables import at, numbered, visit_rows
+from tests.landing import crashing_at
+from tests.tables import at, numbered, visit_message, visit_rows
 
 DAY = 86_400
 ZONES = [(1, "North", 1), (2, "South", 7), (3, "West", None)]
@@ -19,11 +18,6 @@ ANIMALS = [(1, "Falcon")]
 STORED = [(40, "aa", at(0), at(30), 30.0, 1), (7, "bb", None, None, None, None)]
 
 
-def message(device, zone, entry, leave):
-    times = {"momentoChegada": str(at(entry)), "momentoSaida": str(at(leave))}
-    return json.dumps({"idRecinto": zone, "mac": device, **times, "tempoPermanencia": leave - entry})
-
-
 def test_creating_the_store_again_keeps_its_rows(spark, tables, output_dir):
     first = loading.create_visit_store(spark, tables(visits=STORED, zones=ZONES, animals=ANIMALS), output_dir, "park")
     described = rows(first)
@@ -52,7 +46,7 @@ def test_reports_read_a_store_by_path_and_by_name_as_it_changes(spark, tables, o
 
 
 def test_a_load_that_is_retried_on_a_grown_inbox_appends_each_message_once(spark, tables, output_dir, monkeypatch):
-    bodies = [message("zz", 1, 50, 60), message("aa", 1, 50, 60), message("zz", 1, 50, 60), "{", message("aa", 9, 0, 1)]
+    bodies = [*(visit_message(device, 1, 50, 60) for device in ("zz", "aa", "zz")), "{", visit_message("aa", 9, 0, 1)]
 
     def load(posted):
         data_dir = tables(visits=STORED, zones=ZONES, visit_messages=numbered((at(0), body) for body in posted))
@@ -67,11 +61,20 @@ def test_a_load_that_is_retried_on_a_grown_inbox_appends_each_message_once(spark
     loaded = [(7, "bb"), (40, "aa"), (41, "aa"), (42, "zz"), (43, "zz")]
     assert load(bodies) == loaded
     assert load(bodies) == loaded
-    assert load([*bodies, message("new", None, -DAY, 0)]) == [*loaded, (44, "new")]
+    assert load([*bodies, visit_message("new", None, -DAY, 0)]) == [*loaded, (44, "new")]
     refused = rows(MessageQuarantine(spark, output_dir).read(), "message_id", "body", "reason")
     assert refused == [(4, "{", "malformed"), (5, bodies[4], "unknown_zone")]
 
 
+def test_a_load_does_not_undo_a_deduplication_even_after_a_crash(spark, tables, output_dir):
+    data_dir = tables(zones=ZONES, visit_messages=numbered([(at(0), visit_message("aa", 1, 0, 9))] * 2))
+    with crashing_at("loaded_messages", after_commit=False):
+        loading.load_visit_messages(spark, data_dir, output_dir)
+    assert rows(upkeep.dedupe_stored_visits(spark, output_dir, output_dir), "visit_id", "copies") == [(1, 2)]
+    for _ in range(2):
+        assert rows(loading.load_visit_messages(spark, data_dir, output_dir), "visit_id") == [(1,)]
+
+
 def test_backfill_starts_ids_at_one_and_sets_unknown_zones_aside_once(spark, tables, output_dir):
     probes = numbered((zone, "aa", -60, at(second), at(second)) for zone in (2, 9, 1) for second in range(20))
     data_dir = tables(probes=probes, zones=ZONES)
@@ -88,14 +91,14 @@ def test_upserts_are_repeatable_and_an_older_message_never_wins(spark, tables, o
         return rows(merged, "mac", "exited_at", "action"), sorted(merged.inputFiles())
 
     posted = [
-        (5, at(100), message("aa", 1, 0, 90)),
-        (6, at(99), message("aa", 1, 0, 60)),
-        (7, at(0), message("cc", 2, 0, 9)),
+        (5, at(100), visit_message("aa", 1, 0, 90)),
+        (6, at(99), visit_message("aa", 1, 0, 60)),
+        (7, at(0), visit_message("cc", 2, 0, 9)),
     ]
     merged = merge(*posted)
     assert merged[0] == [("aa", at(90), "updated"), ("cc", at(9), "inserted")]
     assert merge(*posted) == merged
-    assert merge((8, at(50), message("aa", 1, 0, 45))) == merged
+    assert merge((8, at(50), visit_message("aa", 1, 0, 45))) == merged
     assert rows(spark.read.parquet(f"{output_dir}/visits_without_identity"), "visit_id") == [(7,)]
 
 
@@ -107,7 +110,7 @@ def test_dwell_repair_touches_nothing_else_and_finds_nothing_twice(spark, tables
 
     stored = VisitStore(spark, output_dir).visits
     assert_same_rows(rows(stored.read(), *schemas.VISITS.names), [(1, "aa", at(0), at(20), 20.0, None), *untouched])
-    assert [day for number, day in stored.parts() if number > 1] == [at(0).date()]
+    assert [day for number, day in stored.parts() if number != 1] == [at(0).date()]
 
 
 def test_a_second_deduplication_removes_nothing(spark, tables, output_dir):

@@ -1,32 +1,27 @@
 """Streams under batching, disorder, stops and crashes."""
 
-import logging
 import os
 import random
-from dataclasses import replace
 from datetime import timezone
-from itertools import count
-from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tarry import schemas
-from tarry.plans.presence_sql import PROBE_LINES_TO_VISITS
-from tarry.sources.store import VisitStore
+from tarry.sources.history import History
 from tarry.sources.table import Table
 from tarry.streaming import StreamOptions, boards, intake, live, watches
-from tarry.streaming.watermarks import mark_complete
 from tests.awkward import awkward_tables
 from tests.compare import assert_matches_sql, rows, statement_of
-from tests.tables import at, write_rows
+from tests.landing import Landing, crashing_at
+from tests.tables import at, visit_message
 
-# Each job with its feed, and the table that it writes last for a batch.
+# Each job with its feed, and an output that it writes late in a batch.
 JOBS = [
     (live.stream_probe_lines_to_sightings, "probe_lines", "published_lines"),
     (live.stream_sightings_to_visit_messages, "sighting_lines", "published_messages"),
     (live.stream_probe_lines_to_stored_visits, "probe_lines", "visits"),
     (intake.read_probe_stream, "probe_lines", "parsed_probes"),
+    (intake.read_sighting_stream, "sighting_lines", "parsed_sightings"),
     (intake.stream_dedupe_probes, "probes", "probe_archive"),
     (intake.stream_on_time_sightings, "probes", "sightings"),
     (boards.stream_live_occupancy, "sighting_lines", "device_counts"),
@@ -37,45 +32,19 @@ JOBS = [
     (watches.stream_zone_handovers, "visit_messages", "visit_ends"),
 ]
 
-
-class Landing:
-    """A folder in which files land one after another."""
-
-    def __init__(self, folder: Path, table: str, **options) -> None:
-        self.folder, self.table = folder / "landing", table
-        self.options = StreamOptions("catch_up", str(self.folder), **options)
-        self.finishing = replace(self.options, mode="finish")
-        self.file_numbers, self.ids = count(), count(1)
-
-    def land(self, values):
-        write_rows(self.folder / f"{next(self.file_numbers)}.parquet", self.table, values)
-
-    def land_lines(self, *lines):
-        self.land([(next(self.ids), at(second), text) for second, text in lines])
-
-    def land_bursts(self, device, *seconds):
-        self.land_lines(*((second, f"1 {device} -60") for second in seconds for _ in range(3)))
-
-    def land_sightings(self, *seconds):
-        self.land_lines(*((second, "((u'1', u'aa'), -60.0, 3)") for second in seconds))
-
-
-def crash_at(patched, table_name, after_commit):
-    commit = Table.replace
-
-    def crashing(table, new_rows, dates, label=None):
-        is_target = table.path.endswith(f"/{table_name}") and label and not table.has(label)
-        if after_commit or not is_target:
-            commit(table, new_rows, dates, label)
-        if is_target:
-            raise RuntimeError("staged crash")
-
-    patched.setattr(Table, "replace", crashing)
+# A row of each feed for a device at a second.
+FEED_ROWS = {
+    "probes": lambda device, second: (1, device, -60, at(second), at(second)),
+    "probe_lines": lambda device, second: (at(second), f"1 {device} -60"),
+    "sighting_lines": lambda device, second: (at(second), f"((u'1', u'{device}'), -60.0, 3)"),
+    "visit_messages": lambda device, second: (at(second), visit_message(device, 1, second, second + 5)),
+}
 
 
 @pytest.fixture
 def eager_compaction(monkeypatch):
     monkeypatch.setattr("tarry.sources.table.MAX_PARTS_PER_DATE", 1)
+    monkeypatch.setattr("tarry.sources.table.MARKERS_PER_SUMMARY", 2)
 
 
 @pytest.mark.usefixtures("eager_compaction")
@@ -83,78 +52,65 @@ def eager_compaction(monkeypatch):
 def test_disorder_stops_and_crashes_change_nothing(spark, awkward_dir, tmp_path, output_dir, job, feed, last_table):
     shuffled = awkward_tables()[feed]
     random.Random(7).shuffle(shuffled)
-    landing = Landing(tmp_path, feed, max_files_per_batch=1, lateness_seconds=None)
+    landing = Landing(tmp_path, feed, max_files_per_batch=1)
     landing.land(shuffled[0::3])
     job(spark, awkward_dir, output_dir, landing.options)
 
     landing.land(shuffled[1::3])
     landing.land(shuffled[2::3])
     for after_commit in (False, True):
-        with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="staged crash"):
-            crash_at(patched, last_table, after_commit)
+        with crashing_at(last_table, after_commit):
             job(spark, awkward_dir, output_dir, landing.finishing)
     assert_matches_sql(job(spark, awkward_dir, output_dir, landing.finishing), statement_of(job), awkward_dir)
 
 
-def test_the_counting_job_feeds_the_visit_job(spark, awkward_dir, tmp_path):
-    live.stream_probe_lines_to_sightings(spark, awkward_dir, str(tmp_path / "counted"))
-    published = StreamOptions(source=str(tmp_path / "counted" / "sightings"))
-    visits = live.stream_sightings_to_visit_messages(spark, "", str(tmp_path / "tracked"), published)
-    assert_matches_sql(visits, PROBE_LINES_TO_VISITS, awkward_dir)
-
-
-def test_live_visits_are_stored_as_the_watermark_passes_them(spark, tables, tmp_path, output_dir):
-    data_dir, landing = tables(zones=[(1, "North", None)]), Landing(tmp_path, "probe_lines", lateness_seconds=30)
-
-    def stored():
-        live.stream_probe_lines_to_stored_visits(spark, data_dir, output_dir, landing.options)
-        return rows(VisitStore(spark, output_dir).visits.read(), "visit_id", "mac", "dwell_seconds")
-
-    landing.land_bursts("aa", 0)
-    landing.land_lines((21, "1 aa -60"), (22, "1 aa -60"), *[(0, "9 lost -60"), (10, "9 lost -60")] * 3)
-    assert stored() == []
-
-    landing.land_lines((23, "1 aa -60"))
-    landing.land_bursts("bb", 200, 210)
-    assert stored() == [(1, "aa", 20.0)]
-
-    mark_complete(spark, output_dir, through=at(280))
-    assert stored() == [(1, "aa", 20.0), (2, "bb", 10.0)]
-    assert rows(VisitStore(spark, output_dir).unknown_zone_visits.read(), "zone_id", "mac") == [(9, "lost")]
-
-
-def test_every_line_is_counted_or_rejected_or_kept_as_late(spark, tmp_path, output_dir, caplog):
-    landing = Landing(tmp_path, "probe_lines", lateness_seconds=20)
-
-    def counted(options):
-        return rows(live.stream_probe_lines_to_sightings(spark, "", output_dir, options), "seen_at", "probe_count")
-
-    landing.land_lines((1, "1 aa -60"), (5, "not a probe"))
-    assert counted(landing.options) == []
-    assert not Path(output_dir, "published_lines").exists()
-
-    landing.land_lines((2, "1 aa -61"), (40, "1 aa -60"))
-    with caplog.at_level(logging.INFO, "tarry"):
-        assert counted(landing.options) == [(at(10), 2)]
-    assert "((u'1', u'aa'), -60.5, 2)" in caplog.text
-    assert rows(spark.read.text(f"{output_dir}/published_lines"), "value") == [("((u'1', u'aa'), -60.5, 2)",)]
-
-    landing.land_lines((3, "1 aa -60"), (19.9, "1 aa -60"), (20, "1 aa -60"))
-    assert counted(landing.finishing) == [(at(10), 2), (at(30), 1), (at(50), 1)]
-    assert rows(spark.read.parquet(f"{output_dir}/late_lines"), "ts") == [(at(3),), (at(19.9),)]
-    assert rows(spark.read.parquet(f"{output_dir}/rejected_lines"), "value", "reason") == [("not a probe", "bad_zone")]
-    with pytest.raises(ValueError, match="has finished its input"):
-        counted(landing.options)
-
-
-def test_a_backlog_is_published_as_it_goes_and_loses_no_straggler(spark, tmp_path, output_dir):
-    landing = Landing(tmp_path, "probe_lines", max_bytes_per_batch=1, lateness_seconds=0)
-    for seconds in ([0], [1_000], [2_000], [3_000, 1], [4_000], [9_000]):
-        landing.land_bursts("aa", *seconds)
-    sightings = live.stream_probe_lines_to_sightings(spark, "", output_dir, landing.finishing)
-    assert rows(sightings, "seen_at", "probe_count")[:2] == [(at(10), 6), (at(1_010), 3)]
-    assert len(list(Path(output_dir, "published_lines").iterdir())) > 1
-    assert not Path(output_dir, "late_lines").exists()
+@pytest.mark.usefixtures("eager_compaction")
+def test_a_follower_sees_each_row_once_through_crashes_and_compaction(spark, tmp_path, output_dir):
+    landing, follower = Landing(tmp_path, "probes"), str(tmp_path / "follower")
+    following = StreamOptions(source=f"{output_dir}/probe_archive")
+    for probe_id in (1, 2):
+        landing.land([(probe_id, *FEED_ROWS["probes"]("aa", probe_id))])
+        with crashing_at("probe_archive", after_commit=False):
+            intake.stream_dedupe_probes(spark, "", output_dir, landing.options)
+        intake.stream_dedupe_probes(spark, "", output_dir, landing.options)
+        assert rows(intake.stream_on_time_sightings(spark, "", follower, following), "probe_count") == [(probe_id,)]
+    assert History(spark, following.source, schemas.PROBES, "ts").replaced_paths()
+
+
+@pytest.mark.parametrize(
+    ("job", "feed"),
+    [
+        (intake.stream_dedupe_probes, "probes"),
+        (boards.stream_live_occupancy, "sighting_lines"),
+        (boards.stream_busiest_zones, "probe_lines"),
+        (watches.stream_long_stay_alerts, "sighting_lines"),
+        (watches.stream_zone_handovers, "visit_messages"),
+    ],
+)
+def test_the_cost_of_a_batch_stays_level_as_history_grows(spark, tables, tmp_path, output_dir, monkeypatch, job, feed):
+    landing, batches = Landing(tmp_path, feed, max_files_per_batch=1), 7
+    for batch in range(batches):
+        heard = [(f"d{device}", batch * 1_200 + device) for device in range(20)] + [("straggler", batch // 2 * 1_200)]
+        landing.land([(next(landing.ids), *FEED_ROWS[feed](*row)) for row in heard])
+
+    read, written, near, replace = [], [], History.near, Table.replace
+
+    def counted_near(history, *arguments):
+        found = near(history, *arguments)
+        read.append(found.count())
+        return found
+
+    def counted_replace(table, new_rows, *arguments):
+        written.append(new_rows.count())
+        replace(table, new_rows, *arguments)
+
+    monkeypatch.setattr(History, "near", counted_near)
+    monkeypatch.setattr(Table, "replace", counted_replace)
+    job(spark, tables(zones=[(1, "North", None)]), output_dir, landing.options)
+    for counts in (read, written):
+        each = len(counts) // batches
+        per_batch = [sum(counts[first : first + each]) for first in range(0, len(counts), each)]
+        assert 0 < max(per_batch[3:]) <= 1.25 * max(per_batch[:3])
 
 
 def test_an_alert_comes_at_once_and_late_lines_correct_it(spark, tmp_path, output_dir):

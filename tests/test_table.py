@@ -4,12 +4,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
-from tarry.schemas import BIGINT, DATE, STRING, schema
+from tarry.schemas import BIGINT, DATE, STRING, TIME, schema
 from tarry.sources.folders import Folder
+from tarry.sources.history import History
 from tarry.sources.table import Table
 from tests.compare import assert_same_rows, rows
+from tests.tables import at
 
 SCHEMA = schema(key=BIGINT, value=STRING, day=DATE)
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
@@ -51,8 +52,8 @@ def test_merge_rewrites_only_the_dates_it_touches(reopen, frame):
     reopen().merge(frame((1, "new", MONDAY), (3, "added", MONDAY), (None, "null key", None)), ["key"], "merge")
     table = reopen()
     assert_same_rows(rows(table.read(), "value"), [("new",), ("added",), ("null key",), ("b",)])
-    assert table.parts() == [(1, TUESDAY), (2, MONDAY), (2, None)]
-    assert rows(table.read(before="merge")) == START
+    assert table.parts() == [(1, TUESDAY), (-2, MONDAY), (-2, None)]
+    assert rows(table.read_change("start")) == START
 
 
 def test_merge_can_empty_a_date(reopen, frame):
@@ -88,7 +89,7 @@ def test_a_write_that_dies_before_its_marker_leaves_no_trace(reopen, frame, monk
 def test_a_second_writer_fails_instead_of_overwriting(reopen, frame):
     first, second = reopen(), reopen()
     first.append(frame((3, "first", MONDAY)))
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         second.append(frame((3, "second", MONDAY)))
 
 
@@ -97,3 +98,33 @@ def test_no_change_removes_a_file(reopen, frame, tmp_path):
     reopen().rewrite(frame())
     assert rows(reopen().read()) == []
     assert before < set(Path(tmp_path).rglob("*"))
+
+
+def test_opening_reads_only_the_markers_since_the_last_summary(reopen, frame, monkeypatch):
+    monkeypatch.setattr("tarry.sources.table.MARKERS_PER_SUMMARY", 3)
+    table, added = reopen(), [(key, "more", MONDAY) for key in range(10, 16)]
+    for row in added:
+        table.append(frame(row), f"stream#{row[0]}")
+
+    opened, read_text = [], Folder.read_text
+    monkeypatch.setattr(Folder, "read_text", lambda folder, name: opened.append(name) or read_text(folder, name))
+    table = reopen()
+    assert opened == ["commit=6/_commit.json", "commit=7/_commit.json"]
+    assert table.labels() == ["start", "stream#15"]
+    assert_same_rows(rows(table.read()), [*START, *added])
+
+
+def test_a_history_opens_only_the_touched_hours_and_skips_within_them(spark, output_dir, capsys):
+    def times(seconds):
+        return spark.createDataFrame([(at(second),) for second in seconds], schema(at=TIME))
+
+    history = History(spark, output_dir, schema(at=TIME), "at")
+    history.add(times(range(0, 50 * 3_600, 600)), "start")
+    found = history.near(times([0, 24 * 3_600 + 1_800]), 600)
+    assert rows(found) == [(at(second),) for second in (0, 600, 87_600, 88_200, 88_800)]
+    assert len(found.inputFiles()) == 2
+    found.explain("formatted")
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(micros," in capsys.readouterr().out
+
+    hourly = times(range(600, 50 * 3_600, 3_600))
+    assert set(rows(hourly)) <= set(rows(history.near(hourly)))
