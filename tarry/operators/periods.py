@@ -1,101 +1,111 @@
 """Counting the visits inside many periods at once, without joining visits to periods.
 
-With ``low`` the period's start and ``high`` the instant after its end::
+In whole seconds, with ``low`` the period's start and ``high`` the second after its end::
 
     inside = exits before high - entries before low + visits that enter before low and exit from high on
 
-The first two terms are running totals. The third needs a visit that outlasts the whole period.
+Each term is a sum of a few running totals along *lines*, on which a visit counts at one position:
+
+- The first two take one line of hours, and one line of seconds for each hour.
+- The third is a Fenwick tree over the entries whose nodes are lines of exits. A visit is only on the nodes that it
+  lasts across, about one for every quadrupling of its length.
+
+A reversed period can hold only visits that exit before they enter and reach past both of its ends. For those, the
+third term with the two times exchanged is the whole answer.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarry.functions.columns import record, rows_of
-from tarry.functions.times import HOUR, floor_to, slots_touched, to_micros
-from tarry.operators.spans import as_spans
+from tarry.functions.times import DAY, HOUR, SECOND, to_micros
 from tarry.sources.folders import materialize
 
-QUESTION = ["zone_id", "start_at", "end_at"]
+# A null zone asks about every zone.
+QUESTION = ["asked_zone", "start_at", "end_at"]
 
-# A visit meets periods in the shortest of these slots of which it spans at most ``_MAX_SLOTS``.
-_MAX_SLOTS = 100
-_SLOT_LENGTHS = (HOUR, HOUR * _MAX_SLOTS, HOUR * _MAX_SLOTS**2)
+_EXIT_HOURS, _EXIT_SECONDS, _ENTRY_HOURS, _ENTRY_SECONDS, _OUTLASTING, _OUTLASTING_REVERSED = range(6)
+_LINE = ["kind", "node"]
+_HOUR = HOUR // SECOND
+# Counted from a midnight before the year 1, every second is positive and has at most so many bits.
+_ORIGIN = -720_000 * DAY
+_BITS = 39
 
 
-def count_visits_in_periods(visits: DataFrame, questions: DataFrame) -> DataFrame:
-    """Add ``visit_count`` to each distinct ``zone_id``, ``start_at`` and ``end_at``, unless it is 0.
+def _second(micros: Column) -> Column:
+    return F.call_function("div", micros - _ORIGIN, F.lit(SECOND))
 
-    A visit counts if it entered at or after the start and exited at or before the end. The visits are
-    read once, and the work grows with visits plus questions, not with their product.
-    """
-    bounds = {"low": to_micros("start_at"), "high": to_micros("end_at") + 1}
-    asked = materialize(questions.select(QUESTION).distinct().withColumns(bounds))
-    classes = materialize(_visit_classes(visits, asked))
-    terms = _running_total_terms(classes, asked).unionByName(_outlasting_terms(classes, asked))
-    return terms.groupBy(QUESTION).agg(F.sum("term").alias("visit_count")).where(F.col("visit_count") > 0)
 
+def _on_clock(entry: Column, leave: Column) -> list[Column]:
+    """The places of an entry and an exit on the lines of the first two terms."""
+    places = []
+    for hours, seconds, time in ((_EXIT_HOURS, _EXIT_SECONDS, leave), (_ENTRY_HOURS, _ENTRY_SECONDS, entry)):
+        hour = time - time % _HOUR
+        places.append(record(kind=F.lit(hours), node=F.lit(0).cast("bigint"), at=hour))
+        places.append(record(kind=F.lit(seconds), node=hour, at=time % _HOUR))
+    return places
 
-def _visit_classes(visits: DataFrame, asked: DataFrame) -> DataFrame:
-    """Count together the visits of a zone that no question can tell apart.
 
-    Each time moves back to the latest bound in its hour, or else to the full hour. That changes no
-    comparison with a bound, and lets the input tasks combine most visits before the shuffle.
-    """
-    bounds = asked.select(F.explode(F.array("low", "high")).alias("bound"))
-    by_hour = bounds.groupBy(floor_to("bound", HOUR).alias("hour")).agg(F.collect_set("bound").alias("bounds"))
-    hourly_bounds = materialize(by_hour)
-
-    def moved_back(spans: DataFrame, time: str) -> DataFrame:
-        located = spans.withColumn("hour", floor_to(time, HOUR)).join(hourly_bounds, "hour", "left")
-        latest_bound = F.array_max(F.filter("bounds", lambda bound: bound <= F.col(time)))
-        return located.withColumn(time, F.coalesce(latest_bound, "hour")).drop("hour", "bounds")
-
-    spans = as_spans(visits.dropna(subset=["zone_id", "entered_at", "exited_at"]))
-    return moved_back(moved_back(spans, "start"), "end").groupBy("zone_id", "start", "end").count()
-
-
-def _running_total_terms(classes: DataFrame, asked: DataFrame) -> DataFrame:
-    """Two terms for each period that runs forward: exits before its end, less entries before its start."""
-    lookups = asked.where(F.col("low") < F.col("high")).select(
-        *QUESTION, rows_of(record(at="high", sign=F.lit(1)), record(at="low", sign=F.lit(-1)))
-    )
-    events = classes.select(
-        "zone_id", "count", rows_of(record(at="end", sign=F.lit(1)), record(at="start", sign=F.lit(-1)))
-    )
-    place = ["zone_id", "sign", "at"]
-    # One row per hour and distinct bound, so the window does not grow with the visits of a zone.
-    timeline = events.unionByName(lookups.select(*place, F.lit(0).alias("count")))
-    timeline = timeline.groupBy(place).agg(F.sum("count").alias("count"))
-    so_far = F.sum("count").over(Window.partitionBy("zone_id", "sign").orderBy("at"))
-    totals = timeline.select(*place, (F.col("sign") * (so_far - F.col("count"))).alias("term"))
-    return lookups.join(totals, place).select(*QUESTION, "term")
-
-
-def _outlasting_terms(classes: DataFrame, asked: DataFrame) -> DataFrame:
-    """The visits that reach past both ends of a period.
-
-    A reversed period matches only visits that exit before they enter and reach past both of its ends,
-    so for those periods this term is the whole answer.
+def _tree_kind(is_forward: Column) -> Column:
+    return F.when(is_forward, _OUTLASTING).otherwise(_OUTLASTING_REVERSED)
+
+
+def _lookups(questions: DataFrame) -> DataFrame:
+    """For each distinct question, the lines and positions before which it needs the visits counted."""
+    low, high = F.col("low"), F.col("high")
+    bounds = {"low": _second(to_micros("start_at")), "high": _second(to_micros("end_at")) + 1}
+    asked = questions.select(QUESTION).distinct().withColumns(bounds)
+    first, last = F.least(low, high), F.greatest(low, high)
+    nodes = F.array_distinct(F.array(*(first.bitwiseAND(-1 << level) for level in range(_BITS))))
+    # Exits lie on a node's line in reverse, so that the later ones come before.
+    outlasting = F.transform(nodes, lambda node: record(kind=_tree_kind(low < high), node=node, at=1 - last))
+    running = F.filter(F.array(*_on_clock(low, high)), lambda place: (low < high) & (place["at"] > 0))
+    return asked.select(*QUESTION, F.inline(F.concat(running, outlasting)))
+
+
+def _places(visits: DataFrame) -> DataFrame:
+    """The ``zone_id``, line and position of each visit on each of its lines."""
+    entry, leave, level = F.col("entry"), F.col("leave"), F.col("level")
+    times = {"entry": _second(to_micros("entered_at")), "leave": _second(to_micros("exited_at") + (SECOND - 1))}
+    timed = visits.dropna(subset=["zone_id", "entered_at", "exited_at"]).select("zone_id", rows_of(record(**times)))
+    first, last = F.least(entry, leave), F.greatest(entry, leave)
+
+    # The node of a level is the next multiple of its width. Above ``top`` the visit lasts across no other.
+    top = F.ceil(F.log2(last - first + 1)).cast("int")
+    levels = timed.withColumn("top", top).withColumn("level", F.explode(F.sequence(F.lit(-4), "top")))
+    multiple = F.call_function("shiftright", first, level) + 1
+    node = F.call_function("shiftleft", multiple, level)
+    is_node = (node <= last) & ((multiple % 2 == 1) | (level == F.col("top")))
+    place = F.when(level >= 0, record(kind=_tree_kind(entry < leave), node=node, at=-last))
+    for number, on_clock in enumerate(_on_clock(entry, leave), start=1):
+        place = place.when(level == -number, on_clock)
+    return levels.where((level < 0) | is_node).select("zone_id", place.alias("place")).select("zone_id", "place.*")
+
+
+def count_visits_in_periods(visits: DataFrame, questions: DataFrame) -> DataFrame:
+    """For each distinct ``asked_zone``, ``start_at`` and ``end_at``: every ``zone_id`` with a ``visit_count`` above 0.
+
+    Periods are in whole seconds. A visit counts if it entered at or after the start and exited at or before the
+    end. The visits are read once, and the work grows with visits plus answers, however they crowd in one hour.
     """
-    covers = classes.where(F.col("start") != F.col("end")).select(
-        "zone_id",
-        (F.col("start") < F.col("end")).alias("forward"),
-        F.least("start", "end").alias("cover_from"),
-        F.greatest("start", "end").alias("cover_to"),
-        F.col("count").alias("term"),
-    )
-    duration = F.col("cover_to") - F.col("cover_from")
-    fitting = (F.when(duration <= _MAX_SLOTS * length, length) for length in _SLOT_LENGTHS)
-    covers = covers.withColumn("length", F.coalesce(*fitting, F.lit(_SLOT_LENGTHS[-1])))
-    covers = covers.withColumn("slot", F.explode(slots_touched("cover_from", "cover_to", F.col("length"))))
-
-    first, last = F.least("low", "high"), F.greatest("low", "high")
-    periods = asked.withColumn("length", F.explode(F.lit(list(_SLOT_LENGTHS))))
-    periods = periods.withColumns({"forward": F.col("low") < F.col("high"), "slot": floor_to(first, F.col("length"))})
-
-    # Most periods are longer than any visit. One row per slot rules them out before they meet a visit.
-    place = ["zone_id", "forward", "length", "slot"]
-    reach = covers.groupBy(place).agg(F.max("cover_to").alias("reach"))
-    short_periods = periods.join(reach, place).where(last <= F.col("reach"))
-    outlasts = (F.col("cover_from") < first) & (F.col("cover_to") >= last)
-    return short_periods.join(covers, place).where(outlasts).select(*QUESTION, "term")
+    lookups = materialize(_lookups(questions))
+    at = F.col("at")
+    # What no question counts is dropped, and the rest is combined per second, before the shuffle.
+    wanted = lookups.groupBy(_LINE).agg(F.max(at).alias("limit"))
+    counted = _places(visits).join(wanted, _LINE).where(at < F.col("limit"))
+    cells = materialize(counted.groupBy("zone_id", *_LINE, "at").count(), bulk=True)
+
+    points = lookups.select("asked_zone", *_LINE, "at").distinct()
+    starts = cells.groupBy("zone_id", *_LINE).agg(F.min(at).alias("start"))
+    anywhere = points.where(F.col("asked_zone").isNull()).join(starts, _LINE).where(at > F.col("start")).drop("start")
+    points = points.dropna().withColumn("zone_id", F.col("asked_zone")).unionByName(anywhere)
+
+    # A point has no count and so comes before the cell at its own position.
+    before = Window.partitionBy("zone_id", *_LINE).orderBy(at, "count").rowsBetween(Window.unboundedPreceding, 0)
+    totals = points.unionByName(cells, allowMissingColumns=True).withColumn("total", F.sum("count").over(before))
+    totals = totals.where(F.col("count").isNull() & F.col("total").isNotNull())
+
+    point = F.struct("asked_zone", *_LINE, "at").alias("point")
+    terms = lookups.select("*", point).join(totals.select(point, "zone_id", "total"), "point")
+    term = F.when(F.col("kind").isin(_ENTRY_HOURS, _ENTRY_SECONDS), -F.col("total")).otherwise(F.col("total"))
+    return terms.groupBy(*QUESTION, "zone_id").agg(F.sum(term).alias("visit_count")).where(F.col("visit_count") > 0)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tarry.functions.columns import record
 from tarry.functions.sums import mean_seconds, toward_zero
-from tarry.operators.visits import filter_period, filter_zone, join_zones
+from tarry.operators.retention import mean_dwell, with_totals
+from tarry.operators.visits import filter_period, filter_zone, is_inside, join_zones
 
 
 @dataclass(frozen=True)
@@ -37,9 +38,9 @@ def zone_visit_counts(visits: DataFrame) -> DataFrame:
     return visits.groupBy("zone_id").agg(F.count("*").alias("visit_count"))
 
 
-def zone_mean_dwell(visits: DataFrame) -> DataFrame:
-    """The uncut mean of the stated dwell per zone id, as ``avg_dwell_seconds``."""
-    return visits.groupBy("zone_id").agg(mean_seconds("dwell_seconds").alias("avg_dwell_seconds"))
+def zone_mean_dwell(visits: DataFrame, expired: DataFrame | None = None) -> DataFrame:
+    """The uncut ``avg_dwell_seconds`` per zone id, over the visits and the daily totals of ``expired`` ones."""
+    return with_totals(visits, expired).groupBy("zone_id").agg(mean_dwell().alias("avg_dwell_seconds"))
 
 
 def distinct_report_rows(report: DataFrame, measure: str) -> DataFrame:
@@ -71,18 +72,18 @@ def visits_in_zone(
     return _exactly_one_row(join_zones(counts, zones), "visit_count")
 
 
-def avg_dwell_per_zone(visits: DataFrame, zones: DataFrame) -> DataFrame:
+def avg_dwell_per_zone(visits: DataFrame, zones: DataFrame, expired: DataFrame | None = None) -> DataFrame:
     """``zone_name`` and ``avg_dwell_seconds`` of every visited zone.
 
     Equal rows collapse before the mean is cut, so two rows can look alike afterwards.
     """
-    means = distinct_report_rows(join_zones(zone_mean_dwell(visits), zones), "avg_dwell_seconds")
+    means = distinct_report_rows(join_zones(zone_mean_dwell(visits, expired), zones), "avg_dwell_seconds")
     return truncate_measure(means, "avg_dwell_seconds")
 
 
-def avg_dwell_in_zone(visits: DataFrame, zones: DataFrame, zone_id: int) -> DataFrame:
+def avg_dwell_in_zone(visits: DataFrame, zones: DataFrame, zone_id: int, expired: DataFrame | None = None) -> DataFrame:
     """One row with a zone's name and mean dwell; both null if it has no visit."""
-    means = join_zones(zone_mean_dwell(filter_zone(visits, zone_id)), zones)
+    means = join_zones(filter_zone(zone_mean_dwell(visits, expired), zone_id), zones)
     return truncate_measure(_exactly_one_row(means, "avg_dwell_seconds"), "avg_dwell_seconds")
 
 
@@ -95,6 +96,28 @@ def zone_summary(visits: DataFrame, zones: DataFrame) -> DataFrame:
     return join_zones(totals, zones).select("zone_id", "zone_name", "visit_count", "avg_dwell_seconds")
 
 
+def zone_measures(
+    visits: DataFrame, zones: DataFrame, start: datetime, end: datetime, expired: DataFrame | None = None
+) -> DataFrame:
+    """What all four reports need, from one pass: each zone's count within the period and its uncut mean."""
+    totals = with_totals(visits, expired).groupBy("zone_id").agg(
+        F.count_if(is_inside(start, end)).alias("visit_count"), mean_dwell().alias("avg_dwell_seconds")
+    )
+    return join_zones(totals, zones)
+
+
+def all_reports(measures: DataFrame, zone_id: int) -> dict[Route, DataFrame]:
+    """The four reports from :func:`zone_measures`."""
+    count, mean = "visit_count", "avg_dwell_seconds"
+    visited = measures.where(F.col(count) > 0)
+    return {
+        VISITS_PER_ZONE: distinct_report_rows(visited, count),
+        VISITS_IN_ZONE: _exactly_one_row(filter_zone(visited, zone_id), count),
+        DWELL_PER_ZONE: truncate_measure(distinct_report_rows(measures, mean), mean),
+        DWELL_IN_ZONE: truncate_measure(_exactly_one_row(filter_zone(measures, zone_id), mean), mean),
+    }
+
+
 def report_json(report: DataFrame, route: Route) -> DataFrame:
     """One row with the ``route`` and its ``response``: the report, at most a row per zone, as one document."""
     name, value = report.columns

@@ -3,14 +3,11 @@
 Parameters are parsed into typed columns and only ever compared. No request text becomes part of a query.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions import text
 from tarry.functions.columns import with_computed
-from tarry.operators.grids import for_every_zone
 from tarry.operators.messages import OK, is_ok
 from tarry.operators.periods import QUESTION, count_visits_in_periods
 from tarry.operators.reports import (
@@ -19,7 +16,6 @@ from tarry.operators.reports import (
     VISITS_IN_ZONE,
     VISITS_PER_ZONE,
     Route,
-    distinct_report_rows,
     truncate_measure,
     zone_mean_dwell,
 )
@@ -63,31 +59,26 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("status", F.when(answerable, OK).otherwise(REJECTED)).drop("members")
 
 
-def answer_requests(requests: DataFrame, visits: DataFrame, zones: DataFrame) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, visits: DataFrame, zones: DataFrame, expired: DataFrame | None = None
+) -> DataFrame:
     """``request_id``, ``status``, ``zone_name`` and ``value`` for each answer row of parsed requests.
 
     Each distinct question is worked out once, however many ask it. A rejected request, and one about a
     single zone without a matching visit, gets one row of nulls.
     """
-
-    def calling(route: Route) -> DataFrame:
-        return requests.where(is_ok() & _calls(route))
-
-    all_zone_periods = calling(VISITS_PER_ZONE).select(_PERIOD).distinct()
-    questions = for_every_zone(all_zone_periods, zones).unionByName(calling(VISITS_IN_ZONE).select(QUESTION))
-    counts = count_visits_in_periods(visits, questions).withColumnRenamed("visit_count", "value")
-    counts = materialize(join_zones(counts, zones))
-    means = materialize(join_zones(zone_mean_dwell(visits), zones).withColumnRenamed("avg_dwell_seconds", "value"))
-
-    all_means = truncate_measure(distinct_report_rows(means, "value"), "value")
-    # The one answer that has no parameter to join on. It holds at most a row per zone.
-    all_means_answer = all_means.agg(F.collect_list(F.struct("zone_name", "value"))).scalar()
-
-    answers = [
-        calling(VISITS_PER_ZONE).join(counts.drop("zone_id").distinct(), _PERIOD),
-        calling(VISITS_IN_ZONE).join(counts, QUESTION, "left"),
-        calling(DWELL_PER_ZONE).withColumn("answer", all_means_answer).select("*", F.inline("answer")),
-        calling(DWELL_IN_ZONE).join(truncate_measure(means, "value"), "zone_id", "left"),
-        requests.where(~is_ok()).withColumns({"zone_name": F.lit(None), "value": F.lit(None)}),
-    ]
-    return reduce(DataFrame.union, (rows.select("request_id", "status", "zone_name", "value") for rows in answers))
+    names_zone, is_count = _calls(VISITS_IN_ZONE, DWELL_IN_ZONE), _calls(VISITS_PER_ZONE, VISITS_IN_ZONE)
+    parameters = {bound: F.when(is_count, F.col(bound)) for bound in _PERIOD}
+    asking = requests.withColumns({"asked_zone": F.when(names_zone, F.col("zone_id")), **parameters})
+
+    counts = count_visits_in_periods(visits, asking.where(is_ok() & is_count)).withColumnRenamed("visit_count", "value")
+    means = zone_mean_dwell(visits, expired).withColumnRenamed("avg_dwell_seconds", "value")
+    means = means.withColumn("asked_zone", F.explode(F.array("zone_id", F.lit(None))))
+    question = F.struct(*QUESTION).alias("question")
+    answers = join_zones(counts.unionByName(means, allowMissingColumns=True), zones)
+    answers = materialize(truncate_measure(answers.select(question, "zone_name", "value").distinct(), "value"))
+
+    calls = asking.select("request_id", "status", "route", F.when(is_ok(), question).alias("question"))
+    has_row = F.col("is_answer") | names_zone | ~is_ok()
+    answered = calls.join(answers.withColumn("is_answer", F.lit(True)), "question", "left").where(has_row)
+    return answered.select("request_id", "status", "zone_name", "value")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions.times import date_of, elapsed_seconds, time_literal
@@ -46,9 +46,21 @@ def filter_zone(visits: DataFrame, zone_id: int) -> DataFrame:
     return visits.where(F.col("zone_id") == zone_id)
 
 
-def filter_period(visits: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The visits that lie wholly inside the period, both ends included. A null time fails."""
+def entered_since(visits: DataFrame, start: datetime) -> DataFrame:
+    """The visits that entered at or after ``start``. The earlier partitions of a store are not opened."""
     if "entry_date" in visits.columns:
-        # Skips the earlier partitions of a store. Later ones can hold exits that precede their entry.
-        visits = visits.where(F.col("entry_date") >= start.date())
-    return visits.where((F.col("entered_at") >= time_literal(start)) & (F.col("exited_at") <= time_literal(end)))
+        visits = visits.where(F.col("entry_date") >= date_of(time_literal(start)))
+    return visits.where(F.col("entered_at") >= time_literal(start))
+
+
+def is_inside(start: datetime, end: datetime) -> Column:
+    """Whether a visit lies wholly inside the period, both ends included."""
+    return (F.col("entered_at") >= time_literal(start)) & (F.col("exited_at") <= time_literal(end))
+
+
+def filter_period(visits: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The visits that lie wholly inside the period. A null time fails.
+
+    Later partitions of a store are still read, since they can hold exits that precede their entry.
+    """
+    return entered_since(visits, start).where(is_inside(start, end))

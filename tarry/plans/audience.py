@@ -1,5 +1,7 @@
 """Who comes: distinct devices, newcomers and returners, and devices that are not what they seem."""
 
+from datetime import date, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,10 +9,13 @@ from tarry.functions.columns import record
 from tarry.functions.macs import address_kind
 from tarry.functions.times import week_of
 from tarry.operators.sketches import audience_overlaps, device_sketch
-from tarry.operators.visits import JOURNEY, dated_visits, placed_visits
-from tarry.sources.exports import export
+from tarry.operators.visits import JOURNEY, dated_visits, entered_since, placed_visits
+from tarry.schemas import BIGINT, BINARY, DATE, schema
 from tarry.sources.folders import materialize, output_path
 from tarry.sources.inputs import scan_table
+from tarry.sources.table import Table
+
+DAILY_AUDIENCES = schema(zone_id=BIGINT, entry_date=DATE, visits=BIGINT, sketch=BINARY)
 
 
 def daily_new_and_returning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,14 +78,21 @@ def stationary_devices(
     return devices.where((F.col("active_days") >= min_days) & stays_home)
 
 
-def approx_unique_devices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_unique_devices(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Estimate each zone's weekly and to-date audience from small daily summaries.
 
-    Stores one sketch of bounded size per zone and day in ``daily_audiences`` and answers from those alone.
+    Stores one sketch of bounded size per zone and day in ``daily_audiences`` and answers from those alone. A later
+    run reads only the visits from ``since`` on, by default from the last day that is stored and has come.
     """
-    visits = placed_visits(scan_table(spark, data_dir, "visits"))
+    summaries = Table(spark, f"{output_path(spark, output_dir)}/daily_audiences", DAILY_AUDIENCES, "entry_date")
+    since = since or max((day for day in summaries.dates() if day <= date.today()), default=date.min)
+    visits = placed_visits(entered_since(scan_table(spark, data_dir, "visits"), datetime.combine(since, time())))
     days = visits.groupBy("zone_id", "entry_date").agg(F.count("*").alias("visits"), device_sketch().alias("sketch"))
-    return weekly_audiences(export(days, f"{output_path(spark, output_dir)}/daily_audiences"))
+    days = materialize(days, bulk=True)
+    summaries.replace(days, summaries.dates_of(days))
+    return weekly_audiences(summaries.read())
 
 
 def weekly_audiences(daily_audiences: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tarry.operators.messages import format_probe_line
 from tarry.operators.reports import zone_summary
 from tarry.operators.sessions import probes_to_visits
 from tarry.rules import DEFAULT_RULES, PresenceRules
-from tarry.sources.exports import export, set_aside
+from tarry.sources.exports import export_once, set_aside
 from tarry.sources.folders import output_path
 from tarry.sources.inputs import scan_table
 
@@ -35,8 +35,9 @@ def frames_to_probe_lines(
     captures = scan_table(spark, data_dir, "frames")
     set_aside(frames.rejected_captures(captures), f"{output}/rejected_captures")
     probes = frames.cap_recent_probes(frames.frames_to_probes(captures), "frame_id", buffer_size, flush_seconds)
-    published = export(probes.select("frame_id", "ts", format_probe_line().alias("value")), f"{output}/published")
-    export(published.select("value"), f"{output}/lines", "text")
+    lines = probes.select("frame_id", "ts", format_probe_line().alias("value"))
+    published = export_once(lines, f"{output}/published")
+    export_once(published.select("value"), f"{output}/lines", "text")
     return published
 
 
@@ -50,7 +51,7 @@ def frames_to_zone_report(
     output = output_path(spark, output_dir)
     captures = scan_table(spark, data_dir, "frames")
     set_aside(frames.rejected_captures(captures), f"{output}/rejected_captures")
-    visits = export(probes_to_visits(frames.frames_to_probes(captures), rules), f"{output}/visits")
+    visits = export_once(probes_to_visits(frames.frames_to_probes(captures), rules), f"{output}/visits")
     return zone_summary(visits, scan_table(spark, data_dir, "zones"))
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry.operators import reports
-from tarry.operators.messages import is_ok
+from tarry.operators.messages import drop_accepted_bodies, is_ok
 from tarry.operators.requests import answer_requests, parse_requests
-from tarry.sources.exports import export, set_aside
+from tarry.sources.exports import export_once, set_aside
 from tarry.sources.folders import materialize, output_path
-from tarry.sources.inputs import scan_table
+from tarry.sources.inputs import scan_expired, scan_table
 
 # What the reports cover unless the caller says otherwise.
 DEFAULT_START = datetime(2024, 3, 16, 14)
@@ -42,13 +42,13 @@ def visits_in_zone(
 def avg_dwell_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the mean stated dwell of each zone over all history, in whole seconds."""
     visits, zones = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "zones")
-    return reports.avg_dwell_per_zone(visits, zones)
+    return reports.avg_dwell_per_zone(visits, zones, scan_expired(spark, data_dir))
 
 
 def avg_dwell_in_zone(spark: SparkSession, data_dir: str, zone_id: int = DEFAULT_ZONE_ID) -> DataFrame:
     """Give the mean stated dwell of one zone over all history, in whole seconds."""
     visits, zones = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "zones")
-    return reports.avg_dwell_in_zone(visits, zones, zone_id)
+    return reports.avg_dwell_in_zone(visits, zones, zone_id, scan_expired(spark, data_dir))
 
 
 def render_report_json(
@@ -64,17 +64,13 @@ def render_report_json(
     Each is written as UTF-8 text to a folder of its own below ``documents``.
     """
     visits, zones = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "zones")
-    by_route = {
-        reports.VISITS_PER_ZONE: reports.visits_per_zone(visits, zones, start, end),
-        reports.VISITS_IN_ZONE: reports.visits_in_zone(visits, zones, zone_id, start, end),
-        reports.DWELL_PER_ZONE: reports.avg_dwell_per_zone(visits, zones),
-        reports.DWELL_IN_ZONE: reports.avg_dwell_in_zone(visits, zones, zone_id),
-    }
-    rendered = (reports.report_json(report, route) for route, report in by_route.items())
-    documents = materialize(reduce(DataFrame.union, rendered))
-    named = documents.select(F.translate(F.substr("route", F.lit(2)), "/", "-").alias("report"), "response")
-    named.write.partitionBy("report").text(f"{output_path(spark, output_dir)}/documents")
-    return documents
+    measures = materialize(reports.zone_measures(visits, zones, start, end, scan_expired(spark, data_dir)))
+    rendered = (reports.report_json(report, route) for route, report in reports.all_reports(measures, zone_id).items())
+    report = F.translate(F.substr("route", F.lit(2)), "/", "-").alias("report")
+    named = reduce(DataFrame.union, rendered).select(report, F.col("response").alias("value"))
+    documents = export_once(named, f"{output_path(spark, output_dir)}/documents", "text", partition_by=["report"])
+    route = F.concat(F.lit("/"), F.translate("report", "-", "/"))
+    return documents.select(route.alias("route"), F.col("value").alias("response"))
 
 
 def answer_report_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -85,7 +81,7 @@ def answer_report_requests(spark: SparkSession, data_dir: str, output_dir: str |
     """
     output = output_path(spark, output_dir)
     calls = scan_table(spark, data_dir, "report_requests")
-    requests = materialize(parse_requests(calls))
+    requests = materialize(drop_accepted_bodies(parse_requests(calls)))
     set_aside(requests.where(~is_ok()).select(calls.columns), f"{output}/rejected_requests")
     visits, zones = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "zones")
-    return export(answer_requests(requests, visits, zones), f"{output}/answers")
+    return export_once(answer_requests(requests, visits, zones, scan_expired(spark, data_dir)), f"{output}/answers")

@@ -10,7 +10,7 @@ from tarry.functions.times import date_of
 from tarry.operators import cleaning, integrity
 from tarry.operators.ids import assign_ids
 from tarry.operators.reports import zone_visit_counts
-from tarry.sources.exports import export, set_aside
+from tarry.sources.exports import export_once, set_aside
 from tarry.sources.folders import materialize, output_path
 from tarry.sources.inputs import open_store, scan_table
 from tarry.sources.store import ID_ORDER, STORED_VISITS
@@ -30,7 +30,7 @@ def orphan_visits(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output = output_path(spark, output_dir)
     visits, zones = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "zones")
     accepted, orphans = integrity.check_visit_zones(visits, zones)
-    export(accepted, f"{output}/accepted_visits")
+    export_once(accepted, f"{output}/accepted_visits")
     return set_aside(orphans, f"{output}/orphan_visits").select("visit_id", "zone_id", "mac", "entered_at")
 
 

@@ -2,7 +2,12 @@
 
 import re
 
+import pytest
+
 from tarry.plans import loading, presence, reports, sensors, tuning
+from tarry.sources.folders import materialize
+from tarry.streaming import live
+from tarry.streaming.runner import StreamJob
 from tests.tables import at, visit_rows
 
 
@@ -48,3 +53,23 @@ def test_all_timeouts_share_the_shuffles_of_one(spark, awkward_dir, capsys):
 def test_per_group_limits_apply_before_the_shuffle(spark, awkward_dir, capsys):
     for job in (sensors.cap_recent_probes, presence.preview_sightings):
         assert re.search(r"row_number\(\), \d+, Partial", plan(job(spark, awkward_dir), capsys))
+
+
+@pytest.mark.parametrize("job", [sensors.buffer_overflow_loss, tuning.presence_funnel])
+def test_the_probe_archive_is_scanned_once(spark, awkward_dir, capsys, job):
+    assert plan(job(spark, awkward_dir), capsys).count("probes.parquet") == 1
+
+
+def test_all_four_documents_come_from_one_scan_of_the_visits(spark, awkward_dir, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(reports, "materialize", lambda rows: plans.append(plan(rows, capsys)) or materialize(rows))
+    monkeypatch.setattr(reports, "export_once", lambda rows, *_, **__: plans.append(plan(rows, capsys)) or rows)
+    reports.render_report_json(spark, awkward_dir)
+    assert "".join(plans).count("visits.parquet") == 1
+
+
+def test_a_batch_of_the_live_path_is_read_and_parsed_once(spark, awkward_dir, capsys, monkeypatch):
+    plans = []
+    monkeypatch.setattr(StreamJob, "run", lambda _, stream, *__: plans.append(plan(stream, capsys)))
+    live.stream_probe_lines_to_stored_visits(spark, awkward_dir)
+    assert [text.count("split(") for text in plans] == [1]

@@ -2,10 +2,13 @@
 
 import json
 import random
+import time
 from pathlib import Path
 
+import numpy as np
 import pytest
 
+from tarry.operators.periods import count_visits_in_periods
 from tarry.plans import reports
 from tests.compare import assert_same_rows, rows
 from tests.tables import at, numbered, visit_rows
@@ -44,6 +47,12 @@ def test_negative_means_are_cut_toward_zero(spark, tables):
     assert rows(reports.avg_dwell_per_zone(spark, tables(visits=visits, zones=ZONES))) == [("East", -20)]
 
 
+@pytest.mark.parametrize(("dwells", "mean"), [([20.9999999], 20), ([0.1] * 9 + [9.1], 1), ([1e15, 0.5, -1e15], 0)])
+def test_fractions_are_added_exactly_and_never_rounded_up(spark, tables, dwells, mean):
+    visits = numbered(("aa", None, None, dwell, 4) for dwell in dwells)
+    assert rows(reports.avg_dwell_in_zone(spark, tables(visits=visits, zones=ZONES), 4)) == [("East", mean)]
+
+
 def test_equal_dwells_in_another_order_give_an_equal_mean(spark, tables):
     rng = random.Random(1)
     dwells = [rng.randrange(1000) / 10 for _ in range(500)]
@@ -86,3 +95,25 @@ def test_requests_are_answered_in_bulk_and_never_executed(spark, tables, output_
         [(request, "ok", name, value) for request, name, value in answers] + [(6, "rejected", None, None)],
     )
     assert rows(spark.read.parquet(f"{output_dir}/rejected_requests"), "request_id", "body") == [(6, injection)]
+
+
+def test_many_short_periods_in_one_busy_hour_cost_little_more_than_a_few(spark, table):
+    rng = np.random.default_rng(1)
+    entries = rng.integers(0, 3_600, 200_000)
+    exits = entries + rng.integers(-50, 1_200, len(entries))
+    visits = table("visits", visit_rows(("aa", 1, *stay) for stay in zip(entries.tolist(), exits.tolist())))
+
+    def seconds_for(count):
+        starts = rng.integers(0, 3_600, count)
+        periods = set(zip(starts.tolist(), (starts + rng.integers(-20, 600, count)).tolist()))
+        asked = [(None, at(start), at(end)) for start, end in periods]
+        questions = spark.createDataFrame(asked, "asked_zone long, start_at timestamp_ntz, end_at timestamp_ntz")
+        began = time.perf_counter()
+        found = rows(count_visits_in_periods(visits, questions), "start_at", "end_at", "visit_count")
+        elapsed = time.perf_counter() - began
+        plain = [(at(start), at(end), np.count_nonzero((entries >= start) & (exits <= end))) for start, end in periods]
+        assert found == sorted(row for row in plain if row[2])
+        return elapsed
+
+    few = seconds_for(10)
+    assert seconds_for(16_000) <= 3 * few
