@@ -2,7 +2,7 @@
 
 The forecast is a product: the park's usual total for the weekday, times the share of all visits that
 falls on the zone and the hour. One festival, storm or flood of copies moves neither: the usual total is a
-median, and the shares are taken with spikes trimmed.
+median, and in the shares a day weighs less the further its total is from the usual one.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,27 +12,19 @@ from tarry.functions.times import weekday_of
 
 # A zone's own spread over the hours counts as much as the park's once it has this many visits.
 PRIOR_VISITS = 300
-# With fewer days of history than this, a spike cannot be told from the usual.
-MIN_DAYS_TO_TRIM = 7
-
-
-def _trim_spikes(history: DataFrame) -> DataFrame:
-    """Limit the busiest day of each zone and hour to a little over twice the next busiest."""
-    busiest_first = Window.partitionBy("zone_id", "hour").orderBy(F.desc("visit_count"))
-    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runner_up = F.coalesce(F.nth_value("visit_count", 2).over(all_days), F.lit(0))
-    return history.withColumn("visit_count", F.least("visit_count", 2 * runner_up + 5))
 
 
 def forecast_visits(history: DataFrame, slots: DataFrame) -> DataFrame:
     """Add ``predicted_visits`` to ``slots``. Both have a zone, date and hour; ``history`` also a count."""
     days = history.groupBy("entry_date").agg(F.sum("visit_count").alias("total"))
-    weekdays = days.groupBy(weekday_of("entry_date").alias("weekday")).agg(F.median("total").alias("usual"))
+    days = days.withColumn("weekday", weekday_of("entry_date"))
+    weekdays = days.groupBy("weekday").agg(F.median("total").alias("usual"))
     any_day = days.agg(F.median("total")).scalar()
 
-    if days.count() >= MIN_DAYS_TO_TRIM:
-        history = _trim_spikes(history)
-    cells = history.groupBy("zone_id", "hour").agg(F.sum("visit_count").alias("in_cell"))
+    # The Cauchy weight of the day's relative deviation.
+    weight = 1 / (1 + (F.col("total") / F.col("usual") - 1) ** 2)
+    weighted = history.join(days.join(weekdays, "weekday"), "entry_date")
+    cells = weighted.groupBy("zone_id", "hour").agg(F.sum(weight * F.col("visit_count")).alias("in_cell"))
     zones = cells.groupBy("zone_id").agg(F.sum("in_cell").alias("in_zone"))
     hours = cells.groupBy("hour").agg(F.sum("in_cell").alias("in_hour"))
     hours = hours.withColumn("in_all", F.sum("in_hour").over(Window.partitionBy()))

@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions.macs import canonical_mac
-from tarry.functions.times import SECOND, floor_to, to_micros
+from tarry.functions.times import date_of
 from tarry.models.device_kinds import device_features, predict_kinds, registered_kinds
+from tarry.operators.companions import CompanionRules, companion_groups
 from tarry.operators.journeys import order_journeys
 from tarry.operators.visits import JOURNEY, placed_visits
-from tarry.rules import DEFAULT_RULES
 from tarry.schemas import VISITOR
 from tarry.sources.folders import materialize
 
-# Devices count as one person if they enter and leave every zone in the same windows, in this many or more.
-SAME_POCKET_ZONES = 3
+# Devices that enter and leave zones this closely together are one person's, unless they are too many for that.
+SAME_POCKET = CompanionRules(tolerance_seconds=3, min_zones=3)
+MAX_DEVICES_PER_PERSON = 2
+# A zone's own ratio of guests to people heard counts as much as the park's once it rests on this many.
+PRIOR_PEOPLE = 200
 
 _ZONE_DAY = ["zone_id", "entry_date"]
 
@@ -30,42 +33,35 @@ def _visitor_macs(visits: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.where(F.coalesce("label", "predicted_kind") == VISITOR).select("mac")
 
 
-def _stops(visits: DataFrame) -> DataFrame:
-    """One row per device, date and zone where it really stood, with a ``timing`` hash of its visits there.
-
-    A visit that lies wholly within an earlier one of the same device is an echo from another sensor.
-    """
+def _own_visits(visits: DataFrame) -> DataFrame:
+    """Without the echoes from other sensors: visits that lie wholly within an earlier one of the same device."""
     journeys = order_journeys(visits).with_earlier_max("seen_until", "exited_at")
     own = journeys.rows.where(F.col("seen_until").isNull() | (F.col("exited_at") > F.col("seen_until")))
-    windows = (floor_to(to_micros(time), DEFAULT_RULES.window_seconds * SECOND) for time in ("entered_at", "exited_at"))
-    return own.groupBy(*JOURNEY, "zone_id").agg(F.bit_xor(F.xxhash64("zone_id", *windows)).alias("timing"))
+    return own.select(*JOURNEY, "zone_id", "entered_at", "exited_at")
 
 
-def _carriers(stops: DataFrame) -> DataFrame:
+def _carriers(visits: DataFrame) -> DataFrame:
     """Per zone and date, the ``visitor_devices`` and the ``carriers`` who had them."""
-    journeys = stops.groupBy(JOURNEY).agg(F.collect_list("zone_id").alias("zones"), F.bit_xor("timing").alias("timing"))
-    carrier = F.when(F.size("zones") >= SAME_POCKET_ZONES, F.col("timing")).otherwise(F.xxhash64("mac"))
-    carried = journeys.select("entry_date", carrier.alias("carrier"), F.explode("zones").alias("zone_id"))
-    return carried.groupBy(_ZONE_DAY).agg(
-        F.count("*").alias("visitor_devices"), F.count_distinct("carrier").alias("carriers")
+    pockets = companion_groups(visits, SAME_POCKET).where(F.col("group_size") <= MAX_DEVICES_PER_PERSON)
+    stops = visits.select(*JOURNEY, "zone_id").distinct().join(pockets, JOURNEY, "left")
+    return stops.groupBy(_ZONE_DAY).agg(
+        F.count("*").alias("visitor_devices"), F.count_distinct(F.coalesce("group_mac", "mac")).alias("carriers")
     )
 
 
-def head_counts(visits: DataFrame, labels: DataFrame, detection_rate: float) -> DataFrame:
-    """Per zone and date: the raw ``device_count``, the ``visitor_devices`` and the ``estimated_people``.
+def heard_people(visits: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per zone and date: the raw ``device_count``, the ``visitor_devices`` and the ``heard_people`` behind them.
 
     Visits without a usable address stand for as many people as the same number of other visits that day.
-    ``detection_rate`` is the share of people who carry a device that the sensors hear.
     """
-    if not 0 < detection_rate <= 1:
-        raise ValueError(f"detection_rate must be above 0 and at most 1, got {detection_rate}")
     # A visit without a believable exit still shows that somebody came.
     cleaned = placed_visits(visits).withColumns(
         {"spelling": F.col("mac"), "mac": canonical_mac("mac"), "exited_at": F.greatest("entered_at", "exited_at")}
     )
     cleaned = materialize(cleaned, bulk=True)
     addressed = cleaned.dropna(subset="mac")
-    carriers = _carriers(_stops(addressed).join(_visitor_macs(addressed, labels), "mac", "left_semi"))
+    guests = _own_visits(addressed).join(materialize(_visitor_macs(addressed, labels)), "mac", "left_semi")
+    carriers = _carriers(materialize(guests, bulk=True))
 
     raw = cleaned.groupBy(_ZONE_DAY).agg(
         F.count_distinct("spelling").alias("device_count"),
@@ -75,6 +71,23 @@ def head_counts(visits: DataFrame, labels: DataFrame, detection_rate: float) ->
     counts = materialize(raw.join(carriers, _ZONE_DAY, "left").fillna(0))
     people_per_visit = F.coalesce(F.try_divide(F.sum("carriers"), F.sum("addressed")), F.lit(1.0))
     days = counts.groupBy("entry_date").agg(people_per_visit.alias("people_per_visit"))
-    people = (F.col("carriers") + F.col("anonymous") * F.col("people_per_visit")) / detection_rate
-    estimates = counts.join(days, "entry_date").withColumn("estimated_people", people)
-    return estimates.select(*_ZONE_DAY, "device_count", "visitor_devices", "estimated_people")
+    people = F.col("carriers") + F.col("anonymous") * F.col("people_per_visit")
+    heard = counts.join(days, "entry_date").withColumn("heard_people", people)
+    return heard.select(*_ZONE_DAY, "device_count", "visitor_devices", "heard_people")
+
+
+def calibrate(heard: DataFrame, tallies: DataFrame) -> DataFrame:
+    """Add ``estimated_people``, scaling ``heard_people`` as the days require that attendants counted by hand.
+
+    A zone's own ratio is drawn toward the park's until it rests on many people. Without any count the ratio is 1.
+    """
+    counted = tallies.dropna().groupBy("zone_id", date_of("counted_at").alias("entry_date"))
+    compared = counted.agg(F.sum("people").alias("counted")).join(heard, _ZONE_DAY, "left")
+    # A date without any visit was not recorded, and says nothing about the sensors.
+    compared = compared.join(heard.select("entry_date").distinct(), "entry_date").fillna(0, "heard_people")
+    zones = compared.groupBy("zone_id").agg(F.sum("counted").alias("counted"), F.sum("heard_people").alias("heard"))
+    zones = materialize(zones)
+    overall = zones.agg(F.try_divide(F.sum("counted"), F.sum("heard"))).first()[0] or 1.0
+    ratio = F.coalesce((F.col("counted") + PRIOR_PEOPLE * overall) / (F.col("heard") + PRIOR_PEOPLE), F.lit(overall))
+    people = F.greatest(F.col("heard_people") * ratio, F.lit(0.0))
+    return heard.join(zones, "zone_id", "left").select(*heard.columns, people.alias("estimated_people"))

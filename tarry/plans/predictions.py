@@ -9,7 +9,7 @@ from tarry.functions.times import at_hour, elapsed_seconds, time_literal
 from tarry.models import device_kinds
 from tarry.models.dwell import predict_seconds
 from tarry.models.footfall import forecast_visits
-from tarry.models.head_count import head_counts
+from tarry.models.head_count import calibrate, heard_people
 from tarry.models.next_zone import predict_next_zones
 from tarry.models.segments import assign_segments
 from tarry.operators import journeys
@@ -17,7 +17,7 @@ from tarry.operators.footfall import count_entries, hours_of
 from tarry.operators.grids import fill_zone_grid
 from tarry.operators.visits import JOURNEY, join_zones, sound_visits
 from tarry.sources.folders import materialize
-from tarry.sources.inputs import scan_table
+from tarry.sources.inputs import has_table, scan_table
 
 # Models learn from the visits before this date unless the caller names another.
 DEFAULT_CUTOFF = date(2024, 4, 22)
@@ -84,12 +84,18 @@ def segment_visitors(spark: SparkSession, data_dir: str, segments: int = 4) -> D
     return assign_segments(materialize(outings), list(measures), segments)
 
 
-def estimate_head_count(spark: SparkSession, data_dir: str, detection_rate: float = 1.0) -> DataFrame:
+def estimate_head_count(spark: SparkSession, data_dir: str, detection_rate: float | None = None) -> DataFrame:
     """Estimate how many people, rather than devices, visit each zone each day.
 
-    By default these are the people whose phone is heard. Set ``detection_rate`` from ticket sales to
-    include the others.
+    ``detection_rate`` is the share of guests whose phone is heard. By default it is learnt for each zone from the
+    attendants' ``head_counts``, and is 1 without that table.
     """
-    visits, labels = scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "device_labels")
-    named = join_zones(head_counts(visits, labels, detection_rate), scan_table(spark, data_dir, "zones"))
+    if detection_rate is not None and not 0 < detection_rate <= 1:
+        raise ValueError(f"detection_rate must be above 0 and at most 1, got {detection_rate}")
+    heard = heard_people(scan_table(spark, data_dir, "visits"), scan_table(spark, data_dir, "device_labels"))
+    if detection_rate is None and has_table(spark, data_dir, "head_counts"):
+        estimates = calibrate(heard, scan_table(spark, data_dir, "head_counts"))
+    else:
+        estimates = heard.withColumn("estimated_people", F.col("heard_people") / (detection_rate or 1.0))
+    named = join_zones(estimates, scan_table(spark, data_dir, "zones"))
     return named.select("zone_id", "zone_name", "entry_date", "device_count", "visitor_devices", "estimated_people")

@@ -45,6 +45,7 @@ ZONES = schema(zone_id=BIGINT, zone_name=STRING, animal_id=BIGINT)
 ANIMALS = schema(animal_id=BIGINT, breed=STRING)
 REPORT_REQUESTS = schema(request_id=BIGINT, received_at=TIME, route=STRING, body=STRING)
 DEVICE_LABELS = schema(mac=STRING, kind=STRING)
+HEAD_COUNTS = schema(count_id=BIGINT, zone_id=BIGINT, counted_at=TIME, people=INT)
 
 TABLES = {
     "frames": FRAMES,
@@ -57,6 +58,7 @@ TABLES = {
     "animals": ANIMALS,
     "report_requests": REPORT_REQUESTS,
     "device_labels": DEVICE_LABELS,
+    "head_counts": HEAD_COUNTS,
 }
 
 # A device as one sensor hears it. The same phone can be in two zones at once.

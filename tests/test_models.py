@@ -5,9 +5,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tarry.models.head_count import calibrate, heard_people
 from tarry.plans import predictions
 from tarry.plans.movement_sql import MOVES
 from tarry.plans.shared_sql import STORED_VISITS, seconds
+from tarry.sources.inputs import scan_table
 from tests.compare import assert_same_rows, query, rows
 from tests.tables import START, at, mac, visit_rows
 
@@ -153,3 +155,27 @@ def test_head_count_recovers_a_known_number_of_people(spark, tables):
         (3, 6, 6, 10.0),
         (4, 1, 0, 0.0),
     ]
+
+
+@pytest.mark.parametrize("shift", [0, 9])
+def test_a_class_counts_as_its_members_and_a_pocket_as_one_at_any_second(spark, tables, shift):
+    starts = [pupil % 8 for pupil in range(30)] + [1_000, 1_001] + [2_000, 2_009]
+    stays = [
+        (mac(device), zone, shift + start + zone * 200, shift + start + zone * 200 + 100)
+        for device, start in enumerate(starts)
+        for zone in (1, 2, 3)
+    ]
+    data_dir = tables(visits=visit_rows(stays), zones=[(zone, f"Zone {zone}", None) for zone in (1, 2, 3)])
+    assert rows(predictions.estimate_head_count(spark, data_dir), "estimated_people") == [(30.0 + 1 + 2,)] * 3
+
+
+def test_calibrated_head_counts_beat_device_counts_on_later_days(spark, sample_dir):
+    names = "visits", "device_labels", "head_counts"
+    visits, labels, tallies = (scan_table(spark, sample_dir, name) for name in names)
+    estimates = calibrate(heard_people(visits, labels), tallies.where(tallies.counted_at < predictions.DEFAULT_CUTOFF))
+    days = "SELECT zone_id, counted_at::DATE AS entry_date, sum(people) FROM head_counts"
+    counted = {row[:2]: row[2] or 0 for row in query(f"{days} WHERE NOT {BEFORE} GROUP BY ALL", sample_dir)}
+    estimated = rows(estimates, "zone_id", "entry_date", "estimated_people", "device_count")
+    compared = [row for row in estimated if row[:2] in counted]
+    error, baseline = (sum((row[column] - counted[row[:2]]) ** 2 for row in compared) for column in (2, 3))
+    assert compared and error <= 0.9 * baseline
