@@ -8,6 +8,8 @@ from tarry.functions.columns import ColumnOrName, as_column
 
 _CANONICAL = r"\A[0-9a-f]{2}(:[0-9a-f]{2}){5}\z"
 _ANY_CASE = "(?i)" + _CANONICAL
+# Looking ahead finds addresses that overlap.
+_ANYWHERE = r"(?=(\p{XDigit}{2}(?:[:-]\p{XDigit}{2}){5}))"
 # The hex digits that have the bit of value 2 set; in second place they mark a self-assigned address.
 _LOCAL_DIGITS = list("2367abef")
 
@@ -28,6 +30,12 @@ def canonical_mac(mac: ColumnOrName) -> Column:
     return F.when(is_canonical_mac(cleaned), cleaned)
 
 
+def addresses_in(text: ColumnOrName) -> Column:
+    """The distinct addresses anywhere in a text, in any case and with colons or hyphens, in canonical form."""
+    found = F.regexp_extract_all(text, F.lit(_ANYWHERE), 1)
+    return F.array_distinct(F.transform(found, lambda address: F.translate(F.lower(address), "-", ":")))
+
+
 def address_kind(mac: ColumnOrName) -> Column:
     """``local`` for a self-assigned address, ``global`` for a manufacturer's, else ``malformed``."""
     return (

@@ -13,6 +13,7 @@ from tarry.plans import (
     movement,
     predictions,
     presence,
+    privacy,
     radio,
     rebuilds,
     reports,
@@ -31,6 +32,7 @@ JOB_MODULES = (
     loading,
     rebuilds,
     upkeep,
+    privacy,
     reports,
     sharing,
     live,
