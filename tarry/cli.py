@@ -10,7 +10,7 @@ import logging
 import os
 import re
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
@@ -61,11 +61,11 @@ def _add_option(parser: argparse.ArgumentParser, name: str, annotation: Any, def
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tarry", description="Wi-Fi presence and dwell-time analytics.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One subcommand for each of ``jobs``, by default for all in the catalog."""
+    parser = argparse.ArgumentParser(prog="tarry", description="Run one Spark job over a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -98,9 +98,11 @@ def job_settings(arguments: argparse.Namespace) -> dict[str, Any]:
     return settings
 
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Mapping[str, Job] | None = None
+) -> None:
     """Run one job, and show or save its result."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     arguments = parser.parse_args(argv)
     try:
         settings = job_settings(arguments)

@@ -1,7 +1,8 @@
 """The catalog of jobs."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -49,14 +50,15 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job by name: the public functions of ``JOB_MODULES`` that take ``(spark, data_dir, ...)``."""
+def all_jobs(modules: Iterable[ModuleType] = JOB_MODULES) -> dict[str, Job]:
+    """Every job by name: the public functions of ``modules`` that take ``(spark, data_dir, ...)`` and return rows."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
     }

@@ -47,7 +47,9 @@ def export(rows: DataFrame, path: str, file_format: str = "parquet", partition_b
     return _read(rows.sparkSession, path, rows.schema, file_format)
 
 
-def export_once(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> DataFrame:
+def export_once(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> DataFrame:
     """:func:`export` for a job with several outputs, whose retry takes the finished ones as they are."""
     if not Folder(rows.sparkSession, path).has("."):
         return export(rows, path, file_format, partition_by)

@@ -7,6 +7,8 @@ from datetime import timezone
 import pytest
 
 from tarry import schemas
+from tarry.operators.messages import parse_probe_lines
+from tarry.operators.sessions import probes_to_visits
 from tarry.sources.history import History
 from tarry.sources.table import Table
 from tarry.streaming import StreamOptions, boards, intake, live, watches
@@ -157,3 +159,13 @@ def test_any_streaming_frame_can_be_the_source(spark, tmp_path, output_dir):
     source = spark.readStream.schema(schemas.LINES).parquet(str(landing.folder))
     visits = live.stream_sightings_to_visit_messages(spark, "", output_dir, StreamOptions(source=source))
     assert rows(visits) == [(1, "aa", at(0), at(0), 0.0)]
+
+
+def test_the_session_operators_also_run_behind_a_watermark(spark, tmp_path, output_dir):
+    landing = Landing(tmp_path, "probe_lines")
+    landing.land_bursts("aa", 0, 50, 110, 1_000)
+    lines = spark.readStream.schema(schemas.LINES).parquet(str(landing.folder))
+    probes = parse_probe_lines(lines.withColumn("ts", lines.ts.cast("timestamp")).withWatermark("ts", "10 seconds"))
+    writer = probes_to_visits(probes).writeStream.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.trigger(availableNow=True).start(output_dir).awaitTermination()
+    assert rows(spark.read.parquet(output_dir), "mac", "dwell_seconds") == [("aa", 50.0)]
