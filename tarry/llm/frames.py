@@ -1,6 +1,6 @@
 """DataFrame helpers that the operators share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry.session import fallback_settings
@@ -9,10 +9,18 @@ from tarry.sources.folders import materialize
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder, and let Spark free the shuffle files that led to them at once."""
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` of a corpus folder."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def settle(rows: DataFrame, *, bulk: bool = False) -> DataFrame:
+    """Write ``rows`` to the shared folder, and let Spark free the shuffle files that led to them at once.
+
+    Only ``bulk`` is compressed. The rest keeps its true size, by which Spark decides whether to broadcast it.
+    """
     with fallback_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return materialize(rows, bulk=True)
+        return materialize(rows, bulk=bulk)
 
 
 def wrap(docs: DataFrame) -> DataFrame:

@@ -176,25 +176,26 @@ def _calibrate(model: ToxicityModel, bags: _Bags, labels: np.ndarray) -> Toxicit
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count each distinct word of a document once: repeating one adds no evidence, but a new inflection does."""
     for chunk in chunks(batches):
         sentences = _Sentences.of(chunk["text"])
         word, key = sentences.features()
-        pairs = pa.table({"key": key, "doc": sentences.words.owners()[word]})
-        pairs = pairs.group_by(["key", "doc"], use_threads=False).aggregate([])
-        pairs = pairs.append_column("label", chunk["label"].take(pairs["doc"]))
-        counts = pairs.group_by("key", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
+        owner = sentences.words.owners()
+        is_first = np.zeros(len(owner), dtype=bool)
+        is_first[np.unique(sentences.words.hashes() + owner.view(np.uint64), return_index=True)[1]] = True
+        uses = pa.table({"key": key, "label": chunk["label"].to_numpy()[owner[word]]}).filter(is_first[word])
+        counts = uses.group_by("key", use_threads=False).aggregate([("label", "count"), ("label", "sum")])
         yield from counts.select(["key", "label_count", "label_sum"]).to_batches()
 
 
 def _telling_features(sample: DataFrame, toxic_share: float, max_features: int) -> np.ndarray:
-    """The sorted keys of the features whose documents are most clearly toxic more often than others."""
+    """The sorted keys of the features that most clearly favour toxic documents."""
     counts = sample.mapInArrow(_count_features, "key long, label_count long, label_sum long")
-    totals = counts.groupBy("key").agg(F.sum("label_count").alias("docs"), F.sum("label_sum").alias("toxic"))
-    docs, toxic = F.col("docs"), F.col("toxic")
-    evidence = toxic * F.log(toxic / docs / toxic_share) + F.coalesce(
-        (docs - toxic) * F.log((1 - toxic / docs) / (1 - toxic_share)), F.lit(0)
-    )
-    telling = totals.where((toxic > docs * toxic_share) & (evidence >= _MIN_EVIDENCE))
+    totals = counts.groupBy("key").agg(F.sum("label_count").alias("uses"), F.sum("label_sum").alias("toxic"))
+    uses, toxic = F.col("uses"), F.col("toxic")
+    from_clean = F.coalesce((uses - toxic) * F.log((1 - toxic / uses) / (1 - toxic_share)), F.lit(0))
+    evidence = toxic * F.log(toxic / uses / toxic_share) + from_clean
+    telling = totals.where((toxic > uses * toxic_share) & (evidence >= _MIN_EVIDENCE))
     return np.sort(telling.orderBy(evidence.desc(), "key").limit(max_features).toArrow()["key"].to_numpy())
 
 
@@ -215,7 +216,7 @@ def train_toxicity_model(
     chosen = F.broadcast(sample_labels(labels, label_column, max_documents))
     labelled = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id")
     sample = labelled.groupBy(text_or_empty()).agg(F.min("draw").alias("draw"), F.max("label").alias("label"))
-    sample = settle(sample.where(F.octet_length("text") <= max_bytes // 16))
+    sample = settle(sample.where(F.octet_length("text") <= max_bytes // 16), bulk=True)
 
     sizes = sample.select("draw", "label", F.octet_length("text").alias("bytes")).toArrow().sort_by("draw")
     sizes = sizes.filter(np.cumsum(sizes["bytes"].to_numpy()) <= max_bytes)

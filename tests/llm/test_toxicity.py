@@ -19,7 +19,8 @@ LABELS = "doc_id long, toxic int"
 def corpus(spark):
     rng = random.Random(1)
     texts = [f"{prose(rng, 5)} {INSULT + '.' if no % 5 == 0 else ''} {prose(rng, 1 + no % 9)}" for no in range(300)]
-    labels = [(no, int(no % 5 == 0) ^ int(no % 49 == 1)) for no in range(300)] + [(0, 1), (1, None), (None, 1), (999, 0)]
+    labels = [(no, int(no % 5 == 0) ^ int(no % 49 == 1)) for no in range(300)]
+    labels += [(0, 1), (1, None), (None, 1), (999, 0)]
     return with_clashes(frame(spark, [*enumerate(texts), (0, texts[0]), (2, None)])), frame(spark, labels, LABELS)
 
 
@@ -34,9 +35,9 @@ def test_held_out_documents_are_told_apart(spark, sample_dir):
     assert len(scored) == query("SELECT count(*) FROM documents", sample_dir)[0][0]
     for doc_id, held_out, score, predicted in scored:
         assert held_out == (crc32(str(doc_id).encode()) % 4 == 2) and 0 <= score <= 1 and predicted == (score >= 0.3)
-    outcomes = [(labels[doc_id], predicted) for doc_id, held_out, _, predicted in scored if held_out and doc_id in labels]
+    outcomes = [(labels[doc_id], guess) for doc_id, held_out, _, guess in scored if held_out and doc_id in labels]
     caught = outcomes.count((1, 1))
-    assert 2 * caught / (2 * caught + outcomes.count((1, 0)) + outcomes.count((0, 1))) >= 0.7
+    assert 2 * caught / (2 * caught + outcomes.count((1, 0)) + outcomes.count((0, 1))) >= 0.85
 
 
 def test_document_labels_suffice_to_locate_the_sentence(spark, model):
