@@ -32,7 +32,7 @@ BYTE_KINDS = (
     b"\"'()-",
     b"#$%&*+/<=>@[\\]^_`{|}~",
 )
-FEATURE_COUNT = len(BYTE_KINDS) + 4
+FEATURE_COUNT = len(BYTE_KINDS) + 5
 _SHORT_WORD_BYTES = 3
 # No site is trusted beyond this, so clear evidence in a text can always outweigh it.
 _PRIOR_MARGIN = 0.01
@@ -49,12 +49,16 @@ def text_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     cells = np.repeat(np.arange(count) * width, sizes) + kind_of[texts.data]
     byte_counts = np.bincount(cells, minlength=count * width).reshape(count, width)[:, 1:]
 
+    hashes = words.hashes()
     owner, first = words.ngrams(3)
-    triples = np.sort(owner << 40 | (ngram_hashes(words.hashes(), 3)[first] >> np.uint64(24)).view(np.int64))
+    triples = np.sort(owner << 40 | (ngram_hashes(hashes, 3)[first] >> np.uint64(24)).view(np.int64))
     repeats = np.bincount(triples[1:][triples[1:] == triples[:-1]] >> 40, minlength=count)
+    owner, first = words.ngrams(2)
+    stutters = np.bincount(owner, hashes[first] == hashes[first + 1], count)
     short = np.bincount(words.owners(), words.ends - words.starts <= _SHORT_WORD_BYTES, count)
     total = np.maximum(words.counts, 1)
-    shares = np.sqrt(np.column_stack((byte_counts / np.maximum(sizes, 1)[:, None], short / total, repeats / total)))
+    word_shares = np.column_stack((short, repeats, stutters)) / total[:, None]
+    shares = np.sqrt(np.column_stack((byte_counts / np.maximum(sizes, 1)[:, None], word_shares)))
     return words.counts, np.column_stack((shares, np.log(total), np.log1p(sizes / total)))
 
 

@@ -5,7 +5,15 @@ import random
 import pytest
 
 from tarry.llm import jobs
-from tarry.llm.quality import BYTE_KINDS, FEATURE_COUNT, QualityModel, score_quality, train_quality_model, url_host, url_section
+from tarry.llm.quality import (
+    BYTE_KINDS,
+    FEATURE_COUNT,
+    QualityModel,
+    score_quality,
+    train_quality_model,
+    url_host,
+    url_section,
+)
 from tests.compare import query, rows
 from tests.llm.corpora import ODD_TEXTS, frame, with_clashes
 
@@ -35,7 +43,8 @@ def test_sites_decide_unclear_texts_in_proportion_to_their_evidence(spark):
     records += [(0, GOOD, "sparse", "p0"), *((no, UNCLEAR, *site) for no, site in enumerate(probes, 1))]
     records += [(7, BAD, "h1", "p2"), (8, GOOD, "h0", "p2")]
     scored = score_quality(frame(spark, records, SITES), BY_SYMBOLS, "host", "path").where("doc_id > 0")
-    best_path, worst_path, good_host, sparse, unknown, bad_host, junk, gem = (row[1] for row in rows(scored, "doc_id", "score"))
+    scores = [score for _, score in rows(scored, "doc_id", "score")]
+    best_path, worst_path, good_host, sparse, unknown, bad_host, junk, gem = scores
     assert best_path > good_host > worst_path > 0.5
     assert good_host > sparse > unknown > bad_host
     assert unknown == pytest.approx(0.5) and junk < 0.5 < gem
@@ -43,7 +52,8 @@ def test_sites_decide_unclear_texts_in_proportion_to_their_evidence(spark):
 
 def test_hosts_that_do_not_differ_change_nothing(spark):
     records = [(0, text, host, path) for host in "abc" for path in "xy" for text in (GOOD, GOOD, BAD)]
-    for text_score, score in rows(score_quality(frame(spark, records, SITES), BY_SYMBOLS, "host", "path"), "text_score", "score"):
+    scored = score_quality(frame(spark, records, SITES), BY_SYMBOLS, "host", "path")
+    for text_score, score in rows(scored, "text_score", "score"):
         assert score == pytest.approx(text_score)
 
 
@@ -54,9 +64,11 @@ def test_urls_give_host_and_section(spark):
 
 
 def test_odd_rows_are_each_scored(spark):
-    records = [(no, text, None, "p") for no, text in enumerate(ODD_TEXTS)] + [(None, GOOD, "h", None), *[(20, BAD, "h", "p")] * 2]
+    records = [(no, text, None, "p") for no, text in enumerate(ODD_TEXTS)]
+    records += [(None, GOOD, "h", None), *[(20, BAD, "h", "p")] * 2]
     docs = with_clashes(frame(spark, records, SITES))
-    model = train_quality_model(docs, frame(spark, [(0, 1), (3, 1), (4, None), (20, 0), (20, 0)], "doc_id long, quality int"))
+    labels = frame(spark, [(0, 1), (3, 1), (4, None), (20, 0), (20, 0)], "doc_id long, quality int")
+    model = train_quality_model(docs, labels)
     scored = rows(score_quality(docs, model, "host", "path"), "doc_id", "score")
     assert len(scored) == len(records) and all(0 <= score <= 1 for _, score in scored)
     assert scored[:3] == [(0, 0.0), (1, 0.0), (2, 0.0)]
