@@ -15,12 +15,15 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarry.llm.arrays import flatten, lists, mix, offsets_of, runs
+from tarry.llm.arrays import flatten, lists, look_up, mix, offsets_of, runs
 from tarry.llm.frames import settle
 from tarry.llm.texts import Texts, chunks, ngram_hashes, text_or_empty
 
-# A bucket with this many times the intended load is crowded.
+BUCKET_BYTES = 6 << 20
+# A bucket with this many times the intended load is crowded. So many of the fullest are scattered, which bounds
+# what every task is told. Any others are merely slower.
 _CROWDED = 2
+_MAX_CROWDED = 1 << 20
 _DEAL_BYTES = 8 << 20
 _BLOCK_SCHEMA = "bucket long, doc_id array<long>, start array<int>, size array<int>, packed binary"
 _SPAN = ["doc_id", "start", "size"]
@@ -62,7 +65,7 @@ class _Buckets:
     window: int
     minimiser: int
     count: int
-    words_each: int
+    bytes_each: int
     crowded: np.ndarray
 
     def stretches(self, chunk: pa.RecordBatch) -> pa.Table:
@@ -73,8 +76,8 @@ class _Buckets:
         owner, first = words.ngrams(self.window)
         window_hash = ngram_hashes(hashes, self.window)[first]
         key = mix(_sliding_minimum(ngram_hashes(hashes, self.minimiser), self.window - self.minimiser + 1)[first])
-        if len(self.crowded):
-            key = np.where(np.isin(key % np.uint64(self.count), self.crowded), window_hash, key)
+        scattered, _ = look_up(self.crowded, key % np.uint64(self.count))
+        key[scattered] = window_hash[scattered]
 
         head, windows = runs(key, owner)
         size = windows + self.window - 1
@@ -94,10 +97,10 @@ class _Buckets:
             yield _split_copies(pa.concat_tables(map(self.stretches, chunks([batch]))))
 
     def weigh(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The number of words that :meth:`deal` would send to each bucket."""
+        """The number of bytes that :meth:`deal` would send to each bucket."""
         for rows, _ in self._distinct_stretches(batches):
             bucket, group = np.unique(rows["bucket"].to_numpy(), return_inverse=True)
-            load = np.bincount(group, rows["size"].to_numpy()).astype(np.int64)
+            load = np.bincount(group, pc.binary_length(rows["words"]).to_numpy()).astype(np.int64)
             yield pa.record_batch({"bucket": bucket, "load": load})
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,29 +116,24 @@ class _Buckets:
 
     def find_repeats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans of one bucket. Copies are folded as they arrive, so only distinct stretches pile up."""
-        held, fresh_words = [], 0
+        held, fresh_bytes = [], 0
         for batch in batches:
             is_packed = batch["packed"].is_valid()
             yield from _spans(batch.filter(pc.invert(is_packed))).to_batches()
-            for blocks, words in self._portions(batch.filter(is_packed)):
-                held.append(_unpack(blocks))
-                fresh_words += words
-                if fresh_words > _CROWDED * self.words_each:
+            blocks = batch.filter(is_packed)
+            sizes = np.fromiter(map(zstandard.frame_content_size, blocks["packed"].to_pylist()), np.int64)
+            for first, count in zip(*runs(offsets_of(sizes)[:-1] // self.bytes_each)):
+                held.append(_unpack(blocks.slice(first, count)))
+                fresh_bytes += sizes[first : first + count].sum()
+                if fresh_bytes > _CROWDED * self.bytes_each:
                     distinct, copies = _split_copies(pa.concat_tables(held))
-                    held, fresh_words = [distinct], 0
+                    held, fresh_bytes = [distinct], 0
                     yield from copies.to_batches()
         if held:
             distinct, copies = _split_copies(pa.concat_tables(held))
             yield from copies.to_batches()
             yield from self._repeated_windows(distinct).to_batches()
 
-    def _portions(self, blocks: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, int]]:
-        """The blocks in groups that unpack to about one bucket's words, with that number."""
-        sizes, counts = flatten(blocks["size"])
-        before = offsets_of(sizes)[offsets_of(counts)]
-        for first, count in zip(*runs(before[:-1] // self.words_each)):
-            yield blocks.slice(first, count), before[first + count] - before[first]
-
     def _repeated_windows(self, stretches: pa.Table) -> pa.Table:
         words = Texts.of(stretches["words"].combine_chunks()).words()
         owner, first = words.ngrams(self.window)
@@ -173,25 +171,26 @@ def _unpack(blocks: pa.RecordBatch) -> pa.Table:
 
 
 def repeated_spans(
-    docs: DataFrame, window_words: int = 20, minimiser_words: int = 4, bucket_words: int = 1_000_000
+    docs: DataFrame, window_words: int = 20, minimiser_words: int = 4, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """``doc_id``, ``start`` and ``size``, in words, of overlapping spans that cover just the repeated windows.
 
-    There are as many buckets as give each about ``bucket_words`` words. A counting pass finds those that a
+    There are as many buckets as give each about ``bucket_bytes`` of text. A counting pass finds those that a
     frequent minimiser crowds, and their windows are scattered by their own hash instead, which keeps equal
     windows together.
     """
     if window_words < 1 or minimiser_words < 1:
         raise ValueError("window_words and minimiser_words must be positive")
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), text_or_empty())
-    # A word takes about six bytes and travels about three times.
-    words_sent = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // 2
-    minimiser_words, count = min(minimiser_words, window_words), words_sent // bucket_words + 1
-    buckets = _Buckets(window_words, minimiser_words, count, bucket_words, np.empty(0, np.uint64))
+    minimiser_words = min(minimiser_words, window_words)
+    windows_per_stretch = (window_words - minimiser_words + 2) / 2
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = int(text_bytes * (1 + (window_words - 1) / windows_per_stretch)) // bucket_bytes + 1
+    buckets = _Buckets(window_words, minimiser_words, count, bucket_bytes, np.empty(0, np.uint64))
 
     loads = texts.mapInArrow(buckets.weigh, "bucket long, load long").groupBy("bucket").agg(F.sum("load").alias("load"))
-    crowded = loads.where(F.col("load") > _CROWDED * bucket_words).select("bucket").toArrow()["bucket"]
-    buckets = replace(buckets, crowded=crowded.to_numpy().view(np.uint64))
+    crowded = loads.where(F.col("load") > _CROWDED * bucket_bytes).orderBy(F.desc("load"), "bucket").limit(_MAX_CROWDED)
+    buckets = replace(buckets, crowded=np.sort(crowded.toArrow()["bucket"].to_numpy()).view(np.uint64))
 
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return buckets.find_repeats(batches)
@@ -234,7 +233,7 @@ def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def dedupe_substrings(
-    docs: DataFrame, window_words: int = 20, minimiser_words: int = 4, bucket_words: int = 1_000_000
+    docs: DataFrame, window_words: int = 20, minimiser_words: int = 4, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
     """Remove every word that lies in a window of ``window_words`` words which also starts earlier.
 
@@ -245,7 +244,7 @@ def dedupe_substrings(
     A null text counts as empty. A row with a null id takes no part and is unchanged. Rows that share an id count
     as one document and lose the same positions. Other columns are ignored.
     """
-    spans = repeated_spans(docs, window_words, minimiser_words, bucket_words)
+    spans = repeated_spans(docs, window_words, minimiser_words, bucket_bytes)
     per_doc = settle(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("spans")))
     marked = docs.select(F.col("doc_id").cast("long"), text_or_empty()).join(per_doc, "doc_id", "left")
     starts, sizes = (F.coalesce(f"spans.{name}", F.array()).alias(f"{name}s") for name in ("start", "size"))

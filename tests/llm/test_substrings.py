@@ -25,15 +25,16 @@ def test_the_job_matches_its_statement(spark, sample_dir):
     assert assert_matches_sql(jobs.substring_removals(spark, sample_dir), jobs_sql.SUBSTRING_REMOVALS, sample_dir) > 0
 
 
-@pytest.mark.parametrize("window, minimiser, bucket_words", [(20, 4, 10**6), (6, 2, 400), (5, 1, 900), (1, 4, 10**4)])
-def test_any_number_of_buckets_and_crowded_ones_give_the_same(spark, window, minimiser, bucket_words):
+@pytest.mark.parametrize("window, minimiser, bucket_bytes", [(20, 4, 10**7), (6, 2, 500), (5, 1, 2_000), (1, 4, 10**4)])
+def test_any_number_of_buckets_and_crowded_ones_give_the_same(spark, window, minimiser, bucket_bytes):
     rng = random.Random(window)
     passages = [words(rng, size) for size in (window - 1, window, window + 1, 60)] + [["echo"] * 45, ["to", "fro"] * 20]
     bodies = [sum((words(rng, rng.randint(0, 9)) + rng.choice(passages) for _ in range(3)), []) for _ in range(150)]
     texts = ["".join(word + rng.choice([" ", " ", "\n", "\t "]) for word in body) for body in bodies]
     records = list(zip(rng.sample(range(-500, 500), 400), [*texts, *ODD_TEXTS, *[texts[0]] * 80]))
-    found = rows(dedupe_substrings(frame(spark, records), window, minimiser, bucket_words).drop("removed"))
-    assert [(doc_id, text.encode().split(), *counts) for doc_id, text, *counts in found] == [*plain_dedupe(records, window)]
+    found = rows(dedupe_substrings(frame(spark, records), window, minimiser, bucket_bytes).drop("removed"))
+    kept = [(doc_id, text.encode().split(), *counts) for doc_id, text, *counts in found]
+    assert kept == list(plain_dedupe(records, window))
 
 
 def test_white_space_survives_and_odd_rows_have_their_defined_result(spark):
