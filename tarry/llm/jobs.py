@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry.llm.decontamination import flag_contaminated, split_items
+from tarry.llm.frames import read_table
 from tarry.llm.licenses import scan_licenses
 from tarry.llm.lines import dedupe_lines
-from tarry.llm.packing import pack_pieces
+from tarry.llm.packing import build_sequences, pack_pieces
 from tarry.llm.quality import score_quality, train_quality_model
 from tarry.llm.search import top_k_search
 from tarry.llm.simhash import near_duplicate_groups
@@ -20,11 +21,6 @@ from tarry.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_mod
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``name`` of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
-
 def is_held_out() -> Column:
     """Whether a document is in the quarter whose labels no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -39,10 +35,13 @@ def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity_model(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
 
 
+def _tokenizer_path(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens: int = 1024) -> DataFrame:
     """The place of every piece of ``docs``, with a checksum of its ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = tokenize_pieces(docs, tokenizer_path, max_tokens)
+    pieces = tokenize_pieces(docs, _tokenizer_path(tokenizer_dir), max_tokens)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
 
 
@@ -92,6 +91,14 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, max_tokens: int = 1024
+) -> DataFrame:
+    """The packed sequences themselves, with their token ids."""
+    pieces = tokenize_pieces(read_table(spark, data_dir, "documents"), _tokenizer_path(tokenizer_dir), max_tokens)
+    return build_sequences(pack_pieces(pieces, max_tokens))
+
+
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     return scan_licenses(read_table(spark, data_dir, "documents"))

@@ -37,7 +37,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     unit = -(-max_tokens // MAX_SIZES)
     capacity, length = max_tokens // unit, F.col("length").cast("long")
     size = F.when(length.between(1, max_tokens), F.least(F.ceil(length / unit), F.lit(capacity)))
-    sized = settle(pieces.select(size.alias("size"), "doc_id", "piece", F.struct("*").alias("row")))
+    sized = settle(pieces.select(size.alias("size"), "doc_id", "piece", F.struct("*").alias("row")), bulk=True)
 
     counts = dict(sized.groupBy("size").count().collect())
     if None in counts:

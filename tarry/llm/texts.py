@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tarry.llm.arrays import mix, offsets_of, runs, spread
+from tarry.llm.arrays import mix, runs, spread
 
 # White space is the space and the controls from tab to carriage return, as a regular expression class.
 WHITE_SPACE = r"\x20\x09-\x0D"

@@ -56,7 +56,8 @@ def test_nulls_and_ties_have_a_fixed_order(spark):
         (5, 0, 0, 0, None, "user", "no kind"),
     ]
     pages = rows(format_conversations(log(spark, events)), "turn", "text")
-    assert [turn for _, text in pages for turn in parse_turns(text)] == [("user", "first"), ("user", "second"), ("", "abz")]
+    turns = [turn for _, text in pages for turn in parse_turns(text)]
+    assert turns == [("user", "first"), ("user", "second"), ("", "abz")]
 
 
 def test_a_long_hostile_conversation_is_split_and_read_back_whole(spark):

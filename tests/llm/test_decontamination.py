@@ -33,7 +33,8 @@ def test_wand_retrieves_exactly_the_scores_above_the_threshold(block_size, thres
     found = [hit for batch in batches for hit in zip(*(column.tolist() for column in batch))]
     scores = asked @ weights.T
     assert found
-    assert_same_rows(found, [(*place, float(scores[tuple(place)])) for place in np.argwhere(scores >= threshold).tolist()])
+    places = np.argwhere(scores >= threshold).tolist()
+    assert_same_rows(found, [(asker, item, float(scores[asker, item])) for asker, item in places])
 
 
 def test_weights_follow_the_bm25_formula(spark):
@@ -63,15 +64,15 @@ def test_copies_are_found_at_every_offset_and_in_every_shard(spark):
         copy = [word.capitalize() + rng.choice(["", ",", "\n"]) for word in items[offset % 12]]
         copy[rng.randrange(len(copy))] = "typo"
         records.append((offset, " ".join(words(rng, offset) + copy + words(rng, offset % 3 * 40))))
-    records += [(1_000 + no, " ".join(rng.sample(item, len(item)) + words(rng, 3_000))) for no, item in enumerate(items)]
+    records += enumerate((" ".join(rng.sample(item, len(item)) + words(rng, 3_000)) for item in items), 1_000)
     benchmark = frame(spark, [(no, " ".join(item)) for no, item in enumerate(items)], "item_id long, text string")
     leaks = find_leaks(frame(spark, records), split_items(benchmark), LeakRules(stride_words=32, index_terms=100))
     assert rows(leaks, "doc_id", "item_id", "is_leak") == [(offset, offset % 12, True) for offset in range(200)]
 
 
 def test_a_leak_needs_question_and_answer_and_odd_rows_are_clean(spark):
-    items = [(1, QUESTION, ANSWER), (2, QUESTION, ANSWER), (3, None, None), (4, "two", "words"), (5, "a b c d e f", None)]
-    items = with_clashes(frame(spark, items, ITEMS))
+    items = [(1, QUESTION, ANSWER), (2, QUESTION, ANSWER), (3, None, None), (4, "two", "words")]
+    items = with_clashes(frame(spark, [*items, (5, "a b c d e f", None)], ITEMS))
     clean = [*enumerate(ODD_TEXTS), (20, f"{QUESTION} Nobody knows."), (21, ANSWER)]
     leaky = [*[(30, f"Quiz: {QUESTION.upper()} It is the {ANSWER}.")] * 2, (None, "A, b, c, d, e, f")]
     docs = with_clashes(frame(spark, clean + leaky))

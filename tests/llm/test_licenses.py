@@ -16,7 +16,7 @@ def commented(text, sign):
 
 
 def test_the_job_finds_the_notices_of_the_corpus_without_python(spark, sample_dir, capsys):
-    cues = {"Apache-2.0": "Apache", "CC-BY-NC-4.0": "CC BY-NC", "GPL-3.0": "GNU", RESERVED: "reserved", "MIT": "MIT Lic"}
+    cues = {"Apache-2.0": "Apache", "CC-BY-NC-4.0": "BY-NC", "GPL-3.0": "GNU", RESERVED: "reserved", "MIT": "MIT Lic"}
     docs = query("SELECT doc_id, text FROM documents ORDER BY doc_id", sample_dir)
     expected = [(doc_id, [name for name, cue in cues.items() if cue in text]) for doc_id, text in docs]
     result = jobs.stated_licenses(spark, sample_dir)
@@ -46,11 +46,13 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
         "A poem.\n© 2020 Some One. All rights reserved.",
     ]
     expected = [["ISC", "MPL-2.0"], [], [], [], [RESERVED]]
-    assert rows(scan_licenses(frame(spark, list(enumerate(texts))))) == [(no, names, False) for no, names in enumerate(expected)]
+    found = rows(scan_licenses(frame(spark, list(enumerate(texts)))))
+    assert found == [(no, names, False) for no, names in enumerate(expected)]
 
 
 def test_odd_rows_against_a_catalog_of_ones_own(spark):
-    catalog = frame(spark, [("A", "Do as you like."), ("B", "DO AS YOU LIKE"), ("C", None), ("D", "..."), (None, "x")], "license_id string, text string")
+    wordings = [("A", "Do as you like."), ("B", "DO AS YOU LIKE"), ("C", None), ("D", "..."), (None, "x")]
+    catalog = frame(spark, wordings, "license_id string, text string")
     records = [*enumerate(ODD_TEXTS), *[(20, "do as\nyou like")] * 2, (None, "Do as you like!\nOr not.")]
     nothing = [(no, [], False) for no in range(len(ODD_TEXTS))]
     found = rows(scan_licenses(with_clashes(frame(spark, records)), catalog))

@@ -4,8 +4,7 @@ import random
 from pathlib import Path
 
 import corpus_pipeline
-from tarry.llm.frames import settle
-from tarry.llm.jobs import read_table
+from tarry.llm.frames import read_table, settle
 from tests.compare import query, rows
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes
 

@@ -27,7 +27,8 @@ def test_the_job_matches_its_statement(spark, sample_dir):
 def test_many_tiles_with_ties_or_large_values_are_exact(spark, size, tile_values, fan_in):
     rng = random.Random(size)
     vectors = [(no, [rng.randint(-size, size) for _ in range(rng.choice([0, 3, 4, 4]))]) for no in range(-100, 100)]
-    queries, candidates = frame(spark, vectors[::4], INTEGERS), with_clashes(frame(spark, vectors + vectors[:9], INTEGERS))
+    queries = frame(spark, vectors[::4], INTEGERS)
+    candidates = with_clashes(frame(spark, vectors + vectors[:9], INTEGERS))
     found = top_k_search(queries, candidates, 7, tile_values=tile_values, fan_in=fan_in)
     assert rows(found) == list(plain_search(vectors[::4], vectors, 7))
 
@@ -39,8 +40,8 @@ def test_scores_beyond_a_long_saturate(spark):
 
 
 def test_broken_vectors_take_no_part(spark, tmp_path):
-    broken = [(100, None), (200, [None, 1.0]), (300, [float("nan"), 1.0]), (400, [float("-inf"), 1.0]), (None, [1.0, 1.0])]
-    vectors = frame(spark, [(0, [0.5, -0.25]), (1, [2.0, 1.0]), *broken], FLOATS)
+    broken = [(100, None), (200, [None, 1.0]), (300, [float("nan"), 1.0]), (400, [float("-inf"), 1.0])]
+    vectors = frame(spark, [(0, [0.5, -0.25]), (1, [2.0, 1.0]), (None, [1.0, 1.0]), *broken], FLOATS)
     assert rows(top_k_search(vectors, vectors, 1, skip_self=False)) == [(0, 1, 1, 0.75), (1, 1, 1, 5.0)]
     vectors.write.parquet(str(tmp_path / "embeddings.parquet"))
     assert rows(jobs.nearest_embeddings(spark, str(tmp_path))) == [(0, 1, 1, 512 * 2048 - 256 * 1024)]

@@ -55,11 +55,14 @@ def test_fingerprints_of_odd_and_very_long_texts(spark):
     assert rows(fingerprints(frame(spark, list(enumerate(texts))))) == expected
 
 
-@pytest.mark.parametrize("distance, segments, bucket_limit", [(2, 2, 256), (2, 2, 3), (3, 2, 20), (3, 4, 999), (1, 3, 0)])
+@pytest.mark.parametrize(
+    "distance, segments, bucket_limit", [(2, 2, 256), (2, 2, 3), (3, 2, 20), (3, 4, 999), (1, 3, 0)]
+)
 def test_links_are_complete_in_roomy_and_crowded_buckets(spark, distance, segments, bucket_limit):
     rng = random.Random(1)
     centres = [0, 2**64 - 1, rng.getrandbits(64)]
-    codes = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(0, 64, 3), 2 + no % 2)) for no in range(300)}
+    flips = (sum(1 << bit for bit in rng.sample(range(0, 64, 3), 2 + no % 2)) for no in range(300))
+    codes = {rng.choice(centres) ^ flip for flip in flips}
     close = (pair for pair in combinations(codes, 2) if (pair[0] ^ pair[1]).bit_count() <= distance)
     table = frame(spark, [(signed(code),) for code in codes], "fingerprint long")
     found = set(rows(hamming_links(table, distance, segments, bucket_limit)))
