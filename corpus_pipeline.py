@@ -8,9 +8,10 @@ gives an empty result.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarry.cli import main
 from tarry.llm.decontamination import drop_contaminated, split_items
-from tarry.llm.frames import settle
-from tarry.llm.jobs import corpus_toxicity_model, packing_manifest, read_table
+from tarry.llm.frames import read_table, settle
+from tarry.llm.jobs import corpus_toxicity_model, packing_manifest
 from tarry.llm.lines import drop_repeated_lines
 from tarry.llm.simhash import drop_near_duplicates
 from tarry.llm.toxicity import drop_toxic
@@ -57,5 +58,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to the shared folder and reading it back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs = settle(stage(spark, docs, sf_dir), bulk=True)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
