@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarry.llm.arrays import lists, offsets_of, spread
+from tarry.llm.arrays import flatten, lists, offsets_of, spread
 from tarry.llm.texts import Texts, chunks, text_or_empty
 
 # The bytes with which a white space character can begin in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 _ENCODE_BYTES = 8 << 20
+_MEMORY_BYTES = 32 << 20
 _WORDS_PER_STRING = 256
 _STRINGS_AT_ONCE = 128
 
@@ -42,7 +43,7 @@ def _splits_at_spaces(definition: dict) -> bool:
 
 
 class _Encoder:
-    """A tokenizer that, where this gives the same ids, encodes each distinct word of a batch only once."""
+    """A tokenizer that, where this gives the same ids, remembers words and encodes only the new ones."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
         # Spark already runs one task on each core.
@@ -51,6 +52,7 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.encode = self._encode_by_word if by_word else self._encode_whole
+        self._forget()
 
         added = {no: token.content.encode() for no, token in self._tokenizer.get_added_tokens_decoder().items()}
         spelling = {no: token for token, no in self._tokenizer.get_vocab().items()} | added
@@ -80,18 +82,26 @@ class _Encoder:
         is_cut = self._cuts(texts)
         is_cut[texts.offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = _strings(texts.data, cuts).dictionary_encode()
-
-        # A call per word is slow. Words that begin at a cut are strung together, and told apart again by length.
-        distinct = Texts.of(words.dictionary)
-        opens_string = ~self._cuts(distinct)[distinct.offsets]
+        if self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
+            self._forget()
+        known = len(self._known)
+        numbered = pa.concat_arrays([self._known, _strings(texts.data, cuts)]).dictionary_encode()
+        self._known = numbered.dictionary
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_words(self._known[known:])])
+
+        ids, per_word = flatten(self._known_ids.take(numbered.indices[known:]))
+        return ids, np.diff(offsets_of(per_word)[np.searchsorted(cuts, texts.offsets)])
+
+    def _encode_words(self, column: pa.Array) -> pa.ListArray:
+        """A call per word is slow. Words that begin at a cut are strung together, and told apart again by length."""
+        words = Texts.of(column)
+        opens_string = ~self._cuts(words)[words.offsets]
         opens_string[::_WORDS_PER_STRING] = True
-        ids, _ = self._encode_whole(_strings(distinct.data, distinct.offsets[opens_string]))
-        per_word = np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), distinct.offsets))
+        ids, _ = self._encode_whole(_strings(words.data, words.offsets[opens_string]))
+        return lists(ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), words.offsets)))
 
-        before_word = offsets_of(per_word[words.indices.to_numpy()])
-        counts = np.diff(before_word[np.searchsorted(cuts, texts.offsets)])
-        return lists(ids, per_word).take(words.indices).flatten().to_numpy(), counts
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024, end_id: int = 2) -> DataFrame:

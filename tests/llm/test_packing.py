@@ -63,7 +63,9 @@ def test_the_job_places_every_piece_as_tightly_as_best_fit(spark, sample_dir):
 
 
 @pytest.mark.parametrize("name", [jobs.TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_ids_are_those_of_the_whole_text(spark, name):
+def test_ids_are_those_of_the_whole_text(spark, monkeypatch, name):
+    monkeypatch.setattr("tarry.llm.tokens._ENCODE_BYTES", 2_000)
+    monkeypatch.setattr("tarry.llm.tokens._MEMORY_BYTES", 20_000)
     rng = random.Random(1)
     bits = [" ", " ", " ", "\n", "\t", " ", " ", "　", "\x85", "a", "The", "'s", "'", "7", "é", "日", "<|endoftext|>"]
     texts = ["".join(rng.choices(bits, k=rng.randint(0, 25))) for _ in range(3_000)]
