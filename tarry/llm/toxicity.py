@@ -20,9 +20,10 @@ from tarry.llm.texts import Texts, Words, between, chunks, text_or_empty
 # Besides whole words, their first so many bytes are features, which carries what is learnt over to inflections.
 STEM_BYTES = (4, 5, 6)
 
-# The share of labels that is taken to be wrong, and the log likelihood ratio that a feature needs to be tried.
+# The share of labels that is taken to be wrong.
 _LABEL_NOISE = 0.02
-_MIN_EVIDENCE = 6.0
+# A feature is tried if it multiplies the odds of being toxic by this much, with this log likelihood ratio.
+_MIN_ODDS_RATIO, _MIN_EVIDENCE = 3.0, 6.0
 _LASSO, _RIDGE = 0.1, 0.05
 _STEPS, _STEP_SIZE = 200, 0.2
 
@@ -143,27 +144,31 @@ def _evidence(bags: _Bags, logits: np.ndarray) -> np.ndarray:
 
 def _fit_noisy_or(keys: np.ndarray, bags: _Bags, labels: np.ndarray) -> ToxicityModel:
     """Maximise the likelihood of the labels with Adam, under an elastic net and with no negative weights."""
-    origin = ToxicityModel(keys, np.ones(len(keys)))
-    prior = np.array([origin.bias, origin.dilution])
-    values = np.concatenate((prior, origin.weights))
-    drift, spread = np.zeros_like(values), np.zeros_like(values)
-    model, owner = origin, bags.owners()
+    # A document's sentences without any feature are all alike, so one row with their number stands for them.
+    marked, row = np.unique(bags.sentence, return_inverse=True)
+    owner = bags.owners()[marked]
+    copies = np.concatenate((np.ones(len(owner)), bags.sentences - np.bincount(owner, minlength=len(labels))))
+    owner = np.concatenate((owner, np.arange(len(labels))))
     log_length = bags.log_lengths()[owner]
+
+    prior = np.array([ToxicityModel.bias, ToxicityModel.dilution])
+    values = np.concatenate((prior, np.ones(len(keys))))
+    drift, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
-        logits = model.logits(bags)
-        unmarked = (1 - 2 * _LABEL_NOISE) * np.exp(-_hazards(bags, logits))
-        by_hazard = np.where(labels, -unmarked / (1 - _LABEL_NOISE - unmarked), unmarked / (_LABEL_NOISE + unmarked))
-        by_logit = by_hazard[owner] * sigmoid(logits)
-        by_weight = np.bincount(bags.feature, by_logit[bags.sentence], len(keys)) + _LASSO + _RIDGE * model.weights
-        by_base = np.array([by_logit.sum(), (by_logit * log_length).sum()]) + values[:2] - prior
+        base, weights = values[:2], values[2:]
+        logits = base[0] + base[1] * log_length + np.bincount(row, weights[bags.feature], len(owner))
+        harmless = (1 - 2 * _LABEL_NOISE) * np.exp(-np.bincount(owner, copies * np.logaddexp(0, logits)))
+        by_hazard = np.where(labels, -harmless / (1 - _LABEL_NOISE - harmless), harmless / (_LABEL_NOISE + harmless))
+        by_logit = by_hazard[owner] * copies * sigmoid(logits)
+        by_weight = np.bincount(bags.feature, by_logit[row], len(keys)) + _LASSO + _RIDGE * weights
+        by_base = np.array([by_logit.sum(), (by_logit * log_length).sum()]) + base - prior
         slope = np.concatenate((by_base, by_weight))
 
         drift, spread = 0.9 * drift + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         pace = _STEP_SIZE * min(1, 2 - 2 * step / (_STEPS + 1))
         values = values - pace * drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
         values[2:] = np.maximum(values[2:], 0)
-        model = ToxicityModel(keys, values[2:], values[0], values[1])
-    return model
+    return ToxicityModel(keys, values[2:], values[0], values[1])
 
 
 def _calibrate(model: ToxicityModel, bags: _Bags, labels: np.ndarray) -> ToxicityModel:
@@ -195,7 +200,8 @@ def _telling_features(sample: DataFrame, toxic_share: float, max_features: int)
     uses, toxic = F.col("uses"), F.col("toxic")
     from_clean = F.coalesce((uses - toxic) * F.log((1 - toxic / uses) / (1 - toxic_share)), F.lit(0))
     evidence = toxic * F.log(toxic / uses / toxic_share) + from_clean
-    telling = totals.where((toxic > uses * toxic_share) & (evidence >= _MIN_EVIDENCE))
+    is_strong = toxic * (1 - toxic_share) >= _MIN_ODDS_RATIO * (uses - toxic) * toxic_share
+    telling = totals.where(is_strong & (evidence >= _MIN_EVIDENCE))
     return np.sort(telling.orderBy(evidence.desc(), "key").limit(max_features).toArrow()["key"].to_numpy())
 
 
