@@ -12,28 +12,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarry.llm.arrays import flatten, lists, mix, spread
+from tarry.llm.arrays import flatten, lists, mix, runs, spread
 from tarry.llm.bm25 import InvertedIndex, bm25_postings
 from tarry.llm.frames import settle
 from tarry.llm.texts import WHITE_SPACE, Texts, chunks, ngram_hashes, text_or_empty
 from tarry.sources.folders import materialize
 
 _SCAN_BYTES = 4 << 20
-_HIT_SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
+_MEASURES = {"question_overlap": "double", "answer_overlap": "double", "copied_words": "long", "score": "double"}
+_HIT_SCHEMA = "doc_id long, item_id long, " + ", ".join(map(" ".join, _MEASURES.items()))
+# Fewer words in a row than this agree by chance too often to count as copied.
+_MIN_RUN_WORDS = 6
 
 
 @dataclass(frozen=True)
 class LeakRules:
     """When a passage counts as a copy of a test item.
 
-    ``min_score`` is the share of an item's own BM25 score from which it is retrieved, and ``min_overlap`` the share
-    of its question's terms, and of its answer's, that the passage must then hold. Items under ``min_item_words``
-    cannot be told from chance and match nothing. A passage begins every ``stride_words`` and runs on by the length
-    of the longest item, so that no copy falls between two. One index holds about ``index_terms`` terms.
+    Attributes:
+        min_score: The share of an item's own BM25 score from which it is retrieved.
+        min_overlap: A passage leaks a retrieved item if it has this share of both the question's and answer's terms.
+        min_copied_words: It also does if it quotes this many words, as what is left of an item that lost some lines.
+        min_item_words: Shorter items cannot be told from chance and match nothing.
+        stride_words: How often a passage begins. It runs on by the length of the longest item, so that no copy
+            falls between two.
+        index_terms: About how many terms one index holds.
     """
 
-    min_score: float = 0.4
+    min_score: float = 0.2
     min_overlap: float = 0.6
+    min_copied_words: int = 13
     min_item_words: int = 6
     stride_words: int = 128
     index_terms: int = 1_000_000
@@ -82,12 +90,18 @@ def _distinct_items(items: DataFrame, rules: LeakRules) -> DataFrame:
     return settle(hashed.where(F.col("length") >= max(rules.min_item_words - 1, 1)))
 
 
-def _overlaps(wanted: pa.Array, present: np.ndarray) -> np.ndarray:
-    """For each hit, the share of its ``wanted`` terms that are ``present`` under its number; 1 if it wants none."""
+def _compare(wanted: pa.Array, present: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each hit, the share of its ``wanted`` terms that are ``present`` under its number; 1 if it wants none.
+
+    Also gives the number of words in long runs of such terms.
+    """
     terms, sizes = flatten(wanted)
     hit = spread(sizes)[0]
     found = np.isin(terms.view(np.uint64) + mix(hit.view(np.uint64)), present)
-    return np.where(sizes > 0, np.bincount(hit, found, len(sizes)) / np.maximum(sizes, 1), 1.0)
+    share = np.where(sizes > 0, np.bincount(hit, found, len(sizes)) / np.maximum(sizes, 1), 1.0)
+    first, pairs = runs(hit, found)
+    copied = (pairs + 1) * (found[first] & (pairs + 1 >= _MIN_RUN_WORDS))
+    return share, np.bincount(hit[first], copied, len(sizes)).astype(np.int64)
 
 
 def _scan(chunk: pa.RecordBatch, index: InvertedIndex, items: pa.Table, rules: LeakRules) -> Iterator[pa.RecordBatch]:
@@ -109,9 +123,10 @@ def _scan(chunk: pa.RecordBatch, index: InvertedIndex, items: pa.Table, rules: L
         has_next = word + 1 < end[found][hit]
         present = np.concatenate((hashes[word] + salt, pairs[word[has_next]] + salt[has_next]))
         matched = items.take(item).combine_chunks()
-        overlaps = {f"{part}_overlap": _overlaps(matched[part], present) for part in ("question", "answer")}
+        overlaps = {f"{part}_overlap": _compare(matched[part], present)[0] for part in ("question", "answer")}
         ids = {"doc_id": chunk["doc_id"].take(doc[found]), "item_id": matched["item_id"].chunk(0)}
-        yield pa.record_batch({**ids, "score": score, **overlaps})
+        _, copied_words = _compare(matched["whole"], present)
+        yield pa.record_batch({**ids, **overlaps, "copied_words": copied_words, "score": score})
 
 
 def _search_shard(texts: DataFrame, shard: pa.Table, rules: LeakRules) -> DataFrame:
@@ -125,19 +140,21 @@ def _search_shard(texts: DataFrame, shard: pa.Table, rules: LeakRules) -> DataFr
         for chunk in chunks(batches, _SCAN_BYTES):
             yield from _scan(chunk, InvertedIndex(**arrays), items, rules)
 
-    passages = texts.mapInArrow(scan, _HIT_SCHEMA).where(F.col("question_overlap") >= rules.min_overlap)
-    best = F.max(F.struct("answer_overlap", "question_overlap", "score")).alias("best")
+    has_question, has_answer = (F.col(f"{part}_overlap") >= rules.min_overlap for part in ("question", "answer"))
+    is_leak = (has_question & has_answer) | (F.col("copied_words") >= rules.min_copied_words)
+    passages = texts.mapInArrow(scan, _HIT_SCHEMA).where(has_question | is_leak)
+    best = F.max(F.struct(is_leak.alias("is_leak"), *_MEASURES)).alias("best")
     matches = materialize(passages.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*"))
     shared.destroy()
     return matches
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """One row per ``doc_id`` and ``item_id`` whose ``question`` the document holds, from its best passage.
+    """One row per ``doc_id`` and ``item_id`` that it leaks or whose ``question`` it holds, from its best passage.
 
-    ``score``, ``question_overlap`` and ``answer_overlap`` run from 0 to 1, and ``is_leak`` says that the ``answer``
-    is there too. Texts are never shuffled. Spark computes the BM25 weights over all items, which are then hashed
-    into as many shards as keep each index within ``rules.index_terms``; one shard at a time is broadcast.
+    ``is_leak`` applies the ``rules`` to ``question_overlap``, ``answer_overlap``, ``copied_words`` and ``score``.
+    Texts are never shuffled. Spark computes the BM25 weights over all items, which are then hashed into as many
+    shards as keep each index within ``rules.index_terms``; one shard at a time is broadcast.
 
     Null texts, questions and answers count as empty, and an empty part needs no overlap. Equal items count once,
     under their smallest id. Rows that share a ``doc_id``, or have none, count as one document.
@@ -145,15 +162,13 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     items = _distinct_items(items, rules)
     count, total = items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
     postings = bm25_postings(items, count, max(total, 1) / max(count, 1))
-    indexed = settle(items.drop("terms").join(postings, "item"))
+    indexed = settle(items.withColumnRenamed("terms", "whole").join(postings, "item"))
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
     shards = total // rules.index_terms + 1
     shard = F.pmod(F.xxhash64("item"), F.lit(shards))
     tables = (indexed.where(shard == no).drop("item").toArrow() for no in range(shards))
-    matches = reduce(DataFrame.unionByName, (_search_shard(texts, table, rules) for table in tables))
-    is_leak = (F.col("answer_overlap") >= rules.min_overlap).alias("is_leak")
-    return matches.select("doc_id", "item_id", "score", "question_overlap", "answer_overlap", is_leak)
+    return reduce(DataFrame.union, (_search_shard(texts, table, rules) for table in tables))
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:

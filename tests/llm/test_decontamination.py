@@ -81,6 +81,15 @@ def test_a_leak_needs_question_and_answer_and_odd_rows_are_clean(spark):
     assert rows(drop_contaminated(docs, items)) == rows(with_clashes(frame(spark, clean)))
 
 
+def test_what_is_left_of_an_item_leaks_from_thirteen_words_on(spark):
+    rng = random.Random(2)
+    item = words(rng, 40)
+    remains = [item[:13], item[:7] + item[-6:], item[:12], item[:5] + item[10:15] + item[-5:]]
+    docs = frame(spark, [(no, f"Before {' '.join(part)} after") for no, part in enumerate(remains)])
+    leaks = find_leaks(docs, frame(spark, [(1, " ".join(item[:25]), " ".join(item[25:]))], ITEMS))
+    assert rows(leaks, "doc_id", "copied_words", "is_leak") == [(0, 13, True), (1, 13, True)]
+
+
 def test_items_split_at_the_last_question_mark_or_in_half(spark):
     benchmark = frame(spark, [(1, "Who? Why? So."), (2, "a b\nc"), (3, None)], "item_id long, text string")
     assert rows(split_items(benchmark)) == [(1, "Who? Why?", " So."), (2, "a b", "c"), (3, "", "")]
