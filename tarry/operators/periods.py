@@ -17,14 +17,14 @@ third term with the two times exchanged is the whole answer.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarry.functions.columns import record, rows_of
+from tarry.functions.columns import record, with_computed
 from tarry.functions.times import DAY, HOUR, SECOND, to_micros
 from tarry.sources.folders import materialize
 
 # A null zone asks about every zone.
 QUESTION = ["asked_zone", "start_at", "end_at"]
 
-_EXIT_HOURS, _EXIT_SECONDS, _ENTRY_HOURS, _ENTRY_SECONDS, _OUTLASTING, _OUTLASTING_REVERSED = range(6)
+_EXIT_HOURS, _EXIT_SECONDS, _ENTRY_HOURS, _ENTRY_SECONDS, _OUTLASTING, _OUTLASTING_REVERSED = range(-4, 2)
 _LINE = ["kind", "node"]
 _HOUR = HOUR // SECOND
 # Counted from a midnight before the year 1, every second is positive and has at most so many bits.
@@ -36,50 +36,47 @@ def _second(micros: Column) -> Column:
     return F.call_function("div", micros - _ORIGIN, F.lit(SECOND))
 
 
-def _on_clock(entry: Column, leave: Column) -> list[Column]:
-    """The places of an entry and an exit on the lines of the first two terms."""
-    places = []
+def _place(entry: Column, leave: Column, node: Column, at: Column) -> Column:
+    """The line and position for the column ``level``: on the tree from 0 up, and below on the first two terms."""
+    level = F.col("level")
+    kind = F.when(entry < leave, _OUTLASTING).otherwise(_OUTLASTING_REVERSED)
+    place = F.when(level >= 0, record(kind=kind, node=node, at=at))
     for hours, seconds, time in ((_EXIT_HOURS, _EXIT_SECONDS, leave), (_ENTRY_HOURS, _ENTRY_SECONDS, entry)):
         hour = time - time % _HOUR
-        places.append(record(kind=F.lit(hours), node=F.lit(0).cast("bigint"), at=hour))
-        places.append(record(kind=F.lit(seconds), node=hour, at=time % _HOUR))
-    return places
-
-
-def _tree_kind(is_forward: Column) -> Column:
-    return F.when(is_forward, _OUTLASTING).otherwise(_OUTLASTING_REVERSED)
+        place = place.when(level == hours, record(kind=level, node=F.lit(0).cast("bigint"), at=hour))
+        place = place.when(level == seconds, record(kind=level, node=hour, at=time % _HOUR))
+    return place.alias("place")
 
 
 def _lookups(questions: DataFrame) -> DataFrame:
     """For each distinct question, the lines and positions before which it needs the visits counted."""
-    low, high = F.col("low"), F.col("high")
+    low, high, level = F.col("low"), F.col("high"), F.col("level")
     bounds = {"low": _second(to_micros("start_at")), "high": _second(to_micros("end_at")) + 1}
-    asked = questions.select(QUESTION).distinct().withColumns(bounds)
-    first, last = F.least(low, high), F.greatest(low, high)
-    nodes = F.array_distinct(F.array(*(first.bitwiseAND(-1 << level) for level in range(_BITS))))
-    # Exits lie on a node's line in reverse, so that the later ones come before.
-    outlasting = F.transform(nodes, lambda node: record(kind=_tree_kind(low < high), node=node, at=1 - last))
-    running = F.filter(F.array(*_on_clock(low, high)), lambda place: (low < high) & (place["at"] > 0))
-    return asked.select(*QUESTION, F.inline(F.concat(running, outlasting)))
+    asked = with_computed(questions.select(QUESTION).distinct(), **bounds)
+    levels = asked.withColumn("level", F.explode(F.sequence(F.lit(_EXIT_HOURS), F.lit(_BITS))))
+
+    # The nodes before a moment are those of its set bits. Exits lie on them in reverse, the later ones first.
+    multiple = F.call_function("shiftright", F.least(low, high), level)
+    place = _place(low, high, F.call_function("shiftleft", multiple, level), 1 - F.greatest(low, high))
+    needed = levels.where(F.when(level < 0, low < high).otherwise(multiple % 2 == 1))
+    return needed.select(*QUESTION, place).select(*QUESTION, "place.*").where(F.col("at") != 0)
 
 
 def _places(visits: DataFrame) -> DataFrame:
     """The ``zone_id``, line and position of each visit on each of its lines."""
     entry, leave, level = F.col("entry"), F.col("leave"), F.col("level")
     times = {"entry": _second(to_micros("entered_at")), "leave": _second(to_micros("exited_at") + (SECOND - 1))}
-    timed = visits.dropna(subset=["zone_id", "entered_at", "exited_at"]).select("zone_id", rows_of(record(**times)))
+    timed = with_computed(visits.dropna(subset=["zone_id", "entered_at", "exited_at"]), **times)
     first, last = F.least(entry, leave), F.greatest(entry, leave)
 
     # The node of a level is the next multiple of its width. Above ``top`` the visit lasts across no other.
     top = F.ceil(F.log2(last - first + 1)).cast("int")
-    levels = timed.withColumn("top", top).withColumn("level", F.explode(F.sequence(F.lit(-4), "top")))
+    levels = timed.withColumn("top", top).withColumn("level", F.explode(F.sequence(F.lit(_EXIT_HOURS), "top")))
     multiple = F.call_function("shiftright", first, level) + 1
     node = F.call_function("shiftleft", multiple, level)
     is_node = (node <= last) & ((multiple % 2 == 1) | (level == F.col("top")))
-    place = F.when(level >= 0, record(kind=_tree_kind(entry < leave), node=node, at=-last))
-    for number, on_clock in enumerate(_on_clock(entry, leave), start=1):
-        place = place.when(level == -number, on_clock)
-    return levels.where((level < 0) | is_node).select("zone_id", place.alias("place")).select("zone_id", "place.*")
+    placed = levels.where((level < 0) | is_node).select("zone_id", _place(entry, leave, node, -last))
+    return placed.select("zone_id", "place.*")
 
 
 def count_visits_in_periods(visits: DataFrame, questions: DataFrame) -> DataFrame:
@@ -91,7 +88,7 @@ def count_visits_in_periods(visits: DataFrame, questions: DataFrame) -> DataFram
     lookups = materialize(_lookups(questions))
     at = F.col("at")
     # What no question counts is dropped, and the rest is combined per second, before the shuffle.
-    wanted = lookups.groupBy(_LINE).agg(F.max(at).alias("limit"))
+    wanted = materialize(lookups.groupBy(_LINE).agg(F.max(at).alias("limit")))
     counted = _places(visits).join(wanted, _LINE).where(at < F.col("limit"))
     cells = materialize(counted.groupBy("zone_id", *_LINE, "at").count(), bulk=True)
 
@@ -105,7 +102,7 @@ def count_visits_in_periods(visits: DataFrame, questions: DataFrame) -> DataFram
     totals = points.unionByName(cells, allowMissingColumns=True).withColumn("total", F.sum("count").over(before))
     totals = totals.where(F.col("count").isNull() & F.col("total").isNotNull())
 
-    point = F.struct("asked_zone", *_LINE, "at").alias("point")
-    terms = lookups.select("*", point).join(totals.select(point, "zone_id", "total"), "point")
+    zone = {"is_anywhere": F.col("asked_zone").isNull(), "zone_key": F.coalesce("asked_zone", F.lit(0))}
+    terms = lookups.withColumns(zone).join(totals.withColumns(zone).drop("asked_zone"), [*_LINE, "at", *zone])
     term = F.when(F.col("kind").isin(_ENTRY_HOURS, _ENTRY_SECONDS), -F.col("total")).otherwise(F.col("total"))
     return terms.groupBy(*QUESTION, "zone_id").agg(F.sum(term).alias("visit_count")).where(F.col("visit_count") > 0)

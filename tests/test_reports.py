@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tarry.operators.periods import count_visits_in_periods
+from tarry.operators.periods import QUESTION, count_visits_in_periods
 from tarry.plans import reports
 from tests.compare import assert_same_rows, rows
 from tests.tables import at, numbered, visit_rows
@@ -97,7 +97,7 @@ def test_requests_are_answered_in_bulk_and_never_executed(spark, tables, output_
     assert rows(spark.read.parquet(f"{output_dir}/rejected_requests"), "request_id", "body") == [(6, injection)]
 
 
-def test_many_short_periods_in_one_busy_hour_cost_little_more_than_a_few(spark, table):
+def test_many_short_periods_in_one_busy_hour_cost_little_more_than_a_few(table):
     rng = np.random.default_rng(1)
     entries = rng.integers(0, 3_600, 200_000)
     exits = entries + rng.integers(-50, 1_200, len(entries))
@@ -106,8 +106,8 @@ def test_many_short_periods_in_one_busy_hour_cost_little_more_than_a_few(spark,
     def seconds_for(count):
         starts = rng.integers(0, 3_600, count)
         periods = set(zip(starts.tolist(), (starts + rng.integers(-20, 600, count)).tolist()))
-        asked = [(None, at(start), at(end)) for start, end in periods]
-        questions = spark.createDataFrame(asked, "asked_zone long, start_at timestamp_ntz, end_at timestamp_ntz")
+        asked = table("visits", visit_rows(("", None, *period) for period in periods))
+        questions = asked.select("zone_id", "entered_at", "exited_at").toDF(*QUESTION)
         began = time.perf_counter()
         found = rows(count_visits_in_periods(visits, questions), "start_at", "end_at", "visit_count")
         elapsed = time.perf_counter() - began
