@@ -69,6 +69,9 @@ class NightlyVisits:
         if skipped := {owed for owed in self._days_owed() if owed < day}:
             raise ValueError(f"Run {min(skipped)} before {day}, or the sessions carried into it are lost")
         midnight = datetime.combine(day + _ONE_DAY, time())
+        if "probe_date" in probes.columns:
+            # Spark skips folders and row groups by a date, but not by a zoneless time.
+            probes = probes.where(F.col("probe_date") == date_of(time_literal(day)))
         heard = probes.where((F.col("ts") >= time_literal(day)) & (F.col("ts") < time_literal(midnight)))
         current = sessions.probes_to_sessions(heard, self.rules)
         if self._carries_into(day):
@@ -84,7 +87,9 @@ class NightlyVisits:
 
     def run_all_days(self, probes: DataFrame) -> None:
         """Run every day that has probes, and the days after it for as long as sessions stay open."""
-        days = {row[0] for row in probes.select(date_of("ts")).distinct().collect()}
+        dated = probes.select(*ZONE_DEVICE, "rssi", "ts", date_of("ts").alias("probe_date"))
+        probes = materialize(dated.sortWithinPartitions("probe_date"), bulk=True)
+        days = {row[0] for row in probes.select("probe_date").distinct().collect()}
         while days:
             day = min(days)
             days.remove(day)
