@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarry.llm.arrays import flatten, lists, look_up, mix, offsets_of, runs
+from tarry.llm.arrays import flatten, lists, look_up, mix, offsets_of, runs, spread
 from tarry.llm.frames import settle
 from tarry.llm.texts import Texts, chunks, ngram_hashes, text_or_empty
 
@@ -79,8 +79,11 @@ class _Buckets:
         scattered, _ = look_up(self.crowded, key % np.uint64(self.count))
         key[scattered] = window_hash[scattered]
 
+        # Text that repeats itself keeps one minimiser for ever. Cut short, its stretches are copies of each other.
         head, windows = runs(key, owner)
-        size = windows + self.window - 1
+        run, piece = spread(-(-windows // self.window))
+        head = head[run] + piece * self.window
+        size = np.diff(head, append=len(key)) + self.window - 1
         return pa.table(
             {
                 "bucket": (key[head] % np.uint64(self.count)).view(np.int64),
