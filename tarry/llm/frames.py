@@ -29,10 +29,10 @@ def wrap(docs: DataFrame) -> DataFrame:
 
 
 def sample_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows of ``doc_id``, ``label`` (0 or 1) and ``draw``, the hash by which they were chosen.
+    """At most ``max_rows`` rows of ``doc_id`` and ``label`` (0 or 1), chosen by a hash of the id.
 
     Null labels are left out, and a document with several labels gets the highest.
     """
     known = labels.select(F.col("doc_id").cast("long"), (F.col(column).cast("int") > 0).cast("int").alias("label"))
     once = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
-    return once.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "doc_id").limit(max_rows)
+    return once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)

@@ -109,7 +109,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 1024
 
     A row has ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and ``ids``, as
     little-endian unsigned 32-bit numbers. Only a document's first piece can be short. ``tokenizer_path`` is a
-    file of the ``tokenizers`` library on the submitting machine.
+    file of the ``tokenizers`` library on the submitting machine. As there, the spelling of a special token in a
+    text becomes that token.
 
     A null text counts as empty and gives ``end_id`` alone. Rows with a null or repeated id are tokenized like
     any other. Other columns are ignored.

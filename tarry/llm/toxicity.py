@@ -221,7 +221,7 @@ def train_toxicity_model(
     """
     chosen = F.broadcast(sample_labels(labels, label_column, max_documents))
     labelled = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id")
-    sample = labelled.groupBy(text_or_empty()).agg(F.min("draw").alias("draw"), F.max("label").alias("label"))
+    sample = labelled.groupBy(text_or_empty()).agg(F.max("label").alias("label")).withColumn("draw", F.xxhash64("text"))
     sample = settle(sample.where(F.octet_length("text") <= max_bytes // 16), bulk=True)
 
     sizes = sample.select("draw", "label", F.octet_length("text").alias("bytes")).toArrow().sort_by("draw")
