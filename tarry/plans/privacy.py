@@ -28,9 +28,9 @@ def erase_devices(
 ) -> DataFrame:
     """Copy the visits and all raw feeds without the rows of some devices, and report what was erased.
 
-    The devices are those given and those that the register has under one of ``kinds``. ``output_dir`` can take
-    the place of ``data_dir``, which is left for its owner to delete. A copy that exists already is kept if it is
-    free of these devices; to erase others, make new copies from it.
+    The devices are those given and those that the register has under one of ``kinds``. The six copies can take
+    the place of the originals, which are left for their owner to delete. A copy that exists already is kept if it
+    is free of these devices; to erase others, make new copies from it.
     """
     output, report = output_path(spark, output_dir), []
     given = spark.range(1).select(F.explode(F.lit(list(devices)).cast("array<string>")).alias("mac"))
