@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tarry.llm.arrays import flatten, lists, mix, runs, spread
 from tarry.llm.bm25 import InvertedIndex, bm25_postings
-from tarry.llm.frames import settle
-from tarry.llm.texts import WHITE_SPACE, Texts, chunks, ngram_hashes, text_or_empty
+from tarry.llm.frames import WHITE_SPACE, settle
+from tarry.llm.texts import Texts, chunks, ngram_hashes, text_or_empty
 from tarry.sources.folders import materialize
 
 _SCAN_BYTES = 4 << 20

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry.llm.decontamination import flag_contaminated, split_items
-from tarry.llm.frames import read_table
+from tarry.llm.frames import WHITE_SPACE, read_table
 from tarry.llm.licenses import scan_licenses
 from tarry.llm.lines import dedupe_lines
 from tarry.llm.packing import build_sequences, pack_pieces
@@ -14,7 +14,6 @@ from tarry.llm.quality import score_quality, train_quality_model
 from tarry.llm.search import top_k_search
 from tarry.llm.simhash import near_duplicate_groups
 from tarry.llm.substrings import dedupe_substrings
-from tarry.llm.texts import WHITE_SPACE
 from tarry.llm.tokens import tokenize_pieces
 from tarry.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarry.functions.columns import record, with_computed
-from tarry.llm.frames import settle, wrap
-from tarry.llm.texts import WHITE_SPACE
+from tarry.llm.frames import WHITE_SPACE, settle, wrap
 from tarry.sources.folders import materialize
 
 # No line holds a line feed, so it can mark the place of a deletion.

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from tarry.llm.arrays import mix, runs, spread
 
-# White space is the space and the controls from tab to carriage return, as a regular expression class.
-WHITE_SPACE = r"\x20\x09-\x0D"
-
 CHUNK_BYTES = 1 << 20
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
