@@ -55,7 +55,8 @@ def _editable_parts(firsts: DataFrame, lines: DataFrame) -> tuple[DataFrame, Dat
     """
     halves = _shared(firsts.select(*_PLACE, F.posexplode("halves").alias("way", "context")))
     ways = settle(halves.groupBy(*_PLACE).agg(F.collect_set("way").alias("ways")))
-    suspects = settle(lines.join(ways, _PLACE).dropDuplicates([*_PLACE, "line"]))
+    # The suspects grow with the corpus, so they are never broadcast.
+    suspects = settle(lines.join(ways.hint("merge"), _PLACE).dropDuplicates([*_PLACE, "line"]))
 
     way = F.col("way")
     context, part = _halve(F.col("line"), way)
