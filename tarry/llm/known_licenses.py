@@ -54,6 +54,45 @@ OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
 MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.""",
 }
 
+# The header that the GNU licences ask for, without its last paragraph, whose postal address has changed over time.
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{family} Public License as published by the Free Software Foundation, either version {version} of the License, or (at
+your option) any later version.
+This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {family} Public License for more
+details."""
+GNU_VERSIONS = {
+    "AGPL-3.0": ("Affero General", "3"),
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Library General", "2"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+}
+
+# Long licences as ``license_digests`` gives them: identifier, size, opening and digest. Where there are two rows,
+# the second covers just the terms and conditions, which stay the same when an address or the appendix changes.
+LONG_TEXT_DIGESTS = """
+Apache-2.0 8273 apachelicenseversion20january200 f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2
+Apache-2.0 7348 termsandconditionsforusereproduc bc74a67b685922c1ccb14a3d2e85cad504bcce34090139624fd8008786e6d652
+CC0-1.0 5595 creativecommonslegalcodecc010uni 2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f
+GFDL-1.2 16237 gnufreedocumentationlicenseversi a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9
+GFDL-1.3 18252 gnufreedocumentationlicenseversi 45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103
+GPL-1.0 9675 gnugeneralpubliclicenseversion1f 841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926
+GPL-1.0 5927 termsandconditionsforcopyingdist 8bc0df9d39d895e77cad8aadb548e9a3224af087de72cf6e52e9aeb4397cc75f
+GPL-2.0 14116 gnugeneralpubliclicenseversion2j 5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367
+GPL-2.0 9720 termsandconditionsforcopyingdist 833c31aa66b4542fcbe0cb8a91282907739c8bba92dd9090f96785c46a735cea
+GPL-3.0 27678 gnugeneralpubliclicenseversion32 b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e
+GPL-3.0 22888 termsandconditionsdefinitionsthi a28e33006570bbefeb5f3b68040bcf3986cfd199de8ef85e091b0e33b0609697
+LGPL-2.0 19895 gnulibrarygeneralpubliclicenseve 9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4
+LGPL-2.0 14141 termsandconditionsforcopyingdist 176392061dbdb7109864f4e50975be6b44c0ea8ef53ca794d034da85457d12f1
+LGPL-2.1 20780 gnulessergeneralpubliclicensever c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce
+LGPL-2.1 14520 termsandconditionsforcopyingdist 25c561b719b1a3af9560faa012821702f9bf2974bee4e62b2df8642cfda7aefb
+LGPL-3.0 5854 gnulessergeneralpubliclicensever a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98
+MPL-1.1 18645 mozillapubliclicenseversion11def 53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3
+MPL-2.0 11895 mozillapubliclicenseversion20def 8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d
+"""
+
 # What licences are called in titles and one-line notices, besides their identifiers.
 NAMES = {
     "0BSD": ["BSD Zero Clause License"],
@@ -84,13 +123,18 @@ NOTICE_ARTICLES = ["", "the", "a"]
 
 
 def known_texts() -> list[tuple[str, str]]:
-    """Pairs of an identifier and a wording: each text with and without its heading, and each one-line notice."""
+    """Pairs of an identifier and a wording: each text with and without its heading, each header and each notice."""
     texts = [
         (license_id, f"{title}\n{reservation}\n{text}")
         for license_id, text in TEXTS.items()
         for title in ("", *NAMES[license_id])
         for reservation in ("", RESERVED)
     ]
+    headers = [
+        (license_id, _GNU_HEADER.format(work=work, family=family, version=version))
+        for license_id, (family, version) in GNU_VERSIONS.items()
+        for work in ("program", "library")
+    ]
     notices = [
         (license_id, f"{subject} {verb} {article} {name}")
         for license_id, names in NAMES.items()
@@ -100,4 +144,4 @@ def known_texts() -> list[tuple[str, str]]:
         for article in NOTICE_ARTICLES
     ]
     tags = [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in NAMES]
-    return [*texts, *notices, *tags, ("LicenseRef-All-Rights-Reserved", RESERVED)]
+    return [*texts, *headers, *notices, *tags, ("LicenseRef-All-Rights-Reserved", RESERVED)]

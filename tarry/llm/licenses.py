@@ -5,12 +5,13 @@ copyright lines and some spellings do not matter. Any other change of wording ma
 """
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry.functions.columns import with_computed
-from tarry.llm.known_licenses import known_texts
+from tarry.llm.known_licenses import LONG_TEXT_DIGESTS, known_texts
 from tarry.sources.folders import materialize
 
 # Stems that mean the same, written without spaces, and the form that stands for both.
@@ -44,6 +45,13 @@ _COPYRIGHT = r"(?:copyright[ \t]*+(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*+\d{4}
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z])[.)](?=[ \t]+\p{L})"
 _LINE_NOISE = rf"(?md)^[ \t#*/;%<!>-]*+(?:{_COPYRIGHT}|{_LIST_MARKER})"
 
+# In canonical characters. A wording this long cannot be part of another sentence, so anything may follow it.
+_LONG_WORDING = 200
+# Such a wording is tried where a line begins like it, and then the text goes on like it.
+_LINE_OPENING, _OPENING = 12, 32
+# Tasks know the openings only by a hash with this many values, however large the catalog is.
+_SIEVE_SLOTS = 1 << 16
+
 
 def canonical_lines(text: Column) -> Column:
     """The letters and digits of each line in lower case, without copyright claims and list markers."""
@@ -51,48 +59,102 @@ def canonical_lines(text: Column) -> Column:
     return F.regexp_replace(bare, r"[^\p{L}\p{N}\n]+", "")
 
 
-def canonical_digest(lines: Column) -> Column:
-    """The SHA-256 of :func:`canonical_lines` or a part of them, whatever their line breaks and spellings."""
+def canonical_text(lines: Column) -> Column:
+    """:func:`canonical_lines`, or a part of them, without line breaks and in one spelling."""
     text = F.replace(lines, F.lit("\n"))
     for variant, standard in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(standard))
-    return F.sha2(text, 256)
+    return text
+
 
+def license_digests(licenses: DataFrame) -> DataFrame:
+    """For rows of ``license_id`` and ``text``: the ``size``, ``opening`` and SHA-256 ``digest`` of each wording."""
+    wordings = with_computed(licenses.select("license_id", "text"), unit=canonical_text(canonical_lines(F.col("text"))))
+    size, opening = F.length("unit").alias("size"), F.substring("unit", 1, _OPENING).alias("opening")
+    return wordings.select("license_id", size, opening, F.sha2("unit", 256).alias("digest")).dropna().where("size > 0")
 
-def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id`` and ``text`` of the built-in licences and notices."""
+
+def known_digests(spark: SparkSession) -> DataFrame:
+    """The :func:`license_digests` of the built-in licences and notices."""
+    one_row = spark.range(1, numPartitions=1)
     rows = json.dumps([{"license_id": license_id, "text": text} for license_id, text in known_texts()])
-    parsed = F.from_json(F.lit(rows), "array<struct<license_id: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(parsed))
+    texts = one_row.select(F.inline(F.from_json(F.lit(rows), "array<struct<license_id: string, text: string>>")))
+    table = one_row.select(F.explode(F.lit(LONG_TEXT_DIGESTS.strip().splitlines())).alias("row"))
+    row = F.from_csv("row", "license_id string, size int, opening string, digest string", {"sep": " "})
+    return license_digests(texts).union(table.select(row.alias("row")).select("row.*"))
+
+
+def _reach(size: int) -> int:
+    """How many characters are enough to give ``size`` canonical ones: no spelling is twice its equivalent."""
+    return 2 * (size + max(map(len, EQUIVALENT_SPELLINGS)))
+
+
+def _slot(text: Column, size: int) -> Column:
+    return F.pmod(F.hash(F.substring(text, 1, size)), F.lit(_SIEVE_SLOTS))
+
+
+def _opens_like(text: Column, size: int, slots: Sequence[int]) -> Column:
+    """Whether ``text``, which has no line breaks, may begin with the first ``size`` characters of a long wording."""
+    return _slot(canonical_text(F.substring(text, 1, _reach(size))), size).isin(slots)
+
+
+def _lookups(docs: DataFrame, long_wordings: DataFrame) -> DataFrame:
+    """A ``key`` for each unit of a document that may be a known wording.
+
+    For the entire text, a paragraph or a line, that is its digest. Where a line may begin a long wording, it is the
+    opening, and ``onward`` is the canonical passage from there, as far as the longest wording would reach.
+    """
+    sieves = (F.collect_set(_slot(F.col("opening"), size)) for size in (_LINE_OPENING, _OPENING))
+    longest, line_slots, slots = long_wordings.agg(F.coalesce(F.max("size"), F.lit(0)), *sieves).first()
+
+    def from_line(no: Column, size: int) -> Column:
+        return F.substring(F.array_join(F.slice("lines", no + 1, _reach(size)), ""), 1, _reach(size))
+
+    def if_opening(line: Column, no: Column) -> Column:
+        begins_so = _opens_like(line, _LINE_OPENING, line_slots)
+        return F.when(begins_so & _opens_like(from_line(no, _OPENING), _OPENING, slots), no)
+
+    texts = with_computed(docs.select(F.col("doc_id").cast("long"), "text"), entire=canonical_lines(F.col("text")))
+    texts = with_computed(texts, lines=F.array_remove(F.split("entire", "\n"), ""))
+    # One row for the document and one for each opening, so that thousands of passages are never held together.
+    texts = texts.withColumn("start", F.explode(F.array_prepend(F.array_compact(F.transform("lines", if_opening)), -1)))
+    is_passage, parts = F.col("start") >= 0, F.concat(F.array("entire"), F.split("entire", "\n\n"), "lines")
+    parts = F.when(is_passage, F.array(from_line(F.col("start"), longest))).otherwise(parts)
+    units = texts.select("doc_id", "start", F.posexplode(parts).alias("no", "unit"))
+
+    unit = F.replace("unit", F.lit("\n"))
+    units = units.where(F.length(unit).between(1, _reach(_LONG_WORDING)) | _opens_like(unit, _OPENING, slots))
+    return with_computed(units, text=canonical_text(F.col("unit"))).select(
+        "doc_id",
+        (~is_passage & (F.col("no") == 0)).alias("is_entire"),
+        F.when(is_passage, F.substring("text", 1, _OPENING)).otherwise(F.sha2("text", 256)).alias("key"),
+        F.when(is_passage, F.col("text")).alias("onward"),
+    )
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     """For each ``doc_id``: the sorted ``licenses`` that it states, and whether it ``is_license``, one and nothing else.
 
-    The entire text is looked up. If it is unknown, entire paragraphs and lines count, which finds headers and notices.
-    ``licenses`` has ``license_id`` and ``text``; Spark broadcasts its digests if they are few. Only matches and one
-    row per document are shuffled.
+    The entire text is looked up. If it is unknown, entire paragraphs and lines count, which finds notices. So does
+    a whole licence of 200 letters or more whose first 12 begin a line, as in a source file or a list of bundled
+    licences. ``licenses`` has ``license_id`` and ``text``. Spark broadcasts its digests if they are few, and then
+    only matches and one row per document are shuffled.
 
     A null or blank text states nothing. Rows that share an id, or have none, are reported together as one
     document. A wording listed under two identifiers gives both. Other columns are ignored.
     """
-    licenses = known_licenses(docs.sparkSession) if licenses is None else licenses
-    wordings = licenses.select("license_id", canonical_lines(F.col("text")).alias("unit")).dropna()
-    size = F.octet_length(F.replace("unit", F.lit("\n")))
-    known = wordings.where(size > 0).groupBy("license_id", canonical_digest(F.col("unit")).alias("digest"))
-    known = materialize(known.agg(F.max(size).alias("size")))
-    # No spelling is twice as long as its equivalent, so longer units cannot match and need no digest.
-    longest = 2 * (known.agg(F.max("size")).first()[0] or 0)
-
-    texts = with_computed(docs.select(F.col("doc_id").cast("long"), "text"), lines=canonical_lines(F.col("text")))
-    parts = F.concat(F.array("lines"), F.split("lines", "\n\n"), F.split("lines", "\n"))
-    units = texts.select("doc_id", F.posexplode(parts).alias("no", "unit")).where(size.between(1, longest))
-    digests = with_computed(units, digest=canonical_digest(F.col("unit"))).drop("unit")
-    matches = digests.join(known, "digest").groupBy(F.col("doc_id").alias("found_id"))
-    entire = F.collect_set(F.when(F.col("no") == 0, F.col("license_id")))
+    digests = known_digests(docs.sparkSession) if licenses is None else license_digests(licenses)
+    known = materialize(digests.distinct())
+    long_wordings = known.where(F.col("size") >= _LONG_WORDING)
+    keyed = known.withColumn("key", F.col("digest")).union(long_wordings.withColumn("key", F.col("opening")))
+    is_whole = F.col("onward").isNull() | (F.sha2(F.left("onward", "size"), 256) == F.col("digest"))
+    matches = _lookups(docs, long_wordings).join(keyed, "key").where(is_whole)
+
+    entire = F.collect_set(F.when(F.col("is_entire"), F.col("license_id")))
     is_license = F.array_size(entire) > 0
     stated = F.sort_array(F.when(is_license, entire).otherwise(F.collect_set("license_id")))
-    found = matches.agg(stated.alias("licenses"), is_license.alias("is_license"))
+    per_doc = matches.groupBy(F.col("doc_id").alias("found_id"))
+    found = per_doc.agg(stated.alias("licenses"), is_license.alias("is_license"))
     ids = docs.select(F.col("doc_id").cast("long")).distinct()
     rows = ids.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left").fillna({"is_license": False})
     return rows.select("doc_id", F.coalesce("licenses", F.array()).alias("licenses"), "is_license")

@@ -1,6 +1,9 @@
 """What a licence scan takes for the same text. The holders and the custom licence are made up."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from tarry.llm import jobs
 from tarry.llm.known_licenses import TEXTS
@@ -9,6 +12,9 @@ from tests.compare import query, rows
 from tests.llm.corpora import ODD_TEXTS, frame, plan_of, with_clashes
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+# Where Debian and its derivatives keep the long licences, and what they call them.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SYSTEM_NAMES = {"Apache-2.0": "Apache-2.0", "GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.1": "LGPL-2.1"}
 
 
 def commented(text, sign):
@@ -50,6 +56,38 @@ def test_only_entire_texts_paragraphs_and_lines_match(spark):
     assert found == [(no, names, False) for no, names in enumerate(expected)]
 
 
+def test_licences_of_several_paragraphs_are_found_among_other_text(spark):
+    mit, bsd = (TEXTS[name].replace(".\n", ".\n\n") for name in ("MIT", "BSD-2-Clause"))
+    header = """# This library is free software; you can redistribute it and/or
+# modify it under the terms of the GNU Lesser General Public
+# Licence as published by the Free Software Foundation; either
+# version 2.1 of the Licence, or (at your option) any later version.
+#
+# This library is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+# Lesser General Public Licence for more details."""
+    cases = [
+        (f"/* A tool\n{textwrap.indent(mit, ' * ')} */ int main() {{}}", ["MIT"]),
+        ("\n".join(f"Package {no}\n{text}" for no, text in enumerate([mit, bsd] * 200)), ["BSD-2-Clause", "MIT"]),
+        (f"#!/bin/sh\n{header}\nexit 0", ["LGPL-2.1"]),
+        (f"Read me\n{mit[:-30]}", []),
+        ("Read me\n" + mit.replace("THE SOFTWARE IS", "It shall be used for good.\n\nTHE SOFTWARE IS"), []),
+        ("Terms and conditions\n" * 50_000, []),
+    ]
+    found = rows(scan_licenses(frame(spark, [(no, text) for no, (text, _) in enumerate(cases)])))
+    assert found == [(no, names, False) for no, (_, names) in enumerate(cases)]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="this system keeps no licence texts")
+def test_long_licences_are_known_by_their_digests_whatever_surrounds_the_terms(spark):
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in SYSTEM_NAMES.values()]
+    bundled = [f"A tool\n{text.partition('END OF TERMS')[0]}\nThanks to all." for text in texts]
+    filled_in = texts[0].replace("[yyyy] [name of copyright owner]", "2020 Some One").replace("http:", "https:")
+    found = rows(scan_licenses(frame(spark, list(enumerate([filled_in, *bundled])))))
+    assert found == [(0, ["Apache-2.0"], True), *((no, [name], False) for no, name in enumerate(SYSTEM_NAMES, 1))]
+
+
 def test_odd_rows_against_a_catalog_of_ones_own(spark):
     wordings = [("A", "Do as you like."), ("B", "DO AS YOU LIKE"), ("C", None), ("D", "..."), (None, "x")]
     catalog = frame(spark, wordings, "license_id string, text string")
