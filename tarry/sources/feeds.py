@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tarry import schemas
 from tarry.functions.times import as_clock_time
@@ -23,7 +24,7 @@ def _as_pattern(path: str) -> str:
 
 @dataclass(frozen=True)
 class Feed:
-    """The files at ``path``, and those that land there later, with the declared schema of ``table``.
+    """The files at ``path``, and those that land there later, with the schema that ``table`` is or names.
 
     ``path`` can be what another stream publishes, or a table that it appends to. Lines and visit messages can
     also land as plain ``text``; such a row has no id, and its time is that, in UTC, at which its file was
@@ -32,7 +33,7 @@ class Feed:
 
     spark: SparkSession
     path: str
-    table: str
+    table: str | StructType
     file_format: str = "parquet"
     max_files: int | None = None
     max_bytes: int = MAX_BYTES_PER_BATCH
@@ -40,7 +41,7 @@ class Feed:
     def stream(self) -> DataFrame:
         """The rows as a stream, oldest files first."""
         limit = ("maxFilesPerTrigger", self.max_files) if self.max_files else ("maxBytesPerTrigger", self.max_bytes)
-        declared = schemas.TABLES[self.table]
+        declared = schemas.TABLES[self.table] if isinstance(self.table, str) else self.table
         if is_table(self.spark, self.path):
             pattern, is_partitioned = f"{_as_pattern(self.path)}/{APPENDS_PATTERN}", False
         else:

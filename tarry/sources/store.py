@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarry import schemas
@@ -25,6 +25,7 @@ LOADED_MESSAGES = schema(origin=STRING, message_id=BIGINT)
 ID_ORDER = ["entered_at", "zone_id", "mac"]
 
 _FROM_MESSAGE = "message "
+_WITHOUT_ID = "of "
 
 
 def _message_id() -> Column:
@@ -102,7 +103,7 @@ class VisitStore:
         A message is known by its id, or if it has none by the name of the ``delivery`` that it came in.
         """
         self._record_loaded()
-        name = F.coalesce(F.col("message_id").cast("string"), F.lit(f"of {delivery}"))
+        name = F.coalesce(F.col("message_id").cast("string"), F.lit(_WITHOUT_ID + delivery))
         named = messages.withColumn("origin", F.concat(F.lit(_FROM_MESSAGE), name))
         if not self._loaded.parts():
             return named
@@ -115,6 +116,26 @@ class VisitStore:
         self.append_visits(messages, ["message_id"], f"messages#{self.visits.version}")
         self._record_loaded()
 
+    def withdraw_messages(self, messages: DataFrame, label: str) -> None:
+        """For each of the parsed ``messages``, remove one equal visit that came as a message without an id.
+
+        A withdrawal that has overtaken its message waits in ``withdrawals`` for a later call. The ids to remove
+        are written down there first, so that a retry removes no others.
+        """
+        ledger, visit_id = Table(self.spark, f"{self.path}/withdrawals", STORED_VISITS), F.col("visit_id")
+        if not ledger.has(label):
+            waiting = ledger.read().where(visit_id.isNull()).select(VISIT_VALUES).union(messages.select(VISIT_VALUES))
+            wanted = waiting.withColumn("entry_date", date_of("entered_at"))
+            if not (dates := self.visits.dates_of(wanted)):
+                return
+            posted = self.visits.read(dates).where(F.col("origin").startswith(_FROM_MESSAGE + _WITHOUT_ID))
+            copies, keys = Window.partitionBy(VISIT_VALUES), wanted.columns
+            stored = posted.join(wanted, keys, "left_semi")
+            stored = stored.withColumn("copy", F.row_number().over(copies.orderBy(visit_id)))
+            wanted = wanted.withColumn("copy", F.row_number().over(copies.orderBy("entry_date")))
+            ledger.rewrite(wanted.join(stored, [*keys, "copy"], "left"), label)
+        self.visits.merge(self.visits.read([]), ["visit_id"], label, remove=ledger.read().where(visit_id.isNotNull()))
+
     def _record_loaded(self) -> None:
         """Note the messages of the latest append. After a crash in between, the next load makes up for it."""
         for label in self.visits.labels():

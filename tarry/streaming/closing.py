@@ -64,13 +64,14 @@ def _condense(lines: DataFrame) -> DataFrame:
     """In one pass over a batch: its shares, each of its rejected lines, and its marks."""
     rejected = F.when(~is_ok(), F.struct(*schemas.LINES.names, F.col("status").alias("reason")))
     apart = F.when(~is_ok(), F.monotonically_increasing_id())
-    keyed = lines.select(*SIGHTING, "rssi", "ts", "mark", rejected.alias("rejected"), apart.alias("apart"))
-    return keyed.groupBy(*SIGHTING, "rejected", "apart").agg(
-        F.sum("rssi").alias("rssi_sum"),
-        F.count("*").alias("line_count"),
+    keyed = lines.select(*SIGHTING, "rssi", "sign", "ts", "mark", rejected.alias("rejected"), apart.alias("apart"))
+    totals = keyed.groupBy(*SIGHTING, "rejected", "apart").agg(
+        F.sum(F.col("sign") * F.col("rssi")).alias("rssi_sum"),
+        F.sum("sign").alias("line_count"),
         F.max("ts").alias("ts"),
         F.max("mark").alias("mark"),
     )
+    return totals.where(~(F.col("line_count").eqNullSafe(0) & F.col("rssi_sum").eqNullSafe(0)))
 
 
 class Closing:
@@ -97,7 +98,10 @@ class Closing:
         self._step = Step(**json.loads(self._steps.read_text(f"{last}.json"))) if last else Step()
 
     def run(self, lines: DataFrame, publish: Callable[[Step], None]) -> None:
-        """Take in parsed ``lines`` with their ``seen_at`` and ``rssi``, and pass each step to ``publish``."""
+        """Take in parsed ``lines`` with their ``seen_at`` and ``rssi``, and pass each step to ``publish``.
+
+        A line's ``sign`` is 1, or -1 if it takes an equal line back. The two may land in either order.
+        """
         job = self.job
         if job.options.mode == "follow" and job.options.lateness_seconds is None:
             _log.warning("Without lateness_seconds, %s publishes only when its input is marked complete", job.name)

@@ -1,15 +1,17 @@
 """The live path from probe lines to stored visits: as a counting, a visit and a storing job, or as one.
 
-Each job can follow what the one before it publishes. Those that read lines write malformed ones to
-``rejected_lines``; :mod:`tarry.streaming.closing` tells when they publish.
+Each job can follow what the one before it publishes, and then also follows its corrections, so the chain stores
+the same visits as the single job. Those that read lines write malformed ones to ``rejected_lines``;
+:mod:`tarry.streaming.closing` tells when they publish.
 """
 
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarry import schemas
+from tarry.functions.columns import record, rows_of
 from tarry.functions.times import SECOND, floor_to, from_micros, to_micros
 from tarry.operators import messages, signals
 from tarry.operators.integrity import check_visit_messages, check_visit_zones
@@ -27,17 +29,35 @@ LIVE_ORIGIN = "live"
 
 # With ``ts`` and ``value``, the published sightings are also a feed of sighting lines.
 TIMED_SIGHTINGS = schemas.schema(schemas.SIGHTINGS, ts=TIME, value=STRING)
+CORRECTIONS = schemas.schema(TIMED_SIGHTINGS, replaces=STRING)
 TEXT = schemas.schema(value=STRING)
 
 
 def _windowed_probes(job: StreamJob, window_seconds: int) -> DataFrame:
     window_end = floor_to(to_micros("ts"), window_seconds * SECOND) + window_seconds * SECOND
-    return messages.parse_probe_lines(job.rows).withColumn("seen_at", from_micros(window_end))
+    return messages.parse_probe_lines(job.rows).withColumns({"seen_at": from_micros(window_end), "sign": F.lit(1)})
 
 
-def _sightings(shares: DataFrame) -> DataFrame:
-    probes = F.sum("line_count")
-    return shares.groupBy(SIGHTING).agg((F.sum("rssi_sum") / probes).alias("mean_rssi"), probes.alias("probe_count"))
+def _totals(shares: DataFrame) -> DataFrame:
+    return shares.groupBy(SIGHTING).agg(F.sum("rssi_sum").alias("rssi_sum"), F.sum("line_count").alias("line_count"))
+
+
+def _measured(totals: DataFrame, rssi_sum: Column, probes: Column) -> DataFrame:
+    return totals.withColumns({"mean_rssi": rssi_sum / probes, "probe_count": probes})
+
+
+def _sightings(totals: DataFrame) -> DataFrame:
+    return _measured(totals, F.col("rssi_sum"), F.col("line_count"))
+
+
+def _spelled(totals: DataFrame) -> DataFrame:
+    return _sightings(totals).withColumns({"ts": F.col("seen_at"), "value": messages.format_sighting_line()})
+
+
+def _signed_lines(corrections: DataFrame) -> DataFrame:
+    """Each correction as the line that it takes back and the line that it gives instead."""
+    both = rows_of(record(value="replaces", sign=F.lit(-1)), record(value="value", sign=F.lit(1)))
+    return messages.read_sightings(corrections.select("ts", both))
 
 
 def stream_probe_lines_to_sightings(
@@ -51,23 +71,24 @@ def stream_probe_lines_to_sightings(
 
     Sightings go to ``published_lines`` as text, and with their time to ``sightings``, which the visit job
     can take as its source. The first few of each batch are shown on standard error. If late lines change a
-    sighting that is out, its new totals go to ``corrected_sightings``, and into the result.
+    sighting that is out, its new totals go into the result, and to ``corrected_sightings`` with the line that the
+    correction ``replaces``.
     """
     job = StreamJob(spark, "count-probes", data_dir, "probe_lines", output_dir, options)
     closing = Closing(job, stamped_at_end=True)
     timed, text = job.outbox("sightings", TIMED_SIGHTINGS), job.outbox("published_lines", TEXT, "text")
-    corrected = job.outbox("corrected_sightings", schemas.SIGHTINGS)
+    corrected = job.outbox("corrected_sightings", CORRECTIONS)
 
     def publish(step: Step) -> None:
-        due = _sightings(closing.shares.between(step.after + 1, step.through))
+        due = _totals(closing.shares.between(step.after + 1, step.through))
         if step.mends:
-            late = closing.late.read().groupBy(SIGHTING).agg(F.sum("line_count").alias("late_count"))
-            touched = _sightings(closing.shares.near(late)).join(late, SIGHTING)
-            is_out = F.col("probe_count") > F.col("late_count")
-            corrected.post(touched.where(is_out), step.number)
-            due = due.union(touched.where(~is_out).drop("late_count"))
-        spelled = due.withColumns({"ts": F.col("seen_at"), "value": messages.format_sighting_line()})
-        sent = timed.post(spelled, step.number)
+            late = _totals(closing.late.read()).toDF(*SIGHTING, "late_sum", "late_count")
+            touched = _totals(closing.shares.near(late)).join(late, SIGHTING)
+            probes_out = F.col("line_count") - F.col("late_count")
+            out = _measured(touched.where(probes_out > 0), F.col("rssi_sum") - F.col("late_sum"), probes_out)
+            corrected.post(_spelled(out.withColumn("replaces", messages.format_sighting_line())), step.number)
+            due = due.union(touched.where(probes_out == 0).select(due.columns))
+        sent = timed.post(_spelled(due), step.number)
         text.post(sent, step.number)
         for row in sent.orderBy("seen_at", *ZONE_DEVICE).select("value").take(signals.PREVIEW_ROWS):
             print(f"batch {step.number}: {row.value}", file=sys.stderr)
@@ -87,19 +108,24 @@ def stream_sightings_to_visit_messages(
     """Track the sessions in the stream of sighting lines, and publish each closed visit as a JSON message.
 
     If late lines change a visit that is out, its message goes to ``withdrawn_messages``, and the visit that
-    takes its place is published. Returns the visits as a receiver reads them from ``published_messages``,
-    without the withdrawn ones.
+    takes its place is published. The same happens if the source is the counting job's folder ``sightings`` and
+    that job corrects one. Returns the visits as a receiver reads them from ``published_messages``, without the
+    withdrawn ones.
     """
     job = StreamJob(spark, "track-visits", data_dir, "sighting_lines", output_dir, options)
     closing = Closing(job, stamped_at_end=False, tail_seconds=rules.timeout_seconds)
     published, withdrawn = (job.outbox(name, TEXT, "text") for name in ("published_messages", "withdrawn_messages"))
+    corrections = job.amendments("sightings", "corrected_sightings", CORRECTIONS)
 
     def standing() -> DataFrame:
-        bodies = without_keys(published.read(), withdrawn.read(), ["value"])
+        sent, taken_back = published.read(), withdrawn.read()
+        reinstated = sent.join(taken_back, "value", "left_semi").exceptAll(taken_back)
+        bodies = without_keys(sent, taken_back, ["value"]).union(reinstated)
         return messages.parse_visit_messages(bodies, "value").select(VISIT_VALUES)
 
     def present(shares: DataFrame) -> DataFrame:
-        return shares.withColumnRenamed("line_count", "sighting_count")
+        net = shares if corrections is None else _totals(shares).where(F.col("line_count") > 0)
+        return net.withColumnRenamed("line_count", "sighting_count")
 
     def publish(step: Step) -> None:
         closed, outdated = (rows.select(messages.format_visit_message().alias("value")) for rows in tracker.take(step))
@@ -108,7 +134,9 @@ def stream_sightings_to_visit_messages(
         published.post(closed, step.number)
 
     tracker = VisitTracker(closing, rules, present, standing)
-    lines = messages.stamp_sightings(messages.parse_sighting_lines(job.rows))
+    lines = messages.stamp_sightings(messages.parse_sighting_lines(job.rows)).withColumn("sign", F.lit(1))
+    if corrections is not None:
+        lines = lines.unionByName(_signed_lines(corrections), allowMissingColumns=True)
     closing.run(lines.where(~messages.is_ok() | signals.is_present(rules)).withColumn("rssi", F.lit(0)), publish)
     return standing()
 
@@ -119,12 +147,14 @@ def stream_visit_messages_to_store(
     """Append each posted visit to the store at ``output_dir`` as it arrives, and no message twice.
 
     A new store starts as a copy of the visits and zones in ``data_dir``. The source can also be the text that the
-    visit job publishes, which has no message ids. The zones are read anew for each batch, and refusals go to
-    ``refused_messages``. Returns the stored visits that came as messages.
+    visit job publishes, which has no message ids; a visit that it withdraws then leaves the store again. The zones
+    are read anew for each batch, and refusals go to ``refused_messages``. Returns the stored visits that came as
+    messages.
     """
     job = StreamJob(spark, "store-messages", data_dir, "visit_messages", output_dir, options)
     store, quarantine = open_store(spark, data_dir, job.output), MessageQuarantine(spark, job.output)
     store.load("zones", scan_table(spark, data_dir, "zones"))
+    withdrawals = job.amendments("published_messages", "withdrawn_messages", "visit_messages")
 
     def check(posted: DataFrame) -> DataFrame:
         # A redelivered message counts once. Those without an id are all different.
@@ -133,10 +163,16 @@ def stream_visit_messages_to_store(
         return messages.drop_accepted_bodies(check_visit_messages(once, scan_table(spark, data_dir, "zones")))
 
     def append(checked: DataFrame, label: str) -> None:
-        store.append_messages(store.not_yet_loaded(quarantine.take_refused(checked, label), label))
+        is_withdrawn = F.col("is_withdrawn")
+        store.append_messages(store.not_yet_loaded(quarantine.take_refused(checked.where(~is_withdrawn), label), label))
+        if withdrawals is not None:
+            store.withdraw_messages(checked.where(is_withdrawn & messages.is_ok()), label)
         store.compact()
 
-    job.run(job.rows, append, check)
+    stream = job.rows.withColumn("is_withdrawn", F.lit(False))
+    if withdrawals is not None:
+        stream = stream.union(withdrawals.withColumn("is_withdrawn", F.lit(True)))
+    job.run(stream, append, check)
     return store.message_visits()
 
 
@@ -161,7 +197,7 @@ def stream_probe_lines_to_stored_visits(
         return stored.select(VISIT_VALUES).union(store.unknown_zone_visits.read())
 
     def present(shares: DataFrame) -> DataFrame:
-        return signals.filter_presence(_sightings(shares), rules).withColumn("sighting_count", F.lit(1))
+        return signals.filter_presence(_sightings(_totals(shares)), rules).withColumn("sighting_count", F.lit(1))
 
     def append(step: Step) -> None:
         closed, outdated = tracker.take(step)

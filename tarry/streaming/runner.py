@@ -65,9 +65,18 @@ class StreamJob:
         if isinstance(options.source, DataFrame):
             self.rows = options.source
         else:
-            path = str(options.source or f"{data_dir}/{table}.parquet")
-            limits = options.max_files_per_batch, options.max_bytes_per_batch
-            self.rows = Feed(spark, path, table, options.source_format, *limits).stream()
+            self.rows = self._follow(str(options.source or f"{data_dir}/{table}.parquet"), table)
+
+    def _follow(self, path: str, table: str | StructType) -> DataFrame:
+        limits = self.options.max_files_per_batch, self.options.max_bytes_per_batch
+        return Feed(self.spark, path, table, self.options.source_format, *limits).stream()
+
+    def amendments(self, published: str, amended: str, table: str | StructType) -> DataFrame | None:
+        """If the source is another job's folder ``published``, the stream of its folder ``amended``."""
+        if isinstance(self.options.source, DataFrame | None):
+            return None
+        output, slash, name = str(self.options.source).rstrip("/").rpartition("/")
+        return self._follow(f"{output}{slash}{amended}", table) if name == published else None
 
     def table(self, name: str, schema: StructType, date_column: str | None = None) -> Table:
         """One of the job's tables."""

@@ -95,6 +95,58 @@ def test_the_chain_reaches_the_reports_once_across_crashes_and_restarts(spark, t
     assert rows(reports.avg_dwell_per_zone(spark, store)) == [("North", 30)]
 
 
+def run_chain(spark, data_dir, folder, landing):
+    counted, tracked, store = (str(folder / name) for name in ("counted", "tracked", "store"))
+    live.stream_probe_lines_to_sightings(spark, data_dir, counted, landing.finishing)
+    sent = live.stream_sightings_to_visit_messages(spark, "", tracked, StreamOptions(source=f"{counted}/sightings"))
+    messages = StreamOptions(source=f"{tracked}/published_messages", source_format="text")
+    return sent, live.stream_visit_messages_to_store(spark, data_dir, store, messages)
+
+
+def test_the_chain_ends_with_the_batch_result_however_late_lines_land(spark, awkward_dir, tmp_path):
+    shuffled, landing = awkward_tables()["probe_lines"], Landing(tmp_path, "probe_lines")
+    random.Random(5).shuffle(shuffled)
+    for part in (shuffled[len(shuffled) // 4 :], shuffled[: len(shuffled) // 4]):
+        landing.land(part)
+        sent, stored = run_chain(spark, awkward_dir, tmp_path, landing)
+    assert published(spark, tmp_path / "tracked" / "withdrawn_messages")
+    assert_matches_sql(sent, presence_sql.PROBE_LINES_TO_VISITS, awkward_dir)
+    accepted = f"""
+        SELECT * FROM ({presence_sql.PROBE_LINES_TO_VISITS})
+        WHERE zone_id IN (SELECT zone_id FROM zones) AND length(mac) <= 45"""
+    assert assert_matches_sql(stored.select(sent.columns), accepted, awkward_dir) > 0
+
+
+def test_corrections_take_a_stored_visit_away_and_bring_it_back(spark, tables, tmp_path):
+    data_dir, landing = tables(zones=ZONES), Landing(tmp_path, "probe_lines")
+
+    def dwells():
+        return [rows(visits, "dwell_seconds") for visits in run_chain(spark, data_dir, tmp_path, landing)]
+
+    landing.land_bursts("aa", 0, 20)
+    assert dwells() == [[(20.0,)]] * 2
+    landing.land_lines(*[(21, "1 aa -120")] * 3)
+    with crashing_at("withdrawals", after_commit=True):
+        dwells()
+    assert dwells() == [[], []]
+    landing.land_lines(*[(22, "1 aa -20")] * 3)
+    assert dwells() == [[(20.0,)]] * 2
+
+
+def test_a_withdrawal_waits_for_its_message_and_removes_one_copy(spark, tables, tmp_path, output_dir):
+    data_dir = tables(zones=ZONES, visits=[(1, "aa", at(0), at(9), 9.0, 1)])
+    options = StreamOptions(source=str(tmp_path / "published_messages"), source_format="text")
+
+    def stored_after(folder, copies):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "0.txt").write_text(f"{visit_message('aa', 1, 0, 9)}\n" * copies)
+        live.stream_visit_messages_to_store(spark, data_dir, output_dir, options)
+        return rows(VisitStore(spark, output_dir).visits.read(), "visit_id")
+
+    assert stored_after("withdrawn_messages", 1) == [(1,)]
+    assert stored_after("published_messages", 2) == [(1,), (3,)]
+
+
 def test_live_visits_are_stored_as_the_allowance_passes_them(spark, tables, tmp_path, output_dir):
     data_dir, landing = tables(zones=ZONES), Landing(tmp_path, "probe_lines", lateness_seconds=30)
 
