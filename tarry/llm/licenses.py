@@ -51,6 +51,7 @@ _LONG_WORDING = 200
 _LINE_OPENING, _OPENING = 12, 32
 # Tasks know the openings only by a hash with this many values, however large the catalog is.
 _SIEVE_SLOTS = 1 << 16
+_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def canonical_lines(text: Column) -> Column:
@@ -132,13 +133,18 @@ def _lookups(docs: DataFrame, long_wordings: DataFrame) -> DataFrame:
     )
 
 
+def _broadcast_if_small(catalog: DataFrame) -> DataFrame:
+    size = catalog.agg(F.sum(F.octet_length(F.concat_ws(" ", *catalog.columns)))).first()[0] or 0
+    return F.broadcast(catalog) if size <= _MAX_BROADCAST_BYTES else catalog
+
+
 def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
     """For each ``doc_id``: the sorted ``licenses`` that it states, and whether it ``is_license``, one and nothing else.
 
     The entire text is looked up. If it is unknown, entire paragraphs and lines count, which finds notices. So does
     a whole licence of 200 letters or more whose first 12 begin a line, as in a source file or a list of bundled
-    licences. ``licenses`` has ``license_id`` and ``text``. Spark broadcasts its digests if they are few, and then
-    only matches and one row per document are shuffled.
+    licences. ``licenses`` has ``license_id`` and ``text``. Up to 16 MiB of digests are broadcast, so that only
+    matches and one row per document are shuffled; more are joined by a shuffle.
 
     A null or blank text states nothing. Rows that share an id, or have none, are reported together as one
     document. A wording listed under two identifiers gives both. Other columns are ignored.
@@ -148,7 +154,7 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame | None = None) -> DataFra
     long_wordings = known.where(F.col("size") >= _LONG_WORDING)
     keyed = known.withColumn("key", F.col("digest")).union(long_wordings.withColumn("key", F.col("opening")))
     is_whole = F.col("onward").isNull() | (F.sha2(F.left("onward", "size"), 256) == F.col("digest"))
-    matches = _lookups(docs, long_wordings).join(keyed, "key").where(is_whole)
+    matches = _lookups(docs, long_wordings).join(_broadcast_if_small(keyed), "key").where(is_whole)
 
     entire = F.collect_set(F.when(F.col("is_entire"), F.col("license_id")))
     is_license = F.array_size(entire) > 0

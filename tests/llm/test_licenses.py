@@ -8,6 +8,7 @@ import pytest
 from tarry.llm import jobs
 from tarry.llm.known_licenses import TEXTS
 from tarry.llm.licenses import scan_licenses
+from tarry.session import fallback_settings
 from tests.compare import query, rows
 from tests.llm.corpora import ODD_TEXTS, frame, plan_of, with_clashes
 
@@ -88,6 +89,16 @@ def test_long_licences_are_known_by_their_digests_whatever_surrounds_the_terms(s
     assert found == [(0, ["Apache-2.0"], True), *((no, [name], False) for no, name in enumerate(SYSTEM_NAMES, 1))]
 
 
+@pytest.mark.parametrize("limit, is_broadcast", [(10_000, True), (0, False)])
+def test_a_catalog_is_broadcast_only_if_it_is_small(spark, monkeypatch, capsys, limit, is_broadcast):
+    monkeypatch.setattr("tarry.llm.licenses._MAX_BROADCAST_BYTES", limit)
+    catalog = frame(spark, [("MIT", TEXTS["MIT"])], "license_id string, text string")
+    with fallback_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = scan_licenses(frame(spark, [(1, TEXTS["MIT"]), (2, f"A tool\n{TEXTS['MIT']}")]), catalog)
+        assert ("BroadcastHashJoin" in plan_of(result, capsys)) == is_broadcast
+        assert rows(result) == [(1, ["MIT"], True), (2, ["MIT"], False)]
+
+
 def test_odd_rows_against_a_catalog_of_ones_own(spark):
     wordings = [("A", "Do as you like."), ("B", "DO AS YOU LIKE"), ("C", None), ("D", "..."), (None, "x")]
     catalog = frame(spark, wordings, "license_id string, text string")
