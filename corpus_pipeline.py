@@ -31,12 +31,12 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each SimHash group. Null and blank texts are one group; null ids go."""
+    """Keep one row, with the smallest id, of each SimHash group. Null and blank texts are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, with all rows of their id. Null and empty texts hold none."""
+    """Drop the rows whose text holds a benchmark item, whatever their id. Null and empty texts hold none."""
     return drop_contaminated(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 

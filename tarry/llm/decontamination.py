@@ -9,18 +9,18 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarry.llm.arrays import flatten, lists, mix, runs, spread
 from tarry.llm.bm25 import InvertedIndex, bm25_postings
-from tarry.llm.frames import WHITE_SPACE, settle
-from tarry.llm.texts import Texts, chunks, ngram_hashes, text_or_empty
+from tarry.llm.frames import WHITE_SPACE, row_key, settle
+from tarry.llm.texts import Texts, Words, chunks, ngram_hashes, text_or_empty
 from tarry.sources.folders import materialize
 
 _SCAN_BYTES = 4 << 20
 _MEASURES = {"question_overlap": "double", "answer_overlap": "double", "copied_words": "long", "score": "double"}
-_HIT_SCHEMA = "doc_id long, item_id long, " + ", ".join(map(" ".join, _MEASURES.items()))
+_HIT_FIELDS = "item_id long, " + ", ".join(map(" ".join, _MEASURES.items()))
 # Fewer words in a row than this agree by chance too often to count as copied.
 _MIN_RUN_WORDS = 6
 
@@ -34,8 +34,8 @@ class LeakRules:
         min_overlap: A passage leaks a retrieved item if it has this share of both the question's and answer's terms.
         min_copied_words: It also does if it quotes this many words, as what is left of an item that lost some lines.
         min_item_words: Shorter items cannot be told from chance and match nothing.
-        stride_words: How often a passage begins. It runs on by the length of the longest item, so that no copy
-            falls between two.
+        stride_words: How often a passage begins. It runs on for half a stride, so that no copy of up to that length
+            falls between two. For a longer item the stride is doubled until it fits, whatever the other items are.
         index_terms: About how many terms one index holds.
     """
 
@@ -46,6 +46,11 @@ class LeakRules:
     stride_words: int = 128
     index_terms: int = 1_000_000
 
+    def strides(self, lengths: np.ndarray) -> np.ndarray:
+        """The stride of the passages in which items with so many terms are looked for."""
+        doublings = np.ceil(np.log2(np.maximum(2 * lengths / self.stride_words, 1)))
+        return self.stride_words << doublings.astype(np.int64)
+
 
 def split_items(benchmark: DataFrame) -> DataFrame:
     """``item_id``, ``question`` and ``answer`` of items that come as one ``text``.
@@ -104,51 +109,75 @@ def _compare(wanted: pa.Array, present: np.ndarray) -> tuple[np.ndarray, np.ndar
     return share, np.bincount(hit[first], copied, len(sizes)).astype(np.int64)
 
 
-def _scan(chunk: pa.RecordBatch, index: InvertedIndex, items: pa.Table, rules: LeakRules) -> Iterator[pa.RecordBatch]:
-    words = Texts.of(chunk["text"]).terms()
-    hashes = words.hashes()
-    pairs = ngram_hashes(hashes, 2)
-    longest = int(items["length"].to_numpy().max(initial=0))
-    stride = max(rules.stride_words, longest)
-    doc, number = spread(np.maximum(-((longest - words.counts) // stride), words.counts > 0))
+def _scan(
+    keys: pa.Array, words: Words, hashes: np.ndarray, index: InvertedIndex, items: pa.Table, min_score: float
+) -> Iterator[pa.RecordBatch]:
+    """The hits of all passages of the texts named by ``keys``, among ``items`` of one stride."""
+    pairs, stride = ngram_hashes(hashes, 2), items["stride"][0].as_py()
+    overlap = stride // 2
+    doc, number = spread(np.maximum(-((overlap - words.counts) // stride), words.counts > 0))
     start = words.offsets[doc] + number * stride
-    end = np.minimum(start + stride + longest, words.offsets[doc + 1])
+    end = np.minimum(start + stride + overlap, words.offsets[doc + 1])
 
     position, term = index.known(pairs.view(np.int64))
     first = np.searchsorted(position, start)
     passage, place = spread(np.searchsorted(position, end - 1) - first)
-    for found, item, score in index.search(passage, term[first[passage] + place], rules.min_score):
+    for found, item, score in index.search(passage, term[first[passage] + place], min_score):
         hit, place = spread(end[found] - start[found])
         word, salt = start[found][hit] + place, mix(hit.view(np.uint64))
         has_next = word + 1 < end[found][hit]
         present = np.concatenate((hashes[word] + salt, pairs[word[has_next]] + salt[has_next]))
         matched = items.take(item).combine_chunks()
         overlaps = {f"{part}_overlap": _compare(matched[part], present)[0] for part in ("question", "answer")}
-        ids = {"doc_id": chunk["doc_id"].take(doc[found]), "item_id": matched["item_id"].chunk(0)}
+        ids = {"doc": keys.take(doc[found]), "item_id": matched["item_id"].chunk(0)}
         _, copied_words = _compare(matched["whole"], present)
         yield pa.record_batch({**ids, **overlaps, "copied_words": copied_words, "score": score})
 
 
+def _indexes(shard: pa.Table, rules: LeakRules) -> Iterator[tuple[dict, pa.Table]]:
+    """An index, as plain arrays that a broadcast can carry, and its items, for each stride among the items."""
+    strides = rules.strides(shard["length"].to_numpy())
+    for stride in np.unique(strides):
+        items = shard.append_column("stride", pa.array(strides)).filter(strides == stride)
+        terms, sizes = flatten(items["terms"])
+        index = InvertedIndex.build(terms, flatten(items["weights"])[0], sizes)
+        yield vars(index), items.drop_columns(["terms", "weights"])
+
+
 def _search_shard(texts: DataFrame, shard: pa.Table, rules: LeakRules) -> DataFrame:
-    terms, sizes = flatten(shard["terms"])
-    index = InvertedIndex.build(terms, flatten(shard["weights"])[0], sizes)
-    # A broadcast cannot carry this package's classes, only their arrays.
-    shared = texts.sparkSession.sparkContext.broadcast((vars(index), shard.drop_columns(["terms", "weights"])))
+    shared = texts.sparkSession.sparkContext.broadcast(list(_indexes(shard, rules)))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, items = shared.value
         for chunk in chunks(batches, _SCAN_BYTES):
-            yield from _scan(chunk, InvertedIndex(**arrays), items, rules)
+            words = Texts.of(chunk["text"]).terms()
+            hashes = words.hashes()
+            for arrays, items in shared.value:
+                yield from _scan(chunk["doc"], words, hashes, InvertedIndex(**arrays), items, rules.min_score)
 
+    schema = f"doc {texts.schema['doc'].dataType.simpleString()}, {_HIT_FIELDS}"
     has_question, has_answer = (F.col(f"{part}_overlap") >= rules.min_overlap for part in ("question", "answer"))
     is_leak = (has_question & has_answer) | (F.col("copied_words") >= rules.min_copied_words)
-    passages = texts.mapInArrow(scan, _HIT_SCHEMA).where(has_question | is_leak)
+    passages = texts.mapInArrow(scan, schema).where(has_question | is_leak)
     best = F.max(F.struct(is_leak.alias("is_leak"), *_MEASURES)).alias("best")
-    matches = materialize(passages.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*"))
+    matches = materialize(passages.groupBy("doc", "item_id").agg(best).select("doc", "item_id", "best.*"))
     shared.destroy()
     return matches
 
 
+def _matches(docs: DataFrame, key: Column, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """:func:`find_leaks` for documents that are told apart by ``key``, which is returned as ``doc``."""
+    items = _distinct_items(items, rules)
+    count, total = items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    postings = bm25_postings(items, count, max(total, 1) / max(count, 1))
+    indexed = settle(items.withColumnRenamed("terms", "whole").join(postings, "item"))
+
+    texts = docs.select(key.alias("doc"), text_or_empty())
+    shards = total // rules.index_terms + 1
+    shard = F.pmod(F.xxhash64("item"), F.lit(shards))
+    tables = (indexed.where(shard == no).drop("item").toArrow() for no in range(shards))
+    return reduce(DataFrame.union, (_search_shard(texts, table, rules) for table in tables))
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that it leaks or whose ``question`` it holds, from its best passage.
 
@@ -159,16 +188,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     Null texts, questions and answers count as empty, and an empty part needs no overlap. Equal items count once,
     under their smallest id. Rows that share a ``doc_id``, or have none, count as one document.
     """
-    items = _distinct_items(items, rules)
-    count, total = items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
-    postings = bm25_postings(items, count, max(total, 1) / max(count, 1))
-    indexed = settle(items.withColumnRenamed("terms", "whole").join(postings, "item"))
-
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-    shards = total // rules.index_terms + 1
-    shard = F.pmod(F.xxhash64("item"), F.lit(shards))
-    tables = (indexed.where(shard == no).drop("item").toArrow() for no in range(shards))
-    return reduce(DataFrame.union, (_search_shard(texts, table, rules) for table in tables))
+    return _matches(docs, F.col("doc_id").cast("long"), items, rules).withColumnRenamed("doc", "doc_id")
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -186,6 +206,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that leak no item."""
-    leaky = materialize(find_leaks(docs, items, rules).where("is_leak").select("doc_id").distinct())
-    return docs.join(leaky, docs["doc_id"].eqNullSafe(leaky["doc_id"]), "left_anti")
+    """The rows of ``docs``, with all their columns, whose own text leaks no item, whoever shares their id."""
+    leaky = materialize(_matches(docs, row_key(), items, rules).where("is_leak").select("doc").distinct())
+    rows = docs.select(row_key().alias("doc"), F.struct("*").alias("row"))
+    return rows.join(leaky, "doc", "left_anti").select("row.*")

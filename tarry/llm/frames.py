@@ -1,8 +1,9 @@
 """DataFrame helpers that the operators share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarry.functions.columns import record
 from tarry.session import fallback_settings
 from tarry.sources.folders import materialize
 
@@ -31,6 +32,12 @@ def wrap(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("doc"))
 
 
+def row_key() -> Column:
+    """Tells documents apart by id and a hash of the text, for ids may repeat. It sorts by id, with null ids last."""
+    doc_id = F.col("doc_id").cast("long")
+    return record(lacks_id=doc_id.isNull(), doc_id=F.coalesce(doc_id, F.lit(0)), text_hash=F.xxhash64("text"))
+
+
 def sample_labels(labels: DataFrame, column: str, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows of ``doc_id`` and ``label`` (0 or 1), chosen by a hash of the id.
 

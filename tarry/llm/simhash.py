@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tarry.functions.columns import record, rows_of
-from tarry.llm.frames import settle, wrap
+from tarry.llm.frames import row_key, settle
 from tarry.llm.texts import chunks, text_or_empty
 from tarry.operators.components import connected_components
 from tarry.sources.folders import materialize
@@ -32,21 +32,25 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > len(hashes)).tobytes()
 
 
+def _with_fingerprints(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """``texts`` with ``fingerprint`` in place of ``text``."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            encoded = chunk["text"].cast(pa.large_binary()).to_pylist()
+            packed = b"".join(_fingerprint(text, shingle_words) for text in encoded)
+            yield chunk.drop_columns("text").append_column("fingerprint", pa.array(np.frombuffer(packed, "<i8")))
+
+    return texts.mapInArrow(compute, texts.drop("text").withColumn("fingerprint", F.lit(None).cast("long")).schema)
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and the 64 bits of ``fingerprint``, as a long, for every row.
 
     Words lie between white space, with A-Z in lower case. A bit is 1 if it is set in the XXH64 of over half
     the shingles, repeats included. A shorter text is one shingle, and a null or blank one gives zero.
     """
-
-    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            texts = chunk["text"].cast(pa.large_binary()).to_pylist()
-            packed = b"".join(_fingerprint(text, shingle_words) for text in texts)
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": np.frombuffer(packed, "<i8")})
-
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty())
-    return texts.mapInArrow(compute, "doc_id long, fingerprint long")
+    return _with_fingerprints(docs.select(F.col("doc_id").cast("long"), text_or_empty()), shingle_words)
 
 
 def _mask(bits: Iterator[int]) -> int:
@@ -96,6 +100,13 @@ def hamming_links(codes: DataFrame, max_distance: int = 2, segments: int = 2, bu
     return links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
 
 
+def _with_components(codes: DataFrame, links: DataFrame) -> DataFrame:
+    """``codes`` with the ``component`` of each ``fingerprint``; one without links is its own."""
+    components = connected_components(materialize(links)).withColumnRenamed("node", "fingerprint")
+    linked = codes.join(components, "fingerprint", "left")
+    return linked.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 2, bucket_limit: int = 256
 ) -> DataFrame:
@@ -107,25 +118,26 @@ def near_duplicate_groups(
     """
     prints = settle(fingerprints(docs, shingle_words))
     codes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = materialize(hamming_links(codes, max_distance, segments, bucket_limit))
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-
-    component = F.coalesce("component", "fingerprint").alias("component")
-    classes = materialize(codes.join(components, "fingerprint", "left").select("fingerprint", "first_id", component))
+    classes = materialize(_with_components(codes, hamming_links(codes, max_distance, segments, bucket_limit)))
     names = materialize(classes.groupBy("component").agg(F.min("first_id").alias("component_id")))
     return prints.join(classes.join(names, "component"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose id is the smallest of a group; each id once.
+    """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
 
-    A row with a null id cannot stand for a group and goes.
+    It is the row with the smallest id, or one with a null id if the group has no other. Ties are broken by content,
+    so the choice repeats. Rows that share an id are each judged by their own text.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
-    firsts = materialize(groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows")).where("is_first"))
-    rows = wrap(docs)
-    single = rows.join(firsts.where("rows = 1"), "doc_id", "left_semi").select("doc")
-    repeated = rows.join(materialize(firsts.where("rows > 1")), "doc_id", "left_semi")
-    chosen = repeated.groupBy("doc_id").agg(F.min_by("doc", F.struct("doc.text")).alias("doc")).select("doc")
+    prints = _with_fingerprints(docs.select(row_key().alias("row"), text_or_empty()), shingle_words)
+    counted = prints.groupBy("fingerprint", "row").count()
+    codes = settle(counted.groupBy("fingerprint").agg(F.min(F.struct("row", "count")).alias("first")))
+    groups = _with_components(codes, hamming_links(codes, max_distance)).groupBy("component")
+    firsts = settle(groups.agg(F.min("first").alias("first")).select("first.*"))
+
+    # Only rows that have exact repeats need a second shuffle, to choose among them.
+    rows = docs.select(row_key().alias("row"), F.struct("*").alias("doc"))
+    single = rows.join(firsts.where("count = 1"), "row", "left_semi")
+    repeated = rows.join(materialize(firsts.where("count > 1")), "row", "left_semi")
+    chosen = repeated.groupBy("row").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
     return single.union(chosen).select("doc.*")

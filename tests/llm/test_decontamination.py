@@ -81,6 +81,22 @@ def test_a_leak_needs_question_and_answer_and_odd_rows_are_clean(spark):
     assert rows(drop_contaminated(docs, items)) == rows(with_clashes(frame(spark, clean)))
 
 
+def test_a_long_item_does_not_widen_the_passages_of_a_short_one(spark):
+    rng = random.Random(3)
+    short, long = words(rng, 24), words(rng, 5_000)
+    halves = [(no, " ".join(item[:12]), " ".join(item[12:])) for no, item in enumerate([short, long])]
+    scattered = [word for start in range(0, 24, 4) for word in short[start : start + 4] + words(rng, 400)]
+    texts = [scattered, words(rng, 700) + short, words(rng, 15_000) + long + words(rng, 50)]
+    leaks = find_leaks(frame(spark, list(enumerate(map(" ".join, texts)))), frame(spark, halves, ITEMS))
+    assert rows(leaks, "doc_id", "item_id", "copied_words") == [(1, 0, 24), (2, 1, 5_000)]
+
+
+def test_a_clean_row_stays_although_it_shares_its_id_with_a_leak(spark):
+    clean = [(1, "Nothing to see."), (1, None), (None, "Nothing to see."), (None, None)]
+    docs = frame(spark, [*clean, (1, f"{QUESTION} {ANSWER}"), (None, f"{QUESTION} {ANSWER}")])
+    assert_same_rows(rows(drop_contaminated(docs, frame(spark, [(1, QUESTION, ANSWER)], ITEMS))), clean)
+
+
 def test_what_is_left_of_an_item_leaks_from_thirteen_words_on(spark):
     rng = random.Random(2)
     item = words(rng, 40)

@@ -26,7 +26,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_dir):
         24: long.replace(". ", ".  "),
         25: f"{prose(rng, 30)} {item} {prose(rng, 30)}",
     }
-    records = [(doc_id, text, None, "web", None) for doc_id, text in [*texts.items(), (23, long), (None, "no id")]]
+    nameless = [(None, "no id"), (None, long)]
+    records = [(doc_id, text, None, "web", None) for doc_id, text in [*texts.items(), (23, long), *nameless]]
     docs, removed = with_clashes(frame(spark, records, DOCUMENTS)), {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = settle(stage(spark, docs, sample_dir))
@@ -34,6 +35,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, sample_dir):
         removed[name] = [doc_id for (doc_id,) in rows(docs.select("doc_id").exceptAll(result.select("doc_id")))]
         docs = result
     assert list(removed.values()) == [[22], [], [1, 2, 23, 24, None], [25]]
+    assert rows(docs.where("doc_id IS NULL"), "text") == [("no id",)]
     body = texts[21].rpartition("\n")[0]
     assert rows(docs.where("doc_id = 21"), "text", "n_chars") == [(body, len(body))]
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sample_dir)

@@ -9,8 +9,8 @@ from xxhash import xxh64_intdigest
 
 from tarry.llm import jobs
 from tarry.llm.simhash import drop_near_duplicates, fingerprints, hamming_links, near_duplicate_groups
-from tests.compare import query, rows
-from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes
+from tests.compare import assert_same_rows, query, rows
+from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes, words
 
 
 def plain_fingerprint(text):
@@ -82,3 +82,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(frame(spark, []))) == []
+
+
+def test_every_group_keeps_one_row_whatever_its_ids(spark):
+    rng = random.Random(5)
+    first, second, third, fourth = (" ".join(words(rng, 60)) for _ in range(4))
+    kept = [(1, first, "a"), (1, second, "a"), (2, third, "a"), (None, fourth, "a")]
+    copies = [(1, first, "b"), (2, f" {first}", "a"), (None, second, "a"), *[(None, fourth, "b")] * 50]
+    docs = frame(spark, [*copies, *kept], "doc_id long, text string, source string")
+    assert_same_rows(rows(drop_near_duplicates(docs)), kept)
