@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tarry.cli import main
 from tarry.llm.decontamination import drop_contaminated, split_items
 from tarry.llm.frames import read_table, settle
-from tarry.llm.jobs import corpus_toxicity_model, packing_manifest
+from tarry.llm.jobs import corpus_toxicity_model, document_pieces
 from tarry.llm.lines import drop_repeated_lines
+from tarry.llm.packing import pack_pieces
 from tarry.llm.simhash import drop_near_duplicates
 from tarry.llm.toxicity import drop_toxic
 
@@ -41,8 +42,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of every row in sequences of 1,024. A null or empty text is one end token."""
-    return packing_manifest(docs)
+    """Every row's token ``ids``, in pieces placed in sequences of 1,024. A null or empty text is one end token."""
+    return pack_pieces(document_pieces(docs))
 
 
 STAGES = [

@@ -34,14 +34,10 @@ def corpus_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     return train_toxicity_model(read_table(spark, data_dir, "documents"), _training_labels(spark, data_dir))
 
 
-def _tokenizer_path(tokenizer_dir: str | None) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens: int = 1024) -> DataFrame:
-    """The place of every piece of ``docs``, with a checksum of its ids. The folder defaults to ``$TOKENIZER_DIR``."""
-    pieces = tokenize_pieces(docs, _tokenizer_path(tokenizer_dir), max_tokens)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens)
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None, max_tokens: int = 1024) -> DataFrame:
+    """The tokenized pieces of ``docs``, each with a checksum of its ids. The folder defaults to ``$TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return tokenize_pieces(docs, path, max_tokens).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -87,14 +83,14 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_ev
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The sequence and offset of every piece of every document, in sequences of 1,024 tokens."""
-    return packing_manifest(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids"))
 
 
 def training_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, max_tokens: int = 1024
 ) -> DataFrame:
     """The packed sequences themselves, with their token ids."""
-    pieces = tokenize_pieces(read_table(spark, data_dir, "documents"), _tokenizer_path(tokenizer_dir), max_tokens)
+    pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir, max_tokens)
     return build_sequences(pack_pieces(pieces, max_tokens))
 
 

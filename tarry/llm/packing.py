@@ -9,10 +9,13 @@ from tarry.llm.arrays import offsets_of
 from tarry.llm.frames import settle
 from tarry.llm.patterns import plan_packing
 from tarry.operators.ids import assign_ids
+from tarry.session import fallback_settings
 
 # Longer sequences are planned in units of several tokens, which bounds the histogram, the patterns and the plan.
 MAX_SIZES = 1024
 _SLOT_COLUMNS = ["size", "each", "first_rank", "last_rank", "first_sequence"]
+# Token ids hardly repeat in runs, so only a codec with entropy coding shrinks them.
+_DENSE_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def _slots(histogram: np.ndarray) -> pa.Table:
@@ -26,32 +29,40 @@ def _slots(histogram: np.ndarray) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T), _SLOT_COLUMNS)
 
 
+def _places(sized: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """The ``sequence_id`` and ``offset`` of each ``key``, from its rank among the pieces of its ``size``."""
+    rank, order = F.col("rank"), ["size", "doc_id", "piece", "key"]
+    slots = F.broadcast(sized.sparkSession.createDataFrame(_slots(histogram)))
+    placed = assign_ids(sized.select(*order, "length"), "rank", order).join(slots, "size")
+    placed = placed.where(rank.between(F.col("first_rank"), F.col("last_rank")))
+    placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div each"))
+    offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy(rank.desc())) - F.col("length")
+    return placed.select("key", "sequence_id", offset.alias("offset"))
+
+
 def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset`` added or replaced, filling few sequences without gaps.
 
     Rows need ``doc_id``, ``piece`` and a ``length`` from 1 to ``max_tokens``; any other length raises. Only the
     histogram is collected, and the plan made from it has a few rows per length. A piece finds its place in that
-    plan by its rank, which is computed in ranges, so a length that most pieces share is spread out too.
+    plan by its rank, which is computed in ranges, so a length that most pieces share is spread out too. Other
+    columns, such as the token ids, wait in the shared folder meanwhile and are shuffled once, to meet their place.
     Repeated rows and null ids each get a place of their own.
     """
     unit = -(-max_tokens // MAX_SIZES)
     capacity, length = max_tokens // unit, F.col("length").cast("long")
-    size = F.when(length.between(1, max_tokens), F.least(F.ceil(length / unit), F.lit(capacity)))
-    sized = settle(pieces.select(size.alias("size"), "doc_id", "piece", F.struct("*").alias("row")), bulk=True)
+    size = F.when(length.between(1, max_tokens), F.least(F.ceil(length / unit), F.lit(capacity))).alias("size")
+    # The keys are written down before they are used, so that a lost executor cannot change them.
+    key = F.monotonically_increasing_id().alias("key")
+    with fallback_settings(pieces.sparkSession, _DENSE_FILES):
+        sized = settle(pieces.select(key, size, length, "doc_id", "piece", F.struct("*").alias("row")), bulk=True)
 
     counts = dict(sized.groupBy("size").count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {max_tokens}")
-    slots = _slots(np.array([counts.get(size, 0) for size in range(capacity + 1)], np.int64))
-
-    rank = F.col("rank")
-    ranked = assign_ids(sized, "rank", ["size", "doc_id", "piece"])
-    placed = ranked.join(F.broadcast(pieces.sparkSession.createDataFrame(slots)), "size")
-    placed = placed.where(rank.between(F.col("first_rank"), F.col("last_rank")))
-    placed = placed.withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div each"))
-    offset = F.sum("row.length").over(Window.partitionBy("sequence_id").orderBy(rank.desc())) - F.col("row.length")
-    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", offset)
-    return placed.select(row.alias("row")).select("row.*")
+    places = settle(_places(sized, np.array([counts.get(size, 0) for size in range(capacity + 1)], np.int64)))
+    row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
+    return sized.join(places, "key").select(row.alias("row")).select("row.*")
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:

@@ -1,10 +1,17 @@
 """The stages of the corpus pipeline, one after another."""
 
+import os
 import random
+from collections import defaultdict
 from pathlib import Path
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from tarry.llm.frames import read_table, settle
+from tarry.llm.jobs import TOKENIZER_FILE
+from tarry.llm.packing import build_sequences
 from tests.compare import query, rows
 from tests.llm.corpora import ODD_TEXTS, frame, prose, with_clashes
 
@@ -48,6 +55,22 @@ def test_the_run_packs_most_of_a_corpus(spark, sample_dir):
     assert 0.7 < share < 0.95
 
 
+def test_the_result_alone_gives_back_the_cleaned_texts(spark, sample_dir, tmp_path):
+    for name in ("labels", "benchmark"):
+        read_table(spark, sample_dir, name).limit(0).write.parquet(str(Path(tmp_path, f"{name}.parquet")))
+    bodies = [prose(random.Random(no), 1 + 40 * no) for no in range(6)]
+    records = [(no, body if no == 0 else f"{body}\n{bodies[0]}") for no, body in enumerate(bodies)]
+    frame(spark, records).write.parquet(str(Path(tmp_path, "documents.parquet")))
+
+    packed, ids = corpus_pipeline.run(spark, str(tmp_path)), defaultdict(list)
+    for doc_id, _, piece in rows(packed, "doc_id", "piece", "ids"):
+        ids[doc_id] += np.frombuffer(piece, "<u4").tolist()
+    tokenizer = Tokenizer.from_file(str(Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)))
+    assert [tokenizer.decode(document[:-1]) for document in ids.values()] == bodies
+    sizes = [len(sequence) // 4 for (sequence,) in rows(build_sequences(packed), "ids")]
+    assert max(sizes) == 1024 and sum(sizes) == sum(map(len, ids.values()))
+
+
 def test_empty_tables_give_no_sequences(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         read_table(spark, sample_dir, name).limit(0).write.parquet(str(Path(tmp_path, f"{name}.parquet")))
