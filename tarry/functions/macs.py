@@ -30,6 +30,11 @@ def canonical_mac(mac: ColumnOrName) -> Column:
     return F.when(is_canonical_mac(cleaned), cleaned)
 
 
+def mac_number(mac: ColumnOrName) -> Column:
+    """A canonical address as a bigint, which sorts as the text does and takes a fraction of its space."""
+    return F.conv(F.replace(mac, F.lit(":")), 16, 10).cast("bigint")
+
+
 def addresses_in(text: ColumnOrName) -> Column:
     """The distinct addresses anywhere in a text, in any case and with colons or hyphens, in canonical form."""
     found = F.regexp_extract_all(text, F.lit(_ANYWHERE), 1)

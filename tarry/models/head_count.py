@@ -8,7 +8,7 @@ undercount where the address is unusable, and miss people without a phone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarry.functions.macs import canonical_mac
+from tarry.functions.macs import canonical_mac, is_canonical_mac, mac_number
 from tarry.functions.times import date_of
 from tarry.models.device_kinds import device_features, predict_kinds, registered_kinds
 from tarry.operators.companions import CompanionRules, companion_groups
@@ -26,11 +26,30 @@ PRIOR_PEOPLE = 200
 _ZONE_DAY = ["zone_id", "entry_date"]
 
 
-def _visitor_macs(visits: DataFrame, labels: DataFrame) -> DataFrame:
-    """The devices of visitors: by the register where it has an entry, else by behaviour."""
-    devices = materialize(device_features(visits).join(registered_kinds(labels), "mac", "left"))
+def _cleaned(visits: DataFrame) -> DataFrame:
+    """The placed visits with ``mac`` as a number, null if unusable, and its ``spelling``, empty if canonical."""
+    return (
+        placed_visits(visits)
+        .withColumn("canonical", canonical_mac("mac"))
+        .select(
+            "visit_id",
+            *_ZONE_DAY,
+            "entered_at",
+            # A visit without a believable exit still shows that somebody came.
+            F.greatest("entered_at", "exited_at").alias("exited_at"),
+            F.when(F.col("mac") == F.col("canonical"), "").otherwise(F.col("mac")).alias("spelling"),
+            mac_number("canonical").alias("mac"),
+        )
+    )
+
+
+def _park_macs(visits: DataFrame, labels: DataFrame) -> DataFrame:
+    """The devices of staff and equipment: by the register where it has an entry, else by behaviour."""
+    register = registered_kinds(labels).where(is_canonical_mac("mac"))
+    register = register.withColumn("mac", mac_number(canonical_mac("mac")))
+    devices = materialize(device_features(visits).join(register, "mac", "left"))
     judged = predict_kinds(devices.dropna(subset="label"), devices)
-    return judged.where(F.coalesce("label", "predicted_kind") == VISITOR).select("mac")
+    return judged.where(F.coalesce("label", "predicted_kind") != VISITOR).select("mac")
 
 
 def _own_visits(visits: DataFrame) -> DataFrame:
@@ -43,10 +62,9 @@ def _own_visits(visits: DataFrame) -> DataFrame:
 def _carriers(visits: DataFrame) -> DataFrame:
     """Per zone and date, the ``visitor_devices`` and the ``carriers`` who had them."""
     pockets = companion_groups(visits, SAME_POCKET).where(F.col("group_size") <= MAX_DEVICES_PER_PERSON)
-    stops = visits.select(*JOURNEY, "zone_id").distinct().join(pockets, JOURNEY, "left")
-    return stops.groupBy(_ZONE_DAY).agg(
-        F.count("*").alias("visitor_devices"), F.count_distinct(F.coalesce("group_mac", "mac")).alias("carriers")
-    )
+    stops = visits.select(*JOURNEY, "zone_id").join(materialize(pockets.drop("group_size")), JOURNEY, "left").distinct()
+    carriers = F.count_if(F.col("group_mac").isNull()) + F.count_distinct("group_mac")
+    return stops.groupBy(_ZONE_DAY).agg(F.count("*").alias("visitor_devices"), carriers.alias("carriers"))
 
 
 def heard_people(visits: DataFrame, labels: DataFrame) -> DataFrame:
@@ -54,17 +72,13 @@ def heard_people(visits: DataFrame, labels: DataFrame) -> DataFrame:
 
     Visits without a usable address stand for as many people as the same number of other visits that day.
     """
-    # A visit without a believable exit still shows that somebody came.
-    cleaned = placed_visits(visits).withColumns(
-        {"spelling": F.col("mac"), "mac": canonical_mac("mac"), "exited_at": F.greatest("entered_at", "exited_at")}
-    )
-    cleaned = materialize(cleaned, bulk=True)
+    cleaned = materialize(_cleaned(visits), bulk=True)
     addressed = cleaned.dropna(subset="mac")
-    guests = _own_visits(addressed).join(materialize(_visitor_macs(addressed, labels)), "mac", "left_semi")
+    guests = _own_visits(addressed).join(materialize(_park_macs(addressed, labels)), "mac", "left_anti")
     carriers = _carriers(materialize(guests, bulk=True))
 
     raw = cleaned.groupBy(_ZONE_DAY).agg(
-        F.count_distinct("spelling").alias("device_count"),
+        F.count_distinct(F.coalesce("mac", F.lit(-1)), "spelling").alias("device_count"),
         F.count("mac").alias("addressed"),
         F.count_if(F.col("mac").isNull()).alias("anonymous"),
     )

@@ -3,32 +3,39 @@
 Two stops match if they share date and zone and both their entries and their exits lie within a tolerance.
 Two devices are linked on a date if their stops match in enough zones, and a group is a chain of links.
 
-Stops are put on a grid over entry and exit time, and each meets only those in the four cells around it.
-Most who meet there are strangers. Bit masks of their whole days rule nearly all of them out inside the join,
-so they are never shuffled. Crowded cells take the exact detour in :func:`_links_in_crowds`.
+Stops are put on a grid over entry and exit time. Each travels to its block of the grid, where it meets only
+the stops of the cells around it. Most who meet there are strangers. Short hashes of their whole days rule
+nearly all of them out on the spot, so they are never shuffled. The journeys that touch a crowded cell, and
+only those, also take the exact detour in :func:`_links_in_crowds`.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarry.functions.binary import single_bit
 from tarry.functions.columns import record, rows_of
-from tarry.functions.times import SECOND, floor_to
+from tarry.functions.times import SECOND, floor_to, slots_touched
 from tarry.operators.components import connected_components, contraction_rank
+from tarry.operators.skew import MAX_GROUP_ROWS, census, spread
 from tarry.operators.spans import as_spans
 from tarry.operators.visits import JOURNEY, sound_visits
 from tarry.sources.folders import materialize
 
 _CELL = ["start_cell", "end_cell", "zone_id", "entry_date"]
+_BLOCK = ["start_block", "end_block", "zone_id", "entry_date"]
 _PAIR = ["entry_date", "a", "b"]
+_TIMES = ["start", "end"]
+# What a stop brings to a meeting besides its device.
+_TRAITS = [*_TIMES, "stops", "marks", "fringe"]
 
-# Two masks of 256 bits per journey: where and when it stopped, and where and when a match could have.
-_OWN_MASK = [f"own_{word}" for word in range(4)]
-_REACH_MASK = [f"reach_{word}" for word in range(4)]
+# The sides, in cells, of a block and of the square that one mark stands for.
+_BLOCK_CELLS = 32
+_MARK_CELLS = 3
+# A journey with more stops carries no marks, and so is never ruled out by them.
+_MAX_MARKED_STOPS = 100
+# A stop with its marks, in all of its cells, takes the memory of about so many narrow rows.
+_STOP_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -50,9 +57,14 @@ class CompanionRules:
         """The tolerance in microseconds."""
         return self.tolerance_seconds * SECOND
 
-    def cell(self, start_shift: int = 0, end_shift: int = 0) -> dict[str, Column]:
-        """The grid cell of a stop, after moving its two times by so many tolerances."""
-        width = max(2 * self.tolerance, 1)
+    @property
+    def cell_width(self) -> int:
+        """The side of a grid cell in microseconds."""
+        return max(2 * self.tolerance, 1)
+
+    def cell(self, start_shift: int = 0, end_shift: int = 0, scale: int = 1) -> dict[str, Column]:
+        """The cell of a stop, after moving its two times by so many tolerances, on a grid ``scale`` times as coarse."""
+        width = scale * self.cell_width
         return {
             "start_cell": floor_to(F.col("start") + start_shift * self.tolerance, width),
             "end_cell": floor_to(F.col("end") + end_shift * self.tolerance, width),
@@ -64,9 +76,15 @@ DEFAULT_COMPANION_RULES = CompanionRules()
 
 def companion_groups(visits: DataFrame, rules: CompanionRules = DEFAULT_COMPANION_RULES) -> DataFrame:
     """Each linked ``mac`` per ``entry_date``, with its group's smallest mac and size."""
-    stops = materialize(_stops(visits, rules), bulk=True)
-    crowds = materialize(stops.groupBy(_CELL).count().where(F.col("count") > rules.crowd_size))
-    links = _links_without_crowds(stops, rules) if crowds.isEmpty() else _links_in_crowds(stops, crowds, rules)
+    spans = as_spans(sound_visits(visits)).select(*JOURNEY, "zone_id", *_TIMES)
+    size, is_immense = census(spans, JOURNEY, MAX_GROUP_ROWS)
+    stops = _stops(spans, size, is_immense, rules)
+    crowds = materialize(spread(stops, _CELL, size).groupBy(_CELL).count().where(F.col("count") > rules.crowd_size))
+    if crowds.isEmpty():
+        links = _links_without_crowds(stops, size, rules)
+    else:
+        links = _links_without_crowds(stops.join(crowds, _CELL, "left_anti"), size, rules)
+        links = links.union(_links_in_crowds(_near_crowds(stops, crowds, rules), crowds, rules))
     members = materialize(connected_components(materialize(links), ["entry_date"]))
     group = ["entry_date", "component"]
     groups = members.groupBy(group).agg(F.min("node").alias("group_mac"), F.count("*").alias("group_size"))
@@ -74,30 +92,42 @@ def companion_groups(visits: DataFrame, rules: CompanionRules = DEFAULT_COMPANIO
     return grouped.select("entry_date", F.col("node").alias("mac"), "group_mac", "group_size")
 
 
-def _mask(names: Sequence[str], *bits: str) -> list[Column]:
-    """The aggregates for the 64-bit words of a mask in which each row sets the bits that its columns name."""
+def _marked_journeys(spans: DataFrame, rules: CompanionRules) -> DataFrame:
+    """Each journey with the number of its distinct ``stops``, and these as its ``route``.
 
-    def part(bit: str, word: int) -> Column:
-        return F.when(F.shiftright(bit, 6) == word, single_bit(F.col(bit) % 64)).otherwise(0)
+    Its ``marks`` hash where and when it stopped. Its ``fringe`` holds the other marks that a match could have.
+    """
 
-    words = (reduce(lambda a, b: a.bitwiseOR(b), (part(bit, word) for bit in bits)) for word in range(len(names)))
-    return [F.bit_or(word).alias(name) for word, name in zip(words, names)]
+    def marks(start_shift: int, end_shift: int) -> Column:
+        square = rules.cell(start_shift, end_shift, _MARK_CELLS).values()
+        return F.collect_list(F.shiftright(F.hash("zone_id", *square), 16).cast("smallint"))
+
+    route = F.collect_set(F.struct("zone_id", *_TIMES))
+    reach = F.concat(*(marks(start, end) for start in (-1, 1) for end in (-1, 1)))
+    is_short = F.size(route) <= _MAX_MARKED_STOPS
+    return spans.groupBy(JOURNEY).agg(
+        F.size(route).cast("bigint").alias("stops"),
+        route.alias("route"),
+        F.when(is_short, F.array_distinct(marks(0, 0))).alias("marks"),
+        F.when(is_short, F.array_except(reach, marks(0, 0))).alias("fringe"),
+    )
 
 
-def _stops(visits: DataFrame, rules: CompanionRules) -> DataFrame:
-    """The distinct sound visits of the journeys with enough ``stops`` for a link, with cell and masks."""
+def _unmarked_journeys(spans: DataFrame) -> DataFrame:
+    """Journeys too large for one row, with each distinct stop as a ``route`` of its own."""
+    stops = materialize(spans.distinct(), bulk=True)
+    counted = stops.join(materialize(stops.groupBy(JOURNEY).agg(F.count("*").alias("stops"))), JOURNEY)
+    return counted.select(*JOURNEY, "stops", F.array(F.struct("zone_id", *_TIMES)).alias("route"))
 
-    def bit(shift: int) -> Column:
-        return F.pmod(F.hash("zone_id", rules.cell(shift)["start_cell"]), F.lit(64 * len(_OWN_MASK)))
 
-    stops = as_spans(sound_visits(visits)).select(*JOURNEY, "zone_id", "start", "end")
-    journeys = (
-        stops.withColumns({"earlier": bit(-1), "own": bit(0), "later": bit(1)})
-        .groupBy(JOURNEY)
-        .agg(F.count("*").alias("stops"), *_mask(_OWN_MASK, "own"), *_mask(_REACH_MASK, "earlier", "later"))
-        .where(F.col("stops") >= rules.min_zones)
-    )
-    return stops.distinct().join(materialize(journeys), JOURNEY).withColumns(rules.cell())
+def _stops(spans: DataFrame, size: int, is_immense: Column | None, rules: CompanionRules) -> DataFrame:
+    """The distinct spans of the journeys with enough ``stops`` for a link, with cell and marks."""
+    ordinary = spans if is_immense is None else spans.where(~is_immense)
+    journeys = _marked_journeys(spread(ordinary, JOURNEY, size), rules)
+    if is_immense is not None:
+        journeys = journeys.unionByName(_unmarked_journeys(spans.where(is_immense)), allowMissingColumns=True)
+    journeys = materialize(journeys.where(F.col("mac").isNotNull() & (F.col("stops") >= rules.min_zones)), bulk=True)
+    return journeys.select(*JOURNEY, "stops", "marks", "fringe", F.inline("route")).withColumns(rules.cell())
 
 
 def _seeking(stops: DataFrame, rules: CompanionRules) -> DataFrame:
@@ -118,10 +148,8 @@ def _sought(stops: DataFrame) -> DataFrame:
 def _matching_zones(met: DataFrame, rules: CompanionRules, *carried: str) -> DataFrame:
     """From stops that met in a cell, the number of ``zones`` in which each pair that may be linked matches."""
     apart = F.greatest(F.abs(F.col("start") - F.col("b_start")), F.abs(F.col("end") - F.col("b_end")))
-    # Every bit of b beyond the reach of a stands for at least one stop of b that cannot match.
-    unmatched = sum(
-        F.bit_count(F.col(f"b_{own}").bitwiseAND(F.bitwise_not(reach))) for own, reach in zip(_OWN_MASK, _REACH_MASK)
-    )
+    # Every mark of b beyond the reach of a stands for at least one stop of b that cannot match.
+    unmatched = F.coalesce(F.array_size(F.array_except("b_marks", F.concat("marks", "fringe"))), F.lit(0))
     matches = met.where((apart <= rules.tolerance) & (F.col("b_stops") - unmatched >= rules.min_zones))
     return matches.groupBy(*_PAIR, *carried).agg(F.count_distinct("zone_id").alias("zones"))
 
@@ -130,9 +158,42 @@ def _linked(pairs: DataFrame, rules: CompanionRules) -> DataFrame:
     return pairs.where(F.col("zones") >= rules.min_zones).select(_PAIR)
 
 
-def _links_without_crowds(stops: DataFrame, rules: CompanionRules) -> DataFrame:
-    met = _seeking(stops, rules).join(_sought(stops), _CELL).where(F.col("a") < F.col("b"))
-    return _linked(_matching_zones(met, rules), rules)
+def _gatherings(stops: DataFrame, size: int, rules: CompanionRules) -> DataFrame:
+    """Per cell, the stops ``present`` in it or up to a tolerance before it, where there are several.
+
+    Stops are copied to their cells only within a block, so nearly all of them are shuffled just once.
+    """
+    block_width = _BLOCK_CELLS * rules.cell_width
+
+    def touched(time: str, width: int) -> Column:
+        return F.explode(slots_touched(time, F.col(time) + rules.tolerance, width))
+
+    for time in _TIMES:
+        stops = stops.withColumn(f"{time}_block", touched(time, block_width))
+    stops = spread(stops.select(*_BLOCK, "mac", *_TRAITS), _BLOCK, _STOP_WEIGHT * size)
+    for time in _TIMES:
+        stops = stops.withColumn(f"{time}_cell", touched(time, rules.cell_width))
+        stops = stops.where(floor_to(f"{time}_cell", block_width) == F.col(f"{time}_block"))
+    cells = stops.groupBy("start_cell", "end_cell", *_BLOCK)
+    return cells.agg(F.collect_list(F.struct("mac", *_TRAITS)).alias("present")).where(F.size("present") > 1)
+
+
+def _links_without_crowds(stops: DataFrame, size: int, rules: CompanionRules) -> DataFrame:
+    """The links among at most ``size`` stops outside crowds. Two stops meet in the cell of their later times."""
+    met = (
+        _gatherings(stops, size, rules)
+        .select(*_CELL, "present", F.inline("present").alias("a", *_TRAITS))
+        .select(*_CELL, "a", *_TRAITS, F.inline("present").alias("b", *(f"b_{name}" for name in _TRAITS)))
+    )
+    for time in _TIMES:
+        met = met.where(F.greatest(time, f"b_{time}") >= F.col(f"{time}_cell"))
+    return _linked(_matching_zones(met.where(F.col("a") < F.col("b")), rules), rules)
+
+
+def _near_crowds(stops: DataFrame, crowds: DataFrame, rules: CompanionRules) -> DataFrame:
+    """All stops of the journeys that are in a crowded cell, or could match a stop in one."""
+    near = _seeking(stops, rules).join(crowds, _CELL, "left_semi").select("entry_date", F.col("a").alias("mac"))
+    return materialize(stops.join(materialize(near.distinct()), JOURNEY, "left_semi"), bulk=True)
 
 
 def _confirmed(pairs: DataFrame, stops: DataFrame, rules: CompanionRules) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from tarry.sources.folders import materialize
 
 # Groups up to this size are never split.
 MAX_GROUP_ROWS = 50_000
+# So many narrow rows fit in about a hundred megabytes of a task's memory.
+ROWS_PER_TASK = 500_000
 
 _BUCKETS = 1 << 15
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> Column | None:
-    """A condition that holds for every oversized key, and for a few others; ``None`` if there is none.
+def census(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> tuple[int, Column | None]:
+    """The number of rows, and their :func:`hot_keys`, in one pass.
 
     Rows are counted per hash bucket of the key, so the pass shuffles and returns a bounded number of rows
     however many keys there are. A bucket is oversized above ``max_rows`` and twice the mean.
@@ -26,7 +29,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROW
     large = F.collect_list(F.when(F.col("count") > max_rows, F.struct("bucket", "count")))
     total, candidates = sizes.agg(F.sum("count"), large).first()
     hot = [number for number, size in candidates if size * _BUCKETS > 2 * total]
-    return bucket.isin(hot) if hot else None
+    return total or 0, bucket.isin(hot) if hot else None
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_GROUP_ROWS) -> Column | None:
+    """A condition that holds for every oversized key, and for a few others; ``None`` if there is none."""
+    return census(rows, keys, max_rows)[1]
+
+
+def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Partition by ``keys`` into as many tasks as ``size`` narrow rows need, so that no task grows with the input."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, ceil(size / ROWS_PER_TASK)), *keys)
 
 
 @dataclass(frozen=True)

@@ -169,6 +169,13 @@ def test_a_class_counts_as_its_members_and_a_pocket_as_one_at_any_second(spark,
     assert rows(predictions.estimate_head_count(spark, data_dir), "estimated_people") == [(30.0 + 1 + 2,)] * 3
 
 
+def test_every_spelling_is_a_device_and_every_address_one_visitor(table):
+    highest = "ff:ff:ff:ff:ff:ff"
+    spellings = ["00:00:00:00:00:00", highest, highest.upper(), highest.replace(":", "-"), "", "ff"]
+    visits = table("visits", visit_rows((spelling, 1, 0, 60) for spelling in spellings * 2))
+    assert rows(heard_people(visits, table("device_labels", [])), "device_count", "visitor_devices") == [(6, 2)]
+
+
 def test_calibrated_head_counts_beat_device_counts_on_later_days(spark, sample_dir):
     names = "visits", "device_labels", "head_counts"
     visits, labels, tallies = (scan_table(spark, sample_dir, name) for name in names)
