@@ -43,6 +43,18 @@ def spread(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
     return rows.repartition(max(cores, ceil(size / ROWS_PER_TASK)), *keys)
 
 
+def distinct_rows(rows: DataFrame, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Each of ``rows`` once, in bounded memory. They are read more than once, so they should be cheap to compute.
+
+    A plain ``distinct`` makes each reading task remember all that it reads, which gains nothing where copies are
+    rare. Here only the rows with very many copies are combined before the shuffle, and the others after it.
+    """
+    size, is_hot = census(rows, rows.columns, max_rows)
+    if is_hot is not None:
+        rows = rows.where(~is_hot).union(rows.where(is_hot).distinct())
+    return spread(rows, rows.columns, size).distinct()
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in groups by ``keys``, each group in a strict ``order``, with window functions that survive skew.

@@ -7,6 +7,7 @@ from tarry import schemas
 from tarry.functions.times import date_of
 from tarry.operators import messages, signals
 from tarry.operators.lookups import unseen
+from tarry.operators.skew import distinct_rows
 from tarry.rules import DEFAULT_RULES
 from tarry.schemas import BIGINT, DATE, INT, STRING, TIME, ZONE_DEVICE
 from tarry.sources.quarantine import REJECTED_LINES
@@ -64,7 +65,7 @@ def stream_dedupe_probes(
     def append_unseen(probes: DataFrame, label: str) -> None:
         archive.add(unseen(probes, archive.near(probes), ["probe_id"]), label)
 
-    job.run(job.rows, append_unseen, lambda batch: batch.distinct())
+    job.run(job.rows, append_unseen, distinct_rows)
     return archive.everything()
 
 

@@ -11,6 +11,7 @@ from tarry.functions.columns import record, rows_of
 from tarry.functions.times import HOUR, SECOND, elapsed_seconds, from_micros, to_micros
 from tarry.operators import messages, sessions
 from tarry.operators.signals import filter_presence
+from tarry.operators.skew import distinct_rows
 from tarry.operators.spans import chain_spans, join_following
 from tarry.operators.visits import sound_visits
 from tarry.rules import DEFAULT_RULES, PresenceRules
@@ -95,7 +96,8 @@ def stream_long_stay_alerts(
     job = StreamJob(spark, "long-stays", data_dir, "sighting_lines", output_dir, options)
     watch = LongStayWatch(job, stay_seconds, rules.timeout_seconds)
     present = filter_presence(messages.read_sightings(job.rows), rules)
-    job.run(present.select(*ZONE_DEVICE, "seen_at"), watch.add, lambda batch: batch.distinct())
+    times = present.select(*ZONE_DEVICE, "seen_at")
+    job.run(times, watch.add, lambda batch: distinct_rows(materialize(batch, spark, bulk=True)))
     return watch.alerts.read().select(*VISIT_IDENTITY, "alert_at")
 
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tarry.operators import grids, journeys
 from tarry.operators.companions import CompanionRules, companion_groups
 from tarry.operators.ids import assign_ids
-from tarry.operators.skew import hot_keys
+from tarry.operators.skew import distinct_rows, hot_keys
 from tarry.plans import footfall, footfall_sql, movement, movement_sql
 from tarry.session import fallback_settings
 from tarry.sources.inputs import scan_table
-from tests.compare import assert_matches_sql, rows
+from tests.compare import assert_matches_sql, assert_same_rows, rows
 from tests.tables import mac, visit_rows
 
 
@@ -23,6 +23,15 @@ def test_hot_keys_are_found_and_even_data_has_none(spark):
     assert skewed.where(hot_keys(skewed, ["key"], max_rows=100)).count() == 1_001
 
 
+@pytest.mark.parametrize("max_rows", [100, 10_000])
+def test_distinct_rows_keep_nulls_and_one_of_a_flood_of_copies(spark, max_rows):
+    key = F.greatest(F.col("id") % 1_500, F.lit(1_000))
+    copies = spark.range(3_000).select(key.alias("key"), F.when(key % 2 == 1, "odd").alias("kind"))
+    expected = [(number, "odd" if number % 2 else None) for number in range(1_000, 1_500)]
+    assert_same_rows(rows(distinct_rows(copies, max_rows)), expected)
+    assert distinct_rows(copies.limit(0), max_rows).isEmpty()
+
+
 def test_even_copies_at_one_instant_are_cut_into_small_slices(table):
     copies = [(number << 14, *row) for number, *row in visit_rows([("", 1, 0, 60)] * 200)]
     sliced = journeys.order_journeys(table("visits", copies), max_rows=10)

@@ -5,10 +5,12 @@ import random
 from datetime import timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarry import schemas
 from tarry.operators.messages import parse_probe_lines
 from tarry.operators.sessions import probes_to_visits
+from tarry.sources.folders import materialize
 from tarry.sources.history import History
 from tarry.sources.table import Table
 from tarry.streaming import StreamOptions, boards, intake, live, watches
@@ -115,6 +117,23 @@ def test_the_cost_of_a_batch_stays_level_as_history_grows(spark, tables, tmp_pat
         assert 0 < max(per_batch[3:]) <= 1.25 * max(per_batch[:3])
 
 
+@pytest.mark.parametrize(
+    ("job", "feed"), [(intake.stream_dedupe_probes, "probes"), (watches.stream_long_stay_alerts, "sighting_lines")]
+)
+def test_a_large_batch_sheds_its_copies_in_tasks_of_bounded_size(spark, tmp_path, output_dir, monkeypatch, job, feed):
+    landing, task_sizes = Landing(tmp_path, feed), []
+    landing.land([(number, *FEED_ROWS[feed](f"d{number}", 0)) for number in range(1_000)] * 2)
+
+    def sized_materialize(batch, *arguments, **options):
+        task_sizes.extend(size for _, size in batch.groupBy(F.spark_partition_id()).count().collect())
+        return materialize(batch, *arguments, **options)
+
+    monkeypatch.setattr("tarry.operators.skew.ROWS_PER_TASK", 100)
+    monkeypatch.setattr("tarry.streaming.runner.materialize", sized_materialize)
+    job(spark, "", output_dir, landing.options)
+    assert sum(task_sizes) == 1_000 and max(task_sizes) <= 100
+
+
 def test_an_alert_comes_at_once_and_late_lines_correct_it(spark, tmp_path, output_dir):
     landing = Landing(tmp_path, "sighting_lines")
 
