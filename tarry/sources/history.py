@@ -58,7 +58,12 @@ class History(Table):
         return self._during([(first, last)], {hour for hour in self.dates() if first // HOUR <= hour <= last // HOUR})
 
     def near(self, rows: DataFrame, seconds: int = 0) -> DataFrame:
-        """At least the stored rows within ``seconds`` of any of ``rows``: in each hour, the stretch that they touch."""
+        """At least the stored rows within ``seconds`` of any of ``rows``: in each hour, the stretch that they touch.
+
+        While nothing is stored, ``rows`` are not read. That spares a new stream a pass over its backlog.
+        """
+        if not self.dates():
+            return self.everything()
         reach = F.min("micros") - seconds * SECOND, F.max("micros") + seconds * SECOND
         spans = [row[1:] for row in self.filed(rows).groupBy("hour").agg(*reach).dropna().collect()]
         return self._during(spans, {hour for first, last in spans for hour in range(first // HOUR, last // HOUR + 1)})

@@ -15,7 +15,7 @@ from tarry.sources.history import History
 from tarry.sources.table import Table
 from tarry.streaming import StreamOptions, boards, intake, live, watches
 from tests.awkward import awkward_tables
-from tests.compare import assert_matches_sql, rows, statement_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows, statement_of
 from tests.landing import Landing, crashing_at
 from tests.tables import at, visit_message
 
@@ -134,6 +134,16 @@ def test_a_large_batch_sheds_its_copies_in_tasks_of_bounded_size(spark, tmp_path
     assert sum(task_sizes) == 1_000 and max(task_sizes) <= 100
 
 
+def test_copies_with_nulls_are_archived_once_from_an_empty_start(spark, tmp_path, output_dir):
+    landing = Landing(tmp_path, "probes")
+    # Made-up probes: two that differ only in their id, one full of nulls and one with an empty address.
+    first = [(1, 1, "aa", -60, at(0), at(1)), (2, 1, "aa", -60, at(0), at(1)), (3, None, None, None, at(0), at(1))]
+    late = (4, 1, "", None, at(0), at(9_000))
+    for landed, archived in [([], []), (first * 2, first), ([*first, late, late], [*first, late])]:
+        landing.land(landed)
+        assert_same_rows(rows(intake.stream_dedupe_probes(spark, "", output_dir, landing.options)), archived)
+
+
 def test_an_alert_comes_at_once_and_late_lines_correct_it(spark, tmp_path, output_dir):
     landing = Landing(tmp_path, "sighting_lines")
 

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarry.schemas import BIGINT, DATE, STRING, TIME, schema
 from tarry.sources.folders import Folder
@@ -128,3 +129,10 @@ def test_a_history_opens_only_the_touched_hours_and_skips_within_them(spark, out
 
     hourly = times(range(600, 50 * 3_600, 3_600))
     assert set(rows(hourly)) <= set(rows(history.near(hourly)))
+
+
+def test_a_lookup_in_an_empty_history_does_not_read_the_batch(spark, output_dir):
+    history = History(spark, output_dir, schema(at=TIME), "at")
+    unreadable = spark.range(1).select(F.raise_error("the batch was read").cast(TIME).alias("at"))
+    found = history.near(unreadable, 600)
+    assert found.dtypes == [("at", "timestamp_ntz")] and rows(found) == []
