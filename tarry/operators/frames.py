Shuffle ordinary flushes once in buffer_overflow_loss

Symptom: buffer_overflow_loss shuffled about six times the size of the probe archive.
Evidence: On 5.05 million probes, every complete probe crossed two shuffles, of 147 and 163 MB. The two steps keep a flooded flush out of a single task, but all flushes took them.
Fix: A counting pass finds the floods, and only they take both steps. Other flushes are ranked in one shuffle, with a task count that follows the input. Nothing is broadcast and results are unchanged.
Effect: at 1 GB of input CPU 502 -> 360 s, shuffle 3.95 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.81 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 319 -> 120 MB; at 6 GB of input CPU 2173 -> 1262 s, shuffle 24.52 -> 8.06 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 4.84 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 319 -> 537 MB; with hot keys, at 1 GB of input CPU 473 -> 327 s, shuffle 3.79 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.82 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 285 -> 120 MB.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarry.functions.binary import as_signed_byte, bit_field, bytes_at, unsigned_at
 from tarry.functions.macs import mac_at
+from tarry.operators.skew import MAX_GROUP_ROWS, census, spread
 
 # Layout of a capture: a 12-byte radio header, the first 112 bytes of the 802.11 frame, two counters.
 CAPTURE_BYTES = 128
@@ -60,6 +61,7 @@ PROBE_REQUEST_BYTES = (b"\x40", b"\x43")
 # A sensor publishes every 3 seconds and has room for 30 probes in between.
 BUFFER_SIZE = 30
 FLUSH_SECONDS = 3
+_FLUSH = ["zone_id", "flush"]
 _FLOOD_LANES = 1_024
 
 
@@ -162,15 +164,23 @@ def cap_recent_probes(
 def rank_in_flush(probes: DataFrame, id_column: str, places: int, flush_seconds: int = FLUSH_SECONDS) -> DataFrame:
     """Every probe with its ``flush`` and its ``recency`` there from 1 to ``places``, or null beyond that.
 
-    A flush is ranked in lanes first, and only the leaders of the lanes then meet, so a flood never lands in one task.
+    A counting pass looks for floods first, so ``probes`` should be cheap to compute. An ordinary flush is ranked in
+    one shuffle. A flood is ranked in lanes, and only the leaders of the lanes then meet, so it never lands in one task.
     """
 
-    def recency(lane: Column) -> Column:
-        newest_first = Window.partitionBy("zone_id", "flush", lane).orderBy(F.desc("ts"), F.desc(id_column))
+    def recency(*lane: Column) -> Column:
+        newest_first = Window.partitionBy(*_FLUSH, *lane).orderBy(F.desc("ts"), F.desc(id_column))
         place = F.row_number().over(newest_first)
         return F.when(place <= places, place)
 
+    buffered = probes.withColumn("flush", flush_start(flush_seconds))
+    size, is_flood = census(buffered, _FLUSH, MAX_GROUP_ROWS)
+    ordinary = buffered if is_flood is None else buffered.where(~is_flood)
+    ranked = spread(ordinary, _FLUSH, size).withColumn("recency", recency())
+    if is_flood is None:
+        return ranked
+
     lane = F.pmod(F.hash(id_column), F.lit(_FLOOD_LANES))
-    heats = probes.withColumn("flush", flush_start(flush_seconds)).withColumn("recency", recency(lane))
+    heats = buffered.where(is_flood).withColumn("recency", recency(lane))
     is_out = F.col("recency").isNull()
-    return heats.withColumn("recency", F.when(~is_out, recency(F.when(is_out, lane))))
+    return ranked.union(heats.withColumn("recency", F.when(~is_out, recency(F.when(is_out, lane)))))

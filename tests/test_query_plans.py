@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from tarry.operators import frames
 from tarry.plans import loading, presence, reports, sensors, tuning
 from tarry.sources.folders import materialize
+from tarry.sources.inputs import scan_table
 from tarry.streaming import live
 from tarry.streaming.runner import StreamJob
 from tests.tables import at, visit_rows
@@ -60,6 +62,11 @@ def test_the_probe_archive_is_scanned_once(spark, awkward_dir, capsys, job):
     assert plan(job(spark, awkward_dir), capsys).count("probes.parquet") == 1
 
 
+def test_ordinary_flushes_are_ranked_in_one_shuffle(spark, awkward_dir, capsys):
+    ranked = frames.rank_in_flush(scan_table(spark, awkward_dir, "probes"), "probe_id", 31)
+    assert shuffles(plan(ranked, capsys)) == 1
+
+
 def test_all_four_documents_come_from_one_scan_of_the_visits(spark, awkward_dir, capsys, monkeypatch):
     plans = []
     monkeypatch.setattr(reports, "materialize", lambda rows: plans.append(plan(rows, capsys)) or materialize(rows))

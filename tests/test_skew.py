@@ -1,19 +1,20 @@
 """The paths for oversized groups, forced on small tables, give the same results as the plain ones."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarry.operators import grids, journeys
+from tarry.operators import frames, grids, journeys
 from tarry.operators.companions import CompanionRules, companion_groups
 from tarry.operators.ids import assign_ids
 from tarry.operators.skew import distinct_rows, hot_keys
-from tarry.plans import footfall, footfall_sql, movement, movement_sql
+from tarry.plans import footfall, footfall_sql, movement, movement_sql, sensors, sensors_sql
 from tarry.session import fallback_settings
 from tarry.sources.inputs import scan_table
 from tests.compare import assert_matches_sql, assert_same_rows, rows
-from tests.tables import mac, visit_rows
+from tests.tables import at, mac, numbered, visit_rows
 
 
 def test_hot_keys_are_found_and_even_data_has_none(spark):
@@ -32,6 +33,30 @@ def test_distinct_rows_keep_nulls_and_one_of_a_flood_of_copies(spark, max_rows):
     assert distinct_rows(copies.limit(0), max_rows).isEmpty()
 
 
+@pytest.mark.parametrize("max_rows", [0, 100, 10_000])
+def test_buffer_losses_are_the_same_whichever_flushes_count_as_floods(spark, tables, monkeypatch, max_rows):
+    monkeypatch.setattr(frames, "MAX_GROUP_ROWS", max_rows)
+    # Made-up probes, each of which comes twice: two full buffers with tied times, a quiet flush, and nulls.
+    flood = [(1, mac(device), -60, at(device % 2), at(9)) for device in range(90)]
+    busy = [(2, mac(device), -60, at(0), at(9)) for device in range(16)]
+    quiet = [(1, mac(0), -60, at(3), at(9)), (1, "", -60, at(3), at(9))]
+    broken = [(None, "aa", -60, at(2), at(9)), (1, None, -60, at(2), at(9)), (1, "aa", None, at(2), at(9))]
+    data_dir = tables(probes=numbered(flood + busy + quiet + broken) * 2)
+    losses = sensors.buffer_overflow_loss(spark, data_dir)
+    assert assert_matches_sql(losses, sensors_sql.BUFFER_OVERFLOW_LOSS, data_dir) == 2
+    assert sensors.buffer_overflow_loss(spark, tables()).isEmpty()
+
+
+def test_a_flood_is_ranked_by_several_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_GROUP_ROWS", 100)
+    flood = table("probes", numbered([(1, "aa", -60, at(0), at(0))] * 20_000))
+    with fallback_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = frames.rank_in_flush(flood, "probe_id", 2)
+        tasks = Counter(task for task, _ in ranked.select(F.spark_partition_id(), "recency").collect())
+    assert tasks.total() == 20_000 and max(tasks.values()) < 10_000
+    assert rows(ranked.dropna(), "recency", "probe_id") == [(1, 20_000), (2, 19_999)]
+
+
 def test_even_copies_at_one_instant_are_cut_into_small_slices(table):
     copies = [(number << 14, *row) for number, *row in visit_rows([("", 1, 0, 60)] * 200)]
     sliced = journeys.order_journeys(table("visits", copies), max_rows=10)
