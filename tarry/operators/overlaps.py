Drop lone visits early in overlapping_zone_visits

Symptom: overlapping_zone_visits shuffled about ten times the size of the visits table.
Evidence: 2.04 million visits became 4.16 million rows that crossed two shuffles, of 108 and 116 MB. Only 264,033 of the visits share time with another of their device.
Fix: One narrow shuffle by device keeps just those visits, with a task count that follows the input. Devices with very many visits skip this filter and are combined as before. The kept visits go to spark.checkpoint.dir, which a cluster must set. Nothing is broadcast and results are unchanged.
Effect: at 1 GB of input CPU 513 -> 254 s, shuffle 2.77 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.39 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 537 -> 202 MB; at 6 GB of input CPU 2356 -> 965 s, shuffle 17.00 -> 5.17 GB, spill 4.69 -> 0.00 GB, read 1.49 -> 3.28 GB, longest task 45 -> 13 s, peak JVM execution memory of a task 885 -> 520 MB; with hot keys, at 1 GB of input CPU 520 -> 270 s, shuffle 2.77 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.39 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 537 -> 202 MB.

@@ -10,19 +10,38 @@ from pyspark.sql import functions as F
 
 from tarry.functions.columns import record, rows_of
 from tarry.functions.times import HOUR, SECOND
+from tarry.operators.skew import MAX_GROUP_ROWS, census, spread
 from tarry.operators.spans import as_spans, cut_spans, slot_edges
 from tarry.operators.visits import sound_visits
+from tarry.sources.folders import materialize
 
 _DEVICE_HOUR = ["mac", "slot"]
 
 
+def _candidates(visits: DataFrame) -> DataFrame:
+    """The sound visits that share time with another of their device, which few do.
+
+    A device with too many visits to put in order in one task keeps them all.
+    """
+    entry, leave = F.col("entered_at"), F.col("exited_at")
+    lasting = sound_visits(visits).where(leave > entry).select("mac", "zone_id", entry, leave)
+    size, is_hot = census(visits, ["mac"], MAX_GROUP_ROWS)
+    ordinary = lasting if is_hot is None else lasting.where(~is_hot)
+
+    in_order = Window.partitionBy("mac").orderBy(entry)
+    reach = F.max(leave).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (entry < reach) | (F.lead(entry).over(in_order) < leave)
+    kept = spread(ordinary, ["mac"], size).withColumn("overlaps", overlaps).where("overlaps").drop("overlaps")
+    return kept if is_hot is None else kept.union(lasting.where(is_hot))
+
+
 def _steps(visits: DataFrame) -> DataFrame:
     """Per device, hour and zone, the stretches ``at`` to ``until`` with a constant number of ``open`` visits.
 
     ``entered`` of those visits begin with the stretch. ``first`` and ``last`` number the device's changes,
     in any zone, that fall into it.
     """
-    spans = as_spans(sound_visits(visits).where(F.col("exited_at") > F.col("entered_at")))
+    spans = materialize(as_spans(_candidates(visits)).select("mac", "zone_id", "start", "end"))
     pieces = cut_spans(spans, HOUR, slot_edges(spans, HOUR))
     opening = record(at="start", change=F.lit(1), entered=F.col("is_first").cast("int"))
     closing = record(at="end", change=F.lit(-1), entered=F.lit(0))

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tarry.operators import frames
+from tarry.operators import frames, overlaps
+from tarry.operators.spans import cut_spans
 from tarry.plans import loading, presence, reports, sensors, tuning
 from tarry.sources.folders import materialize
 from tarry.sources.inputs import scan_table
@@ -67,6 +68,14 @@ def test_ordinary_flushes_are_ranked_in_one_shuffle(spark, awkward_dir, capsys):
     assert shuffles(plan(ranked, capsys)) == 1
 
 
+def test_visits_that_overlap_none_are_dropped_before_they_are_cut_into_hours(table, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(overlaps, "cut_spans", lambda rows, *by: sizes.append(rows.count()) or cut_spans(rows, *by))
+    tour = [("aa", zone, 60 * zone, 60 * zone + 60) for zone in range(10)]
+    overlaps.zone_overlaps(table("visits", visit_rows([*tour, ("aa", 20, 70, 80), ("bb", 20, 0, 600)])))
+    assert sizes == [2]
+
+
 def test_all_four_documents_come_from_one_scan_of_the_visits(spark, awkward_dir, capsys, monkeypatch):
     plans = []
     monkeypatch.setattr(reports, "materialize", lambda rows: plans.append(plan(rows, capsys)) or materialize(rows))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tarry.operators import frames, grids, journeys
+from tarry.operators import frames, grids, journeys, overlaps
 from tarry.operators.companions import CompanionRules, companion_groups
 from tarry.operators.ids import assign_ids
 from tarry.operators.skew import distinct_rows, hot_keys
@@ -57,6 +57,19 @@ def test_a_flood_is_ranked_by_several_tasks(spark, table, monkeypatch):
     assert rows(ranked.dropna(), "recency", "probe_id") == [(1, 20_000), (2, 19_999)]
 
 
+@pytest.mark.parametrize("max_rows", [0, 4, 10_000])
+def test_overlaps_are_the_same_whichever_devices_count_as_oversized(table, monkeypatch, max_rows):
+    monkeypatch.setattr(overlaps, "MAX_GROUP_ROWS", max_rows)
+    # Made-up visits. The long one also overlaps a visit that does not follow it directly, and only touches the last.
+    nested = [("aa", *stay) for stay in [(1, 0, 9_000), (2, 10, 20), (2, 30, 30), (3, 3_590, 3_610), (2, 9_000, 9_009)]]
+    unnamed = [(None, 4, 0, 10), (None, 5, 5, 20)]
+    repeated = visit_rows([("", 1, 0, 5), ("", 2, 0, 7)]) * 2
+    unsound = numbered([("", at(0), at(9), 9.0, None), ("", None, at(9), None, 3), ("", at(9), at(0), -9.0, 3)])
+    found = overlaps.zone_overlaps(table("visits", visit_rows(nested + unnamed) + repeated + unsound))
+    assert rows(found) == [(1, 2, 5, 2, 10.0 + 4 * 5), (1, 3, 1, 1, 20.0), (4, 5, 1, 0, 5.0)]
+    assert overlaps.zone_overlaps(table("visits", [])).isEmpty()
+
+
 def test_even_copies_at_one_instant_are_cut_into_small_slices(table):
     copies = [(number << 14, *row) for number, *row in visit_rows([("", 1, 0, 60)] * 200)]
     sliced = journeys.order_journeys(table("visits", copies), max_rows=10)
